@@ -71,4 +71,5 @@ DAY_HIGHS = f"""(SELECT station_id, {DAY} AS data_local, max({AIR_HIGH}) AS high
 DAY_RAIN = f"""(SELECT station_id, {DAY} AS data_local, sum({exact(RAIN)}) AS rain, count(*) AS readings
     FROM {LATEST_FILE_ROWS} WHERE isfinite({RAIN}) GROUP BY ALL)"""
 
-PLACED_STATIONS = "(SELECT * FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"
+PLACED_STATIONS = """(SELECT * FROM stations
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180)"""
