@@ -19,15 +19,19 @@ DECIMAL_TEXT = r"(?:\d+[.,]?\d*|[.,]\d+)"
 _NUMBER_WITH_LETTERS = rf"(?i)^\s*[+-]?(?:{DECIMAL_TEXT}e[+-]?\d+|inf|infinity)\s*\z"
 
 
-def parse_number(name: str) -> Column:
-    """The double in a text column that may use a decimal comma; null if it holds anything else.
+def parse_number(name: str, lowest: float = -math.inf, highest: float = math.inf) -> Column:
+    """The double in a text column that may use a decimal comma; null for other text and beyond the limits.
 
     Spark's cast also accepts `NaN`, `3d` and hexadecimal, so text with letters must pass a pattern
     first. Comparing upper to lower case spares the pattern for nearly all cells.
+
+    Even infinite limits are checked, because Spark gives a repeated expression a method of its own.
+    Seventeen parsers in one method would be too large for the JVM to compile, and run three times slower.
     """
     cell = f"`{name}`"
     may_cast = f"lower({cell}) = upper({cell}) OR {cell} RLIKE r'{_NUMBER_WITH_LETTERS}'"
-    return F.expr(f"try_cast(replace(if({may_cast}, {cell}, NULL), ',', '.') AS DOUBLE)")
+    number = f"try_cast(replace(if({may_cast}, {cell}, NULL), ',', '.') AS DOUBLE)"
+    return F.expr(f"if({number} >= double('{lowest}') AND {number} <= double('{highest}'), {number}, NULL)")
 
 
 def finite(name: str) -> Column:
@@ -50,23 +54,15 @@ def not_nan(name: str) -> Column:
     return F.expr(f"if(isnan(`{name}`), NULL, `{name}`)")
 
 
-def limits_of(metric: str, rules: Sequence[RangeRule]) -> tuple[float, float] | None:
-    """The tightest limits that `rules` put on a metric, or None if no rule names it."""
+def limits_of(metric: str, rules: Sequence[RangeRule]) -> tuple[float, float]:
+    """The tightest limits that `rules` put on a metric; infinite where they put none."""
     own = [rule for rule in rules if rule.applies_to(metric)]
-    if not own:
-        return None
     return (
         max((rule.lowest for rule in own if rule.lowest is not None), default=-math.inf),
         min((rule.highest for rule in own if rule.highest is not None), default=math.inf),
     )
 
 
-def null_outside(name: str, lowest: float, highest: float) -> Column:
-    """The column, with NaN and values beyond the included limits turned into null."""
-    value = f"`{name}`"
-    return F.expr(f"if({value} >= double('{lowest}') AND {value} <= double('{highest}'), {value}, NULL)")
-
-
 def metric_position() -> Column:
     """Where the name in the column `metric` stands in `METRICS`, from 0; -1 if it is unknown."""
     return F.expr(f"int(array_position(array{METRICS!r}, metric)) - 1")
@@ -74,7 +70,7 @@ def metric_position() -> Column:
 
 def is_within_limits(value: str, metric_no: str, rules: Sequence[RangeRule]) -> Column:
     """The range check for rows that hold one `value` and its metric's position in `METRICS`."""
-    limits = [limits_of(metric, rules) or (-math.inf, math.inf) for metric in METRICS]
+    limits = [limits_of(metric, rules) for metric in METRICS]
     lowest, highest = (", ".join(f"double('{limit}')" for limit in side) for side in zip(*limits, strict=True))
     return F.expr(f"{value} >= array({lowest})[{metric_no}] AND {value} <= array({highest})[{metric_no}]")
 

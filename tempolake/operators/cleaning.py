@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import Month, from_micros, in_zone, parse_utc
-from tempolake.functions.numbers import limits_of, null_outside, parse_number
+from tempolake.functions.numbers import limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
 from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, TIME_CELLS
@@ -35,16 +35,10 @@ def known_columns(bronze: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in typed}) if typed else rows
 
 
-def apply_range_rules(rows: DataFrame, rules: Sequence[RangeRule] = RANGE_RULES) -> DataFrame:
-    """Null the metric values that break a rule."""
-    limits = {metric: limits_of(metric, rules) for metric in present(rows, METRICS)}
-    return rows.withColumns({metric: null_outside(metric, *own) for metric, own in limits.items() if own})
-
-
 def parse_cells(bronze: DataFrame, rules: Sequence[RangeRule] = RANGE_RULES) -> DataFrame:
     """Every bronze row, with its metrics as range-checked doubles and its time in `utc_micros`."""
-    numbers = {metric: parse_number(metric) for metric in present(bronze, METRICS)}
-    return apply_range_rules(bronze.withColumns({**numbers, "utc_micros": parse_utc()}), rules)
+    numbers = {metric: parse_number(metric, *limits_of(metric, rules)) for metric in present(bronze, METRICS)}
+    return bronze.withColumns({**numbers, "utc_micros": parse_utc()})
 
 
 def has_measurement(rows: DataFrame) -> Column:
@@ -56,7 +50,7 @@ def with_defect(parsed: DataFrame) -> DataFrame:
     """Add `defect`: `bad_time`, `no_measurement`, or null for a row that may enter silver.
 
     It comes out of a generator so that filters on it stay above the parsing. Pushed below, they
-    would take along a copy of all 17 parsers, in a method too large for the JVM to compile.
+    would take along a second copy of all 17 parsers.
     """
     defect = F.when(F.isnull("utc_micros"), "bad_time").when(~has_measurement(parsed), "no_measurement")
     return parsed.withColumn("defect", F.explode(F.array(defect)))

@@ -60,7 +60,7 @@ def _aggregate_days(silver: DataFrame, rules: Sequence[RollupRule]) -> DataFrame
 def _published(output: str, value: str, is_finite: str, digits: int) -> str:
     """SQL that rounds half to even, and stops the job rather than publish null for a finite figure."""
     kind = GOLD[output].dataType.simpleString()
-    message = f"concat('{output} does not fit {kind} for ', municipio, ' on ', data_local)"
+    message = f"concat('{output} does not fit {kind} for ', municipio)"
     refusal = f"if({is_finite}, raise_error({message}), NULL)"
     return f"coalesce(try_cast(bround({value}, {digits}) AS {kind}), {refusal}) AS {output}"
 

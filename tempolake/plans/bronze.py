@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import wall_clock
 from tempolake.functions.text import split_fields
+from tempolake.operators.layout import deal_to_tasks
 from tempolake.plans.lake import Lake, new_report_dir
 from tempolake.schema import BRONZE, HEADER_COLUMNS, METRICS
 from tempolake.settings import DEFAULTS, Settings, year_window
@@ -19,18 +21,22 @@ from tempolake.sources.archives import read_blocks
 from tempolake.sources.landing import land_archives, read_landing
 from tempolake.sources.layers import bronze_layer
 from tempolake.sources.scratch import save
-from tempolake.sources.station_files import PROBLEMS, bronze_rows, entry_outcomes, spread_by_year
+from tempolake.sources.station_files import PROBLEMS, block_hash, bronze_rows, entry_outcomes
 from tempolake.sources.tables import read_archives
 
 log = logging.getLogger(__name__)
 
+# Rows in a bronze file: an even share for each core, but no fewer than the first and no more than the second.
+FILE_ROWS = (10_000, 5_000_000)
+
 
 @dataclass(frozen=True)
 class BronzeReport:
-    """Rows written per year, bad archives and entries by kind, and the folder that lists each entry."""
+    """Rows per year, bad archives and entries by kind, metrics that no file has, and where each entry is listed."""
 
     rows_by_year: dict[int, int]
     problems: dict[str, int]
+    absent_metrics: tuple[str, ...]
     report_dir: str
 
     @property
@@ -42,17 +48,8 @@ def in_years(archives: DataFrame, years: range | None) -> DataFrame:
     return archives if years is None else archives.where(F.col("archive_year").isin(*years))
 
 
-def build_bronze(
-    spark: SparkSession, landing_dir: str, bronze_dir: str, reports_dir: str, settings: Settings = DEFAULTS
-) -> BronzeReport:
-    """Ingest the landed archives, replacing each year that gives rows and leaving the others.
-
-    A light first pass accounts for every entry, so bad ones are reported and skipped. It also shows
-    which metrics any file has. Only those become columns, which lets gold tell a metric that nobody
-    measures from one that happens to be empty.
-    """
-    blocks = read_blocks(read_landing(spark, landing_dir, settings.years), settings.name_filter)
-    report_dir = new_report_dir(reports_dir, "ingest")
+def _take_stock(blocks: DataFrame, report_dir: str) -> BronzeReport:
+    """Store the outcome of every entry, and sum the outcomes up."""
     known_headers = F.array_intersect(F.lit(list(HEADER_COLUMNS)), split_fields(F.col("header")))
     totals = (
         save(entry_outcomes(blocks), report_dir)
@@ -67,13 +64,34 @@ def build_bronze(
             absent -= {HEADER_COLUMNS[header] for header in headers}
         elif outcome in PROBLEMS:
             problems[outcome] += entries
+    return BronzeReport(rows_by_year, dict(problems), tuple(sorted(absent)), report_dir)
+
 
-    report = BronzeReport(rows_by_year, dict(problems), report_dir)
-    if problems:
-        log.warning("Skipped archives and entries: %s. Each is listed in %s", report.problems, report_dir)
+def _one_task_per_file(blocks: DataFrame, report: BronzeReport) -> DataFrame:
+    """Shuffle text rather than parsed rows, so that each task parses and writes an even share of one year."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    file_rows = min(max(report.rows / cores, FILE_ROWS[0]), FILE_ROWS[1])
+    files = {(year,): math.ceil(rows / file_rows) for year, rows in report.rows_by_year.items()}
+    return deal_to_tasks(blocks.where("text <> ''"), ["archive_year"], files, block_hash())
+
+
+def build_bronze(
+    spark: SparkSession, landing_dir: str, bronze_dir: str, reports_dir: str, settings: Settings = DEFAULTS
+) -> BronzeReport:
+    """Ingest the landed archives, replacing each year that gives rows and leaving the others.
+
+    A light first pass accounts for every entry, so bad ones are reported and skipped. It also shows
+    which metrics any file has. Only those become columns, which lets gold tell a metric that nobody
+    measures from one that happens to be empty.
+    """
+    blocks = read_blocks(read_landing(spark, landing_dir, settings.years), settings.name_filter)
+    report = _take_stock(blocks, new_report_dir(reports_dir, "ingest"))
+    if report.problems:
+        log.warning("Skipped archives and entries: %s. Each is listed in %s", report.problems, report.report_dir)
     if report.rows:
-        bronze_layer(spark, bronze_dir).replace(bronze_rows(spread_by_year(blocks)).drop(*absent))
-    log.info("Bronze: %d rows, by year %s", report.rows, rows_by_year)
+        rows = bronze_rows(_one_task_per_file(blocks, report)).drop(*report.absent_metrics)
+        bronze_layer(spark, bronze_dir).as_dealt().replace(rows)
+    log.info("Bronze: %d rows, by year %s", report.rows, report.rows_by_year)
     return report
 
 

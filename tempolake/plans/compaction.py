@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempolake.operators.layout import deal_to_tasks
 from tempolake.schema import METRICS, SILVER, SILVER_PARTITION
-from tempolake.sources.layers import FILE_NO, Layer, Partition, silver_layer
+from tempolake.sources.layers import Layer, Partition, silver_layer
 from tempolake.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 << 20
+# Just under one Parquet row group, so that a compacted file stays in one piece when it is published.
+TARGET_FILE_BYTES = 100 << 20
 
 
 class CompactionMismatch(RuntimeError):
@@ -45,35 +48,35 @@ def _require_same_rows(old: DataFrame, new: DataFrame, partition_by: tuple[str,
         raise CompactionMismatch(f"Compaction would change the rows of the partitions {sorted(differing)}")
 
 
-def compact(layer: Layer, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
-    """Rewrite the partitions that have more files than their size calls for; return the files before.
+def compact(layer: Layer, spread: Column, target_bytes: int = TARGET_FILE_BYTES) -> dict[Partition, int]:
+    """Rewrite the partitions that have at least twice the files their size calls for; return the files before.
 
-    The new rows are checked against the old before they replace them. Other partitions aren't read.
+    Where a partition needs several files, the hash `spread` says which one a row goes to. The new
+    files are read back and checked against the old before they replace them. Other partitions aren't read.
     """
     layer.recover()
-    census = file_census(layer).withColumn("bytes", F.ceil(F.col("bytes") / target_bytes)).collect()
-    wanted = {row[:-2]: row[-1] for row in census if row.files > row[-1]}
-    if wanted:
-        columns = ", ".join(f"{name} int" for name in layer.partition_by)
-        plan = small_frame(layer.spark, [(*key, files) for key, files in wanted.items()], f"{columns}, wanted int")
-        stored = layer.read(wanted)
-        file_no = F.expr("pmod(xxhash64(source_file, CAST(timestamp_local AS DATE)), wanted)")
-        layer.rewrite(
-            wanted,
+    census = {row[:-2]: row for row in file_census(layer).collect()}
+    needed = {partition: math.ceil(row.bytes / target_bytes) for partition, row in census.items()}
+    files = {partition: count for partition, count in needed.items() if census[partition].files >= 2 * count}
+    if files:
+        stored = layer.read(files)
+        layer.as_dealt().rewrite(
+            files,
             stored.schema,
-            lambda rows: rows.join(plan, list(layer.partition_by)).select(*rows.columns, file_no.alias(FILE_NO)),
+            lambda rows: deal_to_tasks(rows, layer.partition_by, files, spread),
             lambda staged: _require_same_rows(stored, staged, layer.partition_by),
         )
-    log.info("Compacted %d of %d partitions", len(wanted), len(census))
-    return {row[:-2]: row.files for row in census}
+    log.info("Compacted %d of %d partitions", len(files), len(census))
+    return {partition: row.files for partition, row in census.items()}
 
 
 def compact_silver(spark: SparkSession, silver_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the silver layer, and describe each partition afterwards beside its files before."""
     layer = silver_layer(spark, silver_dir)
+    file_and_day = F.expr("xxhash64(source_file, date(timestamp_local))")
     before = small_frame(
         spark,
-        [(*month, files) for month, files in compact(layer, target_bytes).items()],
+        [(*month, files) for month, files in compact(layer, file_and_day, target_bytes).items()],
         "partition_year int, partition_month int, files_before long",
     )
     after = file_census(layer).selectExpr(*SILVER_PARTITION, "files AS files_after")

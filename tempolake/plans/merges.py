@@ -1,6 +1,7 @@
 """Bringing new bronze rows into an existing silver layer without replacing whole months.
 
-Rows are matched on file and local time, the key of the layer.
+Rows are matched on file and local time, the key of the layer. Each job first stores what it is going
+to change, so a rerun after a stop simply finds less to do.
 """
 
 from __future__ import annotations
@@ -9,13 +10,12 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import wall_clock
-from tempolake.operators.cleaning import LINE_ORDER, as_silver, clean, judge_rows, utc_months
-from tempolake.operators.columns import conform, present, require_columns
-from tempolake.operators.dedup import keep_first
+from tempolake.operators.cleaning import LINE_ORDER, clean, utc_months
+from tempolake.operators.columns import conform, present
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake, new_report_dir
 from tempolake.plans.silver import lake_with_silver
@@ -23,17 +23,21 @@ from tempolake.schema import SILVER, SILVER_KEY, SILVER_LOADED, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
 from tempolake.sources.files import Journal
 from tempolake.sources.layers import Layer, silver_layer
-from tempolake.sources.scratch import save
+from tempolake.sources.scratch import materialized, save
 from tempolake.sources.tables import read_bronze
 
 log = logging.getLogger(__name__)
 
 
+def _months_where(condition: str) -> Column:
+    return F.collect_set(F.when(F.expr(condition), F.struct(*SILVER_PARTITION)))
+
+
 def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean a delivery and let each of its rows replace the stored row with the same key.
 
     Returns the stored report: the cleaned rows with `merge_result` inserted, updated or same. Only
-    months in which something changes are rewritten, so repeating a delivery writes nothing.
+    months in which a stored row changes are rewritten, and repeating a delivery writes nothing.
     """
     layer = silver_layer(bronze.sparkSession, silver_dir)
     layer.recover()
@@ -47,27 +51,33 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
         .select(*delivered.columns, result.alias("merge_result"))
     )
 
-    is_change = F.col("merge_result") != "same"
-    tally = Tally(months=F.collect_set(F.when(is_change, F.struct(*SILVER_PARTITION))))
+    tally = Tally(changed=_months_where("merge_result <> 'same'"), contested=_months_where("merge_result = 'updated'"))
     report = save(tally.on(compared), new_report_dir(reports_dir, "merge"))
-    layer.upsert(report.where(is_change).drop("merge_result"), SILVER_KEY, tally.get("months", []))
+    changes = report.where("merge_result <> 'same'").drop("merge_result")
+    layer.upsert(changes, SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
     return report
 
 
 def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings = DEFAULTS) -> None:
     """Add cleaned rows so that the earliest line of each file and time wins, whichever load brings it.
 
-    The layer keeps each row's line number and `load_no` for that. Adding a load twice changes nothing.
+    The layer keeps each row's line number and `load_no` for that; a stored row without a line number
+    is never displaced. Adding a load twice changes nothing.
     """
-    require_columns(bronze, ["source_line"])
     order = present(bronze, LINE_ORDER)
-    sound = judge_rows(bronze, settings).where("defect IS NULL")
-    rows = as_silver(sound, settings.zone, order).withColumn("load_no", F.lit(load_no))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return keep_first(stored.unionByName(rows, allowMissingColumns=True), SILVER_KEY, [*order, "load_no"])
-
-    layer.rewrite(utc_months(bronze), rows.schema, merge)
+    rows = clean(bronze, settings, keep=order).withColumn("load_no", F.lit(load_no))
+    layer.recover()
+    stored_months = set() if layer.is_empty() else layer.existing(utc_months(bronze))
+    if not stored_months:
+        layer.append(rows)
+        return
+
+    line = F.struct(*order)
+    stored = layer.read_as(rows.schema, stored_months).select(*SILVER_KEY, line.alias("stored_line"))
+    winners = rows.join(stored, list(SILVER_KEY), "left").where(F.isnull("stored_line") | (line < F.col("stored_line")))
+    tally = Tally(changed=_months_where("true"), contested=_months_where("stored_line IS NOT NULL"))
+    with materialized(tally.on(winners), "load") as changes:
+        layer.upsert(changes.drop("stored_line"), SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
 
 
 def load_new_rows(

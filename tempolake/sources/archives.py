@@ -2,6 +2,10 @@
 
 Spark has no ZIP reader, so this one step is Python. It only inflates and decodes: text leaves it in
 blocks of whole lines, and all parsing happens in the JVM.
+
+An archive is a row of `archive_id`, `archive_year` and `zip_bytes`. A large one comes as several
+rows without bytes, each with a `share`: the `uri` of the file, and the `part` out of `parts` of its
+entries that this row stands for.
 """
 
 from __future__ import annotations
@@ -14,12 +18,16 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tempolake.operators.columns import present
+
 # Executors get this module with the task, so the library needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,6 +63,18 @@ _BLOCK = pa.schema(
 )
 
 
+class StorageError(Exception):
+    """Storage failed while an archive was read. That fails the task; it says nothing about the archive."""
+
+
+class _StoredFile(io.BufferedReader):
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
 def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
     """The checksum comes last, so an entry is read through once before any of it is passed on."""
     try:
@@ -85,44 +105,52 @@ def _file_blocks(file: io.TextIOWrapper, block_chars: int | None) -> Iterator[di
         line_no += text.count("\n")
 
 
-def _archive_blocks(content: bytes | None, name_filter: str, block_chars: int | None) -> Iterator[dict]:
-    if content is None:
-        yield {"entry_no": 0, "state": "missing"}
-        return
+def _entry_blocks(file: BinaryIO, part: int, parts: int, name_filter: str, block_chars: int | None) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
+        entries, state_without = archive.infolist(), "no_entries"
     except _ZIP_ERRORS:
-        yield {"entry_no": 0, "state": "corrupt"}
-        return
-    if not archive.infolist():
-        yield {"entry_no": 0, "state": "no_entries"}
-    for entry_no, entry in enumerate(archive.infolist(), start=1):
-        origin = {"entry_no": entry_no, "entry_name": entry.filename}
+        entries, state_without = [], "corrupt"
+    if not entries and part == 0:
+        yield {"entry_no": 0, "state": state_without}
+    for index in range(part, len(entries), parts):
+        entry = entries[index]
+        origin = {"entry_no": index + 1, "entry_name": entry.filename}
         if name_filter not in entry.filename or entry.filename[-4:].lower() != ".csv":
             yield {**origin, "state": "filtered"}
         elif not _is_intact(archive, entry):
             yield {**origin, "state": "damaged"}
         else:
-            with io.TextIOWrapper(archive.open(entry), ENCODING) as file:
-                yield from ({**origin, **block} for block in _file_blocks(file, block_chars))
+            with io.TextIOWrapper(archive.open(entry), ENCODING) as text:
+                yield from ({**origin, **block} for block in _file_blocks(text, block_chars))
+
+
+def _archive_blocks(archive: dict, name_filter: str, block_chars: int | None) -> Iterator[dict]:
+    if share := archive.get("share"):
+        system, path = FileSystem.from_uri(share["uri"])
+        with _StoredFile(system.open_input_file(path), BLOCK_CHARS) as file:
+            yield from _entry_blocks(file, share["part"], share["parts"], name_filter, block_chars)
+    elif archive["zip_bytes"] is None:
+        yield {"entry_no": 0, "state": "missing"}
+    else:
+        yield from _entry_blocks(io.BytesIO(archive["zip_bytes"]), 0, 1, name_filter, block_chars)
 
 
 def _unzip(archives: DataFrame, name_filter: str, block_chars: int | None) -> DataFrame:
     def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, chars = [], 0
-        for batch in batches:
-            for archive_id, year, content in zip(*batch.columns, strict=True):
-                origin = {"archive_id": archive_id.as_py(), "archive_year": year.as_py()}
-                for block in _archive_blocks(content.as_py(), name_filter, block_chars):
-                    pending.append(origin | block)
-                    chars += len(block.get("text", ""))
-                    if chars >= _BATCH_CHARS or len(pending) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-                        pending, chars = [], 0
+        for archive in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            origin = {"archive_id": archive["archive_id"], "archive_year": archive["archive_year"]}
+            for block in _archive_blocks(archive, name_filter, block_chars):
+                pending.append(origin | block)
+                chars += len(block.get("text", ""))
+                if chars >= _BATCH_CHARS or len(pending) >= _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+                    pending, chars = [], 0
         if pending:
             yield pa.RecordBatch.from_pylist(pending, _BLOCK)
 
-    columns = archives.select("archive_id", "archive_year", "zip_bytes")
+    columns = archives.select("archive_id", "archive_year", "zip_bytes", *present(archives, ["share"]))
     return columns.mapInArrow(unzip_batches, from_arrow_schema(_BLOCK))
 
 

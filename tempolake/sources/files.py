@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Writer options. On a mounted file system Hadoop would pair every file with a hidden checksum file,
+# which doubles the cost of small files although Parquet pages carry checksums of their own.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Left alone, Spark starts a task for every path that it lists, which costs more than the listing."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -25,14 +45,19 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
-        """The absolute URI, which means the same on every machine of a cluster."""
+        """The absolute URI by which Arrow reaches the path from any machine of a cluster."""
         system, path = self._open()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         system, path = self._open()

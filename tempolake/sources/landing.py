@@ -6,6 +6,7 @@ A download that failed leaves a note named `2024_17.missing`, so that ingestion
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from http.client import HTTPException
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 
 from tempolake.sources.files import Location
 
-_FILE_NAME = r"/(\d+)(?:_(-?\d+))?\.(zip|missing)\z"
+# About this many bytes of archives make a task. A larger archive is shared among several.
+TASK_BYTES = 128 << 20
+
+_FILE_NAME = r"/(\d+)(?:_(-?\d+))?\.(?:zip|missing)\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -67,12 +71,23 @@ def land_archives(archives: DataFrame, landing_dir: str) -> int:
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
-    year, archive_id, ending = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
-    return files.select(
-        F.coalesce(archive_id.try_cast("long"), year.try_cast("long")).alias("archive_id"),
-        year.try_cast("int").alias("archive_year"),
-        F.when(ending == "zip", F.col("content")).alias("zip_bytes"),
-    ).where("archive_year IS NOT NULL")
+    """Add `archive_id` and `archive_year` from the file name, and leave out files that are named otherwise."""
+    year, archive_id = (F.regexp_extract("path", _FILE_NAME, group).try_cast("long") for group in (1, 2))
+    origin = {"archive_id": F.coalesce(archive_id, year), "archive_year": year.try_cast("int")}
+    return files.withColumns(origin).where("archive_year IS NOT NULL")
+
+
+def _whole(archives: DataFrame) -> DataFrame:
+    return archives.selectExpr("archive_id", "archive_year", "if(endswith(path, '.zip'), content, NULL) AS zip_bytes")
+
+
+def _in_shares(archives: DataFrame, landing: Location, task_bytes: int) -> DataFrame:
+    uri = F.concat(F.lit(landing.uri()), F.regexp_extract("path", _FILE_NAME, 0))
+    return (
+        archives.withColumn("parts", F.ceil(F.col("length") / task_bytes))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .select("archive_id", "archive_year", F.struct(uri.alias("uri"), "part", "parts").alias("share"))
+    )
 
 
 def _name_pattern(years: range | None) -> str:
@@ -82,17 +97,28 @@ def _name_pattern(years: range | None) -> str:
     return "{" + ",".join(map(str, years)) + "}{,_*}.{zip,missing}"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, years: range | None) -> DataFrame:
-    """The landed archives of some years as `archive_id, archive_year, zip_bytes`."""
+def read_landing(spark: SparkSession, landing_dir: str, years: range | None, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The landed archives of some years, in the form that `tempolake.sources.archives` opens.
+
+    An archive above `task_bytes` is never loaded whole: tasks fetch just their entries from the file.
+    """
+    landing = Location(spark, landing_dir)
     reader = spark.read.format("binaryFile").option("pathGlobFilter", _name_pattern(years))
-    return _as_archives(reader.load(landing_dir))
+    archives = _as_archives(reader.load(landing_dir))
+    landed_bytes = landing.size()
+    tasks = max(math.ceil(landed_bytes / task_bytes), spark.sparkContext.defaultParallelism)
+    small = _whole(archives.where(F.col("length") <= task_bytes)).coalesce(tasks)
+    if landed_bytes <= task_bytes:
+        return small
+    large = _in_shares(archives.where(F.col("length") > task_bytes), landing, task_bytes).repartition(tasks)
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def watch_landing(spark: SparkSession, landing_dir: str, years: range | None, per_batch: int) -> DataFrame:
-    """`read_landing` as a stream that takes up to `per_batch` new archives at a time."""
+    """The archives as a stream of up to `per_batch` new ones at a time. Each is loaded whole, up to 2 GB."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=_name_pattern(years), maxFilesPerTrigger=per_batch, maxFileAge="36500d")
     )
-    return _as_archives(reader.load(landing_dir))
+    return _whole(_as_archives(reader.load(landing_dir)))

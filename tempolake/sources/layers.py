@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tempolake.operators.columns import conform
 from tempolake.operators.tally import Tally
 from tempolake.schema import BRONZE_PARTITION, GOLD, GOLD_PARTITION, SILVER_KEY, SILVER_PARTITION
-from tempolake.sources.files import Journal, Location, OwnFolder
+from tempolake.sources.files import NO_CHECKSUM_FILES, Journal, Location, OwnFolder, one_listing_task_per_core
 
 # Values of a layer's leading integer partition columns, such as (2025, 1).
 Partition = tuple[int, ...]
 
-# Rows that carry this column choose their own file within a partition. It isn't stored.
-FILE_NO = "file_no"
-
 _READY = "ready.json"
 
 
@@ -30,10 +27,10 @@ def _widened(schema: StructType, other: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class Layer:
-    """A partitioned table that jobs replace or rewrite partition by partition.
+    """A partitioned table that jobs add to, or replace or rewrite partition by partition.
 
-    `sort_by` orders the rows in each file. `tiny_partitions` marks a layer whose writes are spent
-    on opening files rather than on rows, so that they use all cores however few bytes they hold.
+    `sort_by` orders the rows in each file. `layout` deals rows to the writing tasks; by default each
+    partition's rows are brought together, and a large partition is split over several tasks.
     """
 
     spark: SparkSession
@@ -41,30 +38,39 @@ class Layer:
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     fixed_schema: StructType | None = None
-    tiny_partitions: bool = False
+    layout: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def folder(self) -> Location:
         return Location(self.spark, self.path)
 
+    def as_dealt(self) -> Layer:
+        """The same layer for a job that has dealt its rows to tasks itself, so that writing needn't shuffle."""
+        return replace(self, layout=lambda rows: rows)
+
     def is_empty(self) -> bool:
         """True if nothing has been written yet."""
         return not self.folder.names()
 
+    def existing(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of `partitions` that have been written."""
+        return {tuple(partition) for partition in partitions if self._partition_folder(partition).exists()}
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A missing or unreadable layer raises.
 
         A layer written by another tool has no recorded schema and gets that of its files merged.
         """
         schema = self.fixed_schema or self._recorded_schema()
-        if schema is None:
-            rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        elif partitions is None:
-            rows = self.spark.read.schema(schema).parquet(self.path)
-        else:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            folders = [self._partition_folder(partition).path for partition in self._existing(partitions)]
-            rows = reader.parquet(*folders) if folders else self._no_rows(schema)
+        with one_listing_task_per_core(self.spark):
+            if schema is None:
+                rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
+            elif partitions is None:
+                rows = self.spark.read.schema(schema).parquet(self.path)
+            elif folders := [self._partition_folder(partition).path for partition in self.existing(partitions)]:
+                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            else:
+                return self._no_rows(schema)
         if partitions is not None:
             rows = rows.where(self._within(partitions))
         return rows if schema is None else rows.selectExpr(*map(self._restored, schema))
@@ -76,7 +82,12 @@ class Layer:
     def replace(self, rows: DataFrame) -> int:
         """Replace the partitions that receive rows, leave all others, and return the rows written."""
         self.recover()
-        return self._write(rows)
+        return self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows in new files beside the stored ones, and return how many."""
+        self.recover()
+        return self._write(rows, "append")
 
     def rewrite(
         self,
@@ -94,31 +105,42 @@ class Layer:
         self.recover()
         if not partitions:
             return
-        existing = self._existing(partitions)
+        existing = self.existing(partitions)
         if not existing:
-            self._write(change(self._no_rows(schema)))
+            self._write(change(self._no_rows(schema)), "overwrite")
             return
         stored = self.read(existing)
         changed = change(conform(stored, _widened(stored.schema, schema)))
         stage = OwnFolder.inside(self.folder / "_staged", "rewrite")
-        tally = Tally(filled=F.collect_set(F.struct(*self._leading(partitions))))
-        tally.on(changed).write.parquet((stage / "rows").path)
-        if check:
-            check(self.spark.read.schema(changed.schema).parquet((stage / "rows").path))
+        tally = Tally(filled=F.collect_set(F.struct(*self.partition_by[: len(min(existing))])))
+        try:
+            tally.on(changed).write.options(**NO_CHECKSUM_FILES).parquet((stage / "rows").path)
+            if check:
+                check(self.spark.read.schema(changed.schema).parquet((stage / "rows").path))
+        except Exception:
+            stage.remove()
+            raise
         emptied = existing - set(map(tuple, tally.get("filled", [])))
         stage.write_json(_READY, {"schema": changed.schema.jsonValue(), "emptied": sorted(emptied)})
         self._publish(stage)
         stage.remove()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition]) -> None:
-        """Put each row in place of the stored one with its key. `partitions` must cover the rows."""
-
-        def merge(stored: DataFrame) -> DataFrame:
-            if self._leading(partitions) != self.partition_by:
-                stored = stored.join(rows.select(*self.partition_by).distinct(), [*self.partition_by], "semi")
-            return rows.unionByName(stored.join(rows, list(key), "anti"), allowMissingColumns=True)
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition], contested: Collection[Partition]
+    ) -> None:
+        """Store rows that lie in `partitions` and may share a `key` with a stored row only in `contested`.
 
-        self.rewrite(partitions, rows.schema, merge)
+        Contested partitions are rewritten with the new row in place of the stored one. The others
+        merely get another file, which costs as much as the new rows and no more.
+        """
+        rivals = rows.where(self._within(contested))
+        self.rewrite(
+            contested,
+            rows.schema,
+            lambda stored: rivals.unionByName(stored.join(rivals, list(key), "anti"), allowMissingColumns=True),
+        )
+        if uncontested := set(partitions) - set(contested):
+            self.append(rows.where(self._within(uncontested)))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been staged."""
@@ -146,48 +168,38 @@ class Layer:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0).select().limit(0), schema)
 
-    def _leading(self, partitions: Collection[Partition]) -> tuple[str, ...]:
-        return self.partition_by[: len(next(iter(partitions)))]
-
     def _assignments(self, partition: Partition) -> list[str]:
         return [f"{name}={value:d}" for name, value in zip(self.partition_by, partition, strict=False)]
 
     def _partition_folder(self, partition: Partition) -> Location:
         return self.folder / "/".join(self._assignments(partition))
 
-    def _existing(self, partitions: Collection[Partition]) -> set[Partition]:
-        return {tuple(partition) for partition in partitions if self._partition_folder(partition).exists()}
-
     def _within(self, partitions: Collection[Partition]) -> Column:
         choices = (" AND ".join(self._assignments(partition)) for partition in partitions)
         return F.expr(" OR ".join(choices) or "false")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Rebalancing splits a large one over several tasks."""
-        if FILE_NO in rows.columns:
-            return rows.repartition(*self.partition_by, FILE_NO).drop(FILE_NO)
-        if self.tiny_partitions:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        if not (self.fixed_schema or self.is_empty() or self._recorded_schema()):
+            self.record_schema(self.read().schema)
+        dealt = self.layout(rows) if self.layout else rows.hint("rebalance", *self.partition_by)
         tally = Tally(rows=F.count("*"))
-        arranged = tally.on(self._arranged(rows))
         (
-            arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by), compression="snappy")
+            tally.on(dealt)
+            .sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+            .parquet(self.path, mode=mode, partitionBy=list(self.partition_by), compression="snappy")
         )
         written = tally.get("rows", 0)
         if written and not self.fixed_schema:
-            self.record_schema(arranged.schema)
+            self.record_schema(dealt.schema)
         return written
 
     def _publish(self, stage: Location) -> None:
         note = (stage / _READY).read_json()
         rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet((stage / "rows").path)
-        self._write(rows)
-        nothing = rows.drop(*self.partition_by, FILE_NO).limit(0)
+        self._write(rows, "overwrite")
+        # An overwrite leaves a partition alone unless it gets rows, so one that lost them all gets an empty file.
+        nothing = rows.drop(*self.partition_by).limit(0)
         for partition in note["emptied"]:
             if len(partition) == len(self.partition_by):
                 nothing.write.parquet(self._partition_folder(partition).path, mode="overwrite")
@@ -205,5 +217,12 @@ def silver_layer(spark: SparkSession, path: str) -> Layer:
 
 
 def gold_layer(spark: SparkSession, path: str) -> Layer:
-    """Daily figures, by local year, month and town. A partition has at most 31 rows."""
-    return Layer(spark, path, GOLD_PARTITION, fixed_schema=GOLD, tiny_partitions=True)
+    """Daily figures, by local year, month and town.
+
+    A partition has at most 31 rows, so a write is spent on opening files. It uses every core, however few the bytes.
+    """
+
+    def over_all_cores(rows: DataFrame) -> DataFrame:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *GOLD_PARTITION)
+
+    return Layer(spark, path, GOLD_PARTITION, sort_by=("data_local",), fixed_schema=GOLD, layout=over_all_cores)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempolake.sources.files import Location, OwnFolder
+from tempolake.sources.files import NO_CHECKSUM_FILES, Location, OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
@@ -21,22 +22,36 @@ def _shared_storage(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path for a new folder that survives lost executors and goes when the application ends."""
+def _application_folder(spark: SparkSession) -> OwnFolder:
     shared = _shared_storage(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = OwnFolder.inside(Location(spark, shared), "tempolake")
         _application_folders[key].remove_at_exit()
-    return (_application_folders[key] / f"{purpose}-{uuid.uuid4().hex[:12]}").path
+    return _application_folders[key]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path for a new folder that survives lost executors and goes when the application ends."""
+    return OwnFolder.inside(_application_folder(spark), purpose).path
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a folder that must not exist yet, and read them back."""
-    rows.write.parquet(folder)
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage. Later joins are planned on their true size."""
     return save(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream doesn't pile up folders."""
+    folder = OwnFolder.inside(_application_folder(rows.sparkSession), purpose)
+    try:
+        yield save(rows, folder.path)
+    finally:
+        folder.remove()

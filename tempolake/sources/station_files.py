@@ -14,8 +14,6 @@ OTHER_CELLS = "other_cells"
 
 PROBLEMS = ("missing", "corrupt", "no_entries", "damaged", "empty")
 
-_LANES_PER_YEAR = 64
-
 
 def _is_filled(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) != ""
@@ -32,14 +30,9 @@ def data_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def spread_by_year(blocks: DataFrame) -> DataFrame:
-    """Deal blocks out so that a huge archive is parsed by many tasks, and a task writes few years."""
-    lanes = blocks.where("text <> ''").withColumn(
-        "lane", F.pmod(F.xxhash64(*ENTRY_KEY, "first_line"), F.lit(_LANES_PER_YEAR))
-    )
-    if blocks.isStreaming:
-        return lanes.repartition("archive_year", "lane").drop("lane")
-    return lanes.hint("rebalance", "archive_year", "lane").drop("lane")
+def block_hash() -> Column:
+    """A hash by which the blocks of even a single huge file scatter over many tasks."""
+    return F.xxhash64(*ENTRY_KEY, "first_line")
 
 
 def _other_positions(headers: Column) -> Column:

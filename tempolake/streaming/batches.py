@@ -6,8 +6,8 @@ own partitions or is a merge that changes nothing the second time, so rows are n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tempolake.functions.clock import Month
 from tempolake.operators.tally import Tally
 from tempolake.sources.layers import Layer
+from tempolake.sources.scratch import materialized
 
 MONTH = ("ano", "mes")
 
@@ -27,21 +28,27 @@ def for_each_batch(
     return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Rows that are computed once for the length of a block, and again only if an executor is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def catch_up(jobs: Iterable[DataStreamWriter]) -> None:
+    """Run jobs side by side until each has handled all the input that is there now."""
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
 
 
 def with_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.selectExpr("*", f"year({time}) AS ano", f"month({time}) AS mes")
 
 
-def months_in(rows: DataFrame) -> list[Month]:
-    return sorted(map(tuple, rows.select(*MONTH).distinct().collect()))
+@contextmanager
+def kept_with_months(rows: DataFrame) -> Iterator[tuple[DataFrame, list[Month]]]:
+    """Rows that have the columns of `MONTH`, computed once for the length of a block, and their months."""
+    tally = Tally(months=F.collect_set(F.struct(*MONTH)))
+    with materialized(tally.on(rows), "batch") as kept:
+        yield kept, sorted(map(tuple, tally.get("months", [])))
 
 
 def history_layer(spark: SparkSession, path: str) -> Layer:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,7 +14,7 @@ from tempolake.sources.layers import Layer
 from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver
 from tempolake.streaming.batches import for_each_batch
-from tempolake.streaming.replay import Feed, scattered_by
+from tempolake.streaming.replay import Feed
 
 SHOWN_METRICS = (AIR, HUMIDITY, PRESSURE)
 
@@ -25,22 +25,30 @@ def _board(spark: SparkSession, job_dir: str) -> Layer:
     return Layer(spark, f"{job_dir}/board", ("metric_no",))
 
 
-def board_stream(silver: DataFrame, job_dir: str) -> DataStreamWriter:
-    """Keep the board in `job_dir` current. The state is one row per station and metric."""
-    board = _board(silver.sparkSession, job_dir)
-    latest = F.max(F.struct("timestamp_local", "source_file", "value"))
-    entries = (
-        silver.unpivot(["station_id", *SILVER_KEY], list(SHOWN_METRICS), "metric", "value")
-        .where(is_measured("value"))
-        .groupBy("station_id", "metric")
-        .agg(
+def latest_conditions(silver: DataFrame) -> DataFrame:
+    """Per station and shown metric, its latest usable value and how many there are, from a table or a stream."""
+
+    def entry(metric: str) -> Column:
+        latest = F.max(F.when(is_measured(metric), F.struct("timestamp_local", "source_file", metric)))
+        return F.struct(
+            F.lit(metric).alias("metric"),
             latest["timestamp_local"].alias("latest_time"),
-            latest["value"].alias("latest_value"),
-            F.count("*").alias("usable_values"),
+            latest[metric].alias("latest_value"),
+            F.count_if(is_measured(metric)).alias("usable_values"),
         )
-        .withColumn("metric_no", metric_position())
+
+    return (
+        silver.groupBy("station_id")
+        .agg(F.array(*map(entry, SHOWN_METRICS)).alias("entries"))
+        .select("station_id", F.inline_outer("entries"))
+        .where("usable_values > 0")
     )
 
+
+def board_stream(silver: DataFrame, job_dir: str) -> DataStreamWriter:
+    """Keep the board in `job_dir` current. Spark's state holds one row per station."""
+    board = _board(silver.sparkSession, job_dir)
+
     def upsert_entries(changed: DataFrame, _: int) -> None:
         board.rewrite(
             [(METRICS.index(name),) for name in SHOWN_METRICS],
@@ -48,6 +56,7 @@ def board_stream(silver: DataFrame, job_dir: str) -> DataStreamWriter:
             lambda stored: keep_first(stored.unionByName(changed), ["station_id", "metric"], [F.desc("usable_values")]),
         )
 
+    entries = latest_conditions(silver).withColumn("metric_no", metric_position())
     return for_each_batch(entries, upsert_entries, f"{job_dir}/progress", "update")
 
 
@@ -56,8 +65,8 @@ def read_board(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `silver_readings`, file by file in no order of time, and return the board it ends with."""
+    """Stream `silver_readings`, and return the board of latest conditions that the stream ends with."""
     job_dir, feed = scratch_folder(spark, "latest-conditions"), Feed(spark)
     silver = read_silver(spark, data_dir).select("station_id", *SILVER_KEY, *SHOWN_METRICS)
-    feed.run(board_stream(feed.add(silver, scattered_by("source_file")), job_dir))
+    feed.run(board_stream(feed.add_in_order(silver, "timestamp_local"), job_dir))
     return read_board(spark, job_dir)

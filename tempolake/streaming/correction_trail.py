@@ -13,8 +13,8 @@ from tempolake.schema import METRICS, SILVER_KEY
 from tempolake.sources.layers import Layer
 from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver, read_table
-from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, months_in, remember, with_month
-from tempolake.streaming.replay import Feed, scattered_by
+from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, remember, with_month
+from tempolake.streaming.replay import Feed
 
 _CORRECTION = ("correction_id", *SILVER_KEY, "metric", "new_value", "issued_at")
 _TRAIL = """correction_id long, source_file string, timestamp_local timestamp_ntz, metric string,
@@ -28,9 +28,10 @@ def _trail(spark: SparkSession, job_dir: str) -> Layer:
 def match_corrections(corrections: DataFrame, readings: DataFrame, within_days: int) -> DataFrame:
     """Each correction once, with the `old_value` of its reading if that exists and isn't too long ago."""
     in_time = f"issued_at BETWEEN timestamp_local AND timestamp_local + INTERVAL {within_days:d} DAYS"
+    revised = readings.join(corrections.select(*SILVER_KEY).distinct(), list(SILVER_KEY), "semi")
     return (
         keep_first(corrections.select(*_CORRECTION), ["correction_id"], ["issued_at"])
-        .join(readings.select(*SILVER_KEY, F.array(*METRICS).alias("old_values")), list(SILVER_KEY), "left")
+        .join(revised.select(*SILVER_KEY, F.array(*METRICS).alias("old_values")), list(SILVER_KEY), "left")
         .withColumn("matched", F.expr(f"old_values IS NOT NULL AND {in_time}"))
         .withColumn("old_value", F.when(F.col("matched"), F.get("old_values", metric_position())))
         .drop("old_values")
@@ -51,7 +52,8 @@ def correction_trail_stream(
     def extend_trail(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("correction_id IS NULL").select(*readings.columns)
         issued = with_month(batch.where("correction_id IS NOT NULL").select(*_CORRECTION), "timestamp_local")
-        months = {*remember(history, arrived, "timestamp_local", batch_id), *months_in(issued)}
+        issued_months = map(tuple, issued.select(*MONTH).distinct().collect())
+        months = {*issued_months, *trail.existing(remember(history, arrived, "timestamp_local", batch_id))}
         known = history.read_as(readings.schema, months)
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def read_correction_trail(spark: SparkSession, job_dir: str) -> DataFrame:
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `silver_readings` and `reading_corrections` side by side, and return the trail they leave."""
     job_dir, feed = scratch_folder(spark, "correction-trail"), Feed(spark)
-    silver = feed.add(read_silver(spark, data_dir).select(*SILVER_KEY, *METRICS), scattered_by("source_file"))
-    corrections = feed.add(read_table(spark, data_dir, "reading_corrections"), scattered_by("issued_at"))
+    silver = feed.add_in_order(read_silver(spark, data_dir).select(*SILVER_KEY, *METRICS), "timestamp_local")
+    corrections = feed.add_in_order(read_table(spark, data_dir, "reading_corrections"), "issued_at")
     feed.run(correction_trail_stream(silver, corrections, job_dir))
     return read_correction_trail(spark, job_dir)

@@ -15,12 +15,12 @@ from tempolake.functions.clock import HOUR, from_micros, micros, slot
 from tempolake.functions.numbers import is_finite
 from tempolake.functions.text import town_label
 from tempolake.operators.series import number_runs
-from tempolake.schema import AIR, SILVER_KEY
+from tempolake.schema import AIR
 from tempolake.sources.layers import Layer
 from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver
-from tempolake.streaming.batches import MONTH, cached, for_each_batch, history_layer, months_in, remember, with_month
-from tempolake.streaming.replay import Feed, scattered_by
+from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, kept_with_months, remember, with_month
+from tempolake.streaming.replay import Feed
 
 PAUSE = 3 * HOUR
 
@@ -67,7 +67,8 @@ def _slots_to_revise(arrived: DataFrame, episodes: DataFrame) -> DataFrame:
     beside = arrived.selectExpr("municipio", f"explode(array(slot - {PAUSE}, slot, slot + {PAUSE})) AS slot")
     reached = episodes.withColumn("slot", F.explode(span)).join(beside, _SLOT, "semi")
     reached = reached.select("municipio", "start_time", "end_time").distinct()
-    return arrived.union(reached.select("municipio", F.explode(span)))
+    slots = arrived.union(reached.select("municipio", F.explode(span)))
+    return with_month(slots.withColumn("slot_start", from_micros(F.col("slot"))), "slot_start")
 
 
 def heat_episode_stream(silver: DataFrame, job_dir: str, least_degrees: float = 33.0) -> DataStreamWriter:
@@ -81,8 +82,7 @@ def heat_episode_stream(silver: DataFrame, job_dir: str, least_degrees: float =
             return
         arrived = history.read(months).where(F.col("batch_id") == batch_id).select(*_SLOT).distinct()
         episodes.recover()
-        with cached(_slots_to_revise(arrived, read_heat_episodes(spark, job_dir))) as scope:
-            months = months_in(with_month(scope.withColumn("time", from_micros(F.col("slot"))), "time"))
+        with kept_with_months(_slots_to_revise(arrived, read_heat_episodes(spark, job_dir))) as (scope, months):
             revised = with_month(_chain_slots(history.read(months).join(scope, _SLOT, "semi")), "start_time")
 
             def merge(stored: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def read_heat_episodes(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `silver_readings`, file by file in no order of time, and return the episodes from 33 °C."""
+    """Stream `silver_readings`, and return each town's episodes of 33 °C and more."""
     job_dir, feed = scratch_folder(spark, "heat-episodes"), Feed(spark)
-    silver = read_silver(spark, data_dir).select("station_id", "municipio", *SILVER_KEY, AIR)
-    feed.run(heat_episode_stream(feed.add(silver, scattered_by("source_file")), job_dir))
+    silver = read_silver(spark, data_dir).select("station_id", "municipio", "timestamp_local", AIR)
+    feed.run(heat_episode_stream(feed.add_in_order(silver, "timestamp_local"), job_dir))
     return read_heat_episodes(spark, job_dir)

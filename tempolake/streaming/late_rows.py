@@ -6,7 +6,7 @@ has its own high-water mark; Spark's watermark is one for the whole stream and d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 from tempolake.functions.clock import HOUR, from_micros, micros, parse_utc, slot
 from tempolake.operators.dedup import keep_first
 from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import scratch_folder
+from tempolake.sources.scratch import materialized, scratch_folder
 from tempolake.sources.tables import read_bronze
-from tempolake.streaming.batches import cached, for_each_batch
-from tempolake.streaming.replay import Feed, in_order_of
+from tempolake.streaming.batches import for_each_batch
+from tempolake.streaming.replay import Feed
 
 _LOAD = ["station_id", "arrival"]
 _MARKS = "station_id long, arrival long, utc_micros long"
@@ -31,26 +31,54 @@ def late_rows_layer(spark: SparkSession, job_dir: str) -> Layer:
 
 
 def _counts(spark: SparkSession, job_dir: str) -> Layer:
-    return Layer(spark, f"{job_dir}/loads", ("batch_id",))
+    return Layer(spark, f"{job_dir}/loads", ("batch_id",)).as_dealt()
 
 
-def _timeline(times: DataFrame) -> DataFrame:
-    """Per load, its `newest` time and the `newest_before` it at that station.
+def _earlier(order: str, *key: str) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _loads(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per load, its `rows_in`, the `timed` among them and its `newest` time. A mark is a load without rows."""
+    times = rows.select(*marks.columns, F.lit(1).alias("is_row")).union(marks.withColumn("is_row", F.lit(0)))
+    return times.groupBy(*_LOAD, slot(F.col("arrival"), HOUR).alias("hour")).agg(
+        F.expr("sum(is_row) AS rows_in"),
+        F.expr("sum(nvl2(utc_micros, is_row, 0)) AS timed"),
+        F.expr("max(utc_micros) AS newest"),
+    )
+
+
+def _timeline(loads: DataFrame) -> DataFrame:
+    """Each load with the `newest_before` it at that station.
 
     The running maximum is taken over hours of arrival and then within each, so a busy station is spread.
     """
-    loads = times.groupBy(*_LOAD).agg(F.max("utc_micros").alias("newest")).withColumn("hour", slot(F.col("arrival"), HOUR))
-    earlier_hours = Window.partitionBy("station_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_loads = Window.partitionBy("station_id", "hour").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    hours = loads.groupBy("station_id", "hour").agg(F.max(F.max("newest")).over(earlier_hours).alias("before_hour"))
-    newest_before = F.greatest("before_hour", F.max("newest").over(earlier_loads))
-    return loads.join(hours, ["station_id", "hour"]).select(*_LOAD, "newest", newest_before.alias("newest_before"))
+    before_hour = F.max(F.max("newest")).over(_earlier("hour", "station_id"))
+    hours = loads.groupBy("station_id", "hour").agg(before_hour.alias("before_hour"))
+    newest_before = F.greatest("before_hour", F.max("newest").over(_earlier("arrival", "station_id", "hour")))
+    return loads.join(hours, ["station_id", "hour"]).withColumn("newest_before", newest_before)
 
 
 def _marks_after(timeline: DataFrame) -> DataFrame:
     """Two marks per station stand for all its loads: the last load, which may go on, and all before it."""
-    last = keep_first(timeline, ["station_id"], [F.desc("arrival")])
-    return last.selectExpr("station_id", "stack(2, arrival, newest, arrival - 1, newest_before) AS (arrival, utc_micros)")
+    marks = "stack(2, arrival, newest, arrival - 1, newest_before) AS (arrival, utc_micros)"
+    return keep_first(timeline, ["station_id"], [F.desc("arrival")]).selectExpr("station_id", marks)
+
+
+def _load_counts(timeline: DataFrame, late: DataFrame) -> DataFrame:
+    late_per_load = late.groupBy("station_id", micros("ingested_at").alias("arrival")).count()
+    return (
+        timeline.where("rows_in > 0")
+        .join(late_per_load, _LOAD, "left")
+        .select(
+            "station_id",
+            from_micros(F.col("arrival")).alias("ingested_at"),
+            from_micros(F.col("newest_before")).alias("newest_before"),
+            F.expr("rows_in - timed AS bad_time"),
+            F.expr("coalesce(count, 0) AS late_rows"),
+            F.expr("timed - coalesce(count, 0) AS on_time_rows"),
+        )
+    )
 
 
 def late_row_stream(bronze: DataFrame, job_dir: str, grace_hours: int = 24) -> DataStreamWriter:
@@ -59,29 +87,20 @@ def late_row_stream(bronze: DataFrame, job_dir: str, grace_hours: int = 24) -> D
     Batches write their marks to two partitions in turn, so a repeated batch finds those it started from.
     """
     spark = bronze.sparkSession
-    marks = Layer(spark, f"{job_dir}/marks", ("turn",))
-    is_late = F.expr(f"coalesce(utc_micros < newest_before - {grace_hours * HOUR}, false)")
+    marks, late_rows = Layer(spark, f"{job_dir}/marks", ("turn",)).as_dealt(), late_rows_layer(spark, job_dir)
+    is_late = F.col("utc_micros") < F.col("newest_before") - grace_hours * HOUR
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        this_batch = F.lit(batch_id).cast("long").alias("batch_id")
+        rows = batch.withColumns({"arrival": micros("ingested_at"), "utc_micros": parse_utc()})
         known = marks.read_as(StructType.fromDDL(_MARKS), [((batch_id + 1) % 2,)])
-        with cached(_timeline(known.union(rows.select(*known.columns)))) as timeline:
-            judged = rows.join(timeline, _LOAD)
-            late_rows_layer(spark, job_dir).replace(judged.where(is_late).select(*bronze.columns, "batch_id"))
-            loads = judged.groupBy(
-                "batch_id", "station_id", "ingested_at", from_micros(F.col("newest_before")).alias("newest_before")
-            )
-            _counts(spark, job_dir).replace(
-                loads.agg(
-                    F.count_if(F.isnull("utc_micros")).alias("bad_time"),
-                    F.count_if(is_late).alias("late_rows"),
-                    F.count_if(F.isnotnull("utc_micros") & ~is_late).alias("on_time_rows"),
-                )
-            )
+        with materialized(_loads(rows, known), "loads") as loads, materialized(_timeline(loads), "loads") as timeline:
+            late_rows.replace(rows.join(timeline, _LOAD).where(is_late).select(*batch.columns, this_batch))
+            late = late_rows.read_as(batch.schema, [(batch_id,)])
+            _counts(spark, job_dir).replace(_load_counts(timeline, late).select("*", this_batch))
             marks.replace(_marks_after(timeline).withColumn("turn", F.lit(batch_id % 2)))
 
-    timed = bronze.withColumns({"arrival": micros("ingested_at"), "utc_micros": parse_utc()})
-    return for_each_batch(timed, classify, f"{job_dir}/progress")
+    return for_each_batch(bronze, classify, f"{job_dir}/progress")
 
 
 def read_load_counts(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -94,6 +113,5 @@ def read_load_counts(spark: SparkSession, job_dir: str) -> DataFrame:
 def stream_late_row_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream `bronze_readings` in order of arrival, and return each load's bad, late and timely rows."""
     job_dir, feed = scratch_folder(spark, "late-rows"), Feed(spark)
-    bronze = read_bronze(spark, data_dir)
-    feed.run(late_row_stream(feed.add(bronze, in_order_of(bronze, "ingested_at")), job_dir))
+    feed.run(late_row_stream(feed.add_in_order(read_bronze(spark, data_dir), "ingested_at"), job_dir))
     return read_load_counts(spark, job_dir)

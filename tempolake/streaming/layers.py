@@ -12,16 +12,17 @@ from tempolake.operators.rollup import to_gold
 from tempolake.plans.bronze import in_years
 from tempolake.plans.lake import Lake
 from tempolake.plans.merges import add_load
-from tempolake.schema import BRONZE, BRONZE_PARTITION, GOLD, GOLD_KEY, SILVER
+from tempolake.schema import BRONZE, BRONZE_PARTITION, GOLD, GOLD_KEY, GOLD_PARTITION, SILVER
 from tempolake.settings import DEFAULTS, Settings
 from tempolake.sources.archives import list_entries, read_blocks
+from tempolake.sources.files import one_listing_task_per_core
 from tempolake.sources.landing import land_archives, watch_landing
 from tempolake.sources.layers import bronze_layer, gold_layer, silver_layer
 from tempolake.sources.scratch import scratch_folder
-from tempolake.sources.station_files import PROBLEMS, bronze_rows, spread_by_year
+from tempolake.sources.station_files import PROBLEMS, block_hash, bronze_rows
 from tempolake.sources.tables import read_archives, read_bronze, read_silver
-from tempolake.streaming.batches import cached, for_each_batch, months_in
-from tempolake.streaming.replay import DELIVERIES, Feed, scattered_by
+from tempolake.streaming.batches import catch_up, for_each_batch, kept_with_months
+from tempolake.streaming.replay import DELIVERIES, Feed
 
 
 def bronze_streams(
@@ -32,7 +33,8 @@ def bronze_streams(
     Spark's file sink logs which files belong to the layer, so batch ingestion must not write to it too.
     """
     archives = watch_landing(spark, lake.landing, settings.years, archives_per_batch)
-    rows = bronze_rows(spread_by_year(read_blocks(archives, settings.name_filter)))
+    blocks = read_blocks(archives, settings.name_filter).where("text <> ''")
+    rows = bronze_rows(blocks.repartition(spark.sparkContext.defaultParallelism, block_hash()))
     problems = list_entries(archives, settings.name_filter).where(F.col("state").isin(*PROBLEMS))
     bronze_layer(spark, lake.bronze).record_schema(rows.schema)
     return [
@@ -50,7 +52,11 @@ def silver_stream(
 ) -> DataStreamWriter:
     """Clean each batch of a bronze stream into the stored layer, which serves as the memory for duplicates."""
     layer = silver_layer(bronze.sparkSession, silver_dir)
-    return for_each_batch(bronze, lambda batch, batch_id: add_load(layer, batch, batch_id + 1, settings), checkpoint_dir)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        add_load(layer, batch, batch_id + 1, settings)
+
+    return for_each_batch(bronze, add_batch, checkpoint_dir)
 
 
 def gold_stream(
@@ -63,8 +69,13 @@ def gold_stream(
     layer = gold_layer(silver.sparkSession, gold_dir)
 
     def upsert_days(batch: DataFrame, _: int) -> None:
-        with cached(batch) as days:
-            layer.upsert(days, GOLD_KEY, months_in(days))
+        with kept_with_months(batch) as (days, months):
+            towns = days.select(*GOLD_PARTITION).distinct()
+
+            def merge(stored: DataFrame) -> DataFrame:
+                return days.unionByName(stored.join(towns, towns.columns, "semi").join(days, list(GOLD_KEY), "anti"))
+
+            layer.rewrite(months, GOLD, merge)
 
     return for_each_batch(to_gold(silver, settings.gold_rules), upsert_days, checkpoint_dir, "update")
 
@@ -74,28 +85,23 @@ def stream_archives_to_bronze(spark: SparkSession, data_dir: str, settings: Sett
     lake = Lake.temporary(spark)
     landed = land_archives(in_years(read_archives(spark, data_dir), settings.years), lake.landing)
     jobs = bronze_streams(spark, lake, scratch_folder(spark, "progress"), settings, math.ceil(landed / DELIVERIES) or 1)
-    queries = [job.trigger(availableNow=True).start() for job in jobs]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    with one_listing_task_per_core(spark):
+        catch_up(jobs)
     return bronze_layer(spark, lake.bronze).read_as(BRONZE)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `bronze_readings` into silver, each file's lines scattered over batches, and return the layer."""
+    """Stream `bronze_readings` into silver in their order of arrival, late rows included; return the layer."""
     lake, feed = Lake.temporary(spark), Feed(spark)
-    bronze = feed.add(read_bronze(spark, data_dir), scattered_by("source_file", "source_line"))
+    bronze = feed.add_in_order(read_bronze(spark, data_dir), "ingested_at")
     feed.run(silver_stream(bronze, lake.silver, scratch_folder(spark, "progress")))
     return silver_layer(spark, lake.silver).read_as(SILVER)
 
 
 def stream_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `silver_readings` into gold, file by file in no order of time, and return the layer."""
+    """Stream `silver_readings` into gold in batches that cut through days, and return the layer."""
     lake, feed = Lake.temporary(spark), Feed(spark)
     needed = dict.fromkeys(rule.metric for rule in DEFAULTS.gold_rules)
-    silver = read_silver(spark, data_dir).select("source_file", "timestamp_local", "municipio", *needed)
-    feed.run(gold_stream(feed.add(silver, scattered_by("source_file")), lake.gold, scratch_folder(spark, "progress")))
+    silver = read_silver(spark, data_dir).select("timestamp_local", "municipio", *needed)
+    feed.run(gold_stream(feed.add_in_order(silver, "timestamp_local"), lake.gold, scratch_folder(spark, "progress")))
     return gold_layer(spark, lake.gold).read_as(GOLD)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tempolake.functions.clock import shift_month, with_adjacent
+from tempolake.functions.clock import local_date, with_adjacent
 from tempolake.functions.exact import exact_sum
 from tempolake.functions.numbers import is_finite
-from tempolake.schema import RAIN, SILVER_KEY
+from tempolake.schema import RAIN
 from tempolake.sources.layers import Layer
 from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver
-from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, remember, with_month
-from tempolake.streaming.replay import Feed, scattered_by
+from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, kept_with_months, remember, with_month
+from tempolake.streaming.replay import Feed
 
+_DAY = ["station_id", "day"]
 _ALERTS = """station_id long, window_start timestamp_ntz, window_end timestamp_ntz,
     rain_mm double, peak_mm double, readings long"""
 
@@ -44,29 +45,43 @@ def wet_windows(readings: DataFrame, least_mm: int) -> DataFrame:
     )
 
 
+def _days_to_revise(readings: DataFrame, batch_id: int, least_mm: int) -> DataFrame:
+    """The station days on which a window may start that holds a row of the batch and reaches `least_mm`.
+
+    Such a window lies within that day and the next, whose values can only add up to more than its own.
+    """
+    return (
+        readings.groupBy("station_id", local_date())
+        .agg(F.sum(F.greatest(RAIN, F.lit(0.0))).alias("at_most"), F.max("batch_id").alias("batch_id"))
+        .withColumn("day", F.expr("explode(array(data_local - 1, data_local))"))
+        .groupBy(*_DAY)
+        .agg(F.sum("at_most").alias("at_most"), F.max("batch_id").alias("batch_id"))
+        .where((F.col("batch_id") == batch_id) & (F.col("at_most") >= least_mm * (1 - 1e-9)))
+        .select(*_DAY)
+    )
+
+
 def rain_alert_stream(silver: DataFrame, job_dir: str, least_mm: int = 30) -> DataStreamWriter:
-    """Keep the alerts in `job_dir` current. A batch works out anew just the station days around its rows."""
+    """Keep the alerts in `job_dir` current. A batch works out anew just the wet station days around its rows."""
     history, alerts = history_layer(silver.sparkSession, f"{job_dir}/rain"), _alerts(silver.sparkSession, job_dir)
 
+    def on_days(rows: DataFrame, time: str, days: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.withColumn("day", F.col(time).cast("date")).join(days, _DAY, how).drop("day")
+
     def revise_alerts(batch: DataFrame, batch_id: int) -> None:
-        months = remember(history, batch, "timestamp_local", batch_id)
-        if not months:
+        arrived_months = remember(history, batch, "timestamp_local", batch_id)
+        if not arrived_months:
             return
-        readings = history.read(with_adjacent(months))
-        arrived = readings.where(F.col("batch_id") == batch_id)
-
-        def near_arrivals(rows: DataFrame, time: str, days_after: int, how: str) -> DataFrame:
-            day = "unix_date(date(timestamp_local))"
-            days = arrived.selectExpr("station_id", f"explode(sequence({day} - 1, {day} + {days_after})) AS day")
-            return rows.withColumn("day", F.expr(f"unix_date(date({time}))")).join(days.distinct(), days.columns, how)
-
-        windows = with_month(wet_windows(near_arrivals(readings, "timestamp_local", 1, "semi"), least_mm), "window_start")
-        revised = near_arrivals(windows, "window_start", 0, "semi")
-        alerts.rewrite(
-            {*months, *(shift_month(month, -1) for month in months)},
-            windows.schema,
-            lambda stored: revised.unionByName(near_arrivals(stored, "window_start", 0, "anti")).drop("day"),
-        )
+        readings = history.read(with_adjacent(arrived_months))
+        with kept_with_months(with_month(_days_to_revise(readings, batch_id, least_mm), "day")) as (days, months):
+            covered = days.withColumn("day", F.expr("explode(array(day, day + 1))"))
+            windows = wet_windows(on_days(readings, "timestamp_local", covered), least_mm)
+            revised = with_month(on_days(windows, "window_start", days), "window_start")
+            alerts.rewrite(
+                months,
+                revised.schema,
+                lambda stored: revised.unionByName(on_days(stored, "window_start", days, "anti")),
+            )
 
     rain = silver.where(is_finite(RAIN)).select("station_id", "timestamp_local", RAIN)
     return for_each_batch(rain, revise_alerts, f"{job_dir}/progress")
@@ -77,8 +92,8 @@ def read_rain_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def stream_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream `silver_readings`, file by file in no order of time, and return the alerts for 30 mm."""
+    """Stream `silver_readings`, and return the 24-hour windows in which a station got at least 30 mm."""
     job_dir, feed = scratch_folder(spark, "rain-alerts"), Feed(spark)
-    silver = read_silver(spark, data_dir).select("station_id", *SILVER_KEY, RAIN)
-    feed.run(rain_alert_stream(feed.add(silver, scattered_by("source_file")), job_dir))
+    silver = read_silver(spark, data_dir).select("station_id", "timestamp_local", RAIN)
+    feed.run(rain_alert_stream(feed.add_in_order(silver, "timestamp_local"), job_dir))
     return read_rain_alerts(spark, job_dir)

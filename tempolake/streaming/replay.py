@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tempolake.functions.clock import micros
-from tempolake.sources.files import Location
+from tempolake.sources.files import NO_CHECKSUM_FILES, Location
 from tempolake.sources.scratch import scratch_folder
 
 DELIVERIES = 3
 
 
-def scattered_by(*columns: str, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number that keeps rows with equal `columns` together and pays no heed to time."""
-    return F.pmod(F.xxhash64(*columns), F.lit(deliveries))
-
-
-def in_order_of(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number that rises with a time column, in deliveries of about equal size."""
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(micros(time), shares, 100)).first()[0] or []
-    return sum(((micros(time) > cut).cast("int") for cut in cuts), F.lit(0))
-
-
 class Feed:
     """An inbox that streams watch, and the deliveries that wait to be moved into it."""
 
@@ -38,14 +26,19 @@ class Feed:
         """Queue a table's rows, and return the stream in which they will arrive."""
         self._tables += 1
         tagged = rows.withColumns({"delivery": delivery_no, "table": F.lit(self._tables)})
-        tagged.write.parquet(self._waiting.path, mode="append", partitionBy=["delivery", "table"])
+        tagged.write.options(**NO_CHECKSUM_FILES).parquet(self._waiting.path, "append", ["delivery", "table"])
         return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self._inbox.path}/*/table={self._tables}")
 
+    def add_in_order(self, rows: DataFrame, time: str) -> DataFrame:
+        """`add` with the oldest rows first. Each delivery covers an equal stretch of a time column."""
+        first, last = rows.agg(F.min(micros(time)), F.max(micros(time))).fillna(0).first()
+        return self.add(rows, F.floor((micros(time) - first) / ((last - first) // DELIVERIES + 1)))
+
     def deliver(self) -> bool:
-        """Let the next delivery arrive; False if none is left."""
+        """Let the next delivery of all tables arrive at once; False if none is left."""
         names = self._waiting.names()
         if names:
-            first = min(names, key=lambda name: int(name.partition("=")[2]))
+            first = min(names, key=lambda name: int(name.removeprefix("delivery=")))
             (self._waiting / first).move_to(self._inbox / first)
         return bool(names)
 
