@@ -8,7 +8,9 @@ from tempolake.audits.archives import (
     preamble_catalog,
 )
 from tempolake.audits.cells import frequent_bad_cells, metric_cell_profile
+from tempolake.audits.deliveries import delivery_latency, download_revisions
 from tempolake.audits.labels import municipality_label_variants
+from tempolake.audits.mart import gold_day_coverage
 from tempolake.audits.rejects import (
     duplicate_conflicts,
     layer_reconciliation,
@@ -21,8 +23,11 @@ __all__ = [
     "approx_metric_quantiles",
     "approx_station_hours",
     "archive_entry_status",
+    "delivery_latency",
+    "download_revisions",
     "duplicate_conflicts",
     "frequent_bad_cells",
+    "gold_day_coverage",
     "header_drift_report",
     "ingest_counts_by_year",
     "layer_reconciliation",

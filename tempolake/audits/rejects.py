@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import in_zone, parse_utc
 from tempolake.functions.numbers import not_nan
-from tempolake.operators.cleaning import READING_KEY, clean, first_lines, judge_rows
+from tempolake.operators.cleaning import READING_KEY, clean_for_matching, first_lines, judge_rows
 from tempolake.operators.dedup import keep_first
 from tempolake.schema import METRICS, SILVER_KEY, TIME_CELLS
 from tempolake.settings import DEFAULTS, Settings
@@ -51,7 +51,7 @@ def rejected_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
     defective = lines.where("defect IS NOT NULL").selectExpr(*_LINE_KEY, "defect AS reason", "count AS copies")
     verdicts = duplicates.where("copies > 0").unionByName(defective, allowMissingColumns=True)
-    return keep_first(verdicts.join(bronze, _LINE_KEY), _LINE_KEY, ["reason"])
+    return keep_first(materialize(verdicts, "rejected-lines").join(bronze, _LINE_KEY), _LINE_KEY, ["reason"])
 
 
 def find_conflicts(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -124,4 +124,4 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit stored silver against what its bronze input gives today, file by file."""
-    return reconcile(clean(read_bronze(spark, data_dir)), read_silver(spark, data_dir))
+    return reconcile(clean_for_matching(read_bronze(spark, data_dir)), read_silver(spark, data_dir))

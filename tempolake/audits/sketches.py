@@ -61,10 +61,11 @@ def monthly_hour_sketches(silver: DataFrame) -> DataFrame:
 
 def station_hours_from(sketches: DataFrame) -> DataFrame:
     """Yearly and overall station hours per town, from monthly sketches alone."""
+    station_hours = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.select("municipio", "readings", "sketch", _year_and_all("ano"))
         .groupBy("municipio", "period")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("station_hours"))
+        .agg(F.sum("readings").alias("readings"), station_hours.alias("station_hours"))
     )
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from tempolake.operators.sql import LABEL, each_metric, in_range, long_form, not_nan, number_in
+from tempolake.operators.sql import DAY, LABEL, each_metric, in_range, long_form, not_nan, number_in
 from tempolake.plans.sql import BRONZE_TO_SILVER, judged_sql
+from tempolake.schema import RADIATION, RAIN, WIND_SPEED
 
 _JUDGED = f"""(
     SELECT *, min(source_line) OVER reading AS first_line, row_number() OVER (reading ORDER BY source_line) AS turn
     FROM ({judged_sql("bronze_readings")}) WINDOW reading AS (PARTITION BY source_file, utc, defect))"""
 
 _CELLS = f"""(
-    SELECT partition_year, metric, cell, coalesce(replace(cell, ' ', ''), '') = '' AS is_empty, {number_in("cell")} AS number
+    SELECT partition_year, metric, cell, coalesce(replace(cell, ' ', ''), '') = '' AS is_empty,
+        {number_in("cell")} AS number
     FROM {long_form("bronze_readings")})"""
 
 SILVER_DROP_COUNTS = f"""
     SELECT source_file, count(*) AS rows_in, count(*) FILTER (defect = 'bad_time') AS bad_time,
         count(*) FILTER (defect = 'no_measurement') AS no_measurement,
-        count(*) FILTER (defect IS NULL AND turn > 1) AS duplicates, count(*) FILTER (defect IS NULL AND turn = 1) AS rows_out
+        count(*) FILTER (defect IS NULL AND turn > 1) AS duplicates,
+        count(*) FILTER (defect IS NULL AND turn = 1) AS rows_out
     FROM {_JUDGED} GROUP BY ALL"""
 
 REJECTED_ROW_QUARANTINE = f"""
@@ -27,7 +30,8 @@ REJECTED_ROW_QUARANTINE = f"""
 DUPLICATE_CONFLICTS = f"""
     WITH sound AS MATERIALIZED (FROM {_JUDGED} WHERE defect IS NULL), cells AS (FROM {long_form("sound")})
     SELECT source_file, timestamp_local, metric, kept.source_line AS kept_line, kept.cell AS kept_value,
-        count(DISTINCT later.source_line) AS conflicting_lines, arg_max(later.cell, later.source_line) AS discarded_value
+        count(DISTINCT later.source_line) AS conflicting_lines,
+        arg_max(later.cell, later.source_line) AS discarded_value
     FROM cells kept JOIN cells later USING (source_file, timestamp_local, metric)
     WHERE kept.turn = 1 AND later.source_line > kept.source_line
         AND later.cell IS NOT NULL AND later.cell IS DISTINCT FROM kept.cell
@@ -40,7 +44,8 @@ LAYER_RECONCILIATION = f"""
         SELECT source_file, timestamp_local, fresh.station_id IS NULL AS lacks_expected,
             kept.station_id IS NULL AS lacks_stored, if(lacks_expected OR lacks_stored, NULL, {_UNEQUAL_CELLS}) AS cells
         FROM ({BRONZE_TO_SILVER}) fresh FULL JOIN silver_readings kept USING (source_file, timestamp_local))
-    SELECT source_file, count(*) FILTER (lacks_stored) AS only_expected, count(*) FILTER (lacks_expected) AS only_stored,
+    SELECT source_file, count(*) FILTER (lacks_stored) AS only_expected,
+        count(*) FILTER (lacks_expected) AS only_stored,
         count(*) FILTER (cells = 0) AS equal_rows, count(*) FILTER (cells > 0) AS differing_rows,
         CAST(coalesce(sum(cells), 0) AS BIGINT) AS differing_cells,
         min(timestamp_local) FILTER (cells IS DISTINCT FROM 0) AS first_difference
@@ -65,6 +70,26 @@ MUNICIPALITY_LABEL_VARIANTS = f"""
             count(DISTINCT station_id) AS stations
         FROM silver_readings WHERE municipio IS NOT NULL GROUP BY ALL),
     folding AS (SELECT *, trim(regexp_replace(strip_accents(label), '_+', '_', 'g'), '_') AS folded FROM labels)
-    SELECT label, folded, first_value(label) OVER (PARTITION BY folded ORDER BY readings DESC, label) AS preferred_label,
+    SELECT label, folded,
+        first_value(label) OVER (PARTITION BY folded ORDER BY readings DESC, label) AS preferred_label,
         spellings, readings, stations
     FROM folding"""
+
+DELIVERY_LATENCY = f"""
+    WITH lags AS (
+        SELECT station_id, archive_year, floor((epoch_us(ingested_at) - epoch_us(utc)) / 3.6e9) AS hours_late
+        FROM ({judged_sql("(SELECT *, partition_year AS archive_year FROM bronze_readings)")}) WHERE utc IS NOT NULL)
+    SELECT station_id, archive_year AS partition_year, count(*) AS readings, median(hours_late) AS median_hours,
+        quantile_cont(hours_late, 0.95) AS p95_hours, max(hours_late) AS worst_hours
+    FROM lags GROUP BY ALL"""
+
+GOLD_DAY_COVERAGE = f"""
+    WITH days AS (
+        SELECT {DAY} AS data_local, {LABEL} AS municipio, count(DISTINCT station_id) AS stations,
+            count(DISTINCT station_id) FILTER (NOT isnan({RAIN})) AS gauges, count(*) AS readings,
+            CAST(count(DISTINCT hour(timestamp_local)) AS INTEGER) AS "hours",
+            count(*) FILTER ({RADIATION} = -9999) + count(*) FILTER ({WIND_SPEED} = -9999) AS sentinels
+        FROM silver_readings WHERE municipio IS NOT NULL GROUP BY 1, 2)
+    SELECT *, CASE WHEN sentinels > 0 THEN 'sentinel_in_figures' WHEN "hours" < 18 THEN 'partial_day'
+        WHEN gauges = 0 THEN 'rain_not_measured' WHEN gauges > 1 THEN 'rain_of_several_gauges' END AS caveat
+    FROM days"""

@@ -9,18 +9,25 @@ from tempolake.climate.rain import (
     wettest_days_by_state,
 )
 from tempolake.climate.summaries import annual_extreme_indices, daily_in_station_zone, region_state_rollup
-from tempolake.climate.temperature import diurnal_cycle, heat_waves, temperature_percentiles, temperature_trend
+from tempolake.climate.temperature import (
+    daily_heat_stress,
+    diurnal_cycle,
+    heat_waves,
+    temperature_percentiles,
+    temperature_trend,
+)
 from tempolake.climate.towns import (
     daily_temperature_anomalies,
     monthly_climate_summary,
     record_breaking_days,
     rolling_daily_trends,
 )
-from tempolake.climate.wind import daily_peak_gust, daily_vector_wind, wind_rose
+from tempolake.climate.wind import daily_peak_gust, daily_vector_wind, wind_power_potential, wind_rose
 
 __all__ = [
     "annual_extreme_indices",
     "daily_evapotranspiration",
+    "daily_heat_stress",
     "daily_in_station_zone",
     "daily_peak_gust",
     "daily_temperature_anomalies",
@@ -41,5 +48,6 @@ __all__ = [
     "temperature_percentiles",
     "temperature_trend",
     "wettest_days_by_state",
+    "wind_power_potential",
     "wind_rose",
 ]

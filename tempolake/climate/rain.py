@@ -68,9 +68,11 @@ def find_storms(silver: DataFrame, longest_pause_hours: int = 6) -> DataFrame:
             earliest_peak(RAIN, "timestamp_local")["timestamp_local"].alias("peak_time"),
         )
     )
+    storms = number_runs(
+        slots, ["station_id"], "first_at", lambda previous: F.col("first_at") - previous("last_at") <= pause
+    )
     return (
-        number_runs(slots, ["station_id"], "first_at", lambda previous: F.col("first_at") - previous("last_at") <= pause)
-        .groupBy("station_id", "run_no")
+        storms.groupBy("station_id", "run_no")
         .agg(
             from_micros(F.min("first_at")).alias("start_time"),
             from_micros(F.max("last_at")).alias("end_time"),

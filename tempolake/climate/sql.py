@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from tempolake.operators.sql import DAY, DAY_HIGHS, DAY_RAIN, LABEL, LATEST_FILE_ROWS, exact, finite
 from tempolake.plans.sql import SILVER_TO_GOLD
-from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, GUST, HUMIDITY, RAIN, WIND_DIRECTION, WIND_SPEED
+from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, GUST, HUMIDITY, PRESSURE, RAIN, WIND_DIRECTION, WIND_SPEED
 
 _YEAR = "CAST(year(timestamp_local) AS INTEGER)"
 _MONTH = "CAST(month(timestamp_local) AS INTEGER)"
 _DAY_RUN = "data_local - CAST(row_number() OVER (PARTITION BY station_id ORDER BY data_local) AS INTEGER)"
-_WINDS = f"""(SELECT station_id, timestamp_local, {WIND_DIRECTION} AS direction, {WIND_SPEED} AS speed FROM silver_readings
+_WINDS = f"""(SELECT station_id, timestamp_local, {WIND_DIRECTION} AS direction, {WIND_SPEED} AS speed
+    FROM silver_readings
     WHERE direction BETWEEN 0 AND 360 AND isfinite(speed) AND speed >= 0)"""
 
 MONTHLY_CLIMATE_SUMMARY = f"""
     SELECT municipio, ano, mes, count(*) AS "days", max(temp_maxima_diaria_c) AS high,
-        first(data_local ORDER BY temp_maxima_diaria_c DESC, data_local) FILTER (temp_maxima_diaria_c IS NOT NULL) AS hottest_day,
+        first(data_local ORDER BY temp_maxima_diaria_c DESC, data_local)
+            FILTER (temp_maxima_diaria_c IS NOT NULL) AS hottest_day,
         min(temp_minima_diaria_c) AS low, avg(temp_media_diaria_c) AS mean_temperature,
         avg(amplitude_termica_diaria_c) AS mean_amplitude,
         CAST(sum(precipitacao_total_diaria_mm) AS DECIMAL(14, 1)) AS rain_mm,
@@ -37,12 +39,14 @@ DAILY_TEMPERATURE_ANOMALIES = f"""
         SELECT data_local, municipio, temp_media_diaria_c, count(*) OVER baseline AS baseline_days,
             avg(temp_media_diaria_c) OVER baseline AS normal, stddev_samp(temp_media_diaria_c) OVER baseline AS spread
         FROM ({SILVER_TO_GOLD}) WHERE temp_media_diaria_c IS NOT NULL WINDOW baseline AS (PARTITION BY municipio, mes))
-    SELECT * EXCLUDE (spread), temp_media_diaria_c - normal AS anomaly, if(spread > 1e-9, anomaly / spread, NULL) AS z_score
+    SELECT * EXCLUDE (spread), temp_media_diaria_c - normal AS anomaly,
+        if(spread > 1e-9, anomaly / spread, NULL) AS z_score
     FROM compared"""
 
 RECORD_BREAKING_DAYS = f"""
     WITH figures AS MATERIALIZED (
-        SELECT data_local, municipio, mes, unnest(['heat', 'cold', 'rain']) AS record_kind, unnest([1, -1, 1]) AS direction,
+        SELECT data_local, municipio, mes, unnest(['heat', 'cold', 'rain']) AS record_kind,
+            unnest([1, -1, 1]) AS direction,
             unnest([temp_maxima_diaria_c, temp_minima_diaria_c, precipitacao_total_diaria_mm]) AS figure
         FROM ({SILVER_TO_GOLD}))
     SELECT today.data_local, municipio, record_kind, CAST(today.figure AS DECIMAL(12, 2)) AS new_record,
@@ -96,7 +100,8 @@ WIND_ROSE = f"""
     SELECT station_id, if(speed < 0.5, -1, CAST(floor((direction + 11.25) / 22.5) AS INTEGER) % 16) AS sector,
         CASE WHEN speed < 0.5 THEN 'calm' WHEN speed < 3 THEN 'light' WHEN speed < 6 THEN 'moderate' ELSE 'strong' END
             AS speed_class,
-        count(*) AS readings, avg(speed) AS mean_speed, count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS "share"
+        count(*) AS readings, avg(speed) AS mean_speed,
+        count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS "share"
     FROM {_WINDS} GROUP BY 1, 2, 3"""
 
 DAILY_VECTOR_WIND = f"""
@@ -125,7 +130,8 @@ RAIN_EVENTS = f"""
         FROM {LATEST_FILE_ROWS} WHERE isfinite({RAIN}) AND {RAIN} > 0),
     storms AS (SELECT *, sum(opens) OVER (PARTITION BY station_id ORDER BY timestamp_local) AS storm FROM wet)
     SELECT station_id, min(timestamp_local) AS start_time, max(timestamp_local) AS end_time, count(*) AS wet_readings,
-        sum(rain) AS rain_mm, max(rain) AS peak_mm, first(timestamp_local ORDER BY rain DESC, timestamp_local) AS peak_time
+        sum(rain) AS rain_mm, max(rain) AS peak_mm,
+        first(timestamp_local ORDER BY rain DESC, timestamp_local) AS peak_time
     FROM storms GROUP BY station_id, storm"""
 
 _TRAILING_TOTALS = " UNION ALL ".join(
@@ -136,7 +142,8 @@ _TRAILING_TOTALS = " UNION ALL ".join(
 )
 
 RAIN_INTENSITY_MAXIMA = f"""
-    WITH readings AS (SELECT station_id, timestamp_local, {exact(RAIN)} AS rain FROM {LATEST_FILE_ROWS} WHERE isfinite({RAIN}))
+    WITH readings AS (SELECT station_id, timestamp_local, {exact(RAIN)} AS rain FROM {LATEST_FILE_ROWS}
+        WHERE isfinite({RAIN}))
     SELECT station_id, {_YEAR} AS ano, duration_hours, CAST(max(total) AS DOUBLE) AS rain_mm,
         first(timestamp_local ORDER BY total DESC, timestamp_local) AS end_time
     FROM ({_TRAILING_TOTALS}) GROUP BY ALL"""
@@ -145,23 +152,27 @@ WETTEST_DAYS_BY_STATE = f"""
     WITH totals AS (
         SELECT coalesce(uf, 'UNKNOWN') AS uf, CAST(year(data_local) AS INTEGER) AS ano, station_id, data_local, rain
         FROM {DAY_RAIN} LEFT JOIN stations USING (station_id) WHERE rain > 0)
-    SELECT uf, ano, CAST(row_number() OVER (PARTITION BY uf, ano ORDER BY rain DESC, data_local, station_id) AS INTEGER) AS place,
+    SELECT uf, ano,
+        CAST(row_number() OVER (PARTITION BY uf, ano ORDER BY rain DESC, data_local, station_id) AS INTEGER) AS place,
         station_id, data_local, CAST(rain AS DOUBLE) AS rain_mm
     FROM totals QUALIFY place <= 10"""
 
 RAIN_RETURN_LEVELS = f"""
-    WITH maxima AS (SELECT station_id, year(data_local), CAST(max(rain) AS DOUBLE) AS maximum FROM {DAY_RAIN} GROUP BY ALL),
+    WITH maxima AS (SELECT station_id, year(data_local), CAST(max(rain) AS DOUBLE) AS maximum FROM {DAY_RAIN}
+        GROUP BY ALL),
     moments AS (
         SELECT station_id, unnest([2, 10, 50]) AS return_years, CAST(count(*) AS INTEGER) AS years_used,
             avg(maximum) AS mean_maximum, stddev_samp(maximum) AS sd_maximum
         FROM maxima GROUP BY station_id HAVING count(*) >= 3)
-    SELECT *, mean_maximum - sd_maximum * sqrt(6) / pi() * (0.5772156649 + ln(ln(return_years / (return_years - 1)))) AS rain_mm
+    SELECT *, mean_maximum - sd_maximum * sqrt(6) / pi() * (0.5772156649 + ln(ln(return_years / (return_years - 1))))
+        AS rain_mm
     FROM moments"""
 
 DRY_SPELLS = f"""
     WITH known AS (FROM {DAY_RAIN} WHERE readings >= 18),
     spells AS (
-        SELECT station_id, min(data_local) AS first_day, max(data_local) AS last_day, CAST(count(*) AS INTEGER) AS "days",
+        SELECT station_id, min(data_local) AS first_day, max(data_local) AS last_day,
+            CAST(count(*) AS INTEGER) AS "days",
             CAST(sum(rain) AS DOUBLE) AS rain_mm
         FROM (SELECT *, {_DAY_RUN} AS run FROM known WHERE rain < 1) GROUP BY station_id, run HAVING count(*) >= 5)
     SELECT spells.*, if(known.rain IS NULL, 'no_data', 'rain') AS ended_by
@@ -182,7 +193,8 @@ DAILY_EVAPOTRANSPIRATION = f"""
 
 SOIL_WATER_BALANCE = f"""
     WITH RECURSIVE numbered AS MATERIALIZED (
-        SELECT *, CAST(rain AS DOUBLE) AS rain_mm, row_number() OVER (PARTITION BY station_id ORDER BY data_local) AS turn
+        SELECT *, CAST(rain AS DOUBLE) AS rain_mm,
+            row_number() OVER (PARTITION BY station_id ORDER BY data_local) AS turn
         FROM {DAY_RAIN}),
     balances AS (
         SELECT station_id, turn, 50 + rain_mm - 4 AS balance FROM numbered WHERE turn = 1
@@ -198,7 +210,8 @@ ANNUAL_EXTREME_INDICES = f"""
         SELECT station_id, {_YEAR} AS ano, {DAY}, max({finite(AIR_HIGH)}) AS high, min({finite(AIR_LOW)}) AS low,
             sum({exact(RAIN)}) AS rain
         FROM {LATEST_FILE_ROWS} GROUP BY ALL)
-    SELECT station_id, ano, max(high) AS highest_high, min(low) AS lowest_low, CAST(max(rain) AS DOUBLE) AS wettest_day_mm,
+    SELECT station_id, ano, max(high) AS highest_high, min(low) AS lowest_low,
+        CAST(max(rain) AS DOUBLE) AS wettest_day_mm,
         count(*) FILTER (high > 25) AS summer_days, count(*) FILTER (low > 20) AS tropical_nights,
         count(*) FILTER (rain >= 1) AS wet_days, count(*) FILTER (rain >= 10) AS heavy_days,
         avg(rain) FILTER (rain >= 1) AS wet_day_mean, avg(high - low) AS mean_range
@@ -223,6 +236,29 @@ DAILY_IN_STATION_ZONE = f"""
     dated AS (
         SELECT *, CAST(timezone(zone_used, timezone('UTC', timestamp_local + INTERVAL 3 HOUR)) AS DATE) AS station_date
         FROM zoned)
-    SELECT station_id, station_date, zone_used, count(*) AS readings, count(*) FILTER (station_date <> {DAY}) AS moved_readings,
+    SELECT station_id, station_date, zone_used, count(*) AS readings,
+        count(*) FILTER (station_date <> {DAY}) AS moved_readings,
         max({finite(AIR_HIGH)}) AS high, min({finite(AIR_LOW)}) AS low, sum({finite(RAIN)}) AS rain_mm
     FROM dated GROUP BY ALL"""
+
+DAILY_HEAT_STRESS = f"""
+    WITH felt AS (
+        SELECT {DAY} AS data_local, {LABEL} AS municipio, hour(timestamp_local) AS clock_hour, {AIR} AS air,
+            air + 5 / 9 * (0.06112 * {HUMIDITY} * exp(17.62 * air / (243.12 + air)) - 10) AS humidex
+        FROM silver_readings
+        WHERE {AIR} BETWEEN -100 AND 100 AND {HUMIDITY} BETWEEN 0 AND 100 AND isfinite({AIR} + {HUMIDITY}))
+    SELECT data_local, municipio, max(humidex) AS peak_humidex,
+        CAST(count(DISTINCT clock_hour) AS INTEGER) AS known_hours,
+        CAST(count(DISTINCT clock_hour) FILTER (humidex >= 40) AS INTEGER) AS oppressive_hours,
+        CAST(count(DISTINCT clock_hour) FILTER (humidex >= 45) AS INTEGER) AS dangerous_hours
+    FROM felt WHERE municipio IS NOT NULL GROUP BY ALL"""
+
+WIND_POWER_POTENTIAL = f"""
+    WITH winds AS (
+        SELECT station_id, {WIND_SPEED} AS speed, 100 * {PRESSURE} / 287.05 / ({AIR} + 273.15) AS density
+        FROM silver_readings WHERE isfinite({WIND_SPEED}) AND {WIND_SPEED} BETWEEN 0 AND 60)
+    SELECT station_id, count(*) AS readings, avg(speed) AS mean_speed,
+        avg(if(density BETWEEN 0.5 AND 1.6, density, 1.225) * pow(speed, 3) / 2) AS power_w_m2,
+        if(min(speed) < max(speed), pow(stddev_pop(speed) / mean_speed, -1.086), NULL) AS weibull_shape,
+        mean_speed / pow(0.568 + 0.433 / weibull_shape, 1 / weibull_shape) AS weibull_scale
+    FROM winds GROUP BY station_id"""

@@ -90,7 +90,8 @@ def days_in_station_zone(
 ) -> DataFrame:
     """Daily high, low and rain by each station's own date. An unknown zone counts as the layer's."""
     zones = stations.select("station_id", "zone_name").join(_known_zones(silver.sparkSession), "zone_name", "semi")
-    own_clock = in_zone(micros() + hours_behind_utc * HOUR, F.col("zone_used"))
+    elsewhere = in_zone(micros() + hours_behind_utc * HOUR, F.col("zone_used"))
+    own_clock = F.when(F.col("zone_used") == layer_zone, F.col("timestamp_local")).otherwise(elsewhere)
     return (
         latest_file_rows(silver, AIR_HIGH, AIR_LOW, RAIN)
         .join(zones, "station_id", "left")

@@ -1,10 +1,11 @@
-"""How warm it is and gets: distributions, the daily cycle, heat waves and trends."""
+"""How warm it is and gets: distributions, the daily cycle, heat waves, trends and heat stress."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempolake.functions.clock import hour_bit, local_date
 from tempolake.functions.numbers import finite, is_finite
 from tempolake.functions.text import town_label
 from tempolake.operators.quantiles import exact_percentiles
@@ -12,6 +13,9 @@ from tempolake.operators.series import day_highs, earliest_peak, number_day_runs
 from tempolake.schema import AIR, HUMIDITY, RAIN
 from tempolake.sources.tables import read_silver
 
+# The customary humidex values from which exertion should be avoided, and from which heat stroke threatens.
+HUMIDEX_LIMITS = {"oppressive_hours": 40, "dangerous_hours": 45}
+
 
 def town_percentiles(silver: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of hourly air temperature per town and calendar month."""
@@ -84,6 +88,34 @@ def seasonal_trend(silver: DataFrame) -> DataFrame:
     )
 
 
+def heat_stress(silver: DataFrame) -> DataFrame:
+    """Per town and day, the peak humidex at any station, and the clock hours in which it passed each limit.
+
+    The humidex (Masterton and Richardson, 1979) adds to the air temperature what its vapour makes it feel like.
+    """
+    air = F.col(AIR)
+    vapour_hpa = 6.112 * F.exp(17.62 * air / (243.12 + air)) * F.col(HUMIDITY) / 100
+
+    def hours_from(limit: int) -> Column:
+        return F.bit_count(F.bit_or(F.when(F.col("humidex") >= limit, hour_bit()).otherwise(0)))
+
+    return (
+        silver.where(air.between(-100, 100) & F.col(HUMIDITY).between(0, 100) & F.isnotnull("municipio"))
+        .withColumn("humidex", air + (vapour_hpa - 10) * 5 / 9)
+        .groupBy(local_date(), town_label().alias("municipio"))
+        .agg(
+            F.max("humidex").alias("peak_humidex"),
+            F.bit_count(F.bit_or(hour_bit())).alias("known_hours"),
+            *(hours_from(limit).alias(name) for name, limit in HUMIDEX_LIMITS.items()),
+        )
+    )
+
+
+def daily_heat_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each town's hours of oppressive and dangerous humid heat, which daily means hide."""
+    return heat_stress(read_silver(spark, data_dir))
+
+
 def temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles of hourly air temperature per town and calendar month."""
     return town_percentiles(read_silver(spark, data_dir))

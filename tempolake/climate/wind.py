@@ -9,11 +9,17 @@ from tempolake.functions.clock import local_date
 from tempolake.functions.numbers import is_finite
 from tempolake.functions.text import town_label
 from tempolake.operators.series import earliest_peak
-from tempolake.schema import GOLD_KEY, GUST, WIND_DIRECTION, WIND_SPEED
+from tempolake.schema import AIR, GOLD_KEY, GUST, PRESSURE, WIND_DIRECTION, WIND_SPEED
 from tempolake.sources.tables import read_silver
 
 SECTORS = 16
 
+# In J/(kg K) and kg/m³.
+GAS_CONSTANT_OF_AIR = 287.05
+STANDARD_AIR_DENSITY = 1.225
+# An hourly mean above this is a fault of the sensor, and its cube would outweigh years of real wind.
+STRONGEST_WIND_MS = 60
+
 
 def _winds(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(WIND_DIRECTION).between(0, 360) & is_finite(WIND_SPEED) & (F.col(WIND_SPEED) >= 0))
@@ -72,6 +78,34 @@ def resultant_winds(silver: DataFrame) -> DataFrame:
     )
 
 
+def wind_resource(silver: DataFrame) -> DataFrame:
+    """Per station, its mean wind speed, the Weibull law that fits the speeds, and the mean power per square metre.
+
+    The fit is by moments (Justus, 1978; Lysen, 1983). Power grows with the cube of the speed, so it
+    is averaged reading by reading, at the density of that hour's air or else of standard air.
+    """
+    speed, pressure, air = F.col(WIND_SPEED), F.col(PRESSURE), F.col(AIR)
+    own_density = F.try_divide(100 * pressure, GAS_CONSTANT_OF_AIR * (air + 273.15))
+    density = F.when(own_density.between(0.5, 1.6), own_density).otherwise(STANDARD_AIR_DENSITY)
+    shape = F.col("weibull_shape")
+    return (
+        silver.where(speed.between(0, STRONGEST_WIND_MS))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(speed).alias("mean_speed"),
+            F.avg(density * speed * speed * speed / 2).alias("power_w_m2"),
+            F.pow(F.try_divide(F.avg(speed), F.stddev_pop(speed)), 1.086).alias("weibull_shape"),
+        )
+        .withColumn("weibull_scale", F.col("mean_speed") * F.pow(0.568 + 0.433 / shape, -1 / shape))
+    )
+
+
+def wind_power_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each station's site for wind power, at the height of its anemometer."""
+    return wind_resource(read_silver(spark, data_dir))
+
+
 def daily_peak_gust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each town's true daily peak gust; gold's figure of that name is taken from the wind speed."""
     return peak_gusts(read_silver(spark, data_dir))

@@ -64,6 +64,11 @@ def local_date() -> Column:
     return F.expr("CAST(timestamp_local AS DATE) AS data_local")
 
 
+def hour_bit() -> Column:
+    """A reading's clock hour as one bit. `bit_or` and `bit_count` then count a day's hours without a distinct."""
+    return F.expr("shiftleft(1, hour(timestamp_local))")
+
+
 def month_of(time: Column | str) -> Column:
     """The year and month of a time, as a struct that unpacks to a `Month`."""
     return F.struct(F.year(time), F.month(time))

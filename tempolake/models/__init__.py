@@ -1,9 +1,10 @@
 """Models learned from the readings: forecasts, imputation, fault detection and similarity."""
 
 from tempolake.models.analogs import analog_days
+from tempolake.models.anomalies import reading_anomaly_scores
 from tempolake.models.faults import sensor_fault_classifier
 from tempolake.models.forecasts import next_day_max_forecast, rain_tomorrow_forecast
-from tempolake.models.patterns import climate_zones, reading_anomaly_scores, weather_components
+from tempolake.models.patterns import climate_zones, weather_components
 from tempolake.models.radiation import radiation_imputation
 
 __all__ = [

@@ -17,9 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import HOUR, local_date, micros
 from tempolake.operators.dedup import top_rows
-from tempolake.operators.series import finite_series
+from tempolake.operators.series import hourly_arrays
 from tempolake.operators.tally import Tally
 from tempolake.schema import AIR
 from tempolake.sources.scratch import materialize
@@ -42,15 +41,7 @@ _VISIT = [*_DAY, "profile", "role", "cell"]
 
 def day_profiles(silver: DataFrame) -> DataFrame:
     """The station days with a finite air temperature at all 24 whole hours, as an array `profile`."""
-    values = ", ".join(f"max(if(hour = {hour}, {AIR}, NULL))" for hour in range(_HOURS))
-    return (
-        finite_series(silver.where(micros() % HOUR == 0), AIR)
-        .withColumn("hour", F.hour("timestamp_local"))
-        .groupBy("station_id", local_date())
-        .agg(F.expr(f"array({values}) AS profile"), F.count("*").alias("hours"))
-        .where(F.col("hours") == _HOURS)
-        .drop("hours")
-    )
+    return hourly_arrays(silver, AIR).where(f"offset = 0 AND hours = {_HOURS}").select(*_DAY, "profile")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -114,7 +105,8 @@ def _nearest_in_cell(rows: pa.Table, count: int) -> pa.Table:
 
 def _cell_sizes(visits: DataFrame) -> DataFrame:
     return visits.groupBy("cell").agg(
-        F.count_if(F.col("role") == _CANDIDATE).alias("candidates"), F.ceil(F.count("*") / _ROWS_PER_TASK).alias("shards")
+        F.count_if(F.col("role") == _CANDIDATE).alias("candidates"),
+        F.ceil(F.count("*") / _ROWS_PER_TASK).alias("shards"),
     )
 
 

@@ -97,7 +97,8 @@ def score_faults(silver: DataFrame, inspections: DataFrame, cutoff: date = CUTOF
         forest = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=1)
         scored = forest.fit(cases.where(is_training)).transform(cases)
         scored = scored.withColumn("fault_score", tame(F.col("prediction"), 1.0))
-    return scored.where(~is_training).select("inspection_id", "station_id", "metric", "readings", "faulty", "fault_score")
+    held_out = scored.where(~is_training)
+    return held_out.select("inspection_id", "station_id", "metric", "readings", "faulty", "fault_score")
 
 
 def sensor_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

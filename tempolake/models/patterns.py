@@ -1,4 +1,4 @@
-"""Structure found without labels: climate zones, principal components and unusual readings."""
+"""Structure found without labels: climate zones and principal components."""
 
 from __future__ import annotations
 
@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.numbers import finite, is_measured
-from tempolake.schema import AIR, DEW, GUST, HUMIDITY, PRESSURE, SILVER_KEY, WIND_SPEED
+from tempolake.schema import AIR, DEW, GUST, HUMIDITY, PRESSURE, WIND_SPEED
 from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_silver, small_frame
 
 MAIN_METRICS = (AIR, DEW, HUMIDITY, PRESSURE, WIND_SPEED, GUST)
 
 _CLUSTERING_SEEDS = range(1, 11)
-# A station's overall spread counts like this many readings in the spread of one season and hour.
-_PRIOR_READINGS = 3
 
 
 def group_into_zones(silver: DataFrame, zones: int = 4) -> DataFrame:
@@ -81,68 +79,6 @@ def principal_components(silver: DataFrame, metrics: Sequence[str] = MAIN_METRIC
     return small_frame(silver.sparkSession, rows, "component int, metric string, loading double, variance_share double")
 
 
-def _standardised_readings(silver: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each metric as its departure from the station's mean at that season and hour, in standard deviations."""
-    group = ["station_id", "season", "hour"]
-    rows = silver.select(
-        *SILVER_KEY,
-        "station_id",
-        F.expr("month(timestamp_local) % 12 div 3 AS season"),
-        F.expr("hour(timestamp_local) AS hour"),
-        *(F.when(is_measured(name), F.col(name)).alias(name) for name in metrics),
-    )
-    moments = rows.groupBy(*group).agg(
-        *(F.expr(f"{kind}({name}) AS {kind}_{name}") for name in metrics for kind in ("count", "avg", "var_pop"))
-    )
-
-    def spread(name: str) -> str:
-        own = f"count_{name} * var_pop_{name}"
-        overall = f"try_divide(sum({own}) OVER (PARTITION BY station_id), sum(count_{name}) OVER (PARTITION BY station_id))"
-        return f"sqrt(({own} + {_PRIOR_READINGS} * {overall}) / (count_{name} + {_PRIOR_READINGS}) + 0.01)"
-
-    usual = moments.selectExpr(*group, *(f"avg_{name}" for name in metrics), *(f"{spread(n)} AS sd_{n}" for n in metrics))
-    return rows.join(materialize(usual, "usual-readings"), group).selectExpr(
-        *SILVER_KEY, "station_id", *(f"({name} - avg_{name}) / sd_{name} AS {name}" for name in metrics)
-    )
-
-
-def score_readings(silver: DataFrame, metrics: Sequence[str] = MAIN_METRICS) -> DataFrame:
-    """Every reading's `anomaly_score`: about 0 if typical, above 4 if rare, null without any metric.
-
-    It is the Mahalanobis distance of the departures, so values that are ordinary alone but don't go
-    together score high. It uses the metrics that the row has, and the Wilson-Hilferty cube root puts
-    rows with few and with many on one scale. `leading_metric` is the one that departs most.
-    """
-    departures = _standardised_readings(silver, metrics)
-    identity, correlations = np.eye(len(metrics)), correlation_matrix(departures, metrics)
-    correlations = identity if correlations is None else 0.95 * correlations + 0.05 * identity
-
-    def weights(pattern: int) -> list[float]:
-        known = [position for position in range(len(metrics)) if pattern >> position & 1]
-        precision = np.zeros_like(identity)
-        precision[np.ix_(known, known)] = np.linalg.inv(correlations[np.ix_(known, known)])
-        return (precision * (2 - identity))[np.triu_indices(len(metrics))].tolist()
-
-    patterns = [(pattern, weights(pattern)) for pattern in range(1 << len(metrics))]
-    patterns = small_frame(silver.sparkSession, patterns, "pattern int, weights array<double>")
-    pairs = itertools.combinations_with_replacement(metrics, 2)
-    distance = " + ".join(f"weights[{position}] * coalesce({a} * {b}, 0)" for position, (a, b) in enumerate(pairs))
-    variance = "try_divide(2, 9 * metrics_used)"
-    largest = f"greatest({', '.join(f'abs({name})' for name in metrics)})"
-    return (
-        departures.withColumn("pattern", F.expr(" + ".join(f"nvl2({n}, {1 << i}, 0)" for i, n in enumerate(metrics))))
-        .join(patterns, "pattern", "left")
-        .withColumns({"metrics_used": F.bit_count("pattern"), "distance": F.expr(distance), "largest": F.expr(largest)})
-        .selectExpr(
-            *SILVER_KEY,
-            "station_id",
-            "metrics_used",
-            f"(cbrt(try_divide(distance, metrics_used)) - 1 + {variance}) / sqrt({variance}) AS anomaly_score",
-            f"CASE largest {' '.join(f'WHEN abs({name}) THEN {name!r}' for name in metrics)} END AS leading_metric",
-        )
-    )
-
-
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster stations into four climate zones by warmth, temperature variability and humidity."""
     return group_into_zones(read_silver(spark, data_dir))
@@ -151,8 +87,3 @@ def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn three principal components of the main hourly metrics, to see which vary together."""
     return principal_components(read_silver(spark, data_dir))
-
-
-def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every reading by how unusual its combination of metrics is for the station, season and hour."""
-    return score_readings(read_silver(spark, data_dir))

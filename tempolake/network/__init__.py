@@ -2,7 +2,7 @@
 
 from tempolake.network.homogeneity import homogenized_temperature, network_temperature_index
 from tempolake.network.maps import gridded_daily_temperature, rain_systems
-from tempolake.network.neighbours import neighbour_correlation, neighbour_temperature_check
+from tempolake.network.neighbours import neighbour_correlation, neighbour_gap_fill, neighbour_temperature_check
 from tempolake.network.registry import (
     colocated_station_groups,
     nearest_stations,
@@ -17,6 +17,7 @@ __all__ = [
     "homogenized_temperature",
     "nearest_stations",
     "neighbour_correlation",
+    "neighbour_gap_fill",
     "neighbour_temperature_check",
     "network_temperature_index",
     "rain_systems",

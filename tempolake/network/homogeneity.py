@@ -41,7 +41,8 @@ def _month_equations(observations: DataFrame, months: np.ndarray) -> DataFrame:
             has[station, month], value[station, month] = 1, seen.field("mean").to_numpy()
             share = (has / (has.sum(axis=1, keepdims=True) + 1)).T
             counts, sums = has.sum(axis=0), value.sum(axis=0)
-            equations += np.column_stack([np.diag(counts) - share @ has, sums - share @ value.sum(axis=1), counts, sums])
+            right_side = sums - share @ value.sum(axis=1)
+            equations += np.column_stack([np.diag(counts) - share @ has, right_side, counts, sums])
         yield pa.record_batch({"position": np.arange(equations.size), "term": equations.ravel()})
 
     return (
@@ -94,7 +95,7 @@ def _clearest_shifts(
     station = Window.partitionBy("station_id")
     earlier = station.orderBy("data_local").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        beside_neighbours(series, pairs, "data_local", "homogenized_mean")
+        beside_neighbours(series, pairs, ["data_local"], "homogenized_mean")
         .repartition("station_id")
         .withColumn("gap", gap - F.avg(gap).over(Window.partitionBy(*PAIR)))
         .groupBy("station_id", "data_local")

@@ -10,7 +10,8 @@ def _five_nearest(among: str) -> str:
     return f"""(
         WITH placed AS MATERIALIZED (FROM {PLACED_STATIONS} WHERE station_id IN (SELECT station_id FROM {among})),
         distances AS (
-            SELECT a.station_id, b.station_id AS neighbour_id, CAST(round({great_circle_m("a", "b")}) AS BIGINT) AS distance_m
+            SELECT a.station_id, b.station_id AS neighbour_id,
+                CAST(round({great_circle_m("a", "b")}) AS BIGINT) AS distance_m
             FROM placed a JOIN placed b ON a.station_id <> b.station_id)
         SELECT station_id,
             CAST(row_number() OVER (PARTITION BY station_id ORDER BY distance_m, neighbour_id) AS INTEGER) AS place,
@@ -22,7 +23,8 @@ NEAREST_STATIONS = f"SELECT * FROM {_five_nearest('stations')}"
 
 NEIGHBOUR_TEMPERATURE_CHECK = f"""
     WITH departures AS MATERIALIZED (
-        SELECT *, day_mean - avg(day_mean) OVER (PARTITION BY station_id, last_day(data_local)) AS departure FROM {DAY_MEANS})
+        SELECT *, day_mean - avg(day_mean) OVER (PARTITION BY station_id, last_day(data_local)) AS departure
+        FROM {DAY_MEANS})
     SELECT own.station_id, own.data_local, own.departure, CAST(count(*) AS INTEGER) AS neighbours,
         median(other.departure) AS neighbour_departure, abs(own.departure - neighbour_departure) > 2 AS suspect
     FROM departures own JOIN {_five_nearest("departures")} USING (station_id)
@@ -30,7 +32,8 @@ NEIGHBOUR_TEMPERATURE_CHECK = f"""
     GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
 
 NEIGHBOUR_CORRELATION = f"""
-    WITH series AS MATERIALIZED (SELECT station_id, timestamp_local, {AIR} AS air FROM {LATEST_FILE_ROWS} WHERE isfinite({AIR})),
+    WITH series AS MATERIALIZED (SELECT station_id, timestamp_local, {AIR} AS air FROM {LATEST_FILE_ROWS}
+        WHERE isfinite({AIR})),
     pairs AS MATERIALIZED {_five_nearest("series")},
     shared AS (
         SELECT own.station_id, neighbour_id, own.air AS x, other.air AS y FROM series own JOIN pairs USING (station_id)
@@ -39,6 +42,24 @@ NEIGHBOUR_CORRELATION = f"""
         if(count(x) >= 24 AND min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
     FROM pairs LEFT JOIN shared USING (station_id, neighbour_id) GROUP BY ALL"""
 
+NEIGHBOUR_GAP_FILL = f"""
+    WITH days AS MATERIALIZED {DAY_MEANS},
+    donors AS (
+        SELECT own.station_id, neighbour_id, avg(own.day_mean - other.day_mean) AS shift,
+            1 / (var_pop(own.day_mean - other.day_mean) + 0.01) AS weight
+        FROM days own JOIN {_five_nearest("days")} USING (station_id)
+        JOIN days other ON other.station_id = neighbour_id AND other.data_local = own.data_local
+        GROUP BY ALL HAVING count(*) >= 10),
+    gaps AS (
+        SELECT station_id, data_local AS last_known,
+            lead(data_local) OVER (PARTITION BY station_id ORDER BY data_local) AS next_known
+        FROM days QUALIFY next_known > last_known + 1)
+    SELECT gaps.station_id, data_local, count(*) AS donors,
+        sum(weight * (day_mean + shift)) / sum(weight) AS estimated_mean
+    FROM gaps JOIN donors USING (station_id)
+    JOIN days ON days.station_id = neighbour_id AND data_local > last_known AND data_local < next_known
+    GROUP BY ALL"""
+
 GRIDDED_DAILY_TEMPERATURE = f"""
     WITH used AS MATERIALIZED (FROM stations WHERE latitude BETWEEN -80 AND 80 AND longitude BETWEEN -170 AND 170),
     grid AS (
@@ -65,7 +86,8 @@ STATION_SUCCESSION = """
 COLOCATED_STATION_GROUPS = f"""
     WITH RECURSIVE placed AS MATERIALIZED {PLACED_STATIONS},
     links AS MATERIALIZED (
-        SELECT a.station_id AS member, b.station_id AS other FROM placed a JOIN placed b ON {great_circle_m("a", "b")} <= 1000),
+        SELECT a.station_id AS member, b.station_id AS other FROM placed a
+        JOIN placed b ON {great_circle_m("a", "b")} <= 1000),
     reached AS (
         SELECT station_id, station_id AS member FROM stations
         UNION
@@ -82,7 +104,8 @@ RAIN_SYSTEMS = f"""
     touches AS MATERIALIZED (
         SELECT a.cell AS member, b.cell AS other FROM cells a JOIN cells b
         ON b.data_local BETWEEN a.data_local - 1 AND a.data_local + 1 AND abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1),
-    reached AS (SELECT cell, cell AS member FROM cells UNION SELECT cell, other FROM reached JOIN touches USING (member))
+    reached AS (SELECT cell, cell AS member FROM cells UNION SELECT cell, other FROM reached
+        JOIN touches USING (member))
     SELECT min(data_local) AS first_day, arg_min(y, cell) AS first_y, arg_min(x, cell) AS first_x,
         max(data_local) AS last_day, count(DISTINCT cell) AS cell_days, count(DISTINCT station_id) AS stations,
         max(rain) AS peak_mm

@@ -15,7 +15,7 @@ from tempolake.functions.clock import Month, from_micros, in_zone, parse_utc
 from tempolake.functions.numbers import limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
-from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, TIME_CELLS
+from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, SILVER_KEY, TIME_CELLS
 from tempolake.settings import DEFAULTS, RANGE_RULES, RangeRule, Settings
 
 # What makes a line earlier than another, as far as a bronze layer records it.
@@ -61,10 +61,15 @@ def judge_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_defect(parse_cells(known_columns(bronze), settings.range_rules))
 
 
+def line_order(rows: DataFrame) -> list[str]:
+    """The columns of `LINE_ORDER` that the rows have. They must have at least the line number."""
+    require_columns(rows, ["source_line"])
+    return present(rows, LINE_ORDER)
+
+
 def first_lines(judged: DataFrame) -> DataFrame:
     """Of the sound rows of each file and time, the one that came first."""
-    require_columns(judged, ["source_line"])
-    return keep_first(judged.where("defect IS NULL"), READING_KEY, present(judged, LINE_ORDER))
+    return keep_first(judged.where("defect IS NULL"), READING_KEY, line_order(judged))
 
 
 def as_silver(rows: DataFrame, zone: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,9 +85,20 @@ def as_silver(rows: DataFrame, zone: str, keep: Sequence[str] = ()) -> DataFrame
     )
 
 
-def clean(bronze: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
-    """The silver rows that bronze rows give. `keep` names columns of `LINE_ORDER` to carry along."""
-    return as_silver(first_lines(judge_rows(bronze, settings)), settings.zone, keep)
+def clean(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The silver rows that bronze rows give."""
+    return as_silver(first_lines(judge_rows(bronze, settings)), settings.zone)
+
+
+def clean_for_matching(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`clean` for rows that will meet stored ones. They keep their `line_order` and are unique in the layer's key.
+
+    One shuffle then serves both the deduplication and the join. The key holds the local time, so of
+    an hour that a clock with summer time shows twice, only the first line is left.
+    """
+    judged = judge_rows(bronze, settings)
+    order = line_order(judged)
+    return keep_first(as_silver(judged.where("defect IS NULL"), settings.zone, order), SILVER_KEY, order)
 
 
 def utc_months(bronze: DataFrame) -> list[Month]:

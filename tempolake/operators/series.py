@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import DAY, local_date, micros, slot
+from tempolake.functions.clock import DAY, HOUR, local_date, micros, slot
 from tempolake.functions.exact import exact_sum
 from tempolake.functions.numbers import is_finite
 from tempolake.operators.dedup import keep_first
@@ -35,6 +35,20 @@ def finite_series(silver: DataFrame, metric: str) -> DataFrame:
     return latest_file_rows(silver, metric).where(is_finite(metric))
 
 
+def hourly_arrays(silver: DataFrame, metric: str) -> DataFrame:
+    """`finite_series` with a day to a row: a `profile` of 24 values or nulls, and how many `hours` it fills.
+
+    Readings off the whole hour get rows of their own, told apart by their `offset` into the hour.
+    """
+    values = ", ".join(f"max(if(hour = {hour}, {metric}, NULL))" for hour in range(24))
+    return (
+        finite_series(silver, metric)
+        .withColumn("hour", F.hour("timestamp_local"))
+        .groupBy("station_id", local_date(), F.pmod(micros(), F.lit(HOUR)).alias("offset"))
+        .agg(F.expr(f"array({values}) AS profile"), F.count("*").alias("hours"))
+    )
+
+
 def in_buckets(rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
     """Add each row's time in microseconds (`at`) and its `bucket`.
 

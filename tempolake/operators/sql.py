@@ -34,7 +34,8 @@ def exact(value: str) -> str:
 
 def long_form(table: str, metrics: tuple[str, ...] = METRICS) -> str:
     """Each row of a table once per metric, as `metric` and `cell`."""
-    return "(" + " UNION ALL ".join(f"SELECT *, '{name}' AS metric, {name} AS cell FROM {table}" for name in metrics) + ")"
+    selects = (f"SELECT *, '{name}' AS metric, {name} AS cell FROM {table}" for name in metrics)
+    return f"({' UNION ALL '.join(selects)})"
 
 
 def number_in(cell: str) -> str:

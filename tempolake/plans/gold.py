@@ -67,12 +67,10 @@ def refresh_gold_month(
 
 
 def read_gold_slice(spark: SparkSession, gold_dir: str, town: str, first_day: date, last_day: date) -> DataFrame:
-    """One town's days in a range, both ends included. Only that town's files of those months are opened."""
-    return (
-        gold_layer(spark, gold_dir)
-        .read_as(GOLD, months_between(first_day, last_day))
-        .where((F.col("municipio") == town_label(F.lit(town))) & F.col("data_local").between(first_day, last_day))
-    )
+    """One town's days in a range, both ends included. Only that town's folders of those months are listed."""
+    label = town.replace(" ", "_").upper()
+    partitions = [(*month, label) for month in months_between(first_day, last_day)]
+    return gold_layer(spark, gold_dir).read_as(GOLD, partitions).where(F.col("data_local").between(first_day, last_day))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

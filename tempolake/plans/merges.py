@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import wall_clock
-from tempolake.operators.cleaning import LINE_ORDER, clean, utc_months
-from tempolake.operators.columns import conform, present
+from tempolake.operators.cleaning import LINE_ORDER, clean_for_matching, line_order, utc_months
+from tempolake.operators.columns import conform
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake, new_report_dir
 from tempolake.plans.silver import lake_with_silver
@@ -41,7 +41,7 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
     """
     layer = silver_layer(bronze.sparkSession, silver_dir)
     layer.recover()
-    delivered = clean(bronze, settings)
+    delivered = clean_for_matching(bronze, settings).drop(*LINE_ORDER)
     content = F.struct(*(name for name in SILVER.names if name not in SILVER_KEY))
     stored = layer.read_as(SILVER, utc_months(bronze)).select(*SILVER_KEY, content.alias("stored"))
     result = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "same").otherwise("updated")
@@ -64,15 +64,14 @@ def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings =
     The layer keeps each row's line number and `load_no` for that; a stored row without a line number
     is never displaced. Adding a load twice changes nothing.
     """
-    order = present(bronze, LINE_ORDER)
-    rows = clean(bronze, settings, keep=order).withColumn("load_no", F.lit(load_no))
+    rows = clean_for_matching(bronze, settings).withColumn("load_no", F.lit(load_no))
     layer.recover()
     stored_months = set() if layer.is_empty() else layer.existing(utc_months(bronze))
     if not stored_months:
         layer.append(rows)
         return
 
-    line = F.struct(*order)
+    line = F.struct(*line_order(rows))
     stored = layer.read_as(rows.schema, stored_months).select(*SILVER_KEY, line.alias("stored_line"))
     winners = rows.join(stored, list(SILVER_KEY), "left").where(F.isnull("stored_line") | (line < F.col("stored_line")))
     tally = Tally(changed=_months_where("true"), contested=_months_where("stored_line IS NOT NULL"))

@@ -30,19 +30,19 @@ class SilverReport:
     duplicates: int = 0
 
 
-def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, settings: Settings = DEFAULTS) -> SilverReport:
-    """Clean the whole bronze layer, replacing each silver month that gets rows.
+def read_bronze_layer(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The rows of a bronze layer. If it has no `source_line`, the order within its Parquet files stands in."""
+    bronze = bronze_layer(spark, bronze_dir).read()
+    return bronze if "source_line" in bronze.columns else bronze.withColumn("source_line", F.col("_metadata.row_index"))
+
 
-    If bronze has no `source_line`, the order of the rows in its Parquet files stands in for it.
-    """
+def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, settings: Settings = DEFAULTS) -> SilverReport:
+    """Clean the whole bronze layer, replacing each silver month that gets rows."""
     source = bronze_layer(spark, bronze_dir)
     if source.folder.exists() and source.is_empty():
         return SilverReport()
-    bronze = source.read()
-    if "source_line" not in bronze.columns:
-        bronze = bronze.withColumn("source_line", F.col("_metadata.row_index"))
 
-    judged = judge_rows(bronze, settings)
+    judged = judge_rows(read_bronze_layer(spark, bronze_dir), settings)
     classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
     tally = Tally(classes=classes)
     rows = silver_layer(spark, silver_dir).replace(as_silver(first_lines(tally.on(judged)), settings.zone))

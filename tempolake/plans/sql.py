@@ -14,9 +14,9 @@ from tempolake.operators.sql import (
     not_nan,
     number_in,
 )
-from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, GOLD, HUMIDITY, METRICS, RADIATION, RAIN, WIND_SPEED
+from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, GOLD, HUMIDITY, METRICS, RADIATION, RAIN, SILVER, WIND_SPEED
 
-SILVER_COLUMNS = f"source_file, timestamp_local, station_id, municipio, {METRIC_COLUMNS}, partition_year, partition_month"
+SILVER_COLUMNS = ", ".join(SILVER.names)
 
 
 def judged_sql(bronze: str) -> str:
@@ -33,7 +33,8 @@ def judged_sql(bronze: str) -> str:
             FROM numbers)
         SELECT *, utc - INTERVAL 3 HOUR AS timestamp_local,
             CAST(year(utc) AS INTEGER) AS partition_year, CAST(month(utc) AS INTEGER) AS partition_month,
-            CASE WHEN utc IS NULL THEN 'bad_time' WHEN coalesce({METRIC_COLUMNS}) IS NULL THEN 'no_measurement' END AS defect
+            CASE WHEN utc IS NULL THEN 'bad_time'
+                WHEN coalesce({METRIC_COLUMNS}) IS NULL THEN 'no_measurement' END AS defect
         FROM timed"""
 
 

@@ -44,7 +44,8 @@ def _clip_bands(values: DataFrame, deviations: float, fineness: int) -> DataFram
 
     def clip(bands: pa.Table) -> pa.Table:
         state = {name: bands[name][0].as_py() for name in (*_KEY, "rounds")}
-        size, mean, variance, low, high = (bands[name].to_numpy() for name in ("size", "mean", "variance", "low", "high"))
+        summaries = bands.select(["size", "mean", "variance", "low", "high"])
+        size, mean, variance, low, high = (column.to_numpy() for column in summaries.columns)
         total = bands["total"][0].as_py() or size.sum()
         while True:
             centre = np.average(mean, weights=size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import HOUR, from_micros, local_date, micros, slot
+from tempolake.functions.clock import HOUR, from_micros, hour_bit, local_date, micros, slot
 from tempolake.functions.numbers import is_finite, not_nan
 from tempolake.operators.series import along_bucket, finite_series, in_buckets
 from tempolake.schema import AIR, METRICS, RAIN
@@ -36,15 +36,11 @@ def merge_overlapping_files(silver: DataFrame) -> DataFrame:
 
 
 def monthly_completeness(silver: DataFrame) -> DataFrame:
-    """Per station and month from its first to its last, the clock hours with a row, temperature or rain.
-
-    A day's hours are the bits of one number, so they are counted once without shuffling each hour.
-    """
-    hour_bit = F.expr("shiftleft(1, hour(timestamp_local))")
+    """Per station and month from its first to its last, the clock hours with a row, temperature or rain."""
     hours = {
-        "present_hours": hour_bit,
-        "temperature_hours": F.when(is_finite(AIR), hour_bit).otherwise(0),
-        "rain_hours": F.when(is_finite(RAIN), hour_bit).otherwise(0),
+        "present_hours": hour_bit(),
+        "temperature_hours": F.when(is_finite(AIR), hour_bit()).otherwise(0),
+        "rain_hours": F.when(is_finite(RAIN), hour_bit()).otherwise(0),
     }
     next_month = F.lead("month").over(Window.partitionBy("station_id").orderBy("month"))
     return (

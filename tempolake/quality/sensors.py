@@ -23,10 +23,9 @@ def _runs_within_buckets(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Each metric's runs of one value, cut at the edges of buckets. One sort serves all metrics."""
     window = along_bucket()
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = in_buckets(rows).withColumn("here", F.struct("at", *metrics))
-    rows = rows.withColumns(
-        {"row_no": F.row_number().over(window), "before": F.lag("here").over(window), "after": F.lead("here").over(window)}
-    )
+    here = F.struct("at", *metrics)
+    around = {"row_no": F.row_number(), "before": F.lag(here), "after": F.lead(here)}
+    rows = in_buckets(rows).withColumns({name: column.over(window) for name, column in around.items()})
 
     def repeats(metric: str, other: str) -> str:
         return f"(abs(at - {other}.at) <= {HOUR} AND {metric} = {other}.{metric})"
@@ -135,15 +134,13 @@ def mask_faults(silver: DataFrame, inspections: DataFrame) -> DataFrame:
             timestamp_local >= period.since AND timestamp_local < period.until, shiftleft(1, period.metric_no), 0))"""
     )
     is_covered = {metric: f"(covered & {1 << no}) <> 0" for no, metric in enumerate(METRICS)}
+    masked = {metric: f"if({test}, NULL, {metric}) AS {metric}" for metric, test in is_covered.items()}
     masked_cells = " + ".join(f"if({test} AND {metric} IS NOT NULL, 1, 0)" for metric, test in is_covered.items())
     return (
         silver.select("*", local_date())
         .join(periods, ["station_id", "data_local"], "left")
         .withColumn("covered", covered)
-        .selectExpr(
-            *(f"if({is_covered[name]}, NULL, {name}) AS {name}" if name in METRICS else name for name in silver.columns),
-            f"{masked_cells} AS masked_cells",
-        )
+        .selectExpr(*(masked.get(name, name) for name in silver.columns), f"{masked_cells} AS masked_cells")
     )
 
 

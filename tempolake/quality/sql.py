@@ -8,7 +8,8 @@ from tempolake.schema import AIR, HUMIDITY, PRESSURE, RAIN, WIND_SPEED
 
 CROSS_FILE_DEDUP = f"""
     SELECT station_id, timestamp_local, {each_metric("arg_max({0}, source_file) FILTER (NOT isnan({0})) AS {0}")},
-        count(*) AS files, {each_metric("if(count(DISTINCT {0}) FILTER (NOT isnan({0})) > 1, 1, 0)", " + ")} AS conflicts
+        count(*) AS files, {each_metric("if(count(DISTINCT {0}) FILTER (NOT isnan({0})) > 1, 1, 0)", " + ")}
+            AS conflicts
     FROM silver_readings GROUP BY station_id, timestamp_local"""
 
 STATION_MONTH_COMPLETENESS = f"""
@@ -23,7 +24,8 @@ STATION_MONTH_COMPLETENESS = f"""
     SELECT station_id, month_start, CAST(24 * day(last_day(month_start)) AS INTEGER) AS expected_hours,
         count(DISTINCT clock_hour) AS present_hours,
         count(DISTINCT clock_hour) FILTER (isfinite({AIR})) AS temperature_hours,
-        count(DISTINCT clock_hour) FILTER (isfinite({RAIN})) AS rain_hours, present_hours / expected_hours AS completeness
+        count(DISTINCT clock_hour) FILTER (isfinite({RAIN})) AS rain_hours,
+        present_hours / expected_hours AS completeness
     FROM calendar LEFT JOIN clock USING (station_id, month_start) GROUP BY station_id, month_start"""
 
 STATION_OUTAGES = """
@@ -41,14 +43,16 @@ TEMPERATURE_GAP_FILL = f"""
         WINDOW series AS (PARTITION BY station_id ORDER BY timestamp_local))
     SELECT station_id, timestamp_local, temperature, false AS filled FROM observed
     UNION ALL
-    SELECT station_id, timestamp_local + to_hours(step), temperature + (next_temperature - temperature) * step / gap, true
+    SELECT station_id, timestamp_local + to_hours(step),
+        temperature + (next_temperature - temperature) * step / gap, true
     FROM observed JOIN range(1, 6) steps(step) ON step < gap WHERE gap <= 6"""
 
 STUCK_SENSOR_RUNS = f"""
     WITH kept AS {LATEST_FILE_ROWS},
     marked AS (
         SELECT station_id, metric, timestamp_local, cell, if(
-            cell = lag(cell) OVER series AND timestamp_local - lag(timestamp_local) OVER series <= INTERVAL 1 HOUR, 0, 1) AS opens
+            cell = lag(cell) OVER series AND timestamp_local - lag(timestamp_local) OVER series <= INTERVAL 1 HOUR,
+            0, 1) AS opens
         FROM {long_form("kept", (AIR, HUMIDITY, PRESSURE, WIND_SPEED))}
         WINDOW series AS (PARTITION BY station_id, metric ORDER BY timestamp_local)),
     runs AS (SELECT *, sum(opens) OVER (PARTITION BY station_id, metric ORDER BY timestamp_local) AS run FROM marked)
@@ -85,10 +89,13 @@ INTERNAL_CONSISTENCY_REPORT = f"""
     WITH pairs AS (
         SELECT station_id, timestamp_local,
             unnest(['low_air', 'air_high', 'dew_air', 'humidity', 'pressure', 'wind']) AS check_name,
-            unnest([{schema.AIR_LOW}, {AIR}, {schema.DEW}, {schema.HUMIDITY_LOW}, {schema.PRESSURE_LOW}, {WIND_SPEED}]) AS a,
-            unnest([{AIR}, {schema.AIR_HIGH}, {AIR}, {schema.HUMIDITY_HIGH}, {schema.PRESSURE_HIGH}, {schema.GUST}]) AS b
+            unnest([{schema.AIR_LOW}, {AIR}, {schema.DEW}, {schema.HUMIDITY_LOW}, {schema.PRESSURE_LOW}, {WIND_SPEED}])
+                AS a,
+            unnest([{AIR}, {schema.AIR_HIGH}, {AIR}, {schema.HUMIDITY_HIGH}, {schema.PRESSURE_HIGH}, {schema.GUST}])
+                AS b
         FROM silver_readings),
     checked AS (SELECT *, isfinite(a) AND isfinite(b) AND a <> -9999 AND b <> -9999 AS is_tested FROM pairs)
-    SELECT station_id, check_name, count(*) FILTER (is_tested) AS tested, count(*) FILTER (is_tested AND a > b) AS violations,
+    SELECT station_id, check_name, count(*) FILTER (is_tested) AS tested,
+        count(*) FILTER (is_tested AND a > b) AS violations,
         min(timestamp_local) FILTER (is_tested AND a > b) AS first_violation
     FROM checked GROUP BY ALL"""

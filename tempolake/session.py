@@ -6,16 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_EVERYWHERE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line of every Column call costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_ON_ONE_MACHINE = {
+    # Local files open quickly, so small inputs may be split further and tiny files packed closer.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The batches of a stream repeat more generated classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Leave `master` unset under spark-submit.
 
     No job's result depends on these options: the library works in any session it is handed.
     """
-    builder = (
-        SparkSession.builder.appName("tempolake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=dict(conf or {}))
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tempolake").config(map=_EVERYWHERE)
+    if master:
+        builder = builder.master(master).config(map=_ON_ONE_MACHINE if master.startswith("local") else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()

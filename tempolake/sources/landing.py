@@ -57,17 +57,23 @@ def land_archives(archives: DataFrame, landing_dir: str) -> int:
         system, folder = FileSystem.from_uri(uri)
         landed = 0
         for batch in batches:
-            for archive_id, year, content in zip(*batch.columns, strict=True):
-                arrived = content.is_valid and content.as_buffer().size > 0
+            for name, content in zip(*batch.columns, strict=True):
                 draft = f"{folder}/_{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer() if arrived else b"The download gave no bytes.\n")
-                system.move(draft, f"{folder}/{year}_{archive_id}.{'zip' if arrived else 'missing'}")
+                    file.write(content.as_buffer())
+                system.move(draft, f"{folder}/{name}")
             landed += batch.num_rows
         yield pa.record_batch({"landed": [landed]})
 
-    counts = archives.select("archive_id", "archive_year", "zip_bytes").mapInArrow(write_files, "landed long")
-    return sum(task.landed for task in counts.collect())
+    files = archives.selectExpr(
+        "concat_ws('_', archive_year, nullif(archive_id, archive_year)) AS stem",
+        "coalesce(length(zip_bytes), 0) > 0 AS arrived",
+        "zip_bytes",
+    ).selectExpr(
+        "stem || if(arrived, '.zip', '.missing') AS name",
+        "if(arrived, zip_bytes, binary('The download gave no bytes.')) AS content",
+    )
+    return sum(task.landed for task in files.mapInArrow(write_files, "landed long").collect())
 
 
 def _as_archives(files: DataFrame) -> DataFrame:

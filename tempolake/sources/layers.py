@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,10 +15,13 @@ from tempolake.operators.tally import Tally
 from tempolake.schema import BRONZE_PARTITION, GOLD, GOLD_PARTITION, SILVER_KEY, SILVER_PARTITION
 from tempolake.sources.files import NO_CHECKSUM_FILES, Journal, Location, OwnFolder, one_listing_task_per_core
 
-# Values of a layer's leading integer partition columns, such as (2025, 1).
-Partition = tuple[int, ...]
+# Values of a layer's leading partition columns, such as (2025, 1).
+Partition = tuple[int | str, ...]
 
 _READY = "ready.json"
+# The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
+_RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:
@@ -25,6 +29,14 @@ def _widened(schema: StructType, other: StructType) -> StructType:
     return StructType([*schema, *added])
 
 
+def _in_folder_name(value: int | str) -> str:
+    return _RESERVED.sub(lambda match: f"%{ord(match[0]):02X}", str(value)) or _EMPTY_VALUE
+
+
+def _literal(value: int | str) -> str:
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
+
+
 @dataclass(frozen=True)
 class Layer:
     """A partitioned table that jobs add to, or replace or rewrite partition by partition.
@@ -71,9 +83,9 @@ class Layer:
                 rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
             else:
                 return self._no_rows(schema)
-        if partitions is not None:
-            rows = rows.where(self._within(partitions))
-        return rows if schema is None else rows.selectExpr(*map(self._restored, schema))
+        if schema is not None:
+            rows = rows.selectExpr(*map(self._restored, schema))
+        return rows if partitions is None else rows.where(self._within(partitions))
 
     def read_as(self, schema: StructType, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows in the shape of `schema`; none if nothing has been written yet."""
@@ -168,14 +180,14 @@ class Layer:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0).select().limit(0), schema)
 
-    def _assignments(self, partition: Partition) -> list[str]:
-        return [f"{name}={value:d}" for name, value in zip(self.partition_by, partition, strict=False)]
+    def _assignments(self, partition: Partition, spelled: Callable[[int | str], str]) -> list[str]:
+        return [f"{name}={spelled(value)}" for name, value in zip(self.partition_by, partition, strict=False)]
 
     def _partition_folder(self, partition: Partition) -> Location:
-        return self.folder / "/".join(self._assignments(partition))
+        return self.folder / "/".join(self._assignments(partition, _in_folder_name))
 
     def _within(self, partitions: Collection[Partition]) -> Column:
-        choices = (" AND ".join(self._assignments(partition)) for partition in partitions)
+        choices = (" AND ".join(self._assignments(partition, _literal)) for partition in partitions)
         return F.expr(" OR ".join(choices) or "false")
 
     def _write(self, rows: DataFrame, mode: str) -> int:

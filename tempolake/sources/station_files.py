@@ -35,6 +35,11 @@ def block_hash() -> Column:
     return F.xxhash64(*ENTRY_KEY, "first_line")
 
 
+def scatter_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks that hold text, dealt evenly to all cores for parsing."""
+    return blocks.where("text <> ''").repartition(blocks.sparkSession.sparkContext.defaultParallelism, block_hash())
+
+
 def _other_positions(headers: Column) -> Column:
     """Where the named columns without a place in the schema stand. A repeat gets a suffix: `NAME.1`."""
 

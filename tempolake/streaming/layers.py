@@ -19,7 +19,7 @@ from tempolake.sources.files import one_listing_task_per_core
 from tempolake.sources.landing import land_archives, watch_landing
 from tempolake.sources.layers import bronze_layer, gold_layer, silver_layer
 from tempolake.sources.scratch import scratch_folder
-from tempolake.sources.station_files import PROBLEMS, block_hash, bronze_rows
+from tempolake.sources.station_files import PROBLEMS, bronze_rows, scatter_blocks
 from tempolake.sources.tables import read_archives, read_bronze, read_silver
 from tempolake.streaming.batches import catch_up, for_each_batch, kept_with_months
 from tempolake.streaming.replay import DELIVERIES, Feed
@@ -33,8 +33,7 @@ def bronze_streams(
     Spark's file sink logs which files belong to the layer, so batch ingestion must not write to it too.
     """
     archives = watch_landing(spark, lake.landing, settings.years, archives_per_batch)
-    blocks = read_blocks(archives, settings.name_filter).where("text <> ''")
-    rows = bronze_rows(blocks.repartition(spark.sparkContext.defaultParallelism, block_hash()))
+    rows = bronze_rows(scatter_blocks(read_blocks(archives, settings.name_filter)))
     problems = list_entries(archives, settings.name_filter).where(F.col("state").isin(*PROBLEMS))
     bronze_layer(spark, lake.bronze).record_schema(rows.schema)
     return [

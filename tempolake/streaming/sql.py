@@ -13,11 +13,13 @@ STREAM_SILVER_TO_GOLD = SILVER_TO_GOLD
 STREAM_LATEST_CONDITIONS = f"""
     SELECT station_id, metric, max(timestamp_local) AS latest_time,
         first(cell ORDER BY timestamp_local DESC, source_file DESC) AS latest_value, count(*) AS usable_values
-    FROM {long_form("silver_readings", (AIR, HUMIDITY, PRESSURE))} WHERE isfinite(cell) AND cell <> -9999 GROUP BY ALL"""
+    FROM {long_form("silver_readings", (AIR, HUMIDITY, PRESSURE))} WHERE isfinite(cell) AND cell <> -9999
+    GROUP BY ALL"""
 
 STREAM_RAIN_ALERTS = f"""
     WITH readings AS (
-        SELECT station_id, timestamp_local, max({RAIN}) AS rain FROM silver_readings WHERE isfinite({RAIN}) GROUP BY ALL),
+        SELECT station_id, timestamp_local, max({RAIN}) AS rain FROM silver_readings WHERE isfinite({RAIN})
+        GROUP BY ALL),
     windows AS (
         SELECT *, time_bucket(INTERVAL 6 HOUR, timestamp_local) - to_hours(unnest([0, 6, 12, 18])) AS window_start
         FROM readings)
@@ -49,7 +51,8 @@ STREAM_LATE_ROW_MONITOR = f"""
     FROM timed GROUP BY 1, 2, 3"""
 
 STREAM_CORRECTION_MATCHES = f"""
-    SELECT DISTINCT correction_id, fix.source_file, fix.timestamp_local, metric, reading.station_id IS NOT NULL AS "matched",
+    SELECT DISTINCT correction_id, fix.source_file, fix.timestamp_local, metric,
+        reading.station_id IS NOT NULL AS "matched",
         CASE metric {each_metric("WHEN '{0}' THEN {0}", " ")} END AS old_value, new_value
     FROM reading_corrections fix LEFT JOIN silver_readings reading
         ON reading.source_file = fix.source_file AND reading.timestamp_local = fix.timestamp_local

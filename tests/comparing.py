@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tempolake.schema import TABLES
@@ -53,3 +54,7 @@ def data_files(folder) -> set[str]:
     """The Parquet files of a layer. Spark names each write's files anew, so equal sets mean untouched."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
+
+
+def codecs_of(folder) -> set[str]:
+    return {pq.read_metadata(Path(folder, file)).row_group(0).column(0).compression for file in data_files(folder)}

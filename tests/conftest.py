@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tempolake.plans.lake import Lake
 from tempolake.session import build_session
 from tests import made_up
+from tests.awkward import awkward_tables
 from tests.comparing import connect
 
 
@@ -24,15 +26,25 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose zone has summer time, so that any dependence on it shows."""
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "6g",
+        "spark.log.level": "OFF",
+    }
     session = build_session("local[*]", conf)
-    session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake.under(str(tmp_path))
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -40,7 +52,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def made_up_dir(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("made_up"), **made_up.awkward_tables())
+    return made_up.write_tables(tmp_path_factory.mktemp("made_up"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
