@@ -64,7 +64,7 @@ def find_conflicts(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     repeated = materialize(repeated.where("is_repeated"), "repeated-times")
     rivals = judge_rows(timed.join(repeated, list(READING_KEY), "semi"), settings).where("defect IS NULL")
     rivals = rivals.select(*READING_KEY, "source_line", "defect", F.array(*METRICS).alias("values"))
-    rivals = materialize(rivals, "rival-lines")
+    rivals = materialize(keep_first(rivals, _LINE_KEY, ["utc_micros"]), "rival-lines")
     kept = first_lines(rivals).selectExpr(*READING_KEY, "source_line AS kept_line", "`values` AS kept_values")
     return (
         rivals.join(kept, list(READING_KEY))
@@ -80,7 +80,7 @@ def find_conflicts(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             "kept_value",
         )
         .agg(
-            F.count_distinct("source_line").alias("conflicting_lines"),
+            F.count("*").alias("conflicting_lines"),
             F.max_by("value", "source_line").alias("discarded_value"),
         )
     )

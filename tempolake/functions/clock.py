@@ -64,9 +64,9 @@ def local_date() -> Column:
     return F.expr("CAST(timestamp_local AS DATE) AS data_local")
 
 
-def hour_bit() -> Column:
-    """A reading's clock hour as one bit. `bit_or` and `bit_count` then count a day's hours without a distinct."""
-    return F.expr("shiftleft(1, hour(timestamp_local))")
+def hour_bit(name: str = "timestamp_local") -> Column:
+    """A time's clock hour as one bit. `bit_or` and `bit_count` then count a day's hours without a distinct."""
+    return F.expr(f"shiftleft(1, hour(`{name}`))")
 
 
 def month_of(time: Column | str) -> Column:

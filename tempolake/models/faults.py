@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import local_date
+from tempolake.functions.clock import HOUR, from_micros, hour_bit, local_date, micros, slot
 from tempolake.functions.numbers import finite, is_finite, is_measured
 from tempolake.models.forecasts import CUTOFF
 from tempolake.models.linear import tame
@@ -20,6 +20,7 @@ from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_silver, read_table
 
 _SENSOR_DAY = ["station_id", "data_local", "metric"]
+_PERIOD = ("period_start", "period_end")
 
 # Stuck sensors show in the first two, jitter and spikes in the next three, a bias in the last two.
 _SYMPTOMS = {
@@ -47,22 +48,33 @@ def _usual_values(silver: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_cases(silver: DataFrame, inspections: DataFrame, least_readings: int = 6) -> DataFrame:
-    """One row per inspection with enough `readings`, with the symptoms that its sensor showed.
+def _inspected_readings(silver: DataFrame, days: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The mean `value` and number of `readings` per hour of each inspected sensor day.
 
-    Readings are reduced to one per sensor and time before they meet the inspections of their day.
+    An hour within which a period starts or ends keeps its single times, so that counts stay exact.
     """
-    tally = Tally(metrics=F.collect_set("metric"))
-    days = materialize(tally.on(inspected_days(inspections, silver)), "inspected-days")
-    metrics = sorted(tally.get("metrics", []))
+    start, end = (F.when(micros(edge) % HOUR != 0, hour_bit(edge)).otherwise(0) for edge in _PERIOD)
+    sensor_days = days.groupBy(*_SENSOR_DAY).agg(F.bit_or(start.bitwiseOR(end)).alias("cut_hours"))
+    is_whole = F.col("cut_hours").bitwiseAND(hour_bit()) == 0
+    time = F.when(is_whole, from_micros(slot(micros(), HOUR))).otherwise(F.col("timestamp_local"))
     value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in metrics), F.lit(None).cast("double"))
-    readings = (
+    return (
         silver.select("station_id", "timestamp_local", local_date(), *metrics)
-        .join(days.select(*_SENSOR_DAY).distinct(), ["station_id", "data_local"])
+        .join(sensor_days, ["station_id", "data_local"])
         .withColumn("value", value)
         .where(is_finite("value"))
-        .groupBy(*_SENSOR_DAY, "timestamp_local")
+        .groupBy(*_SENSOR_DAY, time.alias("timestamp_local"))
         .agg(F.avg("value").alias("value"), F.count("*").alias("readings"))
+    )
+
+
+def describe_cases(silver: DataFrame, inspections: DataFrame, least_readings: int = 6) -> DataFrame:
+    """One row per inspection with enough `readings`, with the symptoms that its sensor showed."""
+    tally = Tally(metrics=F.collect_set("metric"))
+    days = materialize(tally.on(inspected_days(inspections, silver)), "inspected-days")
+    metrics = sorted(tally.get("metrics", []))
+    readings = (
+        _inspected_readings(silver, days, metrics)
         .withColumns({"mes": F.month("timestamp_local"), "hour": F.hour("timestamp_local")})
         .join(_usual_values(silver, metrics), ["station_id", "metric", "mes", "hour"])
         .withColumn("departure", F.expr("(value - usual) / scale"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -26,7 +25,7 @@ from tempolake.sources.tables import read_archives
 
 log = logging.getLogger(__name__)
 
-# Rows in a bronze file: an even share for each core, but no fewer than the first and no more than the second.
+# A bronze file aims at an even share of the rows for each core, within these bounds.
 FILE_ROWS = (10_000, 5_000_000)
 
 
@@ -71,7 +70,7 @@ def _one_task_per_file(blocks: DataFrame, report: BronzeReport) -> DataFrame:
     """Shuffle text rather than parsed rows, so that each task parses and writes an even share of one year."""
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     file_rows = min(max(report.rows / cores, FILE_ROWS[0]), FILE_ROWS[1])
-    files = {(year,): math.ceil(rows / file_rows) for year, rows in report.rows_by_year.items()}
+    files = {(year,): max(round(rows / file_rows), 1) for year, rows in report.rows_by_year.items()}
     return deal_to_tasks(blocks.where("text <> ''"), ["archive_year"], files, block_hash())
 
 

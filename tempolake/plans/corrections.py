@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tempolake.functions.clock import local_date, month_of, with_adjacent
+from tempolake.functions.text import town_label
 from tempolake.operators.patches import apply_patches, to_patches, why_ignored
 from tempolake.operators.rollup import to_gold
 from tempolake.operators.tally import Tally
@@ -18,7 +19,7 @@ from tempolake.plans.silver import lake_with_silver
 from tempolake.schema import GOLD, GOLD_KEY, SILVER, SILVER_KEY, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
 from tempolake.sources.layers import silver_layer
-from tempolake.sources.scratch import save
+from tempolake.sources.scratch import materialize, save
 from tempolake.sources.tables import read_silver, read_table
 
 log = logging.getLogger(__name__)
@@ -67,28 +68,25 @@ def correct_silver(
 def gold_changes(silver: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per day, town and gold column whose published value the corrections change.
 
-    Only the dates that some correction names are rolled up, once without and once with the patches.
+    Only the days and towns in which a correction finds its row are rolled up, before and after.
     """
     figures = [field.name for field in GOLD if isinstance(field.dataType, DecimalType)]
-    dates = corrections.select(local_date()).distinct()
-    rows = silver.select("*", local_date()).join(dates, "data_local", "semi").drop("data_local")
+    patches = materialize(to_patches(corrections, settings.range_rules), "patches")
+    dated = silver.select("*", local_date(), town_label().alias("label"))
+    touched = dated.join(patches, list(SILVER_KEY), "semi").select("data_local", "label").distinct()
+    rows = dated.join(materialize(touched, "corrected-days"), touched.columns, "semi").select(*silver.columns)
 
     def published(readings: DataFrame, name: str) -> DataFrame:
-        values = F.array(*figures).cast("array<decimal(12, 2)>")
-        return to_gold(readings, settings.gold_rules).select(*GOLD_KEY, values.alias(name))
+        return to_gold(readings, settings.gold_rules).select(*GOLD_KEY, F.struct(*figures).alias(name))
+
+    def compared(figure: str) -> Column:
+        values = (F.col(side)[figure].cast("decimal(12, 2)").alias(f"{side}_value") for side in ("old", "new"))
+        return F.struct(F.lit(figure).alias("gold_column"), *values)
 
-    corrected = apply_patches(rows, to_patches(corrections, settings.range_rules))
     return (
         published(rows, "old")
-        .join(published(corrected, "new"), list(GOLD_KEY), "left")
-        .select(*GOLD_KEY, "new", F.posexplode("old").alias("figure_no", "old_value"))
-        .select(
-            *GOLD_KEY,
-            F.get(F.lit(figures), "figure_no").alias("gold_column"),
-            "old_value",
-            F.get("new", "figure_no").alias("new_value"),
-            F.isnull("new").alias("day_removed"),
-        )
+        .join(published(apply_patches(rows, patches), "new"), list(GOLD_KEY), "full")
+        .select(*GOLD_KEY, F.inline_outer(F.array(*map(compared, figures))), F.isnull("new").alias("day_removed"))
         .where("old_value IS DISTINCT FROM new_value")
     )
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import HOUR, from_micros, local_date
 from tempolake.functions.exact import as_decimal
-from tempolake.functions.numbers import median_of
 from tempolake.operators.inspections import inspected_days
 from tempolake.operators.series import along_bucket, finite_series, in_buckets, latest_file_rows, number_runs
 from tempolake.schema import AIR, HUMIDITY, METRICS, PRESSURE, WIND_SPEED
@@ -81,23 +83,44 @@ def find_stuck_runs(silver: DataFrame, metrics: Sequence[str] = WATCHED_METRICS,
     )
 
 
+def _possible_spikes(series: DataFrame, hours: int, degrees: float) -> DataFrame:
+    """The readings about `degrees` or more from the median around them, with its `lower` and `upper` middle value.
+
+    A Spark window would sort its whole frame anew for each row, which is quadratic where readings
+    are dense. Pandas slides the median along instead, on one station's bucket of time at once.
+    """
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("at")
+        at, values = bucket["at"].to_numpy(), bucket["temperature"].to_numpy()
+        elapsed = pd.to_timedelta(at - at[0], unit="us")
+        around = pd.Series(values, elapsed).rolling(pd.Timedelta(hours=2 * hours), center=True, closed="both")
+        lower, upper = (around.quantile(0.5, side).to_numpy() for side in ("lower", "higher"))
+        figures = {"lower": lower, "upper": upper, "nearby_values": around.count().to_numpy("int64")}
+        is_far = abs(values - (lower + upper) / 2) > degrees - 1e-6
+        return pa.table({name: bucket[name] for name in bucket.column_names} | figures).filter(is_far)
+
+    buckets = in_buckets(series, hours * HOUR, hours * HOUR).drop("timestamp_local")
+    figures = StructType.fromDDL("lower double, upper double, nearby_values long")
+    sifted = buckets.groupBy("station_id", "bucket").applyInArrow(sift, StructType([*buckets.schema, *figures]))
+    return sifted.where("own")
+
+
 def find_spikes(silver: DataFrame, hours: int = 3, degrees: int = 5, least_values: int = 5) -> DataFrame:
-    """The air temperatures more than `degrees` from the median of those within `hours` around them."""
-    span = hours * HOUR
-    nearby = F.sort_array(F.collect_list(AIR).over(along_bucket().rangeBetween(-span, span)))
-    # Doubles settle all but the borderline cases, which are decided on exact decimals.
-    maybe_far = F.abs(F.col(AIR) - median_of(F.col("nearby"))) > degrees - 1e-6
-    far = F.abs(as_decimal(F.col(AIR)) - median_of(F.transform("nearby", as_decimal))) > degrees
+    """The air temperatures more than `degrees` from the median of those within `hours` around them.
+
+    Doubles sift the readings; the few that remain are decided on exact decimals.
+    """
+    value, lower, upper = (as_decimal(F.col(name)) for name in ("temperature", "lower", "upper"))
     return (
-        in_buckets(finite_series(silver, AIR), span, span)
-        .withColumn("nearby", nearby)
-        .where(F.col("own") & (F.size("nearby") >= least_values) & F.when(maybe_far, far))
+        _possible_spikes(finite_series(silver, AIR).withColumnRenamed(AIR, "temperature"), hours, degrees)
+        .where((F.col("nearby_values") >= least_values) & (F.abs(value - (lower + upper) / 2) > degrees))
         .select(
             "station_id",
-            "timestamp_local",
-            F.col(AIR).alias("temperature"),
-            median_of(F.col("nearby")).alias("nearby_median"),
-            F.size("nearby").cast("long").alias("nearby_values"),
+            from_micros(F.col("at")).alias("timestamp_local"),
+            "temperature",
+            F.expr("(lower + upper) / 2 AS nearby_median"),
+            "nearby_values",
         )
     )
 

@@ -22,18 +22,19 @@ def _shared_storage(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def own_scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that survives lost executors, and goes when the application ends if not before."""
     shared = _shared_storage(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = OwnFolder.inside(Location(spark, shared), "tempolake")
         _application_folders[key].remove_at_exit()
-    return _application_folders[key]
+    return OwnFolder.inside(_application_folders[key], purpose)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path for a new folder that survives lost executors and goes when the application ends."""
-    return OwnFolder.inside(_application_folder(spark), purpose).path
+    """The path of an `own_scratch_folder` that stays until the application ends."""
+    return own_scratch_folder(spark, purpose).path
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +51,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream doesn't pile up folders."""
-    folder = OwnFolder.inside(_application_folder(rows.sparkSession), purpose)
+    folder = own_scratch_folder(rows.sparkSession, purpose)
     try:
         yield save(rows, folder.path)
     finally:

@@ -73,15 +73,13 @@ def bronze_rows(blocks: DataFrame) -> DataFrame:
         data_lines(layouts)
         .where("line_fields <= header_fields")
         .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("cells", F.expr("transform(positions, at -> nullif(get(fields, at), ''))"))
         .selectExpr(
             *ENTRY_KEY,
             "source_line",
             "entry_name AS source_file",
             "municipio",
-            *(
-                f"nullif(get(fields, positions[{index}]), '') AS {column}"
-                for index, column in enumerate(HEADER_COLUMNS.values())
-            ),
+            *(f"get(cells, {index}) AS {column}" for index, column in enumerate(HEADER_COLUMNS.values())),
             f"transform_values(other_positions, (name, at) -> nullif(get(fields, at), '')) AS {OTHER_CELLS}",
             "archive_year AS partition_year",
         )

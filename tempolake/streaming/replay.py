@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tempolake.functions.clock import micros
-from tempolake.sources.files import NO_CHECKSUM_FILES, Location
-from tempolake.sources.scratch import scratch_folder
+from tempolake.sources.files import NO_CHECKSUM_FILES
+from tempolake.sources.scratch import own_scratch_folder
 
 DELIVERIES = 3
 
@@ -17,8 +17,8 @@ class Feed:
     """An inbox that streams watch, and the deliveries that wait to be moved into it."""
 
     def __init__(self, spark: SparkSession) -> None:
-        folder = Location(spark, scratch_folder(spark, "feed"))
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._folder = own_scratch_folder(spark, "feed")
+        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
         self._inbox.make_folder()
         self._tables = 0
 
@@ -43,10 +43,11 @@ class Feed:
         return bool(names)
 
     def run(self, job: DataStreamWriter) -> None:
-        """Start a job, hand it the remaining deliveries one batch after another, and stop it."""
+        """Start a job, hand it the remaining deliveries one batch after another, stop it and drop the copies."""
         query = job.start()
         try:
             while self.deliver():
                 query.processAllAvailable()
         finally:
             query.stop()
+            self._folder.remove()
