@@ -165,8 +165,9 @@ def find_analogs(profiles: DataFrame, count: int = 3, capacity: int = CELL_CAPAC
         return rows.withColumns({"role": F.lit(role), "cell": cell}).select(*_VISIT)
 
     # Of equal profiles, this many always leave `count` whose date isn't the seeker's.
-    candidates = top_rows(profiles, ["profile", "data_local"], ["station_id"], count).drop("place")
-    candidates = top_rows(candidates, ["profile"], _DAY, 2 * count)
+    candidates = profiles.withColumn("digest", F.xxhash64("profile"))
+    candidates = top_rows(candidates, ["digest", "data_local"], ["station_id"], count)
+    candidates = top_rows(candidates, ["digest"], _DAY, 2 * count)
     root = F.lit(0).cast("long")
     visits = visiting(candidates, _CANDIDATE, root).union(visiting(profiles, _SEEKER, root))
     tally = Tally(served=F.count_if(F.col("place") == count))

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import Month, from_micros, in_zone, parse_utc
+from tempolake.functions.clock import from_micros, in_zone, local_date, parse_utc
 from tempolake.functions.numbers import limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
-from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, SILVER_KEY, TIME_CELLS
+from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, SILVER_KEY, SILVER_PARTITION, TIME_CELLS
 from tempolake.settings import DEFAULTS, RANGE_RULES, RangeRule, Settings
 
 # What makes a line earlier than another, as far as a bronze layer records it.
@@ -101,8 +101,7 @@ def clean_for_matching(bronze: DataFrame, settings: Settings = DEFAULTS) -> Data
     return keep_first(as_silver(judged.where("defect IS NULL"), settings.zone, order), SILVER_KEY, order)
 
 
-def utc_months(bronze: DataFrame) -> list[Month]:
-    """The silver partitions that bronze rows can fall into. Only their two time cells are read."""
-    utc = from_micros(parse_utc())
-    months = known_columns(bronze).select(F.year(utc), F.month(utc)).distinct().collect()
-    return sorted((year, month) for year, month in months if year is not None)
+def covered_days(bronze: DataFrame, zone: str) -> DataFrame:
+    """The files, local days and silver partitions that bronze rows can fall into. No metric is parsed."""
+    times = known_columns(bronze).select("source_file", parse_utc().alias("utc_micros"))
+    return as_silver(times, zone).select("source_file", local_date(), *SILVER_PARTITION).distinct()

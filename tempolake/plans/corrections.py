@@ -44,7 +44,8 @@ def correct_silver(
     layer = silver_layer(corrections.sparkSession, silver_dir)
     layer.recover()
     local_months = [row[0] for row in corrections.select(month_of("timestamp_local")).distinct().collect()]
-    places = layer.read_as(SILVER, with_adjacent(local_months)).select(*SILVER_KEY, *SILVER_PARTITION)
+    nearby = layer.read_as(SILVER, with_adjacent(local_months)).select(*SILVER_KEY, *SILVER_PARTITION)
+    places = nearby.join(corrections.select(*SILVER_KEY).distinct(), list(SILVER_KEY), "semi")
     judged = (
         corrections.distinct()
         .join(places, list(SILVER_KEY), "left")

@@ -7,14 +7,16 @@ to change, so a rerun after a stop simply finds less to do.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tempolake.functions.clock import wall_clock
-from tempolake.operators.cleaning import LINE_ORDER, clean_for_matching, line_order, utc_months
+from tempolake.functions.clock import local_date, wall_clock
+from tempolake.operators.cleaning import LINE_ORDER, clean_for_matching, covered_days, line_order
 from tempolake.operators.columns import conform
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake, new_report_dir
@@ -33,6 +35,15 @@ def _months_where(condition: str) -> Column:
     return F.collect_set(F.when(F.expr(condition), F.struct(*SILVER_PARTITION)))
 
 
+@contextmanager
+def _stored_rivals(layer: Layer, bronze: DataFrame, schema: StructType, zone: str) -> Iterator[DataFrame]:
+    """The stored rows of the files and days that a delivery covers, so that a small one shuffles little."""
+    tally = Tally(months=_months_where("data_local IS NOT NULL"))
+    with materialized(tally.on(covered_days(bronze, zone)), "delivered-days") as days:
+        stored = layer.read_as(schema, tally.get("months", [])).select("*", local_date())
+        yield stored.join(days, ["source_file", "data_local"], "semi")
+
+
 def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean a delivery and let each of its rows replace the stored row with the same key.
 
@@ -43,16 +54,15 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
     layer.recover()
     delivered = clean_for_matching(bronze, settings).drop(*LINE_ORDER)
     content = F.struct(*(name for name in SILVER.names if name not in SILVER_KEY))
-    stored = layer.read_as(SILVER, utc_months(bronze)).select(*SILVER_KEY, content.alias("stored"))
     result = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "same").otherwise("updated")
-    compared = (
-        conform(delivered, SILVER)
-        .join(stored, list(SILVER_KEY), "left")
-        .select(*delivered.columns, result.alias("merge_result"))
-    )
-
     tally = Tally(changed=_months_where("merge_result <> 'same'"), contested=_months_where("merge_result = 'updated'"))
-    report = save(tally.on(compared), new_report_dir(reports_dir, "merge"))
+    with _stored_rivals(layer, bronze, SILVER, settings.zone) as stored:
+        compared = (
+            conform(delivered, SILVER)
+            .join(stored.select(*SILVER_KEY, content.alias("stored")), list(SILVER_KEY), "left")
+            .select(*delivered.columns, result.alias("merge_result"))
+        )
+        report = save(tally.on(compared), new_report_dir(reports_dir, "merge"))
     changes = report.where("merge_result <> 'same'").drop("merge_result")
     layer.upsert(changes, SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
     return report
@@ -66,17 +76,17 @@ def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings =
     """
     rows = clean_for_matching(bronze, settings).withColumn("load_no", F.lit(load_no))
     layer.recover()
-    stored_months = set() if layer.is_empty() else layer.existing(utc_months(bronze))
-    if not stored_months:
+    if layer.is_empty():
         layer.append(rows)
         return
 
     line = F.struct(*line_order(rows))
-    stored = layer.read_as(rows.schema, stored_months).select(*SILVER_KEY, line.alias("stored_line"))
-    winners = rows.join(stored, list(SILVER_KEY), "left").where(F.isnull("stored_line") | (line < F.col("stored_line")))
     tally = Tally(changed=_months_where("true"), contested=_months_where("stored_line IS NOT NULL"))
-    with materialized(tally.on(winners), "load") as changes:
-        layer.upsert(changes.drop("stored_line"), SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
+    with _stored_rivals(layer, bronze, rows.schema, settings.zone) as stored:
+        matched = rows.join(stored.select(*SILVER_KEY, line.alias("stored_line")), list(SILVER_KEY), "left")
+        winners = matched.where(F.isnull("stored_line") | (line < F.col("stored_line")))
+        with materialized(tally.on(winners).drop("stored_line"), "load") as changes:
+            layer.upsert(changes, SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
 
 
 def load_new_rows(
