@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import in_zone, parse_utc
 from tempolake.functions.numbers import not_nan
-from tempolake.operators.cleaning import READING_KEY, clean_for_matching, first_lines, judge_rows
+from tempolake.operators.cleaning import READING_KEY, clean_for_matching, first_lines, judge_lines, judge_rows
 from tempolake.operators.dedup import keep_first
 from tempolake.schema import METRICS, SILVER_KEY, TIME_CELLS
 from tempolake.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ _LINE_KEY = ["source_file", "source_line"]
 def count_drops(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per file, its rows split into bad time, no measurement, duplicates and those that reach silver."""
     return (
-        judge_rows(bronze, settings)
+        judge_lines(bronze, settings)
         .groupBy("source_file")
         .agg(
             F.expr("count(*) AS rows_in"),
@@ -38,7 +38,7 @@ def rejected_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     The verdicts are reached on line numbers alone; raw cells are fetched for rejected lines only.
     """
-    lines = judge_rows(bronze, settings).groupBy(*READING_KEY, "source_line", "defect").count()
+    lines = judge_lines(bronze, settings).groupBy(*READING_KEY, "source_line", "defect").count()
     lines = materialize(lines, "judged-lines")
     sound = lines.where("defect IS NULL")
     contested = (
@@ -46,7 +46,8 @@ def rejected_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .agg(F.min("source_line").alias("kept_line"), F.sum("count").alias("rivals"))
         .where("rivals > 1")
     )
-    duplicates = sound.join(contested, list(READING_KEY)).selectExpr(
+    # Lines pack so tightly in Parquet that Spark would take millions of them for a table to broadcast.
+    duplicates = sound.join(contested.hint("merge"), list(READING_KEY)).selectExpr(
         *_LINE_KEY, "'duplicate' AS reason", "count - int(source_line = kept_line) AS copies", "kept_line"
     )
     defective = lines.where("defect IS NOT NULL").selectExpr(*_LINE_KEY, "defect AS reason", "count AS copies")

@@ -75,6 +75,7 @@ def month_of(time: Column | str) -> Column:
 
 
 def shift_month(month: Month, steps: int) -> Month:
+    """The month that lies `steps` months later, or earlier if negative."""
     year, index = divmod(month[0] * 12 + month[1] - 1 + steps, 12)
     return year, index + 1
 

@@ -6,6 +6,7 @@ that keeps the planning of 17-metric queries short.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -19,19 +20,30 @@ DECIMAL_TEXT = r"(?:\d+[.,]?\d*|[.,]\d+)"
 _NUMBER_WITH_LETTERS = rf"(?i)^\s*[+-]?(?:{DECIMAL_TEXT}e[+-]?\d+|inf|infinity)\s*\z"
 
 
-def parse_number(name: str, lowest: float = -math.inf, highest: float = math.inf) -> Column:
-    """The double in a text column that may use a decimal comma; null for other text and beyond the limits.
-
-    Spark's cast also accepts `NaN`, `3d` and hexadecimal, so text with letters must pass a pattern
-    first. Comparing upper to lower case spares the pattern for nearly all cells.
+def _number_in(cell: str, lowest: float, highest: float) -> str:
+    """Spark's cast also accepts `NaN`, `3d` and hexadecimal, so text with letters must pass a pattern first.
 
-    Even infinite limits are checked, because Spark gives a repeated expression a method of its own.
-    Seventeen parsers in one method would be too large for the JVM to compile, and run three times slower.
+    Comparing upper to lower case spares the pattern for nearly all cells. Even infinite limits are
+    checked, because Spark gives a repeated expression a method of its own: seventeen parsers in one
+    method would be too large for the JVM to compile.
     """
-    cell = f"`{name}`"
     may_cast = f"lower({cell}) = upper({cell}) OR {cell} RLIKE r'{_NUMBER_WITH_LETTERS}'"
     number = f"try_cast(replace(if({may_cast}, {cell}, NULL), ',', '.') AS DOUBLE)"
-    return F.expr(f"if({number} >= double('{lowest}') AND {number} <= double('{highest}'), {number}, NULL)")
+    return f"if({number} >= double('{lowest}') AND {number} <= double('{highest}'), {number}, NULL)"
+
+
+def parse_number(name: str, lowest: float = -math.inf, highest: float = math.inf) -> Column:
+    """The double in a text column that may use a decimal comma; null for other text and beyond the limits."""
+    return F.expr(_number_in(f"`{name}`", lowest, highest))
+
+
+def holds_any_number(metrics: Sequence[str], rules: Sequence[RangeRule]) -> Column:
+    """True if the raw cell of any of `metrics` holds a number within its limits. Parsing stops at the first."""
+    tests = (
+        f"exists(array({', '.join(alike)}), cell -> {_number_in('cell', *limits)} IS NOT NULL)"
+        for limits, alike in itertools.groupby(metrics, lambda metric: limits_of(metric, rules))
+    )
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def finite(name: str) -> Column:

@@ -30,6 +30,7 @@ def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
 
 
 def without_latin1_accents(text: Column) -> Column:
+    """`text` with each accented letter of Latin-1 replaced by its plain one."""
     return F.translate(text, _LATIN1_ACCENTED, _LATIN1_PLAIN)
 
 

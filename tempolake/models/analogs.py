@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from tempolake.operators.dedup import top_rows
 from tempolake.operators.series import hourly_arrays
-from tempolake.operators.tally import Tally
 from tempolake.schema import AIR
-from tempolake.sources.scratch import materialize
+from tempolake.sources.scratch import materialize, materialize_and_count
 from tempolake.sources.tables import read_silver
 
 # Executors get the array helpers below with the task, so the library needn't be installed on them.
@@ -31,8 +30,10 @@ CELL_CAPACITY = 3000
 
 _HOURS = 24
 _ROWS_PER_TASK = 20_000
+_SEEKERS_AT_ONCE = 256
 _MOST_CHILDREN = 256
 _SAMPLES_PER_CHILD = 16
+_KMEANS_PASSES = 6
 # What a row is in a cell for: to be found, to search, to search a runner-up, or to train a split.
 _CANDIDATE, _SEEKER, _GUEST, _SAMPLE = range(4)
 _DAY = ["station_id", "data_local"]
@@ -55,18 +56,26 @@ def _ranking(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _centres(sample: np.ndarray) -> np.ndarray:
-    """K-means centres of a sample, without those that only caught a stray profile or two."""
+    """K-means centres of a sample, without those that only caught a stray profile or two.
+
+    The two largest always stay, so that a split does split.
+    """
     centres = np.unique(sample, axis=0)
     wanted = max(len(sample) // _SAMPLES_PER_CHILD, 2)
     centres = centres[np.random.default_rng(0).permutation(len(centres))[:wanted]]
-    for _ in range(6):
+    for _ in range(_KMEANS_PASSES):
         nearest = _ranking(sample, centres).argmin(axis=1)
         used, members = np.unique(nearest, return_counts=True)
         centres = np.array([sample[nearest == centre].mean(axis=0) for centre in used])
-    return centres[members >= min(3, np.sort(members)[-2:][0])]
+    second_largest = np.sort(members)[-2:].min()
+    return centres[members >= min(3, second_largest)]
 
 
 def _assign_children(rows: pa.Table) -> pa.Table:
+    """Route one shard of a full cell to the nearest centre each, and seekers to the runner-up too, as guests.
+
+    Every shard holds the same sample, so all of them arrive at the same centres.
+    """
     is_sample = rows["role"].to_numpy() == _SAMPLE
     centres = _centres(_matrix(rows.filter(is_sample).sort_by([(name, "ascending") for name in _DAY])))
     visits = rows.filter(~is_sample).select(_VISIT)
@@ -80,13 +89,14 @@ def _assign_children(rows: pa.Table) -> pa.Table:
 
 
 def _nearest_in_cell(rows: pa.Table, count: int) -> pa.Table:
+    """For each seeker and guest of one shard, its `count` nearest candidates of other dates."""
     is_candidate = rows["role"].to_numpy() == _CANDIDATE
     seekers, candidates = rows.filter(~is_candidate), rows.filter(is_candidate)
     points, targets = _matrix(seekers), _matrix(candidates)
     days, target_days = (part["data_local"].to_numpy() for part in (seekers, candidates))
     pairs = [np.empty((2, 0), np.int64)]
-    for first in range(0, len(points) if len(targets) else 0, 256):
-        block = np.arange(first, min(first + 256, len(points)))
+    for first in range(0, len(points) if len(targets) else 0, _SEEKERS_AT_ONCE):
+        block = np.arange(first, min(first + _SEEKERS_AT_ONCE, len(points)))
         ranking = np.where(days[block, None] == target_days, np.inf, _ranking(points[block], targets))
         for _ in range(count):
             best = (block - first, ranking.argmin(axis=1))
@@ -104,6 +114,7 @@ def _nearest_in_cell(rows: pa.Table, count: int) -> pa.Table:
 
 
 def _cell_sizes(visits: DataFrame) -> DataFrame:
+    """Per cell, its `candidates` and the number of `shards` that keeps each task small."""
     return visits.groupBy("cell").agg(
         F.count_if(F.col("role") == _CANDIDATE).alias("candidates"),
         F.ceil(F.count("*") / _ROWS_PER_TASK).alias("shards"),
@@ -120,9 +131,8 @@ def _sort_into_cells(visits: DataFrame, capacity: int) -> DataFrame:
     """Split cells until none has more than `capacity` candidates. Each split learns from a sample."""
     for depth in itertools.count():
         visits = materialize(visits, "analog-cells")
-        tally = Tally(cells=F.count("*"))
-        full = materialize(tally.on(_cell_sizes(visits).where(F.col("candidates") > capacity)), "full-cells")
-        if not tally.get("cells", 0):
+        full, full_cells = materialize_and_count(_cell_sizes(visits).where(f"candidates > {capacity:d}"), "full-cells")
+        if not full_cells:
             break
         splitting = visits.join(full, "cell")
         wanted = F.least(F.ceil(3 * F.col("candidates") / capacity), F.lit(_MOST_CHILDREN)) * _SAMPLES_PER_CHILD
@@ -140,6 +150,7 @@ def _sort_into_cells(visits: DataFrame, capacity: int) -> DataFrame:
 
 
 def _search(visits: DataFrame, count: int) -> DataFrame:
+    """Each day's `count` nearest candidates over all the cells that it visits."""
     found = (
         visits.join(_cell_sizes(visits), "cell")
         .withColumn("shard", _shards(_CANDIDATE))
@@ -153,33 +164,38 @@ def _search(visits: DataFrame, count: int) -> DataFrame:
     return ranked.select(*_DAY, "place", "analog_station_id", "analog_date", "distance")
 
 
+def _visiting(profiles: DataFrame, role: int, cell: Column) -> DataFrame:
+    return profiles.withColumns({"role": F.lit(role), "cell": cell}).select(*_VISIT)
+
+
+def _candidates(profiles: DataFrame, count: int) -> DataFrame:
+    """The profiles worth finding. Of equal ones, just enough stay to leave `count` whatever date is ruled out."""
+    digested = profiles.withColumn("digest", F.xxhash64("profile"))
+    return top_rows(top_rows(digested, ["digest", "data_local"], ["station_id"], count), ["digest"], _DAY, 2 * count)
+
+
+def _search_everywhere(seekers: DataFrame, candidates: DataFrame, count: int, blocks: int) -> DataFrame:
+    """The exact search for the few days whose cells held too little: they visit all candidates, block by block."""
+    guests = _visiting(seekers, _GUEST, F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+    hosts = _visiting(candidates, _CANDIDATE, F.pmod(F.xxhash64(*_DAY), F.lit(blocks)))
+    return _search(materialize(guests.union(hosts), "analog-cells"), count)
+
+
 def find_analogs(profiles: DataFrame, count: int = 3, capacity: int = CELL_CAPACITY) -> DataFrame:
     """Each profile's `count` closest profiles of other dates, with their true Euclidean distance."""
     if capacity < 2 * count:
         raise ValueError("A cell must be able to hold all equal candidates")
-    tally = Tally(profiles=F.count("*"))
-    profiles = materialize(tally.on(profiles), "profiles")
-    total = tally.get("profiles", 0)
-
-    def visiting(rows: DataFrame, role: int, cell: Column) -> DataFrame:
-        return rows.withColumns({"role": F.lit(role), "cell": cell}).select(*_VISIT)
-
-    # Of equal profiles, this many always leave `count` whose date isn't the seeker's.
-    candidates = profiles.withColumn("digest", F.xxhash64("profile"))
-    candidates = top_rows(candidates, ["digest", "data_local"], ["station_id"], count)
-    candidates = top_rows(candidates, ["digest"], _DAY, 2 * count)
-    root = F.lit(0).cast("long")
-    visits = visiting(candidates, _CANDIDATE, root).union(visiting(profiles, _SEEKER, root))
-    tally = Tally(served=F.count_if(F.col("place") == count))
-    found = materialize(tally.on(_search(_sort_into_cells(visits, capacity), count)), "analogs")
-    if total <= capacity or tally.get("served", 0) == total:
+    profiles, total = materialize_and_count(profiles, "profiles")
+    candidates, root = _candidates(profiles, count), F.lit(0).cast("long")
+    visits = _visiting(candidates, _CANDIDATE, root).union(_visiting(profiles, _SEEKER, root))
+    is_last = F.col("place") == count
+    found, served = materialize_and_count(_search(_sort_into_cells(visits, capacity), count), "analogs", is_last)
+    if total <= capacity or served == total:
         return found
 
-    served = found.where(F.col("place") == count)
-    blocks = math.ceil(total / capacity)
-    unserved = visiting(profiles.join(served, _DAY, "anti"), _SEEKER, F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    everyone = visiting(candidates, _CANDIDATE, F.pmod(F.xxhash64(*_DAY), F.lit(blocks)))
-    return found.join(served, _DAY, "semi").union(_search(materialize(unserved.union(everyone), "analog-cells"), count))
+    unserved = profiles.join(found.where(is_last), _DAY, "anti")
+    rest = _search_everywhere(unserved, candidates, count, blocks=math.ceil(total / capacity))
+    return found.join(found.where(is_last), _DAY, "semi").union(rest)
 
 
 def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tempolake.operators.dedup import keep_first
 from tempolake.operators.series import day_means
 from tempolake.operators.tally import Tally
 from tempolake.schema import AIR
-from tempolake.sources.scratch import materialize
+from tempolake.sources.scratch import materialize, materialize_and_count
 from tempolake.sources.tables import read_silver, read_stations, small_frame
 
 log = logging.getLogger(__name__)
@@ -138,9 +138,9 @@ def homogenize(
     series = materialize(series, "homogenized")
     pairs = neighbour_pairs(series, stations)
     for _ in range(max_passes):
-        tally = Tally(shifts=F.count("*"))
-        shifts = materialize(tally.on(_clearest_shifts(series, pairs, least_days, least_shift, least_score)), "shifts")
-        if not tally.get("shifts", 0):
+        shifts = _clearest_shifts(series, pairs, least_days, least_shift, least_score)
+        shifts, found = materialize_and_count(shifts, "shifts")
+        if not found:
             break
         adjusted = series.join(shifts, "station_id", "left").selectExpr(
             "station_id",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import from_micros, in_zone, local_date, parse_utc
-from tempolake.functions.numbers import limits_of, parse_number
+from tempolake.functions.numbers import holds_any_number, limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
 from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, SILVER_KEY, SILVER_PARTITION, TIME_CELLS
@@ -46,19 +46,25 @@ def has_measurement(rows: DataFrame) -> Column:
     return F.expr(" OR ".join(f"{metric} IS NOT NULL" for metric in present(rows, METRICS)) or "false")
 
 
-def with_defect(parsed: DataFrame) -> DataFrame:
-    """Add `defect`: `bad_time`, `no_measurement`, or null for a row that may enter silver.
+def _defect(is_measured: Column) -> Column:
+    return F.when(F.isnull("utc_micros"), "bad_time").when(~is_measured, "no_measurement")
 
-    It comes out of a generator so that filters on it stay above the parsing. Pushed below, they
-    would take along a second copy of all 17 parsers.
+
+def judge_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every bronze row, parsed, with its `defect`: `bad_time`, `no_measurement`, or null if it may enter silver.
+
+    The defect comes out of a generator so that filters on it stay above the parsing. Pushed below,
+    they would take along a second copy of all 17 parsers.
     """
-    defect = F.when(F.isnull("utc_micros"), "bad_time").when(~has_measurement(parsed), "no_measurement")
-    return parsed.withColumn("defect", F.explode(F.array(defect)))
+    parsed = parse_cells(known_columns(bronze), settings.range_rules)
+    return parsed.withColumn("defect", F.explode(F.array(_defect(has_measurement(parsed)))))
 
 
-def judge_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every bronze row, parsed and with its `defect`. Unknown columns are dropped."""
-    return with_defect(parse_cells(known_columns(bronze), settings.range_rules))
+def judge_lines(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`judge_rows` without the metrics, for audits. It parses no more cells than the verdict needs."""
+    rows = known_columns(bronze).withColumn("utc_micros", parse_utc())
+    is_measured = holds_any_number(present(rows, METRICS), settings.range_rules)
+    return rows.withColumn("defect", _defect(is_measured)).drop(*METRICS)
 
 
 def line_order(rows: DataFrame) -> list[str]:

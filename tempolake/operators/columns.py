@@ -13,6 +13,7 @@ class MissingColumns(ValueError):
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise `MissingColumns` unless all of `names` are columns. No job is run for that."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise MissingColumns(f"The input lacks the columns {', '.join(missing)}")

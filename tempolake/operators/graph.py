@@ -9,11 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.operators.tally import Tally
-from tempolake.sources.scratch import materialize
+from tempolake.sources.scratch import materialize, materialize_and_count
 
 # A graph is contracted until it has no more edges than this, 8 MB, which one task then finishes.
 LAST_PASS_EDGES = 500_000
@@ -21,17 +20,15 @@ LAST_PASS_EDGES = 500_000
 _HOPS_PER_PASS = 3
 
 
-def _stored_and_counted(rows: DataFrame, counted: Column | str, purpose: str) -> tuple[DataFrame, int]:
-    tally = Tally(rows=F.count(counted))
-    return materialize(tally.on(rows), purpose), tally.get("rows", 0)
-
-
 def _proper(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, stored, and how many they are."""
     distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return _stored_and_counted(distinct, "*", "edges")
+    return materialize_and_count(distinct, "edges")
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label the few edges that are left, by hooking each root under its least neighbour until none differs."""
+
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
         if not pairs:
@@ -88,7 +85,8 @@ def chain_origins(links: DataFrame) -> DataFrame:
                 "steps + coalesce(its_steps + 1, 0) AS steps",
                 "its_ahead AS ahead",
             )
-        walks, still_open = _stored_and_counted(walks.where("ahead IS NULL").union(moving), "ahead", "walks")
+        ended = walks.where("ahead IS NULL")
+        walks, still_open = materialize_and_count(ended.union(moving), "walks", F.isnotnull("ahead"))
         if still_open in (0, open_before):
             break
         open_before = still_open

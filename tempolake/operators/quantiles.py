@@ -33,7 +33,7 @@ def exact_percentiles(rows: DataFrame, key: Sequence[str], value: str, shares: M
         return lower + (upper - lower) * (rank - F.floor(rank))
 
     return (
-        counts.join(bands, [*key, "band"])
+        counts.join(bands.hint("merge"), [*key, "band"])
         .withColumn("last_rank", last_rank)
         .groupBy(*key, "readings")
         .agg(*(percentile(share).alias(name) for name, share in shares.items()))

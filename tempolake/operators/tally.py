@@ -16,6 +16,7 @@ class Tally:
         self._observation = Observation()
 
     def on(self, rows: DataFrame) -> DataFrame:
+        """The same rows, observed. A tally serves one DataFrame and one action."""
         return rows.observe(self._observation, *self._aggregates)
 
     def get(self, name: str, if_pruned: Any) -> Any:

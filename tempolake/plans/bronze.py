@@ -44,6 +44,7 @@ class BronzeReport:
 
 
 def in_years(archives: DataFrame, years: range | None) -> DataFrame:
+    """The archives of some years; None means all."""
     return archives if years is None else archives.where(F.col("archive_year").isin(*years))
 
 

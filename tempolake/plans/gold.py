@@ -42,8 +42,9 @@ def publish_gold(silver: DataFrame, gold_dir: str, settings: Settings = DEFAULTS
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, settings: Settings = DEFAULTS) -> GoldReport:
-    """Publish gold from the whole silver layer."""
+    """Publish gold from the whole silver layer, once any rewrite that was stopped there is finished."""
     source = silver_layer(spark, silver_dir)
+    source.recover()
     if source.folder.exists() and source.is_empty():
         return GoldReport()
     return publish_gold(source.read(), gold_dir, settings)
@@ -57,7 +58,9 @@ def refresh_gold_month(
     Silver months follow UTC and gold months the local clock, so a silver month feeds two gold months,
     and each of those draws on a neighbouring silver month too. No other month is read.
     """
-    silver = silver_layer(spark, silver_dir).read(with_adjacent([month]))
+    source = silver_layer(spark, silver_dir)
+    source.recover()
+    silver = source.read(with_adjacent([month]))
     arrived = silver.where((F.col("partition_year") == month[0]) & (F.col("partition_month") == month[1]))
     fed = arrived.select(F.year("timestamp_local"), F.month("timestamp_local"), town_label()).toDF(*GOLD_PARTITION)
     touched = materialize(fed.dropna().distinct(), "refreshed-partitions")

@@ -30,6 +30,9 @@ from tempolake.sources.tables import read_bronze
 
 log = logging.getLogger(__name__)
 
+# Up to this many keys, about 100 MB, are broadcast. Their size in Parquet says too little: it is a hundredth of that.
+BROADCAST_KEYS = 500_000
+
 
 def _months_where(condition: str) -> Column:
     return F.collect_set(F.when(F.expr(condition), F.struct(*SILVER_PARTITION)))
@@ -44,6 +47,22 @@ def _stored_rivals(layer: Layer, bronze: DataFrame, schema: StructType, zone: st
         yield stored.join(days, ["source_file", "data_local"], "semi")
 
 
+def _tally_of_changes() -> Tally:
+    return Tally(
+        changed=_months_where("merge_result <> 'same'"),
+        contested=_months_where("merge_result = 'updated'"),
+        updates=F.expr("count_if(merge_result = 'updated')"),
+    )
+
+
+def _store_changes(layer: Layer, compared: DataFrame, tally: Tally) -> None:
+    """Write the rows whose `merge_result` is inserted or updated, as `_tally_of_changes` has counted them."""
+    changes = compared.where("merge_result <> 'same'").drop("merge_result")
+    strategy = "broadcast" if tally.get("updates", 0) <= BROADCAST_KEYS else "merge"
+    displaced = compared.where("merge_result = 'updated'").select(*SILVER_KEY).hint(strategy)
+    layer.upsert(changes, tally.get("changed", []), displaced, tally.get("contested", []))
+
+
 def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean a delivery and let each of its rows replace the stored row with the same key.
 
@@ -55,7 +74,7 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
     delivered = clean_for_matching(bronze, settings).drop(*LINE_ORDER)
     content = F.struct(*(name for name in SILVER.names if name not in SILVER_KEY))
     result = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "same").otherwise("updated")
-    tally = Tally(changed=_months_where("merge_result <> 'same'"), contested=_months_where("merge_result = 'updated'"))
+    tally = _tally_of_changes()
     with _stored_rivals(layer, bronze, SILVER, settings.zone) as stored:
         compared = (
             conform(delivered, SILVER)
@@ -63,8 +82,7 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
             .select(*delivered.columns, result.alias("merge_result"))
         )
         report = save(tally.on(compared), new_report_dir(reports_dir, "merge"))
-    changes = report.where("merge_result <> 'same'").drop("merge_result")
-    layer.upsert(changes, SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
+    _store_changes(layer, report, tally)
     return report
 
 
@@ -80,13 +98,15 @@ def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings =
         layer.append(rows)
         return
 
-    line = F.struct(*line_order(rows))
-    tally = Tally(changed=_months_where("true"), contested=_months_where("stored_line IS NOT NULL"))
+    line, tally = F.struct(*line_order(rows)), _tally_of_changes()
     with _stored_rivals(layer, bronze, rows.schema, settings.zone) as stored:
-        matched = rows.join(stored.select(*SILVER_KEY, line.alias("stored_line")), list(SILVER_KEY), "left")
-        winners = matched.where(F.isnull("stored_line") | (line < F.col("stored_line")))
-        with materialized(tally.on(winners).drop("stored_line"), "load") as changes:
-            layer.upsert(changes, SILVER_KEY, tally.get("changed", []), tally.get("contested", []))
+        winners = (
+            rows.join(stored.select(*SILVER_KEY, line.alias("stored_line")), list(SILVER_KEY), "left")
+            .where(F.isnull("stored_line") | (line < F.col("stored_line")))
+            .selectExpr(*rows.columns, "if(stored_line IS NULL, 'inserted', 'updated') AS merge_result")
+        )
+        with materialized(tally.on(winners), "load") as compared:
+            _store_changes(layer, compared, tally)
 
 
 def load_new_rows(
@@ -121,7 +141,7 @@ def silver_upsert_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         silver_layer(spark, lake.silver)
         .read_as(SILVER)
-        .join(report.select(*SILVER_KEY, "merge_result"), list(SILVER_KEY), "left")
+        .join(report.select(*SILVER_KEY, "merge_result").hint("merge"), list(SILVER_KEY), "left")
         .fillna({"merge_result": "untouched"})
     )
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tempolake.functions.numbers import is_finite, value_band
-from tempolake.operators.tally import Tally
 from tempolake.schema import GUST, PRESSURE, WIND_SPEED
-from tempolake.sources.scratch import materialize
+from tempolake.sources.scratch import materialize_and_count
 from tempolake.sources.tables import read_silver
 
 _KEY = ["station_id", "metric"]
@@ -91,10 +90,10 @@ def clip_outliers(
     remaining = values.withColumns({"rounds": F.lit(0), "total": F.lit(None).cast("long")})
     settled = []
     while True:
-        tally = Tally(unsettled=F.expr("count_if(NOT is_final)"))
-        progress = materialize(tally.on(_clip_bands(remaining, deviations, fineness)), "clipping")
+        progress = _clip_bands(remaining, deviations, fineness)
+        progress, unsettled = materialize_and_count(progress, "clipping", ~F.col("is_final"))
         settled.append(progress.where("is_final").drop("is_final"))
-        if not tally.get("unsettled", 0):
+        if not unsettled:
             return reduce(DataFrame.union, settled)
         limits = progress.where("NOT is_final").withColumn("total", F.expr("kept + removed"))
         remaining = values.join(limits, _KEY).where("value BETWEEN lowest AND highest")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import HOUR, from_micros, local_date
 from tempolake.functions.exact import as_decimal
+from tempolake.functions.numbers import is_finite
 from tempolake.operators.inspections import inspected_days
 from tempolake.operators.series import along_bucket, finite_series, in_buckets, latest_file_rows, number_runs
 from tempolake.schema import AIR, HUMIDITY, METRICS, PRESSURE, WIND_SPEED
@@ -22,38 +23,49 @@ WATCHED_METRICS = (AIR, HUMIDITY, PRESSURE, WIND_SPEED)
 
 
 def _runs_within_buckets(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each metric's runs of one value, cut at the edges of buckets. One sort serves all metrics."""
+    """Each metric's runs of one value, cut at the edges of buckets, and whether each `opens` or `closes` its bucket.
+
+    Every row learns where its run started, as the latest row so far that doesn't repeat the one
+    before. The last row of a run then stands for it. One sort serves all metrics.
+    """
     window = along_bucket()
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here = F.struct("at", *metrics)
     around = {"row_no": F.row_number(), "before": F.lag(here), "after": F.lead(here)}
-    rows = in_buckets(rows).withColumns({name: column.over(window) for name, column in around.items()})
-
-    def repeats(metric: str, other: str) -> str:
-        return f"(abs(at - {other}.at) <= {HOUR} AND {metric} = {other}.{metric})"
-
-    starts = {
-        f"{mark}_{metric}": F.max(F.expr(f"if({repeats(metric, 'before')}, NULL, {mark})")).over(so_far)
-        for metric in metrics
-        for mark in ("row_no", "at")
-    }
-    runs = ", ".join(
-        f"struct('{metric}' AS metric, {metric} AS stuck_value, at_{metric} AS first_at, "
-        f"row_no_{metric} AS first_row, {repeats(metric, 'after')} IS NOT TRUE AS ends_here)"
-        for metric in metrics
-    )
+
+    def differs_from(other: str, metric: str) -> Column:
+        return F.expr(f"(abs(at - {other}.at) <= {HOUR} AND {metric} = {other}.{metric}) IS NOT TRUE")
+
+    def run_of(metric: str) -> Column:
+        starts = differs_from("before", metric)
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("stuck_value"),
+            F.max(F.when(starts, F.col("at"))).over(so_far).alias("first_at"),
+            F.max(F.when(starts, F.col("row_no"))).over(so_far).alias("first_row"),
+            differs_from("after", metric).alias("ends_here"),
+        )
+
     return (
-        rows.withColumns(starts)
-        .selectExpr("station_id", "row_no", "at AS last_at", "after IS NULL AS closes", f"inline(array({runs}))")
-        .where("ends_here AND abs(stuck_value) < double('inf')")
+        in_buckets(rows)
+        .withColumns({name: column.over(window) for name, column in around.items()})
+        .withColumn("runs", F.array(*map(run_of, metrics)))
+        .selectExpr("station_id", "row_no", "at AS last_at", "after IS NULL AS closes", "inline_outer(runs)")
+        .where(F.col("ends_here") & is_finite("stuck_value"))
         .withColumns({"readings": F.expr("row_no - first_row + 1"), "opens": F.expr("first_row = 1")})
     )
 
 
+def _joins_across_edge(previous: Callable[[str], Column]) -> Column:
+    meets = F.col("opens") & previous("closes") & (F.col("first_at") - previous("last_at") <= HOUR)
+    return meets & (F.col("stuck_value") == previous("stuck_value"))
+
+
 def find_stuck_runs(silver: DataFrame, metrics: Sequence[str] = WATCHED_METRICS, least_rows: int = 6) -> DataFrame:
     """The runs in which a sensor repeats one finite value on consecutive rows at most an hour apart.
 
     Only the runs that open or close a bucket are lined up per station, to be joined across edges.
+    Each of the others has an `inner_at` that makes it a group of its own.
     """
     pieces = (
         _runs_within_buckets(latest_file_rows(silver, *metrics), metrics)
@@ -61,17 +73,9 @@ def find_stuck_runs(silver: DataFrame, metrics: Sequence[str] = WATCHED_METRICS,
         .withColumn("inner_at", F.expr("if(opens OR closes, NULL, first_at)"))
     )
     key = ["station_id", "metric", "inner_at"]
-    runs = number_runs(
-        pieces,
-        key,
-        "first_at",
-        lambda previous: F.col("opens")
-        & previous("closes")
-        & (F.col("stuck_value") == previous("stuck_value"))
-        & (F.col("first_at") - previous("last_at") <= HOUR),
-    )
     return (
-        runs.groupBy(*key, "run_no")
+        number_runs(pieces, key, "first_at", _joins_across_edge)
+        .groupBy(*key, "run_no")
         .agg(
             from_micros(F.min("first_at")).alias("start_time"),
             from_micros(F.max("last_at")).alias("end_time"),

@@ -68,6 +68,8 @@ class StorageError(Exception):
 
 
 class _StoredFile(io.BufferedReader):
+    """A file whose read errors `zipfile` can't mistake for signs of corruption."""
+
     def read(self, size: int | None = -1) -> bytes:
         try:
             return super().read(size)
@@ -87,6 +89,7 @@ def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
 
 
 def _file_blocks(file: io.TextIOWrapper, block_chars: int | None) -> Iterator[dict]:
+    """A station file's text in blocks of whole lines, or without `block_chars` only its preamble and header."""
     head = [line.removesuffix("\n") for line in itertools.islice(file, PREAMBLE_LINES + 1)]
     common = {
         "state": "readable",
@@ -106,6 +109,7 @@ def _file_blocks(file: io.TextIOWrapper, block_chars: int | None) -> Iterator[di
 
 
 def _entry_blocks(file: BinaryIO, part: int, parts: int, name_filter: str, block_chars: int | None) -> Iterator[dict]:
+    """The blocks of every `parts`-th entry from `part` on. Part 0 speaks for an archive that has none."""
     try:
         archive = zipfile.ZipFile(file)
         entries, state_without = archive.infolist(), "no_entries"
@@ -126,6 +130,7 @@ def _entry_blocks(file: BinaryIO, part: int, parts: int, name_filter: str, block
 
 
 def _archive_blocks(archive: dict, name_filter: str, block_chars: int | None) -> Iterator[dict]:
+    """The blocks of one row of archives, whether it holds the bytes, a share of a stored file, or nothing."""
     if share := archive.get("share"):
         system, path = FileSystem.from_uri(share["uri"])
         with _StoredFile(system.open_input_file(path), BLOCK_CHARS) as file:
@@ -137,6 +142,8 @@ def _archive_blocks(archive: dict, name_filter: str, block_chars: int | None) ->
 
 
 def _unzip(archives: DataFrame, name_filter: str, block_chars: int | None) -> DataFrame:
+    """The blocks of all archives, handed to the JVM in batches of a few megabytes."""
+
     def unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, chars = [], 0
         for archive in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):

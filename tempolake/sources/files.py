@@ -71,6 +71,7 @@ class Location:
         system.mkdirs(path)
 
     def move_to(self, target: Location) -> None:
+        """Rename to a path that doesn't exist yet."""
         system, path = self._open()
         if not system.rename(path, target._open()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
@@ -100,6 +101,7 @@ class OwnFolder(Location):
 
     @classmethod
     def inside(cls, parent: Location, prefix: str) -> OwnFolder:
+        """A new name under `parent`. The folder comes into being when something is written to it."""
         return cls(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
@@ -107,6 +109,7 @@ class OwnFolder(Location):
         system.delete(path, True)
 
     def remove_at_exit(self) -> None:
+        """Make the folder now, and have Hadoop remove it when the application ends."""
         self.make_folder()
         system, path = self._open()
         system.deleteOnExit(path)
@@ -119,10 +122,12 @@ class Journal:
     folder: Location
 
     def latest(self) -> Any | None:
+        """The newest version, or None if none has been written."""
         versions = self.folder.names()
         return (self.folder / versions[-1]).read_json() if versions else None
 
     def append(self, document: Any) -> None:
+        """Store a new version. Older ones stay, as a history."""
         versions = self.folder.names()
         number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
         self.folder.write_json(f"{number:010d}.json", document)

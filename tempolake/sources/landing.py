@@ -88,6 +88,7 @@ def _whole(archives: DataFrame) -> DataFrame:
 
 
 def _in_shares(archives: DataFrame, landing: Location, task_bytes: int) -> DataFrame:
+    """One row for every `task_bytes` of an archive. Only names and sizes are read here."""
     uri = F.concat(F.lit(landing.uri()), F.regexp_extract("path", _FILE_NAME, 0))
     return (
         archives.withColumn("parts", F.ceil(F.col("length") / task_bytes))

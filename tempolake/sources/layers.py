@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,24 +138,24 @@ class Layer:
         stage.remove()
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition], contested: Collection[Partition]
+        self, rows: DataFrame, partitions: Collection[Partition], displaced: DataFrame, contested: Collection[Partition]
     ) -> None:
-        """Store rows that lie in `partitions` and may share a `key` with a stored row only in `contested`.
+        """Store rows that lie in `partitions`, in place of those whose keys are `displaced` and lie in `contested`.
 
-        Contested partitions are rewritten with the new row in place of the stored one. The others
-        merely get another file, which costs as much as the new rows and no more.
+        Only contested partitions are rewritten. The others merely get another file, which costs as
+        much as the new rows and no more.
         """
-        rivals = rows.where(self._within(contested))
-        self.rewrite(
-            contested,
-            rows.schema,
-            lambda stored: rivals.unionByName(stored.join(rivals, list(key), "anti"), allowMissingColumns=True),
-        )
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = stored.join(displaced, displaced.columns, "anti")
+            return rows.where(self._within(contested)).unionByName(kept, allowMissingColumns=True)
+
+        self.rewrite(contested, rows.schema, merge)
         if uncontested := set(partitions) - set(contested):
             self.append(rows.where(self._within(uncontested)))
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows had been staged."""
+        """Finish a rewrite that was stopped after its rows had been staged. Its folder is left for inspection."""
         staged = self.folder / "_staged"
         for name in staged.names():
             if (staged / name / _READY).exists():
@@ -191,6 +191,7 @@ class Layer:
         return F.expr(" OR ".join(choices) or "false")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
+        """Write rows by partition. A layer that another tool began has its columns recorded first."""
         if not (self.fixed_schema or self.is_empty() or self._recorded_schema()):
             self.record_schema(self.read().schema)
         dealt = self.layout(rows) if self.layout else rows.hint("rebalance", *self.partition_by)
@@ -207,6 +208,7 @@ class Layer:
         return written
 
     def _publish(self, stage: Location) -> None:
+        """Put staged rows in place of their partitions. This can be repeated until the stage is marked published."""
         note = (stage / _READY).read_json()
         rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet((stage / "rows").path)
         self._write(rows, "overwrite")

@@ -6,14 +6,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tempolake.operators.tally import Tally
 from tempolake.sources.files import NO_CHECKSUM_FILES, Location, OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def _shared_storage(spark: SparkSession) -> str:
+    """The folder that the session names. Only on a single machine may the temporary folder stand in for it."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
@@ -48,6 +51,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_and_count(rows: DataFrame, purpose: str, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and in the same pass count the rows, or those for which `counted` is true."""
+    tally = Tally(rows=F.count("*") if counted is None else F.count_if(counted))
+    return materialize(tally.on(rows), purpose), tally.get("rows", 0)
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream doesn't pile up folders."""

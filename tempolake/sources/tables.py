@@ -24,18 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per download of a ZIP archive."""
     return read_table(spark, data_dir, "year_archives")
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ingested line, its cells still text."""
     return read_table(spark, data_dir, "bronze_readings")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per file and time."""
     return read_table(spark, data_dir, "silver_readings")
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry: one row per station."""
     return read_table(spark, data_dir, "stations")
 
 

@@ -40,6 +40,7 @@ def catch_up(jobs: Iterable[DataStreamWriter]) -> None:
 
 
 def with_month(rows: DataFrame, time: str) -> DataFrame:
+    """Add the columns of `MONTH` for a time or date column."""
     return rows.selectExpr("*", f"year({time}) AS ano", f"month({time}) AS mes")
 
 

@@ -61,6 +61,7 @@ def board_stream(silver: DataFrame, job_dir: str) -> DataStreamWriter:
 
 
 def read_board(spark: SparkSession, job_dir: str) -> DataFrame:
+    """One row per station and metric: its latest usable value, when that was, and how many there have been."""
     return _board(spark, job_dir).read_as(StructType.fromDDL(_BOARD))
 
 

@@ -66,6 +66,7 @@ def correction_trail_stream(
 
 
 def read_correction_trail(spark: SparkSession, job_dir: str) -> DataFrame:
+    """One row per correction so far, with the old value if it has found its reading."""
     return _trail(spark, job_dir).read_as(StructType.fromDDL(_TRAIL))
 
 

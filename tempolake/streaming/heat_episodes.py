@@ -34,6 +34,7 @@ def _episodes(spark: SparkSession, job_dir: str) -> Layer:
 
 
 def _station_slots(hot: DataFrame) -> DataFrame:
+    """Hot readings summed per town, slot and station."""
     return hot.groupBy("municipio", slot(micros(), PAUSE).alias("slot"), "station_id").agg(
         F.min("timestamp_local").alias("first_time"),
         F.max("timestamp_local").alias("last_time"),
@@ -43,6 +44,7 @@ def _station_slots(hot: DataFrame) -> DataFrame:
 
 
 def _chain_slots(station_slots: DataFrame) -> DataFrame:
+    """The episodes that station slots form."""
     slots = station_slots.groupBy(*_SLOT).agg(
         F.min(micros("first_time")).alias("first_at"), F.max(micros("last_time")).alias("last_at")
     )
@@ -97,6 +99,7 @@ def heat_episode_stream(silver: DataFrame, job_dir: str, least_degrees: float =
 
 
 def read_heat_episodes(spark: SparkSession, job_dir: str) -> DataFrame:
+    """One row per episode so far, those that may still go on included."""
     return _episodes(spark, job_dir).read_as(StructType.fromDDL(_EPISODES))
 
 

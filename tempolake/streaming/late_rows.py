@@ -66,6 +66,7 @@ def _marks_after(timeline: DataFrame) -> DataFrame:
 
 
 def _load_counts(timeline: DataFrame, late: DataFrame) -> DataFrame:
+    """Per load of a batch, its rows split into those with a bad time, the late and the timely."""
     late_per_load = late.groupBy("station_id", micros("ingested_at").alias("arrival")).count()
     return (
         timeline.where("rows_in > 0")

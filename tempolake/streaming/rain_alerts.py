@@ -88,6 +88,7 @@ def rain_alert_stream(silver: DataFrame, job_dir: str, least_mm: int = 30) -> Da
 
 
 def read_rain_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
+    """One row per station and window that has reached the threshold, open windows included."""
     return _alerts(spark, job_dir).read_as(StructType.fromDDL(_ALERTS))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tempolake.functions.clock import micros
 from tempolake.sources.files import NO_CHECKSUM_FILES
 from tempolake.sources.scratch import own_scratch_folder
+from tempolake.streaming.batches import catch_up
 
 DELIVERIES = 3
 
@@ -43,11 +44,12 @@ class Feed:
         return bool(names)
 
     def run(self, job: DataStreamWriter) -> None:
-        """Start a job, hand it the remaining deliveries one batch after another, stop it and drop the copies."""
-        query = job.start()
+        """Let a job catch up after each remaining delivery, resuming from its checkpoint, then drop the copies.
+
+        A query that kept running could report itself idle on a listing from just before a delivery.
+        """
         try:
             while self.deliver():
-                query.processAllAvailable()
+                catch_up([job])
         finally:
-            query.stop()
             self._folder.remove()

@@ -53,7 +53,8 @@ def test_columns_are_never_lost_when_later_rows_lack_them(spark, tmp_path):
 
 def test_upsert_rewrites_only_contested_partitions(spark, layer):
     before = data_files(layer.path)
-    layer.upsert(frame(spark, [("a", 7, 1), ("d", 8, 2)]), ["name"], [(1,), (2,)], contested=[(1,)])
+    rows = frame(spark, [("a", 7, 1), ("d", 8, 2)])
+    layer.upsert(rows, [(1,), (2,)], displaced=rows.select("name").where("name = 'a'"), contested=[(1,)])
     assert parts_of(before & data_files(layer.path)) == {"part=2"}
     assert_same_rows(layer.read(), [("a", 7, 1), *ROWS[1:], ("d", 8, 2)])
 
