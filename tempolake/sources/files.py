@@ -49,6 +49,12 @@ class Location:
         system, path = self._open()
         return re.sub("^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
+    def allows_accents(self) -> bool:
+        """False on a mounted file system if the JVM was started in a locale that only knows ASCII names."""
+        system, _ = self._open()
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return system.getUri().getScheme() != "file" or encoding not in ("ANSI_X3.4-1968", "US-ASCII")
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)

@@ -235,6 +235,8 @@ def gold_layer(spark: SparkSession, path: str) -> Layer:
 
     A partition has at most 31 rows, so a write is spent on opening files. It uses every core, however few the bytes.
     """
+    if not Location(spark, path).allows_accents():
+        raise RuntimeError("Gold's folders are named after towns: start Spark in a UTF-8 locale, such as LANG=C.UTF-8")
 
     def over_all_cores(rows: DataFrame) -> DataFrame:
         return rows.repartition(spark.sparkContext.defaultParallelism, *GOLD_PARTITION)
