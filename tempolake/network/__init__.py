@@ -1,5 +1,6 @@
 """The stations as a network: registry, neighbours, maps and series across stations."""
 
+from tempolake.network.files import file_station_links
 from tempolake.network.homogeneity import homogenized_temperature, network_temperature_index
 from tempolake.network.maps import gridded_daily_temperature, rain_systems
 from tempolake.network.neighbours import neighbour_correlation, neighbour_gap_fill, neighbour_temperature_check
@@ -13,6 +14,7 @@ from tempolake.network.registry import (
 
 __all__ = [
     "colocated_station_groups",
+    "file_station_links",
     "gridded_daily_temperature",
     "homogenized_temperature",
     "nearest_stations",

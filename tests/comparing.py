@@ -1,4 +1,4 @@
-"""Comparing results without regard to row order, and looking at stored files."""
+"""Comparing results without regard to row order, and looking at plans and stored files."""
 
 from __future__ import annotations
 
@@ -50,6 +50,10 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert_same_rows(frame, result.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder) -> set[str]:
     """The Parquet files of a layer. Spark names each write's files anew, so equal sets mean untouched."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import groupby
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -148,3 +149,15 @@ def test_position_history_starts_a_version_at_each_move(spark, data_dir, station
         for version_no, (start, end) in enumerate(zip(starts, [*starts[1:], None], strict=True), 1):
             expected.append((code, version_no, *by_year[start], start, end))
     assert_same_rows(network.station_position_history(spark, data_dir), expected)
+
+
+def test_every_file_is_linked_to_the_station_of_its_preamble_or_name(spark, data_dir, station_files, duck):
+    registry = dict(duck.execute("SELECT station_code, min(station_id) FROM stations GROUP BY ALL").fetchall())
+    codes = {}
+    for entry in sorted(station_files, key=lambda e: (e.archive_id, e.number)):
+        codes[entry.name] = codes.get(entry.name) or entry.value_of("CODIGO")
+    expected = []
+    for name, code in codes.items():
+        candidates = [code, *PurePosixPath(name).stem.upper().split("_")[3:4]]
+        expected.append((name, next((registry[known] for known in candidates if known in registry), None)))
+    assert_same_rows(network.file_station_links(spark, data_dir).select("source_file", "station_id"), expected)

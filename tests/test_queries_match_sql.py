@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from tempolake.catalog import PACKAGES, QUERIES
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 SQL = {
     name: getattr(module, name.upper())
@@ -20,4 +21,6 @@ SQL = {
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(spark, data_dir, duck, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), duck, SQL[name])
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, duck, SQL[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -10,15 +10,12 @@ from tempolake.operators.series import latest_file_rows
 from tempolake.schema import AIR, METRICS, SILVER_KEY
 from tempolake.settings import GOLD_RULES
 from tempolake.sources.tables import read_bronze, read_silver
+from tests.comparing import plan_of
 
 # The JVM never compiles a method with more bytes of bytecode; it interprets it.
 JIT_LIMIT = 8000
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_method(rows):
     rows.collect()
     stages = rows._jdf.queryExecution().debug().codegenToSeq()
