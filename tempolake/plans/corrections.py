@@ -40,6 +40,7 @@ def correct_silver(
     """Apply corrections to the stored layer, rewriting only the months in which one finds its row.
 
     Corrections of an unknown kind or metric, and those without a row, are stored with their reason.
+    Within one call the latest issued wins; across calls, the latest call does.
     """
     layer = silver_layer(corrections.sparkSession, silver_dir)
     layer.recover()

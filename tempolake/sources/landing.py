@@ -2,6 +2,7 @@
 
 An archive is named `2024.zip`, or `2024_17.zip` when a year has several, 17 being the archive's id.
 A download that failed leaves a note named `2024_17.missing`, so that ingestion can report it.
+The note displaces no earlier download, and is reported until someone removes it.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
@@ -77,10 +78,8 @@ class Layer:
         with one_listing_task_per_core(self.spark):
             if schema is None:
                 rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-            elif partitions is None:
-                rows = self.spark.read.schema(schema).parquet(self.path)
-            elif folders := [self._partition_folder(partition).path for partition in self.existing(partitions)]:
-                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            elif paths := self._paths(partitions):
+                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
             else:
                 return self._no_rows(schema)
         if schema is not None:
@@ -180,15 +179,28 @@ class Layer:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0).select().limit(0), schema)
 
-    def _assignments(self, partition: Partition, spelled: Callable[[int | str], str]) -> list[str]:
-        return [f"{name}={spelled(value)}" for name, value in zip(self.partition_by, partition, strict=False)]
-
     def _partition_folder(self, partition: Partition) -> Location:
-        return self.folder / "/".join(self._assignments(partition, _in_folder_name))
+        names = map("{}={}".format, self.partition_by, map(_in_folder_name, partition))
+        return self.folder / "/".join(names)
+
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
+        """What to list. Spark would descend a deep layer with a job per month; a pattern makes that one job."""
+        if partitions is not None:
+            return [self._partition_folder(partition).path for partition in self.existing(partitions)]
+        if len(self.partition_by) > 2:
+            return [(self.folder / "/".join(f"{name}=*" for name in self.partition_by)).path]
+        return [self.path]
 
     def _within(self, partitions: Collection[Partition]) -> Column:
-        choices = (" AND ".join(self._assignments(partition, _literal)) for partition in partitions)
-        return F.expr(" OR ".join(choices) or "false")
+        """A filter with one term per year rather than per month, which keeps its generated code small."""
+        last_values = defaultdict(list)
+        for *leading, last in partitions:
+            last_values[tuple(leading)].append(_literal(last))
+        terms = []
+        for leading, values in last_values.items():
+            equalities = map("{} = {}".format, self.partition_by, map(_literal, leading))
+            terms.append(" AND ".join([*equalities, f"{self.partition_by[len(leading)]} IN ({', '.join(values)})"]))
+        return F.expr(" OR ".join(terms) or "false")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write rows by partition. A layer that another tool began has its columns recorded first."""
