@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import unicodedata
-
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ def label_variants(silver: DataFrame) -> DataFrame:
     does that part, once per label.
     """
 
-    @F.udf("string", useArrow=True)
-    def without_accents(label: str) -> str:
-        return "".join(c for c in unicodedata.normalize("NFD", label) if unicodedata.category(c)[0] != "M")
+    @F.pandas_udf("string")
+    def decomposed(labels: pd.Series) -> pd.Series:
+        return labels.str.normalize("NFD")
 
     labels = (
         silver.where("municipio IS NOT NULL")
@@ -33,9 +32,10 @@ def label_variants(silver: DataFrame) -> DataFrame:
             F.count_distinct("station_id").alias("stations"),
         )
     )
+    without_accents = F.regexp_replace(decomposed("label"), r"\p{M}", "")
     rivals = Window.partitionBy("folded").orderBy(F.desc("readings"), "label")
     return (
-        labels.withColumn("folded", F.btrim(F.regexp_replace(without_accents("label"), "_+", "_"), F.lit("_")))
+        labels.withColumn("folded", F.btrim(F.regexp_replace(without_accents, "_+", "_"), F.lit("_")))
         .withColumn("preferred_label", F.first("label").over(rivals))
         .select("label", "folded", "preferred_label", "spellings", "readings", "stations")
     )

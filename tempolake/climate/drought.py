@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +48,12 @@ def score_months(silver: DataFrame, least_values: int = 24, least_years: int = 3
     """Each station month's rank among the same month of other years, as a standard normal score.
 
     Ranks become probabilities by Gringorten's plotting position. Spark has no normal quantile, so
-    Python supplies it, once per station month.
+    Python supplies it for the few probabilities that occur.
     """
 
-    @F.udf("double", useArrow=True)
-    def normal_quantile(probability: float) -> float:
-        return NormalDist().inv_cdf(probability)
+    @F.pandas_udf("double")
+    def normal_quantile(probabilities: pd.Series) -> pd.Series:
+        return probabilities.map({value: NormalDist().inv_cdf(value) for value in probabilities.unique()})
 
     peers = Window.partitionBy("station_id", "mes")
     by_rain = peers.orderBy("hourly_rain")

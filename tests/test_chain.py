@@ -103,6 +103,11 @@ def test_a_stage_runs_alone_and_a_failure_sets_the_exit_status(spark, lake, tmp_
     assert len(data_files(lake.gold)) == 1
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in documentation] == []
+
+
 def test_queries_are_listed_and_run_by_name(spark, made_up_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
