@@ -18,12 +18,13 @@ from tempolake.plans.compaction import compact_silver
 from tempolake.plans.corrections import correct_silver
 from tempolake.plans.gold import refresh_gold_month
 from tempolake.plans.lake import Lake
-from tempolake.plans.merges import merge_delivery
+from tempolake.plans.merges import load_new_rows, merge_delivery
 from tempolake.plans.silver import read_bronze_layer, reprocess_year
 from tempolake.schema import TABLES
 from tempolake.session import build_session
 from tempolake.settings import DEFAULTS, WINDOW_YEARS, Settings, year_window
 from tempolake.sources.landing import download_archives, land_archives
+from tempolake.streaming.layers import ingest_new_archives
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,18 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{result.stage:<8}{result.outcome:<12}{result.rows:>14,} rows{result.seconds:>9.1f} s")
 
 
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add just the newly landed archives to bronze and silver, going on from the saved progress."""
+    ingest_new_archives(spark, options.lake, _settings(options))
+
+
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add to silver the rows of a bronze table that were ingested since the last load."""
+    bronze = read_bronze_layer(spark, options.table)
+    load_no = load_new_rows(bronze, options.lake.silver, settings=Settings(zone=options.zone))
+    print("Nothing new" if load_no is None else f"Finished load {load_no}")
+
+
 def reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one UTC year of bronze anew, replacing its months in silver."""
     bronze = read_bronze_layer(spark, options.lake.bronze)
@@ -102,14 +115,22 @@ def _zone(name: str) -> str:
     return name
 
 
-def _parser() -> argparse.ArgumentParser:
-    lake, window, clock = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    """The options that several commands take: the lake, the year window, the choice of files and the clock."""
+    lake, window, files, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("lake", type=Lake.under, help="folder that holds landing, bronze, silver, gold and reports")
     window.add_argument("--last-year", type=int, default=date.today().year, help="default: this year")
     window.add_argument("--years", type=int, default=WINDOW_YEARS, help="length of the window; default: %(default)s")
+    files.add_argument("--all-years", action="store_true", help="ingest every landed year, not just the window")
+    files.add_argument("--name-filter", default=DEFAULTS.name_filter, help="text in the names of the files to ingest")
     clock.add_argument("--zone", type=_zone, default=DEFAULTS.zone, help="local clock; default: %(default)s")
-    url_help = "where to fetch the archives, with {year} standing for the year"
+    return lake, window, files, clock
+
 
+def _parser() -> argparse.ArgumentParser:
+    """One command per job, named after its function and described by its docstring."""
+    lake, window, files, clock = _shared_options()
+    url_help = "where to fetch the archives, with {year} standing for the year"
     parser = argparse.ArgumentParser("tempolake", description="Layers of weather-station readings on Spark.")
     parser.add_argument("--master", help="Spark master such as 'local[8]'; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -121,12 +142,12 @@ def _parser() -> argparse.ArgumentParser:
 
     stage_names = [stage.name for stage in STAGES]
     add(download, lake, window).add_argument("url", help=url_help)
-    runner = add(run, lake, window, clock)
+    runner = add(run, lake, window, files, clock)
     runner.add_argument("--url", help=f"{url_help}; default: use the archives that have landed")
     runner.add_argument("--stages", nargs="+", choices=stage_names, default=stage_names)
-    runner.add_argument("--all-years", action="store_true", help="ingest every landed year, not just the window")
-    runner.add_argument("--name-filter", default=DEFAULTS.name_filter, help="text in the names of the files to ingest")
     runner.add_argument("--resume", action="store_true", help="reuse the stages that a failed run completed")
+    add(stream, lake, window, files, clock)
+    add(load, lake, clock).add_argument("table", help="Parquet file or folder of bronze rows with ingested_at")
     add(reprocess, lake, clock).add_argument("year", type=int)
     add(merge, lake, clock).add_argument("delivery", help="Parquet file or folder of bronze rows")
     add(correct, lake).add_argument("corrections", help="Parquet file or folder of corrections")

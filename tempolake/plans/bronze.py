@@ -84,13 +84,15 @@ def build_bronze(
     which metrics any file has. Only those become columns, which lets gold tell a metric that nobody
     measures from one that happens to be empty.
     """
+    layer = bronze_layer(spark, bronze_dir)
+    if layer.is_stream_sink():
+        raise ValueError(f"A stream writes {bronze_dir}, and readers wouldn't see what a batch adds to it")
     blocks = read_blocks(read_landing(spark, landing_dir, settings.years), settings.name_filter)
     report = _take_stock(blocks, new_report_dir(reports_dir, "ingest"))
     if report.problems:
         log.warning("Skipped archives and entries: %s. Each is listed in %s", report.problems, report.report_dir)
     if report.rows:
-        rows = bronze_rows(_one_task_per_file(blocks, report)).drop(*report.absent_metrics)
-        bronze_layer(spark, bronze_dir).as_dealt().replace(rows)
+        layer.as_dealt().replace(bronze_rows(_one_task_per_file(blocks, report)).drop(*report.absent_metrics))
     log.info("Bronze: %d rows, by year %s", report.rows, report.rows_by_year)
     return report
 

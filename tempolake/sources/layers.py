@@ -65,6 +65,10 @@ class Layer:
         """True if nothing has been written yet."""
         return not self.folder.names()
 
+    def is_stream_sink(self) -> bool:
+        """True if Spark's file sink keeps a log here. Readers then see only the files that the log names."""
+        return (self.folder / "_spark_metadata").exists()
+
     def existing(self, partitions: Collection[Partition]) -> set[Partition]:
         """Those of `partitions` that have been written."""
         return {tuple(partition) for partition in partitions if self._partition_folder(partition).exists()}

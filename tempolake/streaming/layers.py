@@ -30,12 +30,15 @@ def bronze_streams(
 ) -> list[DataStreamWriter]:
     """Two jobs on the landing folder: one appends each new archive to bronze, one reports the bad ones.
 
-    Spark's file sink logs which files belong to the layer, so batch ingestion must not write to it too.
+    Spark's file sink logs which files belong to the layer, so it can't share one with batch ingestion.
     """
+    layer = bronze_layer(spark, lake.bronze)
+    if not (layer.is_empty() or layer.is_stream_sink()):
+        raise ValueError(f"Batches wrote {lake.bronze}, and a stream's log would hide their rows")
     archives = watch_landing(spark, lake.landing, settings.years, archives_per_batch)
     rows = bronze_rows(scatter_blocks(read_blocks(archives, settings.name_filter)))
     problems = list_entries(archives, settings.name_filter).where(F.col("state").isin(*PROBLEMS))
-    bronze_layer(spark, lake.bronze).record_schema(rows.schema)
+    layer.record_schema(rows.schema)
     return [
         rows.writeStream.partitionBy(*BRONZE_PARTITION)
         .format("parquet")
@@ -79,6 +82,17 @@ def gold_stream(
     return for_each_batch(to_gold(silver, settings.gold_rules), upsert_days, checkpoint_dir, "update")
 
 
+def ingest_new_archives(spark: SparkSession, lake: Lake, settings: Settings = DEFAULTS) -> None:
+    """Take the archives that have landed since the last call through bronze into silver, and stop."""
+    progress_dir = f"{lake.reports}/_streams"
+    with one_listing_task_per_core(spark):
+        catch_up(bronze_streams(spark, lake, f"{progress_dir}/bronze", settings))
+        layer = bronze_layer(spark, lake.bronze)
+        if not layer.is_empty():
+            bronze = spark.readStream.schema(layer.read().schema).parquet(lake.bronze)
+            catch_up([silver_stream(bronze, lake.silver, f"{progress_dir}/silver", settings)])
+
+
 def stream_archives_to_bronze(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land the downloaded archives, ingest them as a stream of several batches and return bronze."""
     lake = Lake.temporary(spark)

@@ -96,6 +96,35 @@ def test_the_command_line_builds_and_maintains_a_lake(spark, lake, tmp_path, cap
     assert_same_rows(daily_rain(spark, lake), [(date(2023, 12, 31), 3), (date(2024, 1, 1), Decimal("3.5"))])
 
 
+def test_streaming_adds_only_new_archives_and_keeps_batches_out(spark, lake, tmp_path):
+    command = ["stream", str(tmp_path), "--last-year", "2024"]
+    land(lake, "2024_2.zip", year_archive(2024, "2;20"))
+    assert main(command) == 0
+    land(lake, "2024_1.zip", year_archive(2024, "1;20"))
+    land(lake, "2023_3.zip", year_archive(2023, "3;20"))
+    assert main(command) == 0
+    silver = silver_layer(spark, lake.silver).read()
+    assert_same_rows(silver.groupBy("partition_year", RAIN).count(), [(2023, 3.0, 6), (2024, 1.0, 6)])
+
+    bronze_files = data_files(lake.bronze)
+    assert main(["run", *command[1:]]) == 1
+    assert data_files(lake.bronze) == bronze_files
+
+
+def test_streaming_refuses_the_bronze_of_a_batch(spark, lake, tmp_path):
+    land(lake, "2024.zip", year_archive(2024))
+    run_chain(spark, lake, stages=[BRONZE_STAGE])
+    with pytest.raises(ValueError, match="would hide their rows"):
+        main(["stream", str(tmp_path)])
+
+
+def test_a_second_load_finds_nothing_new(spark, tmp_path, capsys):
+    tables = made_up.write_tables(tmp_path, bronze_readings=[made_up.raw_line(1, "2024/01/01", "0", **{AIR: "1"})])
+    for _ in range(2):
+        assert main(["load", str(tmp_path), f"{tables}/bronze_readings.parquet"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["Finished load 1", "Nothing new"]
+
+
 def test_a_stage_runs_alone_and_a_failure_sets_the_exit_status(spark, lake, tmp_path):
     assert main(["run", str(tmp_path), "--stages", "gold"]) == 1
     silver_layer(spark, lake.silver).replace(made_up.silver_frame(spark, [made_up.reading("2024-01-01", **{AIR: 1.0})]))

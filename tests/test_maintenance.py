@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.plans import compaction
+from tempolake.plans import compaction, merges
 from tempolake.plans.compaction import CompactionMismatch, compact_silver
 from tempolake.plans.corrections import correct_silver
 from tempolake.plans.merges import load_new_rows, merge_delivery
@@ -34,7 +34,9 @@ def line(source_line, day, air, ingested_at=datetime(2024, 6, 1)):
     return raw_line(source_line, day, "1200", ingested_at=ingested_at, **{AIR: air})
 
 
-def test_a_merge_rewrites_only_months_with_updates_and_can_be_repeated(spark, lake, layer):
+@pytest.mark.parametrize("broadcast_keys", [0, merges.BROADCAST_KEYS])
+def test_a_merge_rewrites_only_months_with_updates_and_can_be_repeated(spark, lake, layer, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(merges, "BROADCAST_KEYS", broadcast_keys)
     lines = [line(1, "2024/01/10", "20"), line(2, "2024/02/10", "21"), line(3, "2024/03/11", "22")]
     before = data_files(lake.silver)
     report = merge_delivery(bronze_frame(spark, lines), lake.silver, lake.reports)
@@ -105,6 +107,15 @@ def test_compaction_merges_only_fragmented_partitions(spark, lake, fragmented):
     assert_same_rows(fragmented.read_as(SILVER), rows)
 
 
+def test_a_partition_above_the_target_size_gets_several_files(spark, lake, fragmented):
+    january = Path(lake.silver, "partition_year=2024/partition_month=1")
+    stored_bytes = sum(file.stat().st_size for file in january.glob("*.parquet"))
+    rows = rows_of(fragmented.read_as(SILVER))
+    compact_silver(spark, lake.silver, target_bytes=stored_bytes - 1)
+    assert len(list(january.glob("*.parquet"))) == 2
+    assert_same_rows(fragmented.read_as(SILVER), rows)
+
+
 def test_compaction_that_would_change_a_value_replaces_nothing(spark, lake, fragmented, monkeypatch):
     monkeypatch.setattr(compaction, "deal_to_tasks", lambda rows, *_: rows.withColumn(AIR, F.col(AIR) + 1))
     before = data_files(lake.silver)
