@@ -5,66 +5,41 @@ Each pass is stored in shared storage, so plans stay short and a lost executor c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.sources.scratch import materialize, materialize_and_count
-
-# A graph is contracted until it has no more edges than this, 8 MB, which one task then finishes.
-LAST_PASS_EDGES = 500_000
+from tempolake.operators.joins import sized
+from tempolake.sources.scratch import LoopState, WorkingTables, materialize
 
 _HOPS_PER_PASS = 3
 
 
-def _proper(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops and repeats, stored, and how many they are."""
-    distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize_and_count(distinct, "edges")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the few edges that are left, by hooking each root under its least neighbour until none differs."""
-
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label_nodes, "node long, component long")
-
-
-def connected_components(edges: DataFrame, last_pass_edges: int = LAST_PASS_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that an edge `a, b` joins to another, named after one of its nodes.
 
-    In each pass every node merges into the one among itself and its neighbours that has the least
-    hash (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass every node merges into the least among itself and its neighbours, until no edge is left.
+    Passes alternate between the nodes' own order, which ends cliques at once, and a hashed order,
+    which shrinks any graph by a constant share (Bögeholz, Brand and Todor, 2020).
     """
-    merges: list[DataFrame] = []
-    edges, count = _proper(edges)
-    while count > last_pass_edges:
-        around = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        leader = F.min_by("other", F.xxhash64("other", F.lit(len(merges)))).alias("leader")
-        merges.append(materialize(around.groupBy("node").agg(leader), "leaders"))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges, count = _proper(edges)
-
-    components = _finish(edges)
-    for leaders in reversed(merges):
-        expanded = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = materialize(expanded.selectExpr("node", "coalesce(component, leader) AS component"), "components")
-    return components
+    components = edges.selectExpr("a AS node", "a AS component").limit(0)
+    with WorkingTables(edges.sparkSession, "contraction") as work:
+        merges: list[tuple[DataFrame, int]] = []
+        edges, left = work.store_and_count(edges.where("a <> b").select("a", "b"))
+        while left:
+            around = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
+            order = F.xxhash64("other", F.lit(len(merges))) if len(merges) % 2 else F.col("other")
+            leaders, nodes = work.store_and_count(around.groupBy("node").agg(F.min_by("other", order).alias("leader")))
+            merges.append((leaders, nodes))
+            for end in ("a", "b"):
+                edges = edges.join(sized(leaders.toDF(end, f"{end}_leader"), nodes), end)
+            ends = edges.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
+            edges, left = work.store_and_count(ends.where("a <> b").distinct())
+
+        labelled = 0
+        for leaders, nodes in reversed(merges):
+            expanded = leaders.join(sized(components.toDF("leader", "component"), labelled), "leader", "left")
+            components, labelled = expanded.selectExpr("node", "coalesce(component, leader) AS component"), nodes
+        return materialize(components, "components")
 
 
 def chain_origins(links: DataFrame) -> DataFrame:
@@ -74,7 +49,7 @@ def chain_origins(links: DataFrame) -> DataFrame:
     walk does end in each pass, so a pass that ends none leaves only loops.
     """
     walks = links.selectExpr("node", "node AS origin", "0L AS steps", "parent AS ahead")
-    open_before = None
+    state, open_before = LoopState("walks"), None
     while True:
         lookup = walks.toDF("ahead", "its_origin", "its_steps", "its_ahead")
         moving = walks.where("ahead IS NOT NULL")
@@ -86,7 +61,7 @@ def chain_origins(links: DataFrame) -> DataFrame:
                 "its_ahead AS ahead",
             )
         ended = walks.where("ahead IS NULL")
-        walks, still_open = materialize_and_count(ended.union(moving), "walks", F.isnotnull("ahead"))
+        walks, still_open = state.advance(ended.union(moving), F.isnotnull("ahead"))
         if still_open in (0, open_before):
             break
         open_before = still_open

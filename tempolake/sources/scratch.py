@@ -51,10 +51,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def _save_and_count(rows: DataFrame, folder: str, counted: Column | None) -> tuple[DataFrame, int]:
+    tally = Tally(rows=F.count("*") if counted is None else F.sum(counted.cast("long")))
+    return save(tally.on(rows), folder), tally.get("rows", 0) or 0
+
+
 def materialize_and_count(rows: DataFrame, purpose: str, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize`, and in the same pass count the rows, or those for which `counted` is true."""
-    tally = Tally(rows=F.count("*") if counted is None else F.count_if(counted))
-    return materialize(tally.on(rows), purpose), tally.get("rows", 0)
+    """`materialize`, and in the same pass count the rows, or add up `counted`, a condition or a whole number."""
+    return _save_and_count(rows, scratch_folder(rows.sparkSession, purpose), counted)
 
 
 @contextmanager
@@ -65,3 +69,38 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield save(rows, folder.path)
     finally:
         folder.remove()
+
+
+class WorkingTables:
+    """The intermediate tables of one job, which all go when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = own_scratch_folder(spark, purpose)
+
+    def __enter__(self) -> WorkingTables:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return save(rows, OwnFolder.inside(self._folder, "table").path)
+
+    def store_and_count(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+        return _save_and_count(rows, OwnFolder.inside(self._folder, "table").path, counted)
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Storing a pass removes the one before it."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+        """The stored rows and their count, as `materialize_and_count` gives them."""
+        earlier, self._folder = self._folder, own_scratch_folder(rows.sparkSession, self._purpose)
+        stored = _save_and_count(rows, self._folder.path, counted)
+        if earlier:
+            earlier.remove()
+        return stored

@@ -34,17 +34,20 @@ def groups_joined_by(edges):
     return {frozenset(group) for group in group_of.values() if len(group) > 1}
 
 
-@pytest.mark.parametrize("last_pass_edges", [40, 10_000])
-def test_components_of_a_long_path_a_star_and_random_edges(spark, last_pass_edges):
+def test_components_of_a_long_path_a_star_and_random_edges(spark):
     rng = random.Random(3)
     edges = [(node, node + 1) for node in range(300)] + [(-1, -leaf) for leaf in range(1, 200)] + [(9999, 9999)]
     edges += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(150)]
-    components = rows_of(connected_components(small_frame(spark, edges * 2, "a long, b long"), last_pass_edges))
+    components = rows_of(connected_components(small_frame(spark, edges * 2, "a long, b long")))
     found = {frozenset(node for node, its in components if its == name) for _, name in components}
     assert found == groups_joined_by(edges)
     assert len(components) == len(dict(components))
 
 
+def test_a_graph_without_proper_edges_has_no_components(spark):
+    assert rows_of(connected_components(small_frame(spark, [(1, 1), (2, None)], "a long, b long"))) == []
+
+
 def test_chains_of_any_length_end_and_loops_do_not(spark):
     chain = [(node, node + 1) for node in range(500)]
     loops = [(-1, -1), (-2, -3), (-3, -2), *((-node, 1 - node) for node in range(4, 60))]
