@@ -9,9 +9,10 @@ from tempolake.functions.text import split_fields
 from tempolake.plans.bronze import in_years
 from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS
 from tempolake.settings import DEFAULTS, year_window
-from tempolake.sources.archives import list_entries, read_blocks
+from tempolake.sources.archives import inflate, list_entries, read_blocks
+from tempolake.sources.layers import replace_table
 from tempolake.sources.preamble import FIELD_KEYS, with_station_fields
-from tempolake.sources.scratch import materialize, save, scratch_folder
+from tempolake.sources.scratch import materialize, scratch_folder
 from tempolake.sources.station_files import data_lines, entry_outcomes
 from tempolake.sources.tables import read_archives
 
@@ -28,17 +29,22 @@ def count_ingest(archives: DataFrame, years: range, name_filter: str) -> DataFra
             'row_count', coalesce(sum(data_rows) FILTER (WHERE archive_year = {year:d}), 0),
             'total_rows', coalesce(sum(data_rows), 0))"""
 
-    outcomes = entry_outcomes(read_blocks(in_years(archives, years), name_filter))
+    outcomes = entry_outcomes(inflate(in_years(archives, years), name_filter))
     return outcomes.selectExpr(f"inline(array({', '.join(map(figures, years))}))")
 
 
-def catalog_preambles(archives: DataFrame) -> DataFrame:
-    """The station metadata of every intact station file that reaches its header line."""
-    return with_station_fields(list_entries(archives).where("header IS NOT NULL")).selectExpr(
+def catalog_entries(entries: DataFrame) -> DataFrame:
+    """The station metadata of the entries that are intact station files and reach their header line."""
+    return with_station_fields(entries.where("header IS NOT NULL")).selectExpr(
         *ENTRY_KEY, "archive_year", "entry_name AS source_file", "municipio", *FIELD_KEYS
     )
 
 
+def catalog_preambles(archives: DataFrame) -> DataFrame:
+    """`catalog_entries` for all entries of some archives."""
+    return catalog_entries(list_entries(archives))
+
+
 def malformed_lines(archives: DataFrame) -> DataFrame:
     """The data lines with more fields than their header, which are dropped, or fewer, which are padded."""
     return (
@@ -83,7 +89,7 @@ def header_drift(archives: DataFrame) -> DataFrame:
 
 def archive_entry_status(spark: SparkSession, data_dir: str, name_filter: str = DEFAULTS.name_filter) -> DataFrame:
     """List every archive entry with its outcome and the rows it gives; a bad archive is entry 0."""
-    return entry_outcomes(read_blocks(read_archives(spark, data_dir), name_filter)).drop("header")
+    return entry_outcomes(inflate(read_archives(spark, data_dir), name_filter)).drop("preamble", "header")
 
 
 def ingest_counts_by_year(
@@ -100,7 +106,8 @@ def preamble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Store the overlong and short data lines with their origin, for repair, and return them."""
-    return save(malformed_lines(read_archives(spark, data_dir)), quarantine_dir or scratch_folder(spark, "quarantine"))
+    lines = malformed_lines(read_archives(spark, data_dir))
+    return replace_table(lines, quarantine_dir or scratch_folder(spark, "quarantine"))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import in_zone, parse_utc
 from tempolake.functions.numbers import not_nan
-from tempolake.operators.cleaning import READING_KEY, clean_for_matching, first_lines, judge_lines, judge_rows
+from tempolake.operators.cleaning import (
+    READING_KEY,
+    clean_for_matching,
+    first_lines,
+    judge_lines,
+    judge_rows,
+    with_fold,
+)
 from tempolake.operators.dedup import keep_first
-from tempolake.schema import METRICS, SILVER_KEY, TIME_CELLS
+from tempolake.operators.joins import stored_side
+from tempolake.schema import INSTANT_KEY, METRICS, TIME_CELLS
 from tempolake.settings import DEFAULTS, Settings
-from tempolake.sources.scratch import materialize, save, scratch_folder
+from tempolake.sources.layers import replace_table
+from tempolake.sources.scratch import materialize, scratch_folder
 from tempolake.sources.tables import read_bronze, read_silver
 
 _LINE_KEY = ["source_file", "source_line"]
@@ -52,7 +61,7 @@ def rejected_rows(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
     defective = lines.where("defect IS NOT NULL").selectExpr(*_LINE_KEY, "defect AS reason", "count AS copies")
     verdicts = duplicates.where("copies > 0").unionByName(defective, allowMissingColumns=True)
-    return keep_first(materialize(verdicts, "rejected-lines").join(bronze, _LINE_KEY), _LINE_KEY, ["reason"])
+    return keep_first(stored_side(verdicts, "rejected-lines").join(bronze, _LINE_KEY), _LINE_KEY, ["reason"])
 
 
 def find_conflicts(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,13 +71,13 @@ def find_conflicts(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """
     timed = bronze.withColumn("utc_micros", parse_utc())
     repeated = timed.groupBy(*READING_KEY).agg(F.expr("min(source_line) < max(source_line) AS is_repeated"))
-    repeated = materialize(repeated.where("is_repeated"), "repeated-times")
+    repeated = stored_side(repeated.where("is_repeated"), "repeated-times")
     rivals = judge_rows(timed.join(repeated, list(READING_KEY), "semi"), settings).where("defect IS NULL")
     rivals = rivals.select(*READING_KEY, "source_line", "defect", F.array(*METRICS).alias("values"))
     rivals = materialize(keep_first(rivals, _LINE_KEY, ["utc_micros"]), "rival-lines")
     kept = first_lines(rivals).selectExpr(*READING_KEY, "source_line AS kept_line", "`values` AS kept_values")
     return (
-        rivals.join(kept, list(READING_KEY))
+        rivals.join(kept.hint("merge"), list(READING_KEY))
         .where("source_line > kept_line")
         .select("*", F.posexplode("values").alias("metric_no", "value"))
         .withColumn("kept_value", F.get("kept_values", "metric_no"))
@@ -92,8 +101,8 @@ def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
     values = F.struct(*(not_nan(metric).alias(metric) for metric in METRICS))
     unequal_cells = " + ".join(f"int(NOT expected.{metric} <=> stored.{metric})" for metric in METRICS)
     return (
-        expected.select(*SILVER_KEY, values.alias("expected"))
-        .join(stored.select(*SILVER_KEY, values.alias("stored")), list(SILVER_KEY), "full")
+        expected.select(*INSTANT_KEY, values.alias("expected"))
+        .join(with_fold(stored).select(*INSTANT_KEY, values.alias("stored")), list(INSTANT_KEY), "full")
         .withColumn("cells", F.expr(f"if(expected IS NULL OR stored IS NULL, NULL, {unequal_cells})"))
         .groupBy("source_file")
         .agg(
@@ -114,7 +123,8 @@ def silver_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_row_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Store the rows that cleaning drops with all their raw cells, and return each with its reason."""
-    stored = save(rejected_rows(read_bronze(spark, data_dir)), quarantine_dir or scratch_folder(spark, "quarantine"))
+    rejected = rejected_rows(read_bronze(spark, data_dir))
+    stored = replace_table(rejected, quarantine_dir or scratch_folder(spark, "quarantine"))
     return stored.select(*_LINE_KEY, "reason", "copies", "kept_line", *TIME_CELLS)
 
 

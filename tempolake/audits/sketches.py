@@ -11,7 +11,8 @@ from tempolake.functions.clock import HOUR, micros, slot
 from tempolake.functions.numbers import finite
 from tempolake.functions.text import town_label
 from tempolake.schema import METRICS
-from tempolake.sources.scratch import save, scratch_folder
+from tempolake.sources.layers import replace_table
+from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver
 
 # Ranks are then off by less than 0.0005, and distinct counts by about 0.8%.
@@ -77,4 +78,4 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_station_hours(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Store monthly sketches per town, and estimate distinct station hours from what was stored."""
     sketches = monthly_hour_sketches(read_silver(spark, data_dir))
-    return station_hours_from(save(sketches, sketch_dir or scratch_folder(spark, "hour-sketches")))
+    return station_hours_from(replace_table(sketches, sketch_dir or scratch_folder(spark, "hour-sketches")))

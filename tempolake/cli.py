@@ -10,20 +10,24 @@ from datetime import date
 from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tempolake.catalog import QUERIES
 from tempolake.functions.clock import Month
+from tempolake.network.station_days import linked_silver_stage
 from tempolake.plans.chain import STAGES, StageFailed, run_chain
 from tempolake.plans.compaction import compact_silver
 from tempolake.plans.corrections import correct_silver
 from tempolake.plans.gold import refresh_gold_month
-from tempolake.plans.lake import Lake
+from tempolake.plans.lake import Lake, new_report_dir
 from tempolake.plans.merges import load_new_rows, merge_delivery
+from tempolake.plans.retraction import retract_files
 from tempolake.plans.silver import read_bronze_layer, reprocess_year
 from tempolake.schema import TABLES
 from tempolake.session import build_session
 from tempolake.settings import DEFAULTS, WINDOW_YEARS, Settings, year_window
-from tempolake.sources.landing import download_archives, land_archives
+from tempolake.sources.landing import download_archives, new_requests, url_source
+from tempolake.sources.scratch import save
 from tempolake.streaming.layers import ingest_new_archives
 
 log = logging.getLogger(__name__)
@@ -37,9 +41,11 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def download(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch the archive of each year into the landing folder."""
-    archives = download_archives(spark, options.url, year_window(options.last_year, options.years))
-    land_archives(archives, options.lake.landing)
+    """Fetch the archive of each year into the landing folder, beside any earlier downloads."""
+    requests = new_requests(spark, year_window(options.last_year, options.years))
+    report = download_archives(requests, url_source(options.url), options.lake.landing)
+    for failed in save(report, new_report_dir(options.lake.reports, "downloads")).where("outcome = 'failed'").collect():
+        log.warning("Could not download %d: %s", failed.archive_year, failed.failure_reason)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -47,6 +53,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.url:
         download(spark, options)
     stages = [stage for stage in STAGES if stage.name in options.stages]
+    if options.stations:
+        linked = linked_silver_stage(spark.read.schema(TABLES["stations"]).parquet(options.stations))
+        stages = [linked if stage.name == linked.name else stage for stage in stages]
     for result in run_chain(spark, options.lake, _settings(options), stages, options.resume):
         print(f"{result.stage:<8}{result.outcome:<12}{result.rows:>14,} rows{result.seconds:>9.1f} s")
 
@@ -86,10 +95,17 @@ def correct(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild just the gold partitions that one silver month feeds."""
-    touched = refresh_gold_month(spark, options.lake.silver, options.lake.gold, options.month)
+    settings = Settings(zone=options.zone)
+    touched = refresh_gold_month(spark, options.lake.silver, options.lake.gold, options.month, settings)
     print(f"Refreshed {touched.count()} partitions")
 
 
+def retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take withdrawn source files out of silver and mend gold."""
+    losses = retract_files(spark, options.lake, F.col("source_file").endswith(options.name_ending))
+    print(f"{losses.count()} gold days lost readings")
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files of silver."""
     compact_silver(spark, options.lake.silver).groupBy().sum("files_before", "files_after").show()
@@ -144,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     add(download, lake, window).add_argument("url", help=url_help)
     runner = add(run, lake, window, files, clock)
     runner.add_argument("--url", help=f"{url_help}; default: use the archives that have landed")
+    runner.add_argument("--stations", help="Parquet file or folder of the registry, to give silver its station_id")
     runner.add_argument("--stages", nargs="+", choices=stage_names, default=stage_names)
     runner.add_argument("--resume", action="store_true", help="reuse the stages that a failed run completed")
     add(stream, lake, window, files, clock)
@@ -151,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     add(reprocess, lake, clock).add_argument("year", type=int)
     add(merge, lake, clock).add_argument("delivery", help="Parquet file or folder of bronze rows")
     add(correct, lake).add_argument("corrections", help="Parquet file or folder of corrections")
-    add(refresh, lake).add_argument("month", type=_month, help="UTC month, such as 2025-01")
+    add(refresh, lake, clock).add_argument("month", type=_month, help="UTC month, such as 2025-01")
+    add(retract, lake).add_argument("name_ending", help="how the names of the withdrawn files end")
     add(compact, lake)
     asker = add(query)
     asker.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")

@@ -59,6 +59,12 @@ def in_zone(utc_ticks: Column, zone: str | Column) -> Column:
     return from_micros(F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(utc_ticks), zone)))
 
 
+def is_shown_again(utc_ticks: Column, zone: str) -> Column:
+    """True at the instants at which the clock in `zone`, having been set back, shows a time for the second time."""
+    instant = F.timestamp_micros(utc_ticks)
+    return F.to_utc_timestamp(F.from_utc_timestamp(instant, zone), zone) != instant
+
+
 def local_date() -> Column:
     """The calendar day of a reading, named `data_local`."""
     return F.expr("CAST(timestamp_local AS DATE) AS data_local")

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 EXACT = "DECIMAL(36, 18)"
 
 
+def _refusal(size: Column, what: str) -> Column:
+    """Stop the job rather than pass a finite figure on as null."""
+    return F.when(size < float("inf"), F.raise_error(F.format_string(f"{what} %s is too large to be exact", size)))
+
+
 def as_decimal(value: Column) -> Column:
-    """The decimal that a double prints as; null for NaN, infinity and magnitudes from 1e18."""
-    return value.try_cast(EXACT)
+    """The decimal that a double prints as; null for NaN and infinity. A magnitude from 1e18 fails the job."""
+    return F.coalesce(value.try_cast(EXACT), _refusal(F.abs(value), "The value"))
 
 
 def magnitude(name: str) -> Column:
@@ -22,7 +27,7 @@ def magnitude(name: str) -> Column:
     return F.expr(f"sum(abs(`{name}`))")
 
 
-def exact_sum(name: str) -> Column:
+def exact_sum_or_null(name: str) -> Column:
     """Aggregate: the exact decimal sum of a double column that holds no NaN.
 
     Null without values, with an infinite value, or when the magnitudes add up to 1e18 or more.
@@ -35,3 +40,8 @@ def exact_sum(name: str) -> Column:
     short_total = f"coalesce(sum(CAST(if({is_short}, {units}, NULL) AS BIGINT)), 0) * 0.0001BD"
     other_total = f"coalesce(try_sum(try_cast(if({is_short}, NULL, {value}) AS {EXACT})), 0)"
     return F.expr(f"if(sum(abs({value})) < 1e18, {short_total} + try_cast({other_total} AS {EXACT}), NULL)")
+
+
+def exact_sum(name: str) -> Column:
+    """Aggregate: `exact_sum_or_null`, except that finite values too large to add up fail the job."""
+    return F.coalesce(exact_sum_or_null(name), _refusal(magnitude(name), f"The total of {name},"))

@@ -11,8 +11,10 @@ from tempolake.network.registry import (
     station_registry_upsert,
     station_succession,
 )
+from tempolake.network.station_days import archives_to_station_days
 
 __all__ = [
+    "archives_to_station_days",
     "colocated_station_groups",
     "file_station_links",
     "gridded_daily_temperature",

@@ -9,7 +9,8 @@ from tempolake.audits.archives import catalog_preambles
 from tempolake.operators.dedup import keep_first
 from tempolake.operators.graph import chain_origins, connected_components
 from tempolake.operators.proximity import nearest_neighbours, proximity_links
-from tempolake.sources.scratch import materialize, save, scratch_folder
+from tempolake.sources.layers import replace_table
+from tempolake.sources.scratch import materialize, scratch_folder
 from tempolake.sources.tables import read_archives, read_stations
 
 PREAMBLE_FIELDS = ("uf", "latitude", "longitude", "altitude")
@@ -79,7 +80,7 @@ def group_sites(stations: DataFrame, distance_m: float = 1000.0) -> DataFrame:
 def station_registry_upsert(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Store the registry updated from the newest preambles, with the stations it lacked, and return it."""
     merged = merge_preambles(read_stations(spark, data_dir), catalog_preambles(read_archives(spark, data_dir)))
-    stored = save(merged, registry_dir or scratch_folder(spark, "registry"))
+    stored = replace_table(merged, registry_dir or scratch_folder(spark, "registry"))
     return stored.select("station_code", "station_id", *PREAMBLE_FIELDS, "merge_result")
 
 

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import from_micros, in_zone, local_date, parse_utc
+from tempolake.functions.clock import DAY, from_micros, in_zone, is_shown_again, local_date, parse_utc
 from tempolake.functions.numbers import holds_any_number, limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
-from tempolake.schema import ENTRY_KEY, HEADER_COLUMNS, METRICS, SILVER_KEY, SILVER_PARTITION, TIME_CELLS
+from tempolake.schema import ENTRY_KEY, FOLD, HEADER_COLUMNS, INSTANT_KEY, METRICS, SILVER_PARTITION, TIME_CELLS
 from tempolake.settings import DEFAULTS, RANGE_RULES, RangeRule, Settings
 
 # What makes a line earlier than another, as far as a bronze layer records it.
@@ -75,7 +75,19 @@ def line_order(rows: DataFrame) -> list[str]:
 
 def first_lines(judged: DataFrame) -> DataFrame:
     """Of the sound rows of each file and time, the one that came first."""
-    return keep_first(judged.where("defect IS NULL"), READING_KEY, line_order(judged))
+    return keep_first(judged.where("defect IS NULL"), [*present(judged, ["lot"]), *READING_KEY], line_order(judged))
+
+
+def dealt_by_month(judged: DataFrame, tasks: int, files_per_month: int) -> DataFrame:
+    """Shuffle rows by a `lot` that serves both `first_lines` and the write: their month and a hash of file and day.
+
+    Defective rows are spread evenly instead.
+    """
+    month = F.unix_date(F.trunc(from_micros(F.col("utc_micros")), "month"))
+    share = F.pmod(F.xxhash64("source_file", F.expr(f"utc_micros DIV {DAY}")), files_per_month)
+    anywhere = F.xxhash64("source_file", *line_order(judged))
+    lot = F.when(F.isnull("defect"), month.cast("long") * files_per_month + share).otherwise(anywhere)
+    return judged.withColumn("lot", lot).repartition(tasks, "lot")
 
 
 def as_silver(rows: DataFrame, zone: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -87,24 +99,31 @@ def as_silver(rows: DataFrame, zone: str, keep: Sequence[str] = ()) -> DataFrame
         *present(rows, ("station_id", "municipio", *METRICS)),
         F.year(utc).alias("partition_year"),
         F.month(utc).alias("partition_month"),
+        is_shown_again(F.col("utc_micros"), zone).alias(FOLD),
         *keep,
     )
 
 
+def with_fold(silver: DataFrame) -> DataFrame:
+    """Silver rows with all of `INSTANT_KEY`. Those from elsewhere are taken for the first showing of their time."""
+    # Spark would take a literal out of the join's keys and then shuffle the other side once more.
+    never = F.isnull("timestamp_local")
+    return silver.withColumn(FOLD, F.col(FOLD).eqNullSafe(True) if FOLD in silver.columns else never)
+
+
 def clean(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The silver rows that bronze rows give."""
     return as_silver(first_lines(judge_rows(bronze, settings)), settings.zone)
 
 
 def clean_for_matching(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """`clean` for rows that will meet stored ones. They keep their `line_order` and are unique in the layer's key.
+    """`clean` for rows that will meet stored ones. They keep their `line_order` and are unique in `INSTANT_KEY`.
 
-    One shuffle then serves both the deduplication and the join. The key holds the local time, so of
-    an hour that a clock with summer time shows twice, only the first line is left.
+    One shuffle then serves both the deduplication and the join.
     """
     judged = judge_rows(bronze, settings)
     order = line_order(judged)
-    return keep_first(as_silver(judged.where("defect IS NULL"), settings.zone, order), SILVER_KEY, order)
+    return keep_first(as_silver(judged.where("defect IS NULL"), settings.zone, order), INSTANT_KEY, order)
 
 
 def covered_days(bronze: DataFrame, zone: str) -> DataFrame:

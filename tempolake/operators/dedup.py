@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `place`.
 
     Spark applies a limit on `row_number` in each map task too, so a key with a huge number of
@@ -18,6 +18,6 @@ def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("place", place).where(f"place <= {count:d}")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Unlike `dropDuplicates`, the survivor is the same on every run."""
     return top_rows(rows, key, order, 1).drop("place")

@@ -1,15 +1,31 @@
-"""Dealing rows to tasks when the size of each partition is known before the shuffle."""
+"""Dealing rows to tasks by sizes that are known before the shuffle."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.sources.tables import small_frame
 
+# About this many stored bytes make a task.
+TASK_BYTES = 128 << 20
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from, as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
+def task_count(spark: SparkSession, size: int, task_bytes: int = TASK_BYTES) -> int:
+    """Enough tasks for `size` bytes, and no fewer than there are cores."""
+    return max(math.ceil(size / task_bytes), spark.sparkContext.defaultParallelism)
+
 
 def deal_to_tasks(
     rows: DataFrame, key: Sequence[str], tasks: Mapping[tuple[int, ...], int], spread: Column

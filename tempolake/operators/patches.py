@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.numbers import is_within_limits, metric_position
 from tempolake.operators.cleaning import has_measurement
+from tempolake.operators.joins import sized
+from tempolake.operators.tally import Tally
 from tempolake.schema import METRICS, SILVER_KEY
 from tempolake.settings import RANGE_RULES, RangeRule
+from tempolake.sources.scratch import WorkingTables
 
 
 def why_ignored() -> Column:
@@ -42,13 +46,33 @@ def to_patches(corrections: DataFrame, rules: Sequence[RangeRule] = RANGE_RULES)
     )
 
 
-def apply_patches(silver: DataFrame, patches: DataFrame) -> DataFrame:
-    """Silver rows after their patches. Withdrawn rows go, and so do patched rows left without a value."""
-    patched = (
-        silver.join(patches, list(SILVER_KEY), "left")
-        .where("withdrawn IS NOT TRUE")
-        .withColumns(
-            {name: F.expr(f"if((written & {1 << no}) <> 0, new_{no}, {name})") for no, name in enumerate(METRICS)}
-        )
-    )
+def apply_patches(silver: DataFrame, patches: DataFrame, added_metrics: Sequence[str] = ()) -> DataFrame:
+    """Silver rows after their patches. Withdrawn rows go, and so do patched rows left without a value.
+
+    A metric that is no column of `silver` stays absent, unless it is one of `added_metrics`.
+    """
+    absent = [name for name in added_metrics if name not in silver.columns]
+    silver = silver.selectExpr("*", *(f"double(NULL) AS {name}" for name in absent))
+    new_values = {
+        name: F.expr(f"if((written & {1 << no}) <> 0, new_{no}, {name})")
+        for no, name in enumerate(METRICS)
+        if name in silver.columns
+    }
+    patched = silver.join(patches, list(SILVER_KEY), "left").where("withdrawn IS NOT TRUE").withColumns(new_values)
     return patched.where(F.isnull("written") | has_measurement(patched)).select(*silver.columns)
+
+
+class StoredPatches:
+    """The patches of some corrections, computed once, with their `count` and the metrics to which they give values."""
+
+    def __init__(self, corrections: DataFrame, rules: Sequence[RangeRule], work: WorkingTables) -> None:
+        tally = Tally(rows=F.count("*"), values=F.array(*(F.count(f"new_{no}") for no in range(len(METRICS)))))
+        self._rows = work.store(tally.on(to_patches(corrections, rules)))
+        self._metrics = list(compress(METRICS, tally.get("values", [])))
+        self.count = tally.get("rows", 0)
+
+    def applied_to(self, silver: DataFrame) -> DataFrame:
+        return apply_patches(silver, sized(self._rows, self.count), self._metrics)
+
+    def keys(self) -> DataFrame:
+        return sized(self._rows.select(*SILVER_KEY), self.count)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import local_date
-from tempolake.functions.exact import EXACT, exact_sum, magnitude
+from tempolake.functions.exact import EXACT, exact_sum_or_null, magnitude
 from tempolake.functions.numbers import not_nan
 from tempolake.functions.text import town_label
 from tempolake.operators.columns import conform, require_columns
@@ -23,7 +23,7 @@ def _parts(rule: RollupRule) -> dict[str, Column]:
     metric = rule.metric
     if rule.kind in ("max", "min"):
         return {f"{rule.kind}_{metric}": F.expr(f"{rule.kind}(`{metric}`)")}
-    parts = {f"total_{metric}": exact_sum(metric), f"magnitude_{metric}": magnitude(metric)}
+    parts = {f"total_{metric}": exact_sum_or_null(metric), f"magnitude_{metric}": magnitude(metric)}
     return parts | ({f"count_{metric}": F.count(metric)} if rule.kind == "mean" else {})
 
 
@@ -71,21 +71,46 @@ def servable(rules: Sequence[RollupRule], silver: DataFrame) -> list[RollupRule]
     return [rule for rule in rules if rule.metric in columns]
 
 
-def to_gold(silver: DataFrame, rules: Sequence[RollupRule] = GOLD_RULES) -> DataFrame:
-    """The daily mart in its fixed schema, from a table or a stream of silver rows.
-
-    A figure whose metric is no column of `silver` is null, even a sum; if all are, there are no rows.
-    """
+def day_totals(silver: DataFrame, rules: Sequence[RollupRule] = GOLD_RULES) -> DataFrame:
+    """The exact, unrounded aggregates behind each gold day, for the rules that `silver` can serve."""
     require_columns(silver, ("timestamp_local", "municipio"))
-    served = {rule.output: rule for rule in servable(rules, silver)}
+    if (kind := dict(silver.dtypes)["timestamp_local"]) != "timestamp_ntz":
+        raise TypeError(f"timestamp_local must be a wall-clock time, not {kind}")
+    served = servable(rules, silver)
+    return _aggregate_days(silver if served else silver.where("false"), served)
+
+
+def add_up_totals(totals: DataFrame) -> DataFrame:
+    """One row of `day_totals` for each day that has several, each over some of its readings."""
+
+    def combined(name: str, kind: str) -> Column:
+        part, _, metric = name.partition("_")
+        if part == "total":
+            return F.expr(f"if(sum(`magnitude_{metric}`) < 1e18, try_cast(try_sum(`{name}`) AS {kind}), NULL)")
+        return F.expr(f"{part if part in ('max', 'min') else 'sum'}(`{name}`)")
+
+    parts = (combined(name, kind).alias(name) for name, kind in totals.dtypes if name not in GOLD_KEY)
+    return totals.groupBy(*GOLD_KEY).agg(*parts)
+
+
+def published_days(totals: DataFrame, rules: Sequence[RollupRule] = GOLD_RULES) -> DataFrame:
+    """`day_totals` rounded into the fixed schema of the mart."""
+    served = {rule.output: rule for rule in rules if _parts(rule).keys() <= set(totals.columns)}
     figures = [_published(rule.output, _unrounded(rule), _is_finite(rule), rule.digits) for rule in served.values()]
     for difference in GOLD_DIFFERENCES:
         if difference.minuend in served and difference.subtrahend in served:
             pair = (served[difference.minuend], served[difference.subtrahend])
             value, is_finite = " - ".join(map(_unrounded, pair)), " AND ".join(map(_is_finite, pair))
             figures.append(_published(difference.output, value, is_finite, difference.digits))
-    days = _aggregate_days(silver if served else silver.where("false"), list(served.values()))
-    return conform(days.selectExpr(*GOLD_KEY, *figures, "year(data_local) AS ano", "month(data_local) AS mes"), GOLD)
+    return conform(totals.selectExpr(*GOLD_KEY, *figures, "year(data_local) AS ano", "month(data_local) AS mes"), GOLD)
+
+
+def to_gold(silver: DataFrame, rules: Sequence[RollupRule] = GOLD_RULES) -> DataFrame:
+    """The daily mart in its fixed schema.
+
+    A figure whose metric is no column of `silver` is null, even a sum; if all are, there are no rows.
+    """
+    return published_days(day_totals(silver, rules), rules)
 
 
 def daily_results(silver: DataFrame, rules: Sequence[RollupRule]) -> DataFrame:

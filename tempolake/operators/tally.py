@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 
@@ -21,9 +20,5 @@ class Tally:
 
     def get(self, name: str, if_pruned: Any) -> Any:
         """One figure, or `if_pruned` when Spark dropped that part of the plan because it gave no rows."""
-        try:
-            return self._observation.get.get(name, if_pruned)
-        except Py4JJavaError as error:
-            if "AssertionError" not in error.java_exception.toString():
-                raise
-            return if_pruned
+        pruned = self._observation._jo.getRow().length() == 0
+        return if_pruned if pruned else self._observation.get[name]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -19,7 +20,7 @@ from tempolake.settings import DEFAULTS, Settings, year_window
 from tempolake.sources.archives import read_blocks
 from tempolake.sources.landing import land_archives, read_landing
 from tempolake.sources.layers import bronze_layer
-from tempolake.sources.scratch import save
+from tempolake.sources.scratch import WorkingTables, save
 from tempolake.sources.station_files import PROBLEMS, block_hash, bronze_rows, entry_outcomes
 from tempolake.sources.tables import read_archives
 
@@ -75,26 +76,32 @@ def _one_task_per_file(blocks: DataFrame, report: BronzeReport) -> DataFrame:
     return deal_to_tasks(blocks.where("text <> ''"), ["archive_year"], files, block_hash())
 
 
+def ingest(archives: DataFrame, reports_dir: str, name_filter: str, write: Callable[[DataFrame], object]) -> BronzeReport:
+    """Inflate archives once, account for every entry, and have their rows written, if they give any.
+
+    The account also shows which metrics any file has. Only those become columns, which lets gold tell
+    a metric that nobody measures from one that happens to be empty.
+    """
+    with WorkingTables(archives.sparkSession, "inflated") as work:
+        blocks = read_blocks(archives, name_filter, work=work)
+        report = _take_stock(blocks, new_report_dir(reports_dir, "ingest"))
+        if report.problems:
+            log.warning("Skipped archives and entries: %s. Each is listed in %s", report.problems, report.report_dir)
+        if report.rows:
+            write(bronze_rows(_one_task_per_file(blocks, report)).drop(*report.absent_metrics))
+    log.info("Bronze: %d rows, by year %s", report.rows, report.rows_by_year)
+    return report
+
+
 def build_bronze(
     spark: SparkSession, landing_dir: str, bronze_dir: str, reports_dir: str, settings: Settings = DEFAULTS
 ) -> BronzeReport:
-    """Ingest the landed archives, replacing each year that gives rows and leaving the others.
-
-    A light first pass accounts for every entry, so bad ones are reported and skipped. It also shows
-    which metrics any file has. Only those become columns, which lets gold tell a metric that nobody
-    measures from one that happens to be empty.
-    """
+    """Ingest the landed archives, replacing each year that gives rows and leaving the others."""
     layer = bronze_layer(spark, bronze_dir)
     if layer.is_stream_sink():
-        raise ValueError(f"A stream writes {bronze_dir}, and readers wouldn't see what a batch adds to it")
-    blocks = read_blocks(read_landing(spark, landing_dir, settings.years), settings.name_filter)
-    report = _take_stock(blocks, new_report_dir(reports_dir, "ingest"))
-    if report.problems:
-        log.warning("Skipped archives and entries: %s. Each is listed in %s", report.problems, report.report_dir)
-    if report.rows:
-        layer.as_dealt().replace(bronze_rows(_one_task_per_file(blocks, report)).drop(*report.absent_metrics))
-    log.info("Bronze: %d rows, by year %s", report.rows, report.rows_by_year)
-    return report
+        raise ValueError(f"A stream writes {bronze_dir}, and would add again the archives that a batch ingests")
+    archives = read_landing(spark, landing_dir, settings.years)
+    return ingest(archives, reports_dir, settings.name_filter, layer.as_dealt().replace)
 
 
 def landed_lake(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Lake:
@@ -123,13 +130,13 @@ def bronze_rerun_next_year(
     archives = read_archives(spark, data_dir)
     is_early = F.col("fetched_at") < wall_clock(first_run_at)
 
-    def ingest(downloads: DataFrame, window_end: int) -> BronzeReport:
+    def run(downloads: DataFrame, window_end: int) -> BronzeReport:
         settings, landing_dir = replace(DEFAULTS, years=year_window(window_end)), f"{lake.landing}/{window_end}"
         land_archives(in_years(downloads, settings.years), landing_dir)
         return build_bronze(spark, landing_dir, lake.bronze, lake.reports, settings)
 
-    ingest(archives.where(is_early), last_year - 1)
-    replaced_years = list(ingest(archives.where(~is_early), last_year).rows_by_year)
+    run(archives.where(is_early), last_year - 1)
+    replaced_years = list(run(archives.where(~is_early), last_year).rows_by_year)
     run_no = F.when(F.col("partition_year").isin(replaced_years), 2).otherwise(1)
     return (
         bronze_layer(spark, lake.bronze)

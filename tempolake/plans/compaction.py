@@ -15,7 +15,7 @@ from tempolake.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
-# Just under one Parquet row group, so that a compacted file stays in one piece when it is published.
+# Just under one Parquet row group.
 TARGET_FILE_BYTES = 100 << 20
 
 

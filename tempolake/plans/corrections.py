@@ -11,19 +11,26 @@ from pyspark.sql.types import DecimalType
 
 from tempolake.functions.clock import local_date, month_of, with_adjacent
 from tempolake.functions.text import town_label
-from tempolake.operators.patches import apply_patches, to_patches, why_ignored
+from tempolake.operators.cleaning import with_fold
+from tempolake.operators.dedup import keep_first
+from tempolake.operators.joins import BROADCAST_ROWS, sized, stored_side
+from tempolake.operators.patches import StoredPatches, why_ignored
 from tempolake.operators.rollup import to_gold
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import new_report_dir
+from tempolake.plans.ledger import correction_ledger, ledger_entries
 from tempolake.plans.silver import lake_with_silver
-from tempolake.schema import GOLD, GOLD_KEY, SILVER, SILVER_KEY, SILVER_PARTITION
+from tempolake.schema import GOLD, GOLD_KEY, INSTANT_KEY, METRICS, SILVER, SILVER_KEY, SILVER_PARTITION, TABLES
 from tempolake.settings import DEFAULTS, Settings
-from tempolake.sources.layers import silver_layer
-from tempolake.sources.scratch import materialize, save
+from tempolake.sources.layers import FILE, Layer, silver_layer
+from tempolake.sources.scratch import WorkingTables, save
 from tempolake.sources.tables import read_silver, read_table
 
 log = logging.getLogger(__name__)
 
+_KEY = list(SILVER_KEY)
+_CHANGE = [name for name in TABLES["reading_corrections"].names if name not in SILVER_KEY]
+
 
 @dataclass(frozen=True)
 class CorrectionReport:
@@ -34,36 +41,64 @@ class CorrectionReport:
     report_dir: str
 
 
-def correct_silver(
-    corrections: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS
-) -> CorrectionReport:
-    """Apply corrections to the stored layer, rewriting only the months in which one finds its row.
+def _rows_meant(layer: Layer, corrections: DataFrame, work: WorkingTables) -> DataFrame:
+    """The rows that usable corrections name, without their metrics and with their `FILE`.
 
-    Corrections of an unknown kind or metric, and those without a row, are stored with their reason.
-    Within one call the latest issued wins; across calls, the latest call does.
+    A row that earlier corrections have taken out is known from the ledger, and has no file.
     """
-    layer = silver_layer(corrections.sparkSession, silver_dir)
-    layer.recover()
-    local_months = [row[0] for row in corrections.select(month_of("timestamp_local")).distinct().collect()]
-    nearby = layer.read_as(SILVER, with_adjacent(local_months)).select(*SILVER_KEY, *SILVER_PARTITION)
-    places = nearby.join(corrections.select(*SILVER_KEY).distinct(), list(SILVER_KEY), "semi")
+    tally = Tally(months=F.collect_set(month_of("timestamp_local")))
+    named = corrections.where(why_ignored().isNull()).select(*_KEY).dropna().distinct()
+    keys = sized(*work.store_and_count(tally.on(named)))
+    months = with_adjacent(tally.get("months", []))
+    rows = with_fold(layer.read_with_files(SILVER, months).drop(*METRICS)).join(keys, _KEY, "semi")
+    if (entries := ledger_entries(layer, months)) is None:
+        return rows
+    remembered = entries.drop(*_CHANGE).join(keys, _KEY, "semi")
+    return keep_first(rows.unionByName(remembered, allowMissingColumns=True), INSTANT_KEY, [F.desc(FILE)])
+
+
+def _report_on(corrections: DataFrame, found: DataFrame, reports_dir: str) -> CorrectionReport:
     judged = (
         corrections.distinct()
-        .join(places, list(SILVER_KEY), "left")
-        .withColumn("reason", F.coalesce(why_ignored(), F.when(F.isnull("partition_year"), "unmatched")))
-    )
-
-    tally = Tally(
-        months=F.collect_set(F.when(F.isnull("reason"), F.struct(*SILVER_PARTITION))), set_aside=F.count("reason")
+        .join(found.withColumn("found", F.lit(True)), _KEY, "left")
+        .withColumn("reason", F.coalesce(why_ignored(), F.when(F.isnull("found"), "unmatched")))
+        .drop("found")
     )
-    report_dir = new_report_dir(reports_dir, "corrections")
+    tally, report_dir = Tally(set_aside=F.count("reason")), new_report_dir(reports_dir, "corrections")
     judged = save(tally.on(judged), report_dir)
-    report = CorrectionReport(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"), report_dir)
     if set_aside := tally.get("set_aside", 0):
         log.warning("Set aside %d corrections. Their reasons are in %s", set_aside, report_dir)
+    return CorrectionReport(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"), report_dir)
 
-    patches = to_patches(report.applied, settings.range_rules)
-    layer.rewrite(tally.get("months", []), SILVER, lambda stored: apply_patches(stored, patches))
+
+def correct_silver(
+    corrections: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS
+) -> CorrectionReport:
+    """Apply corrections to the stored layer, rewriting only the files in which one finds its row.
+
+    Corrections of an unknown kind or metric, and those without a row, are stored with their reason. The others
+    enter the layer's ledger, so the latest issued wins in any order of calls, and they outlast rebuilds and merges.
+    """
+    layer = silver_layer(corrections.sparkSession, silver_dir)
+    layer.recover()
+    corrections = corrections.select(*_KEY, *_CHANGE)
+    with WorkingTables(layer.spark, "corrections") as work:
+        places = Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)), files=F.collect_set(FILE))
+        meant, count = work.store_and_count(places.on(_rows_meant(layer, corrections, work)))
+        report = _report_on(corrections, sized(meant.select(*_KEY).distinct(), count), reports_dir)
+        if not count:
+            return report
+
+        months, files = places.get("months", []), places.get("files", [])
+        entries = report.applied.drop("reason").join(sized(meant.drop(FILE), count), _KEY)
+        if (earlier := ledger_entries(layer, months)) is not None:
+            entries = entries.join(earlier.hint("merge"), [*_KEY, "correction_id"], "anti")
+        correction_ledger(layer).append(entries)
+
+        standing = ledger_entries(layer, months).join(sized(meant, count), _KEY, "semi")
+        rows = layer.read_files(files).unionByName(meant.where(F.isnull(FILE)).drop(FILE), allowMissingColumns=True)
+        writer = layer.as_dealt() if count <= BROADCAST_ROWS else layer
+        writer.swap_files(files, StoredPatches(standing, settings.range_rules, work).applied_to(rows))
     return report
 
 
@@ -73,10 +108,10 @@ def gold_changes(silver: DataFrame, corrections: DataFrame, settings: Settings =
     Only the days and towns in which a correction finds its row are rolled up, before and after.
     """
     figures = [field.name for field in GOLD if isinstance(field.dataType, DecimalType)]
-    patches = materialize(to_patches(corrections, settings.range_rules), "patches")
+    patches = StoredPatches(corrections, settings.range_rules, WorkingTables(silver.sparkSession, "patches"))
     dated = silver.select("*", local_date(), town_label().alias("label"))
-    touched = dated.join(patches, list(SILVER_KEY), "semi").select("data_local", "label").distinct()
-    rows = dated.join(materialize(touched, "corrected-days"), touched.columns, "semi").select(*silver.columns)
+    touched = dated.join(patches.keys(), _KEY, "semi").select("data_local", "label").distinct()
+    rows = dated.join(stored_side(touched, "corrected-days"), touched.columns, "semi").select(*silver.columns)
 
     def published(readings: DataFrame, name: str) -> DataFrame:
         return to_gold(readings, settings.gold_rules).select(*GOLD_KEY, F.struct(*figures).alias(name))
@@ -87,7 +122,7 @@ def gold_changes(silver: DataFrame, corrections: DataFrame, settings: Settings =
 
     return (
         published(rows, "old")
-        .join(published(apply_patches(rows, patches), "new"), list(GOLD_KEY), "full")
+        .join(published(patches.applied_to(rows), "new"), list(GOLD_KEY), "full")
         .select(*GOLD_KEY, F.inline_outer(F.array(*map(compared, figures))), F.isnull("new").alias("day_removed"))
         .where("old_value IS DISTINCT FROM new_value")
     )
@@ -103,7 +138,7 @@ def silver_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.size(F.collect_set("metric")).alias("corrected_cells"))
     )
     layer = silver_layer(spark, lake.silver).read_as(SILVER)
-    return layer.join(written, list(SILVER_KEY), "left").fillna({"corrected_cells": 0})
+    return layer.join(stored_side(written, "written-cells"), _KEY, "left").fillna({"corrected_cells": 0})
 
 
 def gold_changes_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

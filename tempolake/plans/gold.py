@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import Month, months_between, with_adjacent
 from tempolake.functions.text import town_label
+from tempolake.operators.joins import stored_side
 from tempolake.operators.rollup import KINDS, daily_results, servable, to_gold
 from tempolake.plans.lake import Lake
 from tempolake.schema import GOLD, GOLD_PARTITION, METRICS
 from tempolake.settings import DEFAULTS, RollupRule, Settings
 from tempolake.sources.layers import gold_layer, silver_layer
-from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_rules, read_silver, table_path
+from tempolake.sources.zoned import on_local_clock
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +43,16 @@ def publish_gold(silver: DataFrame, gold_dir: str, settings: Settings = DEFAULTS
 
 
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str, settings: Settings = DEFAULTS) -> GoldReport:
-    """Publish gold from the whole silver layer, once any rewrite that was stopped there is finished."""
+    """Publish gold from the whole silver layer, once any change that was stopped there is finished.
+
+    Times that are stored as instants count on the clock of `settings.zone`.
+    """
     source = silver_layer(spark, silver_dir)
     source.recover()
     if source.folder.exists() and source.is_empty():
         return GoldReport()
-    return publish_gold(source.read(), gold_dir, settings)
+    with on_local_clock(source, settings.zone) as silver:
+        return publish_gold(silver, gold_dir, settings)
 
 
 def refresh_gold_month(
@@ -60,12 +65,12 @@ def refresh_gold_month(
     """
     source = silver_layer(spark, silver_dir)
     source.recover()
-    silver = source.read(with_adjacent([month]))
-    arrived = silver.where((F.col("partition_year") == month[0]) & (F.col("partition_month") == month[1]))
-    fed = arrived.select(F.year("timestamp_local"), F.month("timestamp_local"), town_label()).toDF(*GOLD_PARTITION)
-    touched = materialize(fed.dropna().distinct(), "refreshed-partitions")
-    days = to_gold(silver, settings.gold_rules).join(touched, list(GOLD_PARTITION), "semi")
-    gold_layer(spark, gold_dir).replace(days)
+    with on_local_clock(source, settings.zone, with_adjacent([month])) as silver:
+        arrived = silver.where(source.within([month]))
+        fed = arrived.select(F.year("timestamp_local"), F.month("timestamp_local"), town_label()).toDF(*GOLD_PARTITION)
+        touched = stored_side(fed.dropna().distinct(), "refreshed-partitions")
+        days = to_gold(silver, settings.gold_rules).join(touched, list(GOLD_PARTITION), "semi")
+        gold_layer(spark, gold_dir).replace(days)
     return touched
 
 

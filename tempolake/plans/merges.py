@@ -1,87 +1,88 @@
 """Bringing new bronze rows into an existing silver layer without replacing whole months.
 
-Rows are matched on file and local time, the key of the layer. Each job first stores what it is going
-to change, so a rerun after a stop simply finds less to do.
+Rows are matched on file and instant, and the corrections that the layer has received apply to them too.
+Each job first stores what it is going to change, so a rerun after a stop simply finds less to do.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import local_date, wall_clock
-from tempolake.operators.cleaning import LINE_ORDER, clean_for_matching, covered_days, line_order
+from tempolake.operators.cleaning import LINE_ORDER, clean_for_matching, covered_days, line_order, with_fold
 from tempolake.operators.columns import conform
+from tempolake.operators.joins import sized
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake, new_report_dir
+from tempolake.plans.ledger import standing_patches
 from tempolake.plans.silver import lake_with_silver
-from tempolake.schema import SILVER, SILVER_KEY, SILVER_LOADED, SILVER_PARTITION
+from tempolake.schema import FOLD, INSTANT_KEY, SILVER, SILVER_KEY, SILVER_LOADED, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
 from tempolake.sources.files import Journal
-from tempolake.sources.layers import Layer, silver_layer
-from tempolake.sources.scratch import materialized, save
+from tempolake.sources.layers import FILE, Layer, silver_layer
+from tempolake.sources.scratch import WorkingTables, save
 from tempolake.sources.tables import read_bronze
 
 log = logging.getLogger(__name__)
 
-# Up to this many keys, about 100 MB, are broadcast. Their size in Parquet says too little: it is a hundredth of that.
-BROADCAST_KEYS = 500_000
+_COMPARED = StructType([*SILVER]).add(FOLD, "boolean")
 
 
-def _months_where(condition: str) -> Column:
-    return F.collect_set(F.when(F.expr(condition), F.struct(*SILVER_PARTITION)))
-
-
-@contextmanager
-def _stored_rivals(layer: Layer, bronze: DataFrame, schema: StructType, zone: str) -> Iterator[DataFrame]:
-    """The stored rows of the files and days that a delivery covers, so that a small one shuffles little."""
-    tally = Tally(months=_months_where("data_local IS NOT NULL"))
-    with materialized(tally.on(covered_days(bronze, zone)), "delivered-days") as days:
-        stored = layer.read_as(schema, tally.get("months", [])).select("*", local_date())
-        yield stored.join(days, ["source_file", "data_local"], "semi")
+def _rows_and_rivals(
+    layer: Layer, bronze: DataFrame, settings: Settings, work: WorkingTables
+) -> tuple[DataFrame, DataFrame]:
+    """A delivery's clean rows, and the stored ones of its files and days, so that a small one shuffles little."""
+    tally = Tally(months=F.collect_set(F.when(F.isnotnull("data_local"), F.struct(*SILVER_PARTITION))))
+    days = sized(*work.store_and_count(tally.on(covered_days(bronze, settings.zone))))
+    months, rows = tally.get("months", []), clean_for_matching(bronze, settings)
+    if patches := standing_patches(layer, settings, work, months):
+        rows = patches.applied_to(rows)
+    stored = with_fold(layer.read_with_files(rows.schema, months)).select("*", local_date())
+    return rows, stored.join(days, ["source_file", "data_local"], "semi").hint("merge")
 
 
 def _tally_of_changes() -> Tally:
     return Tally(
-        changed=_months_where("merge_result <> 'same'"),
-        contested=_months_where("merge_result = 'updated'"),
+        changes=F.expr("count_if(merge_result <> 'same')"),
         updates=F.expr("count_if(merge_result = 'updated')"),
+        files=F.expr(f"collect_set(if(merge_result = 'updated', {FILE}, NULL))"),
     )
 
 
 def _store_changes(layer: Layer, compared: DataFrame, tally: Tally) -> None:
     """Write the rows whose `merge_result` is inserted or updated, as `_tally_of_changes` has counted them."""
-    changes = compared.where("merge_result <> 'same'").drop("merge_result")
-    strategy = "broadcast" if tally.get("updates", 0) <= BROADCAST_KEYS else "merge"
-    displaced = compared.where("merge_result = 'updated'").select(*SILVER_KEY).hint(strategy)
-    layer.upsert(changes, tally.get("changed", []), displaced, tally.get("contested", []))
+    if tally.get("changes", 0):
+        changes = compared.where("merge_result <> 'same'").drop("merge_result")
+        displaced = sized(compared.where("merge_result = 'updated'").select(*INSTANT_KEY), tally.get("updates", 0))
+        layer.upsert(changes, displaced, tally.get("files", []), keyed=with_fold)
 
 
 def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean a delivery and let each of its rows replace the stored row with the same key.
 
     Returns the stored report: the cleaned rows with `merge_result` inserted, updated or same. Only
-    months in which a stored row changes are rewritten, and repeating a delivery writes nothing.
+    files in which a stored row changes are rewritten, and repeating a delivery writes nothing.
     """
     layer = silver_layer(bronze.sparkSession, silver_dir)
     layer.recover()
-    delivered = clean_for_matching(bronze, settings).drop(*LINE_ORDER)
     content = F.struct(*(name for name in SILVER.names if name not in SILVER_KEY))
     result = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "same").otherwise("updated")
     tally = _tally_of_changes()
-    with _stored_rivals(layer, bronze, SILVER, settings.zone) as stored:
+    with WorkingTables(layer.spark, "merge") as work:
+        delivered, stored = _rows_and_rivals(layer, bronze, settings, work)
+        stored = conform(stored, StructType([*_COMPARED]).add(FILE, "string"))
         compared = (
-            conform(delivered, SILVER)
-            .join(stored.select(*SILVER_KEY, content.alias("stored")), list(SILVER_KEY), "left")
-            .select(*delivered.columns, result.alias("merge_result"))
+            conform(delivered, _COMPARED)
+            .join(stored.select(*INSTANT_KEY, FILE, content.alias("stored")), list(INSTANT_KEY), "left")
+            .select(*delivered.drop(*LINE_ORDER).columns, FILE, result.alias("merge_result"))
         )
-        report = save(tally.on(compared), new_report_dir(reports_dir, "merge"))
+        report = save(tally.on(compared).drop(FILE), new_report_dir(reports_dir, "merge"))
     _store_changes(layer, report, tally)
     return report
 
@@ -92,21 +93,21 @@ def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings =
     The layer keeps each row's line number and `load_no` for that; a stored row without a line number
     is never displaced. Adding a load twice changes nothing.
     """
-    rows = clean_for_matching(bronze, settings).withColumn("load_no", F.lit(load_no))
     layer.recover()
     if layer.is_empty():
-        layer.append(rows)
+        layer.append(clean_for_matching(bronze, settings).withColumn("load_no", F.lit(load_no)))
         return
 
-    line, tally = F.struct(*line_order(rows)), _tally_of_changes()
-    with _stored_rivals(layer, bronze, rows.schema, settings.zone) as stored:
+    with WorkingTables(layer.spark, "load") as work:
+        rows, stored = _rows_and_rivals(layer, bronze, settings, work)
+        line, tally = F.struct(*line_order(rows)), _tally_of_changes()
         winners = (
-            rows.join(stored.select(*SILVER_KEY, line.alias("stored_line")), list(SILVER_KEY), "left")
+            rows.join(stored.select(*INSTANT_KEY, FILE, line.alias("stored_line")), list(INSTANT_KEY), "left")
             .where(F.isnull("stored_line") | (line < F.col("stored_line")))
-            .selectExpr(*rows.columns, "if(stored_line IS NULL, 'inserted', 'updated') AS merge_result")
+            .withColumn("merge_result", F.when(F.isnull("stored_line"), "inserted").otherwise("updated"))
+            .select(*rows.columns, F.lit(load_no).alias("load_no"), FILE, "merge_result")
         )
-        with materialized(tally.on(winners), "load") as compared:
-            _store_changes(layer, compared, tally)
+        _store_changes(layer, work.store(tally.on(winners).drop(FILE)), tally)
 
 
 def load_new_rows(
@@ -139,9 +140,9 @@ def silver_upsert_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_silver(spark, data_dir)
     report = merge_delivery(read_bronze(spark, data_dir), lake.silver, lake.reports)
     return (
-        silver_layer(spark, lake.silver)
-        .read_as(SILVER)
-        .join(report.select(*SILVER_KEY, "merge_result").hint("merge"), list(SILVER_KEY), "left")
+        with_fold(silver_layer(spark, lake.silver).read_as(_COMPARED))
+        .join(report.select(*INSTANT_KEY, "merge_result").hint("merge"), list(INSTANT_KEY), "left")
+        .drop(FOLD)
         .fillna({"merge_result": "untouched"})
     )
 

@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import logging
+import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import Month
-from tempolake.operators.cleaning import as_silver, clean, first_lines, judge_rows, known_columns
+from tempolake.operators.cleaning import as_silver, dealt_by_month, first_lines, judge_rows, known_columns
+from tempolake.operators.joins import BROADCAST_ROWS, sized
+from tempolake.operators.layout import TASK_BYTES, scanned_bytes, task_count
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake
+from tempolake.plans.ledger import standing_patches
 from tempolake.schema import SILVER, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
-from tempolake.sources.layers import bronze_layer, silver_layer
-from tempolake.sources.tables import read_bronze, read_silver, table_path
+from tempolake.sources.layers import Layer, bronze_layer, silver_layer
+from tempolake.sources.scratch import WorkingTables
+from tempolake.sources.tables import read_bronze, read_silver, small_frame, table_path
 
 log = logging.getLogger(__name__)
 
+_SCHEME = "^[^/]*/+"
+
 
 @dataclass(frozen=True)
 class SilverReport:
-    """Rows written and dropped. The dropped are counted in passing, and a repeated task counts again."""
+    """Rows written and dropped. Rows that a correction has taken out count as duplicates."""
 
     rows: int = 0
     bad_time: int = 0
@@ -31,24 +39,52 @@ class SilverReport:
 
 
 def read_bronze_layer(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The rows of a bronze layer. If it has no `source_line`, the order within its Parquet files stands in."""
+    """The rows of a bronze layer. If it has no `source_line`, the order of its files and within them stands in."""
     bronze = bronze_layer(spark, bronze_dir).read()
-    return bronze if "source_line" in bronze.columns else bronze.withColumn("source_line", F.col("_metadata.row_index"))
+    if "source_line" in bronze.columns:
+        return bronze
+    files = sorted(re.sub(_SCHEME, "", file) for file in bronze.inputFiles())
+    numbered = sized(small_frame(spark, enumerate(files), "entry_no int, parquet_file string"), len(files))
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    place = {"source_line": F.col("_metadata.row_index"), "parquet_file": file}
+    return bronze.withColumns(place).drop("entry_no").join(numbered, "parquet_file").drop("parquet_file")
+
+
+def _clean_into(layer: Layer, bronze: DataFrame, years: int, settings: Settings) -> tuple[SilverReport, list[Month]]:
+    """Replace the silver months that bronze rows of about so many years give, with one shuffle from scan to write.
+
+    Rows are counted after the shuffle, where a repeated task doesn't count twice.
+    """
+    size = scanned_bytes(bronze)
+    files_per_month = math.ceil(max(size, 1) / (12 * years * TASK_BYTES))
+    judged = dealt_by_month(judge_rows(bronze, settings), task_count(layer.spark, size), files_per_month)
+    classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
+    arrived, left = Tally(classes=classes), Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)))
+    silver = as_silver(first_lines(arrived.on(judged)), settings.zone)
+    with WorkingTables(layer.spark, "patches") as work:
+        patches = standing_patches(layer, settings, work)
+        writer = layer if patches and patches.count > BROADCAST_ROWS else layer.as_dealt()
+        rows = writer.replace(left.on(patches.applied_to(silver) if patches else silver))
+    bad_time, no_measurement, rows_in = arrived.get("classes", (0, 0, 0))
+    report = SilverReport(rows, bad_time, no_measurement, rows_in - bad_time - no_measurement - rows)
+    return report, sorted(map(tuple, left.get("months", [])))
+
 
+def build_silver(
+    spark: SparkSession, bronze_dir: str, silver_dir: str, settings: Settings = DEFAULTS, links: DataFrame | None = None
+) -> SilverReport:
+    """Clean the whole bronze layer, replacing each silver month that gets rows. Earlier corrections stay in force.
 
-def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, settings: Settings = DEFAULTS) -> SilverReport:
-    """Clean the whole bronze layer, replacing each silver month that gets rows."""
+    `links` gives each `source_file` its `station_id`.
+    """
     source = bronze_layer(spark, bronze_dir)
     if source.folder.exists() and source.is_empty():
         return SilverReport()
-
-    judged = judge_rows(read_bronze_layer(spark, bronze_dir), settings)
-    classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
-    tally = Tally(classes=classes)
-    rows = silver_layer(spark, silver_dir).replace(as_silver(first_lines(tally.on(judged)), settings.zone))
-    bad_time, no_measurement, rows_in = tally.get("classes", None) or judged.agg(classes).first()[0]
-
-    report = SilverReport(rows, bad_time, no_measurement, rows_in - bad_time - no_measurement - rows)
+    bronze = read_bronze_layer(spark, bronze_dir)
+    if links is not None:
+        bronze = bronze.drop("station_id").join(links.select("source_file", "station_id"), "source_file", "left")
+    years = sum(name.startswith("partition_year=") for name in source.folder.names())
+    report, _ = _clean_into(silver_layer(spark, silver_dir), bronze, max(years, 1), settings)
     log.info("Silver: %s", report)
     return report
 
@@ -56,9 +92,8 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, settings
 def reprocess_year(bronze: DataFrame, silver_dir: str, year: int, settings: Settings = DEFAULTS) -> list[Month]:
     """Clean one UTC year anew, whichever bronze partitions hold it; return the silver months replaced."""
     of_year = known_columns(bronze).where(F.col("data_utc").startswith(f"{year:04d}/"))
-    tally = Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)))
-    silver_layer(bronze.sparkSession, silver_dir).replace(tally.on(clean(of_year, settings)))
-    return sorted(map(tuple, tally.get("months", [])))
+    _, months = _clean_into(silver_layer(bronze.sparkSession, silver_dir), of_year, 1, settings)
+    return months
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:

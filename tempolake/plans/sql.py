@@ -148,3 +148,13 @@ GOLD_CHANGES_AFTER_CORRECTIONS = f"""
     FROM {long_form("old_gold", tuple(GOLD.names[2:-2]))} was
     LEFT JOIN {long_form("new_gold", tuple(GOLD.names[2:-2]))} now USING (data_local, municipio, metric)
     WHERE was.cell IS DISTINCT FROM now.cell"""
+
+_PARTIAL_EXPORT = "ends_with(source_file, '_PARCIAL.CSV')"
+_GOLD_WITHOUT_PARTIAL_EXPORTS = gold_sql(f"(FROM silver_readings WHERE NOT {_PARTIAL_EXPORT})")
+
+RETRACT_SOURCE_FILES = f"""
+    WITH lost AS (
+        SELECT {DAY} AS data_local, {LABEL} AS municipio, count(*) AS readings
+        FROM silver_readings WHERE {_PARTIAL_EXPORT} GROUP BY 1, 2)
+    SELECT gold.*, coalesce(readings, 0) AS retracted_readings
+    FROM ({_GOLD_WITHOUT_PARTIAL_EXPORTS}) gold LEFT JOIN lost USING (data_local, municipio)"""

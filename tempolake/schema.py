@@ -70,6 +70,10 @@ GOLD_PARTITION = ("ano", "mes", "municipio")
 
 ENTRY_KEY = ("archive_id", "entry_no")
 SILVER_KEY = ("source_file", "timestamp_local")
+# When summer time ends, the local clock shows one hour twice. Stored silver marks the second showing
+# in this column, so that the two together stand for one instant.
+FOLD = "repeated_hour"
+INSTANT_KEY = (*SILVER_KEY, FOLD)
 GOLD_KEY = ("data_local", "municipio")
 
 
@@ -136,6 +140,7 @@ TABLES = {
         ingested_at=TimestampNTZType(),
     ),
     "silver_readings": SILVER,
+    "whole_year_readings": StructType([field for field in SILVER if field.name not in {*METRICS} - {RAIN, AIR}]),
     "stations": struct_of(
         station_id=LongType(),
         station_code=StringType(),

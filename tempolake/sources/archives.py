@@ -3,9 +3,8 @@
 Spark has no ZIP reader, so this one step is Python. It only inflates and decodes: text leaves it in
 blocks of whole lines, and all parsing happens in the JVM.
 
-An archive is a row of `archive_id`, `archive_year` and `zip_bytes`. A large one comes as several
-rows without bytes, each with a `share`: the `uri` of the file, and the `part` out of `parts` of its
-entries that this row stands for.
+An archive is a row of `archive_id`, `archive_year` and either its `zip_bytes` or a `share` of a landed
+file: the file's `uri`, and the `part` out of `parts` of its entries that this row stands for.
 """
 
 from __future__ import annotations
@@ -24,9 +23,13 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tempolake.operators.columns import present
+from tempolake.operators.joins import sized
+from tempolake.schema import ENTRY_KEY
+from tempolake.sources.scratch import WorkingTables
 
 # Executors get this module with the task, so the library needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,17 +80,6 @@ class _StoredFile(io.BufferedReader):
             raise StorageError(error) from error
 
 
-def _is_intact(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
-    """The checksum comes last, so an entry is read through once before any of it is passed on."""
-    try:
-        with archive.open(entry) as content:
-            while content.read(BLOCK_CHARS):
-                pass
-    except _ZIP_ERRORS:
-        return False
-    return True
-
-
 def _file_blocks(file: io.TextIOWrapper, block_chars: int | None) -> Iterator[dict]:
     """A station file's text in blocks of whole lines, or without `block_chars` only its preamble and header."""
     head = [line.removesuffix("\n") for line in itertools.islice(file, PREAMBLE_LINES + 1)]
@@ -97,6 +89,8 @@ def _file_blocks(file: io.TextIOWrapper, block_chars: int | None) -> Iterator[di
         "header": head[PREAMBLE_LINES] if len(head) > PREAMBLE_LINES else None,
     }
     if block_chars is None:
+        while file.buffer.read(BLOCK_CHARS):
+            pass
         yield common
         return
     line_no = len(head) + 1
@@ -122,11 +116,12 @@ def _entry_blocks(file: BinaryIO, part: int, parts: int, name_filter: str, block
         origin = {"entry_no": index + 1, "entry_name": entry.filename}
         if name_filter not in entry.filename or entry.filename[-4:].lower() != ".csv":
             yield {**origin, "state": "filtered"}
-        elif not _is_intact(archive, entry):
-            yield {**origin, "state": "damaged"}
-        else:
+            continue
+        try:
             with io.TextIOWrapper(archive.open(entry), ENCODING) as text:
                 yield from ({**origin, **block} for block in _file_blocks(text, block_chars))
+        except _ZIP_ERRORS:
+            yield {**origin, "state": "damaged"}
 
 
 def _archive_blocks(archive: dict, name_filter: str, block_chars: int | None) -> Iterator[dict]:
@@ -135,7 +130,7 @@ def _archive_blocks(archive: dict, name_filter: str, block_chars: int | None) ->
         system, path = FileSystem.from_uri(share["uri"])
         with _StoredFile(system.open_input_file(path), BLOCK_CHARS) as file:
             yield from _entry_blocks(file, share["part"], share["parts"], name_filter, block_chars)
-    elif archive["zip_bytes"] is None:
+    elif archive.get("zip_bytes") is None:
         yield {"entry_no": 0, "state": "missing"}
     else:
         yield from _entry_blocks(io.BytesIO(archive["zip_bytes"]), 0, 1, name_filter, block_chars)
@@ -157,7 +152,7 @@ def _unzip(archives: DataFrame, name_filter: str, block_chars: int | None) -> Da
         if pending:
             yield pa.RecordBatch.from_pylist(pending, _BLOCK)
 
-    columns = archives.select("archive_id", "archive_year", "zip_bytes", *present(archives, ["share"]))
+    columns = archives.select("archive_id", "archive_year", *present(archives, ["zip_bytes", "share"]))
     return columns.mapInArrow(unzip_batches, from_arrow_schema(_BLOCK))
 
 
@@ -170,10 +165,25 @@ def list_entries(archives: DataFrame, name_filter: str = "") -> DataFrame:
     return _unzip(archives, name_filter, None).drop("first_line", "text")
 
 
-def read_blocks(archives: DataFrame, name_filter: str = "", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def inflate(archives: DataFrame, name_filter: str = "", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """`list_entries` with the data lines, in blocks of `text` that begin at line `first_line`.
 
-    A readable entry gives at least one block, and each block repeats the preamble and header. So
-    no task holds a whole file, and blocks can be parsed anywhere without a join.
+    A readable entry gives at least one block, and each block repeats the preamble and header. So no task
+    holds a whole file, and blocks can be parsed anywhere without a join. An entry's checksum comes last,
+    so a long entry may give blocks before the row that says it is damaged.
     """
     return _unzip(archives, name_filter, block_chars)
+
+
+def read_blocks(
+    archives: DataFrame, name_filter: str = "", block_chars: int = BLOCK_CHARS, work: WorkingTables | None = None
+) -> DataFrame:
+    """`inflate` once into shared storage, and leave out the blocks of entries that turned out damaged.
+
+    The copy lasts as long as `work`, or else as the application.
+    """
+    work = work or WorkingTables(archives.sparkSession, "blocks")
+    is_verdict = F.col("state") == "damaged"
+    blocks, count = work.store_and_count(inflate(archives, name_filter, block_chars), is_verdict)
+    damaged = blocks.where(is_verdict).select(*ENTRY_KEY, "archive_year", F.lit("readable").alias("state"))
+    return blocks.join(sized(damaged, count), damaged.columns, "anti") if count else blocks

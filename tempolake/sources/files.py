@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,18 +16,26 @@ from pyspark.sql import SparkSession
 # which doubles the cost of small files although Parquet pages carry checksums of their own.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
 
 @contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Left alone, Spark starts a task for every path that it lists, which costs more than the listing."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def one_listing_task_per_core(spark: SparkSession, always_in_tasks: bool = False) -> AbstractContextManager[None]:
+    """Left alone, Spark starts a task for every path that it lists, which costs more than the listing."""
+    threshold = {f"{_LISTING}.threshold": 1} if always_in_tasks else {}
+    return session_settings(spark, {f"{_LISTING}.parallelism": spark.sparkContext.defaultParallelism} | threshold)
 
 
 @dataclass(frozen=True)
@@ -59,10 +67,11 @@ class Location:
         system, path = self._open()
         return system.exists(path)
 
-    def size(self) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        system, path = self._open()
-        return system.getContentSummary(path).getLength()
+    def parquet_annotation(self, column: str) -> str:
+        """The logical type under which this Parquet file stores a column, such as `TIMESTAMP(NANOS,true)`."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._open()[1]).getFileMetaData().getSchema()
+        return str(schema.getFields()[schema.getFieldIndex(column)].getLogicalTypeAnnotation())
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""

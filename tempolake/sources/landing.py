@@ -1,101 +1,140 @@
 """The landing folder, where downloaded archives wait for ingestion.
 
 An archive is named `2024.zip`, or `2024_17.zip` when a year has several, 17 being the archive's id.
-A download that failed leaves a note named `2024_17.missing`, so that ingestion can report it.
-The note displaces no earlier download, and is reported until someone removes it.
+A download that failed leaves no archive, but a note with the cause, `2024_17.missing`, which
+ingestion reports until someone removes it.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
+import io
+import sys
+import time
 import uuid
-from collections.abc import Iterator
-from http.client import HTTPException
+from collections.abc import Callable, Iterator
+from functools import partial
+from http.client import HTTPException, IncompleteRead
+from typing import BinaryIO
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tempolake.operators.layout import TASK_BYTES, scanned_bytes, task_count
 from tempolake.sources.files import Location
+from tempolake.sources.scratch import materialize
 
-# About this many bytes of archives make a task. A larger archive is shared among several.
-TASK_BYTES = 128 << 20
+# Executors get this module with the task, so the library needn't be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Answers a request, given as its row, with a stream of bytes, or raises `OSError` or `HTTPException`.
+Source = Callable[[dict], BinaryIO]
+
+_CHUNK_BYTES = 1 << 20
 _FILE_NAME = r"/(\d+)(?:_(-?\d+))?\.(?:zip|missing)\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_DOWNLOAD = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "archive_year": pa.int32(),
+        "outcome": pa.string(),
+        "byte_count": pa.int64(),
+        "sha256": pa.string(),
+        "failure_reason": pa.string(),
+    }
+)
+
+
+class _RequestFailed(Exception):
+    """The source failed. A failure of the landing folder is not caught: it fails the task."""
 
 
-def download_archives(spark: SparkSession, url_template: str, years: range, timeout: float = 600) -> DataFrame:
-    """Fetch `url_template` for each year, one task per year. A failed download has null bytes."""
+def url_source(url_template: str, timeout: float = 600) -> Source:
+    """The source that fetches a URL in which `{year}` stands for the year of the request."""
+    return lambda request: urlopen(url_template.format(year=request["archive_year"]), timeout=timeout)
 
-    @F.udf("binary", useArrow=True)
-    def fetch(year: int) -> bytes | None:
-        try:
-            with urlopen(url_template.format(year=year), timeout=timeout) as response:
-                return response.read()
-        except (OSError, HTTPException):
-            return None
 
+def new_requests(spark: SparkSession, years: range) -> DataFrame:
+    """One request and one task per year, under ids that no earlier download has.
+
+    Ids fall with time. Silver prefers the lowest id, so a revised download wins over the earlier ones.
+    """
     return spark.range(years.start, years.stop, years.step, max(len(years), 1)).select(
-        F.col("id").alias("archive_id"),
+        (-10_000 * (time.time_ns() // 1_000_000) - F.col("id")).alias("archive_id"),
         F.col("id").cast("int").alias("archive_year"),
-        fetch.asNondeterministic()("id").alias("zip_bytes"),
     )
 
 
-def land_archives(archives: DataFrame, landing_dir: str) -> int:
-    """Write each row of an archive table to the landing folder, from the executors; return how many.
-
-    A file gets its name only once it is complete, so retried tasks and watching streams are safe.
-    """
-    landing = Location(archives.sparkSession, landing_dir)
+def _answer(source: Source, request: dict) -> Iterator[bytes]:
+    try:
+        with source(request) as answer:
+            yield from iter(partial(answer.read, _CHUNK_BYTES), b"")
+            # Read in chunks, an HTTP answer that broke off just ends early.
+            if outstanding := getattr(answer, "length", None):
+                raise IncompleteRead(b"", outstanding)
+    except (OSError, HTTPException) as error:
+        raise _RequestFailed(f"{type(error).__name__}: {error}") from error
+
+
+def _land(request: dict, source: Source, system: FileSystem, folder: str) -> dict:
+    """A file gets its name only once it is complete, so retried tasks and watching streams are safe."""
+    year, archive_id = request["archive_year"], request["archive_id"]
+    draft, stem = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{year}" + f"_{archive_id}" * (archive_id != year)
+    try:
+        with system.open_output_stream(draft) as file:
+            for chunk in _answer(source, request):
+                file.write(chunk)
+    except _RequestFailed as failure:
+        with system.open_output_stream(draft) as file:
+            file.write(str(failure).encode())
+        system.move(draft, f"{stem}.missing")
+        return {"outcome": "failed", "failure_reason": str(failure)}
+    system.move(draft, f"{stem}.zip")
+    digest, size = hashlib.sha256(), 0
+    with system.open_input_file(f"{stem}.zip") as file:
+        while chunk := file.read(_CHUNK_BYTES):
+            digest.update(chunk)
+            size += len(chunk)
+    return {"outcome": "landed", "byte_count": size, "sha256": digest.hexdigest()}
+
+
+def _downloads(requests: DataFrame, source: Source, landing_dir: str) -> DataFrame:
+    landing = Location(requests.sparkSession, landing_dir)
     landing.make_folder()
     uri = landing.uri()
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def land_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = FileSystem.from_uri(uri)
-        landed = 0
         for batch in batches:
-            for name, content in zip(*batch.columns, strict=True):
-                draft = f"{folder}/_{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                system.move(draft, f"{folder}/{name}")
-            landed += batch.num_rows
-        yield pa.record_batch({"landed": [landed]})
-
-    files = archives.selectExpr(
-        "concat_ws('_', archive_year, nullif(archive_id, archive_year)) AS stem",
-        "coalesce(length(zip_bytes), 0) > 0 AS arrived",
-        "zip_bytes",
-    ).selectExpr(
-        "stem || if(arrived, '.zip', '.missing') AS name",
-        "if(arrived, zip_bytes, binary('The download gave no bytes.')) AS content",
-    )
-    return sum(task.landed for task in files.mapInArrow(write_files, "landed long").collect())
+            results = [request | _land(request, source, system, folder) for request in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(results, _DOWNLOAD)
 
+    return requests.mapInArrow(land_all, from_arrow_schema(_DOWNLOAD))
 
-def _as_archives(files: DataFrame) -> DataFrame:
-    """Add `archive_id` and `archive_year` from the file name, and leave out files that are named otherwise."""
-    year, archive_id = (F.regexp_extract("path", _FILE_NAME, group).try_cast("long") for group in (1, 2))
-    origin = {"archive_id": F.coalesce(archive_id, year), "archive_year": year.try_cast("int")}
-    return files.withColumns(origin).where("archive_year IS NOT NULL")
 
+def download_archives(requests: DataFrame, source: Source, landing_dir: str) -> DataFrame:
+    """Stream the answer to each request, a row with `archive_id` and `archive_year`, into the landing folder.
 
-def _whole(archives: DataFrame) -> DataFrame:
-    return archives.selectExpr("archive_id", "archive_year", "if(endswith(path, '.zip'), content, NULL) AS zip_bytes")
+    Returns each request's `outcome`: `landed`, with the file's `byte_count` and `sha256`, or `failed`, with
+    the `failure_reason`. A failure never affects another request.
+    """
+    return materialize(_downloads(requests, source, landing_dir), "downloads")
 
 
-def _in_shares(archives: DataFrame, landing: Location, task_bytes: int) -> DataFrame:
-    """One row for every `task_bytes` of an archive. Only names and sizes are read here."""
-    uri = F.concat(F.lit(landing.uri()), F.regexp_extract("path", _FILE_NAME, 0))
-    return (
-        archives.withColumn("parts", F.ceil(F.col("length") / task_bytes))
-        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .select("archive_id", "archive_year", F.struct(uri.alias("uri"), "part", "parts").alias("share"))
-    )
+def _stored_answer(archive: dict) -> BinaryIO:
+    if not archive["zip_bytes"]:
+        raise OSError("The download gave no bytes")
+    return io.BytesIO(archive["zip_bytes"])
+
+
+def land_archives(archives: DataFrame, landing_dir: str) -> int:
+    """Write each row of a table of `zip_bytes` to the landing folder, from the executors; return how many."""
+    return _downloads(archives.select("archive_id", "archive_year", "zip_bytes"), _stored_answer, landing_dir).count()
 
 
 def _name_pattern(years: range | None) -> str:
@@ -105,28 +144,40 @@ def _name_pattern(years: range | None) -> str:
     return "{" + ",".join(map(str, years)) + "}{,_*}.{zip,missing}"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, years: range | None, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """The landed archives of some years, in the form that `tempolake.sources.archives` opens.
+def as_archives(files: DataFrame, landing_dir: str, total_bytes: int, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The `path` and `length` of landed files as the shares that `tempolake.sources.archives` opens.
 
-    An archive above `task_bytes` is never loaded whole: tasks fetch just their entries from the file.
+    No archive is ever loaded whole: it has a share for every `task_bytes`, and a task fetches just
+    its entries from the file. Files that aren't named like archives are left out.
     """
-    landing = Location(spark, landing_dir)
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", _name_pattern(years))
-    archives = _as_archives(reader.load(landing_dir))
-    landed_bytes = landing.size()
-    tasks = max(math.ceil(landed_bytes / task_bytes), spark.sparkContext.defaultParallelism)
-    small = _whole(archives.where(F.col("length") <= task_bytes)).coalesce(tasks)
-    if landed_bytes <= task_bytes:
-        return small
-    large = _in_shares(archives.where(F.col("length") > task_bytes), landing, task_bytes).repartition(tasks)
-    return small.unionByName(large, allowMissingColumns=True)
+    spark = files.sparkSession
+    year, archive_id = (F.regexp_extract("path", _FILE_NAME, group).try_cast("long") for group in (1, 2))
+    uri = F.concat(F.lit(Location(spark, landing_dir).uri()), F.regexp_extract("path", _FILE_NAME, 0))
+    return (
+        files.withColumn("parts", F.greatest(F.ceil(F.col("length") / task_bytes), F.lit(1)))
+        .withColumn("part", F.expr("explode(sequence(0, if(endswith(path, '.zip'), parts - 1, 0)))"))
+        .select(
+            F.coalesce(archive_id, year).alias("archive_id"),
+            year.try_cast("int").alias("archive_year"),
+            F.when(F.col("path").endswith(".zip"), F.struct(uri.alias("uri"), "part", "parts")).alias("share"),
+        )
+        .where("archive_year IS NOT NULL")
+        .repartition(task_count(spark, total_bytes, task_bytes))
+    )
+
+
+def read_landing(spark: SparkSession, landing_dir: str, years: range | None, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The landed archives of some years."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _name_pattern(years)).load(landing_dir)
+    names = files.select("path", "length").coalesce(spark.sparkContext.defaultParallelism)
+    return as_archives(names, landing_dir, scanned_bytes(files), task_bytes)
 
 
 def watch_landing(spark: SparkSession, landing_dir: str, years: range | None, per_batch: int) -> DataFrame:
-    """The archives as a stream of up to `per_batch` new ones at a time. Each is loaded whole, up to 2 GB."""
+    """The `path` and `length` of landed files, as a stream of up to `per_batch` new ones at a time."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=_name_pattern(years), maxFilesPerTrigger=per_batch, maxFileAge="36500d")
     )
-    return _whole(_as_archives(reader.load(landing_dir)))
+    return reader.load(landing_dir).select("path", "length")

@@ -1,4 +1,9 @@
-"""Stored layers: folders of Snappy Parquet in `column=value` partitions, with one writer at a time."""
+"""Stored layers: folders of Snappy Parquet in `column=value` partitions, with one writer at a time.
+
+A change to stored rows touches only the files that hold them. Its new files are written once, in a staging
+folder, and then renamed into place under a journal, so the next write finishes a change that was stopped.
+The files that it displaces are not deleted: they move to `_retired`, which may be emptied between jobs.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,14 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tempolake.operators.columns import conform
+from tempolake.operators.layout import scanned_bytes, task_count
 from tempolake.operators.tally import Tally
 from tempolake.schema import BRONZE_PARTITION, GOLD, GOLD_PARTITION, SILVER_KEY, SILVER_PARTITION
 from tempolake.sources.files import NO_CHECKSUM_FILES, Journal, Location, OwnFolder, one_listing_task_per_core
@@ -19,10 +26,14 @@ from tempolake.sources.files import NO_CHECKSUM_FILES, Journal, Location, OwnFol
 # Values of a layer's leading partition columns, such as (2025, 1).
 Partition = tuple[int | str, ...]
 
+# The column in which `Layer.read_with_files` names the file of each row.
+FILE = "stored_file"
+
 _READY = "ready.json"
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PATTERN = re.compile(r"[*?\[\]{}\\]")
 
 
 def _widened(schema: StructType, other: StructType) -> StructType:
@@ -66,34 +77,50 @@ class Layer:
         return not self.folder.names()
 
     def is_stream_sink(self) -> bool:
-        """True if Spark's file sink keeps a log here. Readers then see only the files that the log names."""
-        return (self.folder / "_spark_metadata").exists()
+        """True if a stream has added batches here."""
+        return (self.folder / "_batches").exists()
+
+    def has_batch(self, name: str) -> bool:
+        """True if the change that a stream made under this name is complete."""
+        self.recover()
+        return (self.folder / f"_batches/{name}.json").exists()
 
     def existing(self, partitions: Collection[Partition]) -> set[Partition]:
         """Those of `partitions` that have been written."""
         return {tuple(partition) for partition in partitions if self._partition_folder(partition).exists()}
 
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """A filter for some partitions. It has one term per year, not per month, which keeps its code small."""
+        last_values = defaultdict(list)
+        for *leading, last in partitions:
+            last_values[tuple(leading)].append(_literal(last))
+        terms = []
+        for leading, values in last_values.items():
+            equalities = map("{} = {}".format, self.partition_by, map(_literal, leading))
+            terms.append(" AND ".join([*equalities, f"{self.partition_by[len(leading)]} IN ({', '.join(values)})"]))
+        return F.expr(" OR ".join(terms) or "false")
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A missing or unreadable layer raises.
 
         A layer written by another tool has no recorded schema and gets that of its files merged.
         """
-        schema = self.fixed_schema or self._recorded_schema()
-        with one_listing_task_per_core(self.spark):
-            if schema is None:
-                rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-            elif paths := self._paths(partitions):
-                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-            else:
-                return self._no_rows(schema)
-        if schema is not None:
-            rows = rows.selectExpr(*map(self._restored, schema))
-        return rows if partitions is None else rows.where(self._within(partitions))
+        return self._scan(partitions).drop(FILE)
 
     def read_as(self, schema: StructType, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows in the shape of `schema`; none if nothing has been written yet."""
         return self._no_rows(schema) if self.is_empty() else conform(self.read(partitions), schema)
 
+    def read_with_files(self, schema: StructType, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows with all their columns, with nulls for those that only `schema` has, and with their `FILE`."""
+        rows = self._no_rows(StructType().add(FILE, "string")) if self.is_empty() else self._scan(partitions)
+        return conform(rows, _widened(rows.schema, schema))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the layer's files."""
+        schema = self._schema() or self.read().schema
+        return self._load(schema, [self._stored(file).path for file in files]).drop(FILE)
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the partitions that receive rows, leave all others, and return the rows written."""
         self.recover()
@@ -104,61 +131,71 @@ class Layer:
         self.recover()
         return self._write(rows, "append")
 
-    def rewrite(
+    def swap_files(
         self,
-        partitions: Collection[Partition],
-        schema: StructType,
-        change: Callable[[DataFrame], DataFrame],
+        files: Collection[str],
+        rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
+        batch: str | None = None,
     ) -> None:
-        """Replace the rows of some partitions by `change` of them; it gets at least `schema`'s columns.
+        """Put rows in the place of some files, wholly or not at all.
 
-        Spark's overwrite drops a partition before it moves the new one in, and here that partition
-        is the only copy of its rows. So the result is staged whole first, where `check` may refuse
-        it by raising. After a stop, the next write publishes what was staged.
+        `check` gets the rows of the very files that will be published, and may refuse them by raising.
+        A stream names its `batch`, so that it can ask `has_batch` after a stop.
         """
-        self.recover()
-        if not partitions:
-            return
-        existing = self.existing(partitions)
-        if not existing:
-            self._write(change(self._no_rows(schema)), "overwrite")
-            return
-        stored = self.read(existing)
-        changed = change(conform(stored, _widened(stored.schema, schema)))
-        stage = OwnFolder.inside(self.folder / "_staged", "rewrite")
-        tally = Tally(filled=F.collect_set(F.struct(*self.partition_by[: len(min(existing))])))
+        self._adopt(rows.schema)
+        stage = OwnFolder.inside(self.folder / "_staged", "change")
         try:
-            tally.on(changed).write.options(**NO_CHECKSUM_FILES).parquet((stage / "rows").path)
+            self._save(self._dealt(rows), (stage / "rows").path, "errorifexists")
+            staged = replace(self, path=(stage / "rows").path)._load(rows.schema, [(stage / "rows").path])
             if check:
-                check(self.spark.read.schema(changed.schema).parquet((stage / "rows").path))
+                check(staged.drop(FILE))
         except Exception:
             stage.remove()
             raise
-        emptied = existing - set(map(tuple, tally.get("filled", [])))
-        stage.write_json(_READY, {"schema": changed.schema.jsonValue(), "emptied": sorted(emptied)})
+        added, retired = ([self._relative(file) for file in group] for group in (staged.inputFiles(), files))
+        stage.write_json(_READY, {"schema": rows.schema.jsonValue(), "add": added, "retire": retired, "batch": batch})
         self._publish(stage)
         stage.remove()
 
+    def rewrite(
+        self,
+        partitions: Collection[Partition] | None,
+        schema: StructType,
+        change: Callable[[DataFrame], DataFrame],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the rows of some partitions, or of all, by `change` of them; it gets at least `schema`'s columns."""
+        self.recover()
+        stored = self.read_with_files(schema, partitions)
+        self.swap_files(stored.inputFiles(), change(stored.drop(FILE)), check)
+
     def upsert(
-        self, rows: DataFrame, partitions: Collection[Partition], displaced: DataFrame, contested: Collection[Partition]
+        self,
+        rows: DataFrame,
+        displaced: DataFrame,
+        files: Collection[str],
+        keyed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     ) -> None:
-        """Store rows that lie in `partitions`, in place of those whose keys are `displaced` and lie in `contested`.
+        """Add rows, and take those with the keys `displaced` out of the `files` that hold them.
 
-        Only contested partitions are rewritten. The others merely get another file, which costs as
-        much as the new rows and no more.
+        No other file is read or written, and the rows that stay aren't shuffled if `displaced` is broadcast.
+        `keyed` fills in a part of the key that stored rows may lack.
         """
+        if not files:
+            self.append(rows)
+            return
+        kept = keyed(self.read_files(files)).join(displaced, displaced.columns, "anti")
+        self.as_dealt().swap_files(files, kept.unionByName(self._dealt(rows), allowMissingColumns=True))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            kept = stored.join(displaced, displaced.columns, "anti")
-            return rows.where(self._within(contested)).unionByName(kept, allowMissingColumns=True)
-
-        self.rewrite(contested, rows.schema, merge)
-        if uncontested := set(partitions) - set(contested):
-            self.append(rows.where(self._within(uncontested)))
+    def files_holding(self, keys: DataFrame, partitions: Collection[Partition]) -> list[str]:
+        """The files of some partitions in which a row has one of these keys."""
+        self.recover()
+        holding = self.read_with_files(keys.schema, partitions).join(keys, keys.columns, "semi")
+        return [row[FILE] for row in holding.select(FILE).distinct().collect()]
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows had been staged. Its folder is left for inspection."""
+        """Finish a change that was stopped after its files had been staged."""
         staged = self.folder / "_staged"
         for name in staged.names():
             if (staged / name / _READY).exists():
@@ -166,14 +203,40 @@ class Layer:
 
     def record_schema(self, schema: StructType) -> None:
         """Note the layer's columns beside its data, so that readers needn't open every file."""
-        known = self._recorded_schema() or StructType()
+        known = self._schema() or StructType()
         if not set(schema.names) <= set(known.names):
             Journal(self.folder / "_schema").append(_widened(known, schema).jsonValue())
 
-    def _recorded_schema(self) -> StructType | None:
+    def _schema(self) -> StructType | None:
+        if self.fixed_schema:
+            return self.fixed_schema
         document = Journal(self.folder / "_schema").latest()
         return StructType.fromJson(document) if document else None
 
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        if (schema := self._schema()) is None:
+            with one_listing_task_per_core(self.spark):
+                rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
+            if partitions is None or not any("=" in name for name in self.folder.names()):
+                rows = rows.withColumn(FILE, F.col("_metadata.file_path"))
+                return rows if partitions is None else rows.where(self.within(partitions))
+            schema = rows.schema
+        if partitions is not None:
+            return self._load(schema, [self._partition_folder(one).path for one in self.existing(partitions)])
+        if len(self.partition_by) <= 2:
+            return self._load(schema, [self.path])
+        # Spark would descend a deep layer with a job per month. Starting from the months makes that one job.
+        years = [self.folder / name for name in self.folder.names()]
+        return self._load(schema, [(year / name).path for year in years for name in year.names()], in_tasks=True)
+
+    def _load(self, schema: StructType, paths: Collection[str], in_tasks: bool = False) -> DataFrame:
+        if not paths:
+            return self._no_rows(_widened(schema, StructType().add(FILE, "string")))
+        with one_listing_task_per_core(self.spark, in_tasks):
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(_PATTERN.sub(r"\\\g<0>", path) for path in paths))
+        return rows.selectExpr(*map(self._restored, schema), f"_metadata.file_path AS {FILE}")
+
     def _restored(self, field: StructField) -> str:
         """Spark stores an empty partition value as null; partition columns here are never null."""
         if field.name in self.partition_by and isinstance(field.dataType, StringType):
@@ -187,53 +250,68 @@ class Layer:
         names = map("{}={}".format, self.partition_by, map(_in_folder_name, partition))
         return self.folder / "/".join(names)
 
-    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
-        """What to list. Spark would descend a deep layer with a job per month; a pattern makes that one job."""
-        if partitions is not None:
-            return [self._partition_folder(partition).path for partition in self.existing(partitions)]
-        if len(self.partition_by) > 2:
-            return [(self.folder / "/".join(f"{name}=*" for name in self.partition_by)).path]
-        return [self.path]
-
-    def _within(self, partitions: Collection[Partition]) -> Column:
-        """A filter with one term per year rather than per month, which keeps its generated code small."""
-        last_values = defaultdict(list)
-        for *leading, last in partitions:
-            last_values[tuple(leading)].append(_literal(last))
-        terms = []
-        for leading, values in last_values.items():
-            equalities = map("{} = {}".format, self.partition_by, map(_literal, leading))
-            terms.append(" AND ".join([*equalities, f"{self.partition_by[len(leading)]} IN ({', '.join(values)})"]))
-        return F.expr(" OR ".join(terms) or "false")
+    def _relative(self, file: str) -> str:
+        """The partition folders and the name of a file that Spark gives as a URI."""
+        return unquote("/".join(file.split("/")[-len(self.partition_by) - 1 :]))
+
+    def _stored(self, file: str) -> Location:
+        return self.folder / self._relative(file)
+
+    def _adopt(self, schema: StructType) -> None:
+        """Before a write, record the columns of a layer that another tool began, or refuse what can't be mixed."""
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"Spark's file sink keeps a log in {self.path}, which would hide what is added")
+        known = self._schema() or (None if self.is_empty() else self.read().schema)
+        for field in known or ():
+            if field.name in schema.names and TimestampNTZType() == schema[field.name].dataType != field.dataType:
+                raise TypeError(f"{self.path} doesn't store {field.name} as a wall-clock time")
+        if known:
+            self.record_schema(known)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return self.layout(rows) if self.layout else rows.hint("rebalance", *self.partition_by)
+
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+        order = [*self.partition_by, *self.sort_by]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer = writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        writer.parquet(path, mode=mode, partitionBy=list(self.partition_by), compression="snappy")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
-        """Write rows by partition. A layer that another tool began has its columns recorded first."""
-        if not (self.fixed_schema or self.is_empty() or self._recorded_schema()):
-            self.record_schema(self.read().schema)
-        dealt = self.layout(rows) if self.layout else rows.hint("rebalance", *self.partition_by)
+        self._adopt(rows.schema)
         tally = Tally(rows=F.count("*"))
-        (
-            tally.on(dealt)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
-            .parquet(self.path, mode=mode, partitionBy=list(self.partition_by), compression="snappy")
-        )
-        written = tally.get("rows", 0)
-        if written and not self.fixed_schema:
-            self.record_schema(dealt.schema)
+        self._save(tally.on(self._dealt(rows)), self.path, mode)
+        if written := tally.get("rows", 0):
+            self.record_schema(rows.schema)
         return written
 
     def _publish(self, stage: Location) -> None:
-        """Put staged rows in place of their partitions. This can be repeated until the stage is marked published."""
+        """Make the renames that a stage notes. This can be repeated until the note itself is renamed."""
         note = (stage / _READY).read_json()
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet((stage / "rows").path)
-        self._write(rows, "overwrite")
-        # An overwrite leaves a partition alone unless it gets rows, so one that lost them all gets an empty file.
-        nothing = rows.drop(*self.partition_by).limit(0)
-        for partition in note["emptied"]:
-            if len(partition) == len(self.partition_by):
-                nothing.write.parquet(self._partition_folder(partition).path, mode="overwrite")
-        (stage / _READY).move_to(stage / "published.json")
+        retired = self.folder / "_retired" / stage.path.rpartition("/")[2]
+        moves = [(stage / "rows" / file, self.folder / file) for file in note["add"]]
+        moves += [(self.folder / file, retired / str(number)) for number, file in enumerate(note["retire"])]
+        if note["batch"]:
+            moves.append((stage / _READY, self.folder / f"_batches/{note['batch']}.json"))
+        else:
+            moves.append((stage / _READY, (retired if note["retire"] else stage) / "change.json"))
+        if note["add"]:
+            self.record_schema(StructType.fromJson(note["schema"]))
+        for folder in {target.path.rpartition("/")[0] for _, target in moves}:
+            Location(self.spark, folder).make_folder()
+        for source, target in moves:
+            if source.exists():
+                source.move_to(target)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows without partitions in place of those that an earlier call stored there, and read them back."""
+    table = Layer(rows.sparkSession, path, (), fixed_schema=rows.schema).as_dealt()
+    table.recover()
+    if not (table.is_empty() or (table.folder / "_staged").exists()):
+        raise FileExistsError(f"{path} holds files that this library didn't write")
+    table.rewrite(None, rows.schema, lambda _: rows)
+    return table.read()
 
 
 def bronze_layer(spark: SparkSession, path: str) -> Layer:
@@ -249,12 +327,13 @@ def silver_layer(spark: SparkSession, path: str) -> Layer:
 def gold_layer(spark: SparkSession, path: str) -> Layer:
     """Daily figures, by local year, month and town.
 
-    A partition has at most 31 rows, so a write is spent on opening files. It uses every core, however few the bytes.
+    A partition has at most 31 rows, so a write is spent on opening files. It uses every core, however few the bytes,
+    and more tasks as the silver that it is made from grows.
     """
     if not Location(spark, path).allows_accents():
         raise RuntimeError("Gold's folders are named after towns: start Spark in a UTF-8 locale, such as LANG=C.UTF-8")
 
     def over_all_cores(rows: DataFrame) -> DataFrame:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *GOLD_PARTITION)
+        return rows.repartition(task_count(spark, scanned_bytes(rows)), *GOLD_PARTITION)
 
     return Layer(spark, path, GOLD_PARTITION, sort_by=("data_local",), fixed_schema=GOLD, layout=over_all_cores)

@@ -72,7 +72,7 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 class WorkingTables:
-    """The intermediate tables of one job, which all go when its `with` block ends."""
+    """The intermediate tables of one job, which go when its `with` block ends, or else with the application."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._folder = own_scratch_folder(spark, purpose)

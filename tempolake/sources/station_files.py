@@ -36,8 +36,8 @@ def block_hash() -> Column:
 
 
 def scatter_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks that hold text, dealt evenly to all cores for parsing."""
-    return blocks.where("text <> ''").repartition(blocks.sparkSession.sparkContext.defaultParallelism, block_hash())
+    """The blocks that hold text, dealt by their size to tasks for parsing."""
+    return blocks.where("text <> ''").hint("rebalance")
 
 
 def _other_positions(headers: Column) -> Column:
@@ -87,19 +87,30 @@ def bronze_rows(blocks: DataFrame) -> DataFrame:
 
 
 def entry_outcomes(blocks: DataFrame) -> DataFrame:
-    """One row per entry with its `outcome`, the `data_rows` it gives to bronze, and its `header`.
+    """One row per entry with its `outcome`, the `data_rows` it gives to bronze, its `preamble` and `header`.
 
-    A readable entry is `ok` or `empty`; every other outcome is the entry's state.
+    An entry whose blocks are all readable is `ok` or `empty`; every other outcome is the entry's state.
     """
     usable = F.filter(
         F.split("text", "\n"),
         lambda line: _is_filled(line) & (count_fields(line) <= F.col("header_fields")),
     )
-    outcome = "CASE WHEN state <> 'readable' THEN state WHEN data_rows > 0 THEN 'ok' ELSE 'empty' END"
     return (
         blocks.withColumn("header_fields", count_fields(F.col("header")))
         .withColumn("block_rows", F.when(F.col("header_fields").isNotNull(), F.size(usable)).otherwise(0))
-        .groupBy(*ENTRY_KEY, "archive_year", "entry_name", "state", "header")
-        .agg(F.sum("block_rows").alias("data_rows"))
-        .selectExpr(*ENTRY_KEY, "archive_year", "entry_name", f"{outcome} AS outcome", "data_rows", "header")
+        .groupBy(*ENTRY_KEY, "archive_year", "entry_name")
+        .agg(
+            F.expr("max(nullif(state, 'readable')) AS problem"),
+            F.expr("struct(sum(block_rows) AS data_rows, first(preamble) AS preamble, first(header) AS header) AS read"),
+        )
+        .withColumn("read", F.when(F.isnull("problem"), F.col("read")))
+        .selectExpr(
+            *ENTRY_KEY,
+            "archive_year",
+            "entry_name",
+            "coalesce(problem, if(read.data_rows > 0, 'ok', 'empty')) AS outcome",
+            "coalesce(read.data_rows, 0) AS data_rows",
+            "read.preamble",
+            "read.header",
+        )
     )

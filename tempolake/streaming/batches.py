@@ -6,17 +6,21 @@ own partitions or is a merge that changes nothing the second time, so rows are n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Iterable
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import Month
+from tempolake.operators.joins import sized
 from tempolake.operators.tally import Tally
 from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import materialized
+from tempolake.sources.scratch import WorkingTables
 
 MONTH = ("ano", "mes")
 
@@ -44,25 +48,53 @@ def with_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.selectExpr("*", f"year({time}) AS ano", f"month({time}) AS mes")
 
 
-@contextmanager
-def kept_with_months(rows: DataFrame) -> Iterator[tuple[DataFrame, list[Month]]]:
-    """Rows that have the columns of `MONTH`, computed once for the length of a block, and their months."""
-    tally = Tally(months=F.collect_set(F.struct(*MONTH)))
-    with materialized(tally.on(rows), "batch") as kept:
-        yield kept, sorted(map(tuple, tally.get("months", [])))
+def months_of(days: Iterable[date]) -> set[Month]:
+    return {(day.year, day.month) for day in days}
 
 
-def history_layer(spark: SparkSession, path: str) -> Layer:
-    """Rows that a later batch may need, by month and by the batch that brought them.
+class DayTally(Tally):
+    """The calendar days that a time or date column of the observed rows falls on."""
 
-    A late row may come after any time, so there is no watermark by which a state store could forget.
-    On storage, history costs no executor memory and a batch reads only the months it touches.
-    """
-    return Layer(spark, path, (*MONTH, "batch_id"))
+    def __init__(self, time: str) -> None:
+        super().__init__(days=F.collect_set(F.col(time).cast("date").cast("string")))
+
+    def days(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self.get("days", [])))
+
+
+def kept_with_days(rows: DataFrame, time: str, work: WorkingTables) -> tuple[DataFrame, list[date]]:
+    """Rows computed once and `sized` for joins, and the days of their `time`."""
+    tally = DayTally(time)
+    return sized(*work.store_and_count(tally.on(rows))), tally.days()
 
 
-def remember(history: Layer, rows: DataFrame, time: str, batch_id: int) -> list[Month]:
-    """Store a batch's rows in a `history_layer`, and return the months they fall into."""
-    tally = Tally(months=F.collect_set(F.struct(*MONTH)))
-    history.replace(tally.on(with_month(rows, time).withColumn("batch_id", F.lit(batch_id).cast("long"))))
-    return sorted(map(tuple, tally.get("months", [])))
+@dataclass(frozen=True)
+class History:
+    """Rows that a later batch may need, stored by the month of their `time` and by the batch that brought them.
+
+    A late row may come after any time, so there is no watermark by which a state store could forget. On storage,
+    history costs no executor memory. A batch lists only the months of the days that it needs, and skips
+    their other days by the statistics in the files.
+    """
+
+    spark: SparkSession
+    path: str
+    time: str
+
+    @property
+    def _layer(self) -> Layer:
+        return Layer(self.spark, self.path, (*MONTH, "batch_id"), sort_by=("history_day",))
+
+    def remember(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store a batch's rows in place of those of an earlier attempt, and return their days."""
+        tally = DayTally(self.time)
+        place = {"batch_id": F.lit(batch_id).cast("long"), "history_day": F.col(self.time).cast("date")}
+        self._layer.replace(tally.on(with_month(rows, self.time).withColumns(place)))
+        return tally.days()
+
+    def recall(self, schema: StructType, days: Collection[date], batch_id: int | None = None) -> DataFrame:
+        """The rows of some days, from one batch or from all."""
+        partitions = [month if batch_id is None else (*month, batch_id) for month in months_of(days)]
+        rows = self._layer.read_as(StructType([*schema]).add("history_day", "date"), partitions)
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        return rows.where(f"history_day IN ({listed})").drop("history_day")

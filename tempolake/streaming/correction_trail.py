@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from tempolake.functions.numbers import metric_position
 from tempolake.operators.dedup import keep_first
+from tempolake.operators.joins import sized
 from tempolake.schema import METRICS, SILVER_KEY
 from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import scratch_folder
+from tempolake.sources.scratch import WorkingTables, scratch_folder
 from tempolake.sources.tables import read_silver, read_table
-from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, remember, with_month
+from tempolake.streaming.batches import History, for_each_batch, kept_with_days
 from tempolake.streaming.replay import Feed
 
 _CORRECTION = ("correction_id", *SILVER_KEY, "metric", "new_value", "issued_at")
@@ -22,20 +23,13 @@ _TRAIL = """correction_id long, source_file string, timestamp_local timestamp_nt
 
 
 def _trail(spark: SparkSession, job_dir: str) -> Layer:
-    return Layer(spark, f"{job_dir}/trail", MONTH)
+    """What each batch found out. A correction enters as unmatched, and once more when it has found its reading."""
+    return Layer(spark, f"{job_dir}/trail", ("batch_id",))
 
 
-def match_corrections(corrections: DataFrame, readings: DataFrame, within_days: int) -> DataFrame:
-    """Each correction once, with the `old_value` of its reading if that exists and isn't too long ago."""
-    in_time = f"issued_at BETWEEN timestamp_local AND timestamp_local + INTERVAL {within_days:d} DAYS"
-    revised = readings.join(corrections.select(*SILVER_KEY).distinct(), list(SILVER_KEY), "semi")
-    return (
-        keep_first(corrections.select(*_CORRECTION), ["correction_id"], ["issued_at"])
-        .join(revised.select(*SILVER_KEY, F.array(*METRICS).alias("old_values")), list(SILVER_KEY), "left")
-        .withColumn("matched", F.expr(f"old_values IS NOT NULL AND {in_time}"))
-        .withColumn("old_value", F.when(F.col("matched"), F.get("old_values", metric_position())))
-        .drop("old_values")
-    )
+def _matches(corrections: DataFrame, readings: DataFrame) -> DataFrame:
+    old_value = F.get(F.array(*METRICS), metric_position()).alias("old_value")
+    return readings.join(corrections, list(SILVER_KEY)).select(*_CORRECTION, F.lit(True).alias("matched"), old_value)
 
 
 def correction_trail_stream(
@@ -44,30 +38,37 @@ def correction_trail_stream(
     """Keep the trail in `job_dir` current. A correction stands there as unmatched until its reading comes.
 
     A stream-stream outer join would need watermarks, and those would drop whatever arrives late.
+    Instead, a batch looks up the days of its timely corrections among the readings, and the days of its readings
+    among the corrections that had to wait. Nothing stored is ever rewritten.
     """
-    history, trail = history_layer(silver.sparkSession, f"{job_dir}/readings"), _trail(silver.sparkSession, job_dir)
+    spark = silver.sparkSession
+    history, waiting = (History(spark, f"{job_dir}/{name}", "timestamp_local") for name in ("readings", "waiting"))
+    in_time = f"issued_at BETWEEN timestamp_local AND timestamp_local + INTERVAL {within_days:d} DAYS"
     readings = silver.select(*SILVER_KEY, *METRICS)
     used = corrections.where((F.col("change_kind") == "set") & F.col("metric").isin(*METRICS)).select(*_CORRECTION)
 
     def extend_trail(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("correction_id IS NULL").select(*readings.columns)
-        issued = with_month(batch.where("correction_id IS NOT NULL").select(*_CORRECTION), "timestamp_local")
-        issued_months = map(tuple, issued.select(*MONTH).distinct().collect())
-        months = {*issued_months, *trail.existing(remember(history, arrived, "timestamp_local", batch_id))}
-        known = history.read_as(readings.schema, months)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            entries = stored.select(*issued.columns).union(issued)
-            return with_month(match_corrections(entries, known, within_days), "timestamp_local")
-
-        trail.rewrite(months, issued.schema, merge)
+        arrived_days = history.remember(batch.where("correction_id IS NULL").select(*readings.columns), batch_id)
+        with WorkingTables(spark, "trail-batch") as work:
+            issued = work.store(batch.where("correction_id IS NOT NULL").select(*_CORRECTION).distinct())
+            timely, days = kept_with_days(issued.where(in_time), "timestamp_local", work)
+            awaiting = sized(*work.store_and_count(waiting.recall(used.schema, arrived_days)))
+            found, count = work.store_and_count(
+                _matches(timely, history.recall(readings.schema, days)).union(
+                    _matches(awaiting, history.recall(readings.schema, arrived_days, batch_id))
+                )
+            )
+            waiting.remember(issued.where(in_time).join(sized(found, count), "correction_id", "anti"), batch_id)
+            entries = found.unionByName(issued.withColumn("matched", F.lit(False)), allowMissingColumns=True)
+            _trail(spark, job_dir).replace(entries.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     return for_each_batch(readings.unionByName(used, allowMissingColumns=True), extend_trail, f"{job_dir}/progress")
 
 
 def read_correction_trail(spark: SparkSession, job_dir: str) -> DataFrame:
     """One row per correction so far, with the old value if it has found its reading."""
-    return _trail(spark, job_dir).read_as(StructType.fromDDL(_TRAIL))
+    entries = _trail(spark, job_dir).read_as(StructType.fromDDL(_TRAIL))
+    return keep_first(entries, ["correction_id"], [F.desc("matched")])
 
 
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ only slots are chained, and a town has eight a day however many stations it has.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,9 +19,9 @@ from tempolake.functions.text import town_label
 from tempolake.operators.series import number_runs
 from tempolake.schema import AIR
 from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import scratch_folder
+from tempolake.sources.scratch import WorkingTables, scratch_folder
 from tempolake.sources.tables import read_silver
-from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, kept_with_months, remember, with_month
+from tempolake.streaming.batches import MONTH, History, for_each_batch, kept_with_days, months_of
 from tempolake.streaming.replay import Feed
 
 PAUSE = 3 * HOUR
@@ -30,9 +32,19 @@ _EPISODES = """municipio string, start_time timestamp_ntz, end_time timestamp_nt
 
 
 def _episodes(spark: SparkSession, job_dir: str) -> Layer:
+    """An episode is stored in every month that it reaches into, so a batch finds it in its own months."""
     return Layer(spark, f"{job_dir}/episodes", MONTH)
 
 
+def _as_stored(episodes: DataFrame) -> DataFrame:
+    months = F.expr("sequence(12 * year(start_time) + month(start_time), 12 * year(end_time) + month(end_time))")
+    return (
+        episodes.withColumns({"slot": slot(micros("start_time"), PAUSE), "month_no": F.explode(months)})
+        .selectExpr("*", "int((month_no - 1) DIV 12) AS ano", "(month_no - 1) % 12 + 1 AS mes")
+        .drop("month_no")
+    )
+
+
 def _station_slots(hot: DataFrame) -> DataFrame:
     """Hot readings summed per town, slot and station."""
     return hot.groupBy("municipio", slot(micros(), PAUSE).alias("slot"), "station_id").agg(
@@ -70,28 +82,27 @@ def _slots_to_revise(arrived: DataFrame, episodes: DataFrame) -> DataFrame:
     reached = episodes.withColumn("slot", F.explode(span)).join(beside, _SLOT, "semi")
     reached = reached.select("municipio", "start_time", "end_time").distinct()
     slots = arrived.union(reached.select("municipio", F.explode(span)))
-    return with_month(slots.withColumn("slot_start", from_micros(F.col("slot"))), "slot_start")
+    return slots.withColumn("slot_start", from_micros(F.col("slot")))
 
 
 def heat_episode_stream(silver: DataFrame, job_dir: str, least_degrees: float = 33.0) -> DataStreamWriter:
     """Keep the episodes in `job_dir` current. A batch works out anew only those that its rows touch."""
     spark = silver.sparkSession
-    history, episodes = history_layer(spark, f"{job_dir}/hot_slots"), _episodes(spark, job_dir)
+    history, episodes = History(spark, f"{job_dir}/hot_slots", "first_time"), _episodes(spark, job_dir)
 
     def revise_episodes(batch: DataFrame, batch_id: int) -> None:
-        months = remember(history, _station_slots(batch), "first_time", batch_id)
-        if not months:
+        slots = _station_slots(batch)
+        if not (days := history.remember(slots, batch_id)):
             return
-        arrived = history.read(months).where(F.col("batch_id") == batch_id).select(*_SLOT).distinct()
+        arrived = history.recall(slots.schema, days, batch_id).select(*_SLOT).distinct()
         episodes.recover()
-        with kept_with_months(_slots_to_revise(arrived, read_heat_episodes(spark, job_dir))) as (scope, months):
-            revised = with_month(_chain_slots(history.read(months).join(scope, _SLOT, "semi")), "start_time")
-
-            def merge(stored: DataFrame) -> DataFrame:
-                kept = stored.withColumn("slot", slot(micros("start_time"), PAUSE)).join(scope, _SLOT, "anti")
-                return revised.unionByName(kept.drop("slot"))
-
-            episodes.rewrite(months, revised.schema, merge)
+        nearby = months_of(day + timedelta(step) for day in days for step in (-1, 0, 1))
+        touched = _slots_to_revise(arrived, episodes.read_as(StructType.fromDDL(_EPISODES), nearby))
+        with WorkingTables(spark, "heat-batch") as work:
+            scope, days = kept_with_days(touched, "slot_start", work)
+            scope = scope.select(*_SLOT)
+            revised = _chain_slots(history.recall(slots.schema, days).join(scope, _SLOT, "semi"))
+            episodes.upsert(_as_stored(revised), scope, episodes.files_holding(scope, months_of(days)))
 
     hot = silver.where(is_finite(AIR) & (F.col(AIR) >= least_degrees) & F.isnotnull("municipio"))
     hot = hot.select(town_label().alias("municipio"), "station_id", "timestamp_local", AIR)
@@ -100,7 +111,8 @@ def heat_episode_stream(silver: DataFrame, job_dir: str, least_degrees: float =
 
 def read_heat_episodes(spark: SparkSession, job_dir: str) -> DataFrame:
     """One row per episode so far, those that may still go on included."""
-    return _episodes(spark, job_dir).read_as(StructType.fromDDL(_EPISODES))
+    copies = _episodes(spark, job_dir).read_as(StructType.fromDDL(f"{_EPISODES}, ano int, mes int"))
+    return copies.where("ano = year(start_time) AND mes = month(start_time)").drop(*MONTH)
 
 
 def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

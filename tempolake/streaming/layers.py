@@ -8,45 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tempolake.operators.rollup import to_gold
-from tempolake.plans.bronze import in_years
+from tempolake.operators.joins import sized
+from tempolake.operators.rollup import add_up_totals, day_totals, published_days
+from tempolake.plans.bronze import in_years, ingest
 from tempolake.plans.lake import Lake
 from tempolake.plans.merges import add_load
-from tempolake.schema import BRONZE, BRONZE_PARTITION, GOLD, GOLD_KEY, GOLD_PARTITION, SILVER
+from tempolake.schema import BRONZE, GOLD, GOLD_KEY, GOLD_PARTITION, SILVER
 from tempolake.settings import DEFAULTS, Settings
-from tempolake.sources.archives import list_entries, read_blocks
-from tempolake.sources.files import one_listing_task_per_core
-from tempolake.sources.landing import land_archives, watch_landing
+from tempolake.sources.files import Location, one_listing_task_per_core
+from tempolake.sources.landing import as_archives, land_archives, watch_landing
 from tempolake.sources.layers import bronze_layer, gold_layer, silver_layer
-from tempolake.sources.scratch import scratch_folder
-from tempolake.sources.station_files import PROBLEMS, bronze_rows, scatter_blocks
+from tempolake.sources.scratch import WorkingTables, scratch_folder
 from tempolake.sources.tables import read_archives, read_bronze, read_silver
-from tempolake.streaming.batches import catch_up, for_each_batch, kept_with_months
+from tempolake.streaming.batches import History, catch_up, for_each_batch, months_of, with_month
 from tempolake.streaming.replay import DELIVERIES, Feed
 
 
-def bronze_streams(
+def bronze_stream(
     spark: SparkSession, lake: Lake, checkpoint_dir: str, settings: Settings = DEFAULTS, archives_per_batch: int = 1000
-) -> list[DataStreamWriter]:
-    """Two jobs on the landing folder: one appends each new archive to bronze, one reports the bad ones.
-
-    Spark's file sink logs which files belong to the layer, so it can't share one with batch ingestion.
-    """
-    layer = bronze_layer(spark, lake.bronze)
+) -> DataStreamWriter:
+    """Add each newly landed archive to bronze once, and report its entries as the batch stage does."""
+    layer = bronze_layer(spark, lake.bronze).as_dealt()
+    layer.recover()
     if not (layer.is_empty() or layer.is_stream_sink()):
-        raise ValueError(f"Batches wrote {lake.bronze}, and a stream's log would hide their rows")
-    archives = watch_landing(spark, lake.landing, settings.years, archives_per_batch)
-    rows = bronze_rows(scatter_blocks(read_blocks(archives, settings.name_filter)))
-    problems = list_entries(archives, settings.name_filter).where(F.col("state").isin(*PROBLEMS))
-    layer.record_schema(rows.schema)
-    return [
-        rows.writeStream.partitionBy(*BRONZE_PARTITION)
-        .format("parquet")
-        .options(path=lake.bronze, compression="snappy", checkpointLocation=f"{checkpoint_dir}/rows"),
-        problems.drop("preamble", "header")
-        .writeStream.format("parquet")
-        .options(path=f"{lake.reports}/bad_archives", checkpointLocation=f"{checkpoint_dir}/bad_archives"),
-    ]
+        raise ValueError(f"Batches wrote {lake.bronze}, and a stream would add their archives again")
+
+    def add_archives(files: DataFrame, batch_id: int) -> None:
+        stream_id = (Location(spark, checkpoint_dir) / "metadata").read_json()["id"]
+        if layer.has_batch(batch := f"{stream_id}-{batch_id}"):
+            return
+        archives = as_archives(files, lake.landing, files.agg(F.sum("length")).first()[0] or 0)
+        ingest(archives, lake.reports, settings.name_filter, lambda rows: layer.swap_files([], rows, batch=batch))
+
+    landed = watch_landing(spark, lake.landing, settings.years, archives_per_batch)
+    return for_each_batch(landed, add_archives, checkpoint_dir)
 
 
 def silver_stream(
@@ -66,27 +61,31 @@ def gold_stream(
 ) -> DataStreamWriter:
     """Upsert the days that each batch of a silver stream changes.
 
-    Spark's state holds one row of exact, unrounded totals per town and day, so any day can be revised.
+    Each batch's exact, unrounded totals per town and day are kept beside the checkpoint, so any day
+    can be revised, and the stream itself has no state.
     """
     layer = gold_layer(silver.sparkSession, gold_dir)
+    history = History(silver.sparkSession, f"{checkpoint_dir}/day_totals", "data_local")
 
-    def upsert_days(batch: DataFrame, _: int) -> None:
-        with kept_with_months(batch) as (days, months):
-            towns = days.select(*GOLD_PARTITION).distinct()
-
-            def merge(stored: DataFrame) -> DataFrame:
-                return days.unionByName(stored.join(towns, towns.columns, "semi").join(days, list(GOLD_KEY), "anti"))
-
-            layer.rewrite(months, GOLD, merge)
+    def upsert_days(batch: DataFrame, batch_id: int) -> None:
+        totals = day_totals(batch, settings.gold_rules)
+        if not (days := history.remember(totals, batch_id)):
+            return
+        with WorkingTables(layer.spark, "gold-batch") as work:
+            keys = sized(*work.store_and_count(history.recall(totals.schema, days, batch_id).select(*GOLD_KEY)))
+            known = history.recall(totals.schema, days).join(keys, list(GOLD_KEY), "semi")
+            files = layer.files_holding(with_month(keys, "data_local").select(*GOLD_PARTITION), months_of(days))
+            others = layer.read_files(files).join(keys, list(GOLD_KEY), "anti")
+            layer.swap_files(files, published_days(add_up_totals(known), settings.gold_rules).unionByName(others))
 
-    return for_each_batch(to_gold(silver, settings.gold_rules), upsert_days, checkpoint_dir, "update")
+    return for_each_batch(silver, upsert_days, checkpoint_dir)
 
 
 def ingest_new_archives(spark: SparkSession, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Take the archives that have landed since the last call through bronze into silver, and stop."""
     progress_dir = f"{lake.reports}/_streams"
     with one_listing_task_per_core(spark):
-        catch_up(bronze_streams(spark, lake, f"{progress_dir}/bronze", settings))
+        catch_up([bronze_stream(spark, lake, f"{progress_dir}/bronze", settings)])
         layer = bronze_layer(spark, lake.bronze)
         if not layer.is_empty():
             bronze = spark.readStream.schema(layer.read().schema).parquet(lake.bronze)
@@ -97,9 +96,9 @@ def stream_archives_to_bronze(spark: SparkSession, data_dir: str, settings: Sett
     """Land the downloaded archives, ingest them as a stream of several batches and return bronze."""
     lake = Lake.temporary(spark)
     landed = land_archives(in_years(read_archives(spark, data_dir), settings.years), lake.landing)
-    jobs = bronze_streams(spark, lake, scratch_folder(spark, "progress"), settings, math.ceil(landed / DELIVERIES) or 1)
+    job = bronze_stream(spark, lake, scratch_folder(spark, "progress"), settings, math.ceil(landed / DELIVERIES) or 1)
     with one_listing_task_per_core(spark):
-        catch_up(jobs)
+        catch_up([job])
     return bronze_layer(spark, lake.bronze).read_as(BRONZE)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tempolake.functions.clock import local_date, with_adjacent
+from tempolake.functions.clock import local_date
 from tempolake.functions.exact import exact_sum
 from tempolake.functions.numbers import is_finite
 from tempolake.schema import RAIN
 from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import scratch_folder
+from tempolake.sources.scratch import WorkingTables, scratch_folder
 from tempolake.sources.tables import read_silver
-from tempolake.streaming.batches import MONTH, for_each_batch, history_layer, kept_with_months, remember, with_month
+from tempolake.streaming.batches import MONTH, History, for_each_batch, kept_with_days, months_of, with_month
 from tempolake.streaming.replay import Feed
 
 _DAY = ["station_id", "day"]
@@ -45,15 +45,24 @@ def wet_windows(readings: DataFrame, least_mm: int) -> DataFrame:
     )
 
 
+def _shifted(days: DataFrame, *steps: int) -> DataFrame:
+    return days.withColumn("day", F.explode(F.array(*(F.col("day") + step for step in steps))))
+
+
+def _on_days(rows: DataFrame, time: str, days: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.col(time).cast("date")).join(days, _DAY, "semi")
+
+
 def _days_to_revise(readings: DataFrame, batch_id: int, least_mm: int) -> DataFrame:
     """The station days on which a window may start that holds a row of the batch and reaches `least_mm`.
 
     Such a window lies within that day and the next, whose values can only add up to more than its own.
     """
+    days = readings.groupBy(*_DAY).agg(
+        F.sum(F.greatest(RAIN, F.lit(0.0))).alias("at_most"), F.max("batch_id").alias("batch_id")
+    )
     return (
-        readings.groupBy("station_id", local_date())
-        .agg(F.sum(F.greatest(RAIN, F.lit(0.0))).alias("at_most"), F.max("batch_id").alias("batch_id"))
-        .withColumn("day", F.expr("explode(array(data_local - 1, data_local))"))
+        _shifted(days, -1, 0)
         .groupBy(*_DAY)
         .agg(F.sum("at_most").alias("at_most"), F.max("batch_id").alias("batch_id"))
         .where((F.col("batch_id") == batch_id) & (F.col("at_most") >= least_mm * (1 - 1e-9)))
@@ -62,26 +71,23 @@ def _days_to_revise(readings: DataFrame, batch_id: int, least_mm: int) -> DataFr
 
 
 def rain_alert_stream(silver: DataFrame, job_dir: str, least_mm: int = 30) -> DataStreamWriter:
-    """Keep the alerts in `job_dir` current. A batch works out anew just the wet station days around its rows."""
-    history, alerts = history_layer(silver.sparkSession, f"{job_dir}/rain"), _alerts(silver.sparkSession, job_dir)
-
-    def on_days(rows: DataFrame, time: str, days: DataFrame, how: str = "semi") -> DataFrame:
-        return rows.withColumn("day", F.col(time).cast("date")).join(days, _DAY, how).drop("day")
+    """Keep the alerts in `job_dir` current. A batch reads just its own station days and those next to them."""
+    spark = silver.sparkSession
+    history, alerts = History(spark, f"{job_dir}/rain", "timestamp_local"), _alerts(spark, job_dir)
 
     def revise_alerts(batch: DataFrame, batch_id: int) -> None:
-        arrived_months = remember(history, batch, "timestamp_local", batch_id)
-        if not arrived_months:
+        if not (dates := history.remember(batch, batch_id)):
             return
-        readings = history.read(with_adjacent(arrived_months))
-        with kept_with_months(with_month(_days_to_revise(readings, batch_id, least_mm), "day")) as (days, months):
-            covered = days.withColumn("day", F.expr("explode(array(day, day + 1))"))
-            windows = wet_windows(on_days(readings, "timestamp_local", covered), least_mm)
-            revised = with_month(on_days(windows, "window_start", days), "window_start")
-            alerts.rewrite(
-                months,
-                revised.schema,
-                lambda stored: revised.unionByName(on_days(stored, "window_start", days, "anti")),
-            )
+        arrived = history.recall(batch.schema, dates, batch_id).select("station_id", local_date()).toDF(*_DAY)
+        with WorkingTables(spark, "rain-batch") as work:
+            around, dates = kept_with_days(_shifted(arrived, -1, 0, 1).distinct(), "day", work)
+            readings = history.recall(StructType([*batch.schema]).add("batch_id", "long"), dates)
+            wet = _days_to_revise(_on_days(readings, "timestamp_local", around), batch_id, least_mm)
+            days, dates = kept_with_days(wet, "day", work)
+            if dates:
+                windows = wet_windows(_on_days(readings, "timestamp_local", _shifted(days, 0, 1)), least_mm)
+                revised = with_month(_on_days(windows, "window_start", days), "window_start")
+                alerts.upsert(revised, days, alerts.files_holding(days, months_of(dates)))
 
     rain = silver.where(is_finite(RAIN)).select("station_id", "timestamp_local", RAIN)
     return for_each_batch(rain, revise_alerts, f"{job_dir}/progress")

@@ -62,3 +62,11 @@ def data_files(folder) -> set[str]:
 
 def codecs_of(folder) -> set[str]:
     return {pq.read_metadata(Path(folder, file)).row_group(0).column(0).compression for file in data_files(folder)}
+
+
+def spoil(folder, pattern: str) -> None:
+    """Overwrite the Parquet files whose path holds `pattern`, so that reading one would fail."""
+    files = [path for path in Path(folder).rglob("*.parquet") if pattern in str(path)]
+    assert files
+    for path in files:
+        path.write_text("spoilt by the test")

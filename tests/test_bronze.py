@@ -1,6 +1,8 @@
 """Stage 1 and the landing folder. All archives here, the broken ones too, are made up for the tests."""
 
+import hashlib
 import io
+import zipfile
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from tempolake.plans.bronze import build_bronze
 from tempolake.schema import AIR, BRONZE, METRICS, RAIN
 from tempolake.settings import DEFAULTS, year_window
 from tempolake.sources import archives
-from tempolake.sources.landing import download_archives, land_archives, read_landing
+from tempolake.sources.landing import download_archives, land_archives, new_requests, read_landing, url_source
 from tempolake.sources.layers import bronze_layer
 from tempolake.sources.station_files import OTHER_CELLS, bronze_rows, entry_outcomes
 from tempolake.sources.tables import read_archives
@@ -77,7 +79,7 @@ def test_large_archives_are_shared_among_tasks_with_the_same_result(spark, made_
     landing = str(tmp_path / "landing zone")
     land_archives(read_archives(spark, made_up_dir), landing)
     shared = read_landing(spark, landing, None, task_bytes=400)
-    assert shared.where("archive_id = 1 AND zip_bytes IS NULL").count() > 3
+    assert shared.where("archive_id = 1").count() > 3
     whole = entry_outcomes(archives.read_blocks(read_landing(spark, landing, None)))
     assert_same_rows(entry_outcomes(archives.read_blocks(shared)), rows_of(whole))
 
@@ -93,10 +95,37 @@ def test_failing_storage_is_not_taken_for_a_corrupt_archive():
         list(archives._entry_blocks(archives._StoredFile(FailingDisk(zipped())), 0, 1, "", None))
 
 
-def test_a_failed_download_leaves_a_note(spark, lake, tmp_path):
+def test_an_entry_is_inflated_once(monkeypatch):
+    content, opened, open_entry = made_up.year_archive(2024), [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *arguments: opened.append(1) or open_entry(*arguments))
+    assert [block["state"] for block in archives._entry_blocks(io.BytesIO(content), 0, 1, "", 1000)] == ["readable"]
+    assert len(opened) == 1
+
+
+def test_the_report_and_the_rows_come_from_one_reading_of_the_archives(spark, lake):
+    land(lake, "2024.zip", made_up.year_archive(2024))
+    blocks = archives.read_blocks(read_landing(spark, lake.landing, None))
+    land(lake, "2024.zip", b"spoilt after the first reading")
+    assert bronze_rows(blocks).count() == entry_outcomes(blocks).first().data_rows == 6
+
+
+def test_a_long_entry_whose_checksum_fails_at_its_end_gives_no_rows(spark, lake):
+    long = station_file(*["2024/01/01;0;1;2;"] * 80_000, "last line")
+    content = zipped(("A_NE_PB_.CSV", long), ("B_NE_PB_.CSV", station_file("1;2")), compression=zipfile.ZIP_STORED)
+    land(lake, "2024.zip", content.replace(b"last line", b"lost line"))
+    report = ingest(spark, lake)
+    assert (report.rows, report.problems) == (1, {"damaged": 1})
+    assert_same_rows(bronze_layer(spark, lake.bronze).read().select("source_file"), [("B_NE_PB_.CSV",)])
+
+
+def test_a_failed_download_states_its_cause_in_the_report_and_a_note(spark, lake, tmp_path):
     content = made_up.year_archive(2024, "1;20")
     (tmp_path / "2024.bin").write_bytes(content)
-    downloads = download_archives(spark, tmp_path.as_uri() + "/{year}.bin", year_window(2024, 2))
-    assert land_archives(downloads, lake.landing) == 2
-    assert {file.name for file in Path(lake.landing).iterdir()} == {"2023.missing", "2024.zip"}
-    assert Path(lake.landing, "2024.zip").read_bytes() == content
+    source = url_source(tmp_path.as_uri() + "/{year}.bin")
+    report = download_archives(new_requests(spark, year_window(2024, 2)), source, lake.landing)
+    failed, landed = report.orderBy("archive_year").collect()
+    note, archive = sorted(Path(lake.landing).iterdir())
+    assert (note.name, archive.name) == (f"2023_{failed.archive_id}.missing", f"2024_{landed.archive_id}.zip")
+    assert failed.outcome == "failed" and "No such file" in failed.failure_reason == note.read_text()
+    assert landed[2:] == ("landed", len(content), hashlib.sha256(content).hexdigest(), None)
+    assert archive.read_bytes() == content

@@ -10,6 +10,7 @@ import pytest
 
 from tempolake.catalog import QUERIES
 from tempolake.cli import main
+from tempolake.network.station_days import read_station_links, report_station_days
 from tempolake.plans.chain import BRONZE_STAGE, GOLD_STAGE, SILVER_STAGE, StageFailed, run_chain
 from tempolake.schema import AIR, RAIN
 from tempolake.settings import DEFAULTS
@@ -111,10 +112,44 @@ def test_streaming_adds_only_new_archives_and_keeps_batches_out(spark, lake, tmp
     assert data_files(lake.bronze) == bronze_files
 
 
+@pytest.mark.parametrize("command", ["stream", "run"])
+def test_a_repeated_download_brings_its_new_lines_and_its_revisions(spark, lake, tmp_path, command):
+    options, first = ["--last-year", "2024", "--years", "1"], made_up.new_year_lines(2024, "1;20")
+    second = [line.replace("/01;", f"/{day};").replace(";1;", ";2;") for day in ("01", "02") for line in first]
+    for lines in (first, second):
+        (tmp_path / "2024.bin").write_bytes(made_up.zipped(("R_NE_PB_.csv", made_up.station_file(*lines))))
+        assert main(["download", str(tmp_path), tmp_path.as_uri() + "/{year}.bin", *options]) == 0
+        assert main([command, str(tmp_path), *options]) == 0
+    assert_same_rows(silver_layer(spark, lake.silver).read().groupBy(RAIN).count(), [(2.0, 12)])
+
+
+def test_archives_become_a_report_per_station_through_a_linked_silver_layer(spark, lake):
+    uncoded = [line.replace("K1", "") for line in made_up.PREAMBLE]
+    files = [
+        ("R_NE_PB_X9_a.csv", made_up.station_file("2024/01/01;1200;1;20;", "2024/01/01;1300;2;30;")),
+        ("R_NE_PB_k1_b.csv", made_up.station_file("2024/01/01;1300;4;22;", preamble=uncoded)),
+        ("d_d/R_NE_PB_Z7_c.csv", made_up.station_file("2024/01/01;0100;inf;5;", preamble=uncoded)),
+        ("R_NE_PB__d.csv", made_up.station_file("2024/01/01;0100;1;5;", preamble=uncoded)),
+    ]
+    for name in ("2024_1.zip", "2024_2.zip"):
+        land(lake, name, made_up.zipped(*files))
+    registry = [made_up.station(1, uf="PB"), made_up.station(2, uf="RN", station_code="K1")]
+    assert_same_rows(
+        report_station_days(spark, lake, made_up.frame(spark, "stations", registry), DEFAULTS),
+        [
+            ("K1", date(2024, 1, 1), 1, "PB", 2, None, None, 21.0, 5.0),
+            ("Z7", date(2023, 12, 31), None, None, 1, None, None, 5.0, None),
+        ],
+    )
+    assert_same_rows(silver_layer(spark, lake.silver).read().groupBy("station_id").count(), [(1, 3), (None, 2)])
+    problems = read_station_links(spark, lake).select("source_file", "problem").dropna()
+    assert_same_rows(problems, [(files[2][0], "unlisted_code"), (files[3][0], "no_code")])
+
+
 def test_streaming_refuses_the_bronze_of_a_batch(spark, lake, tmp_path):
     land(lake, "2024.zip", year_archive(2024))
     run_chain(spark, lake, stages=[BRONZE_STAGE])
-    with pytest.raises(ValueError, match="would hide their rows"):
+    with pytest.raises(ValueError, match="would add their archives again"):
         main(["stream", str(tmp_path)])
 
 

@@ -1,7 +1,7 @@
 """Stage 3: the daily figures, their rounding, and the stored mart."""
 
 import math
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from string import punctuation
@@ -15,6 +15,7 @@ from tempolake.operators.columns import MissingColumns
 from tempolake.operators.rollup import to_gold
 from tempolake.plans.gold import GoldReport, build_gold, publish_gold, read_gold_slice, refresh_gold_month
 from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, GOLD, GUST, HUMIDITY, METRICS, RADIATION, RAIN, WIND_SPEED
+from tempolake.sources.files import session_settings
 from tempolake.sources.layers import gold_layer, silver_layer
 from tests.comparing import assert_same_rows, codecs_of, data_files, rows_of
 from tests.made_up import reading, silver_frame
@@ -113,3 +114,36 @@ def test_a_slice_opens_only_the_files_of_its_town_and_months(spark, lake):
     assert served.columns == GOLD.names
     assert_same_rows(served.select("data_local"), [(date(2024, 1, 20),), (date(2024, 2, 5),)])
     assert read_gold_slice(spark, lake.gold, "Nowhere", date(2024, 1, 1), date(2024, 3, 31)).isEmpty()
+
+
+def foreign_silver(lake, times: pa.Array):
+    month = {"partition_year": [2023], "partition_month": [1]}
+    rows = pa.table({"timestamp_local": times, "municipio": ["A"], AIR: [20.0]} | month)
+    pq.write_to_dataset(rows, lake.silver, list(month))
+
+
+@pytest.mark.parametrize("unit", ["ns", "us"])
+@pytest.mark.parametrize("time", [datetime(2023, 1, 1, 1, tzinfo=UTC), datetime(2022, 12, 31, 1)])
+def test_instants_and_wall_clock_times_of_other_tools_fall_on_their_local_day(spark, lake, unit, time):
+    foreign_silver(lake, pa.array([time], pa.timestamp(unit, time.tzinfo and "America/Fortaleza")))
+    before = sorted(Path(lake.silver).rglob("*"))
+    for session_zone in ("UTC", "Asia/Tokyo"):
+        with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
+            build_gold(spark, lake.silver, lake.gold)
+            assert_same_rows(refresh_gold_month(spark, lake.silver, lake.gold, (2023, 1)), [(2022, 12, "A")])
+        assert_same_rows(gold_layer(spark, lake.gold).read().select("data_local"), [(date(2022, 12, 31),)])
+    assert sorted(Path(lake.silver).rglob("*")) == before
+
+
+@pytest.mark.parametrize("time", [1672534800000000000, "2023-01-01 01:00"])
+def test_a_time_that_is_no_timestamp_fails_before_anything_is_written(spark, lake, time):
+    foreign_silver(lake, pa.array([time]))
+    with pytest.raises(TypeError, match="no timestamp"):
+        build_gold(spark, lake.silver, lake.gold)
+    assert not Path(lake.gold).exists()
+
+
+def test_wall_clock_times_are_not_mixed_into_a_layer_of_instants(spark, lake):
+    foreign_silver(lake, pa.array([datetime(2023, 1, 1, 1, tzinfo=UTC)]))
+    with pytest.raises(TypeError, match="wall-clock"):
+        silver_layer(spark, lake.silver).append(silver_frame(spark, [reading("2023-01-05")]))

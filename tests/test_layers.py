@@ -1,14 +1,14 @@
 """Stored layers and scratch folders, with stops made up at the worst moments."""
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.sources.layers import Layer
-from tempolake.sources.scratch import materialized, scratch_folder
+from tempolake.sources.files import Location
+from tempolake.sources.layers import Layer, replace_table
+from tempolake.sources.scratch import LoopState, materialized, scratch_folder
 from tempolake.sources.tables import small_frame
 from tests.comparing import assert_same_rows, data_files
 
@@ -51,12 +51,36 @@ def test_columns_are_never_lost_when_later_rows_lack_them(spark, tmp_path):
     assert_same_rows(layer.read().select("name", "value", "other"), [("a", 1, None), ("c", None, 3)])
 
 
-def test_upsert_rewrites_only_contested_partitions(spark, layer):
+def test_upsert_rewrites_only_the_files_with_displaced_keys(spark, layer):
+    first = data_files(layer.path)
+    layer.append(frame(spark, [("e", 5, 1)]))
     before = data_files(layer.path)
     rows = frame(spark, [("a", 7, 1), ("d", 8, 2)])
-    layer.upsert(rows, [(1,), (2,)], displaced=rows.select("name").where("name = 'a'"), contested=[(1,)])
-    assert parts_of(before & data_files(layer.path)) == {"part=2"}
-    assert_same_rows(layer.read(), [("a", 7, 1), *ROWS[1:], ("d", 8, 2)])
+    layer.upsert(rows, rows.select("name"), layer.files_holding(rows.select("name"), [(1,), (2,)]))
+    assert before - data_files(layer.path) == {file for file in first if "part=1" in file}
+    assert_same_rows(layer.read(), [("a", 7, 1), *ROWS[1:], ("d", 8, 2), ("e", 5, 1)])
+
+
+def test_the_files_that_were_checked_are_the_ones_published(layer):
+    checked = set()
+    layer.rewrite(None, layer.read().schema, lambda rows: rows, lambda staged: checked.update(staged.inputFiles()))
+    assert {"/".join(file.split("/")[-2:]) for file in checked} == data_files(layer.path)
+
+
+def test_files_are_swapped_under_awkward_folder_names(spark, tmp_path):
+    names = ["a b", "100%", "São/João", "x[1]*{y}", "q+r=s", ""]
+    layer = Layer(spark, str(tmp_path / "my layer"), ("name",))
+    layer.replace(frame(spark, [(name, 1, 1) for name in names]))
+    rows = frame(spark, [(name, 2, 1) for name in names])
+    layer.upsert(rows, rows.select("name"), layer.files_holding(rows.select("name"), [(name,) for name in names]))
+    assert_same_rows(layer.read(), [(name, 2, 1) for name in names])
+
+
+def test_a_side_table_can_be_written_twice_but_not_over_foreign_files(spark, tmp_path):
+    for rows in (ROWS, [], ROWS[:1]):
+        assert_same_rows(replace_table(frame(spark, rows), str(tmp_path / "table")), rows)
+    with pytest.raises(FileExistsError):
+        replace_table(frame(spark, ROWS), str(tmp_path))
 
 
 def test_a_rewrite_can_empty_a_partition(layer):
@@ -76,13 +100,17 @@ def test_a_refused_rewrite_changes_nothing(layer):
     assert data_files(layer.path) == before
 
 
-def test_a_stop_after_the_old_partition_is_gone_loses_no_rows(layer, monkeypatch):
-    def stop_halfway(*_):
-        shutil.rmtree(Path(layer.path, "part=1"))
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_stop_between_any_two_renames_loses_and_doubles_no_rows(layer, monkeypatch, renames):
+    move_to, done = Location.move_to, []
+
+    def stop_halfway(source, target):
+        if len(done) == renames:
+            raise KeyboardInterrupt
+        done.append(move_to(source, target))
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Layer, "_write", stop_halfway)
+        patch.setattr(Location, "move_to", stop_halfway)
         layer.rewrite([(1,)], layer.read().schema, lambda rows: rows.withColumn("value", F.col("value") * 10))
     for _ in range(2):
         layer.recover()
@@ -106,3 +134,11 @@ def test_rows_kept_for_a_block_go_with_it(spark):
         folder = Path(kept.inputFiles()[0].removeprefix("file://")).parent
         assert folder.exists()
     assert not folder.exists()
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    state = LoopState("test")
+    first, _ = state.advance(frame(spark, ROWS))
+    second, count = state.advance(first.where("part = 1"))
+    assert count == 2 and not Path(first.inputFiles()[0].removeprefix("file://")).exists()
+    assert_same_rows(second, ROWS[:2])

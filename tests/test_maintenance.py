@@ -1,18 +1,26 @@
-"""Changing a stored silver layer: merges, incremental loads, corrections and compaction."""
+"""Changing a stored silver layer: merges, incremental loads, corrections, retractions and compaction."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.plans import compaction, merges
+from tempolake.operators import joins
+from tempolake.plans import compaction
 from tempolake.plans.compaction import CompactionMismatch, compact_silver
 from tempolake.plans.corrections import correct_silver
+from tempolake.plans.gold import build_gold
 from tempolake.plans.merges import load_new_rows, merge_delivery
-from tempolake.schema import AIR, RAIN, SILVER
+from tempolake.plans.retraction import retract_files
+from tempolake.plans.silver import build_silver
+from tempolake.schema import AIR, HUMIDITY, METRICS, RADIATION, RAIN, SILVER
+from tempolake.settings import DEFAULTS
 from tempolake.sources.files import Journal
-from tempolake.sources.layers import silver_layer
+from tempolake.sources.layers import Layer, bronze_layer, gold_layer, silver_layer
+from tempolake.streaming.layers import silver_stream
+from tempolake.streaming.replay import Feed
 from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.made_up import bronze_frame, correction, frame, raw_line, reading, silver_frame
 
@@ -34,9 +42,9 @@ def line(source_line, day, air, ingested_at=datetime(2024, 6, 1)):
     return raw_line(source_line, day, "1200", ingested_at=ingested_at, **{AIR: air})
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, merges.BROADCAST_KEYS])
+@pytest.mark.parametrize("broadcast_keys", [0, joins.BROADCAST_ROWS])
 def test_a_merge_rewrites_only_months_with_updates_and_can_be_repeated(spark, lake, layer, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(merges, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_keys)
     lines = [line(1, "2024/01/10", "20"), line(2, "2024/02/10", "21"), line(3, "2024/03/11", "22")]
     before = data_files(lake.silver)
     report = merge_delivery(bronze_frame(spark, lines), lake.silver, lake.reports)
@@ -48,6 +56,42 @@ def test_a_merge_rewrites_only_months_with_updates_and_can_be_repeated(spark, la
     assert data_files(lake.silver) == merged
 
 
+def correct(spark, lake, *corrections):
+    return correct_silver(frame(spark, "reading_corrections", corrections), lake.silver, lake.reports)
+
+
+def test_changing_one_row_leaves_the_other_files_of_its_month_alone(spark, lake, layer):
+    first = data_files(lake.silver)
+    layer.append(silver_frame(spark, [reading("2024-02-10 09:00", 2, **{AIR: 5.0})]))
+    other_station = data_files(lake.silver) - first
+    merge_delivery(bronze_frame(spark, [line(1, "2024/02/10", "21")]), lake.silver, lake.reports)
+    correct(spark, lake, correction(1, STORED[1], "set", RAIN, 1.0))
+    assert other_station < data_files(lake.silver)
+    assert_same_rows(layer.read([(2024, 2)]).select("station_id", AIR, RAIN), [(1, 21.0, 1.0), (2, 5.0, None)])
+
+
+def test_batch_merge_load_and_stream_agree_on_an_hour_that_the_clock_shows_twice(spark, lake, tmp_path):
+    lisbon, twice = replace(DEFAULTS, zone="Europe/Lisbon"), datetime(2024, 10, 27, 1, 30)
+    lines = [
+        raw_line(hour, "2024/10/27", f"0{hour}30", ingested_at=datetime(2024, 11, 1 + hour), **{AIR: f"1{hour}"})
+        for hour in (0, 1)
+    ]
+    bronze, loaded, streamed = bronze_frame(spark, lines), str(tmp_path / "loaded"), str(tmp_path / "streamed")
+    bronze_layer(spark, lake.bronze).replace(bronze)
+    build_silver(spark, lake.bronze, lake.silver, lisbon)
+    assert_same_rows(merge_delivery(bronze, lake.silver, lake.reports, lisbon).select("merge_result"), [("same",)] * 2)
+    for until in (datetime(2024, 11, 2), None):
+        load_new_rows(bronze, loaded, until, lisbon)
+    feed = Feed(spark)
+    feed.run(silver_stream(feed.add(bronze, 1 - F.col("source_line")), streamed, str(tmp_path / "progress"), lisbon))
+    for path in (lake.silver, loaded, streamed):
+        stored = silver_layer(spark, path).read()
+        assert_same_rows(stored.select("timestamp_local", AIR), [(twice, 10.0), (twice, 11.0)])
+
+    merge_delivery(bronze_frame(spark, [lines[1] | {AIR: "12"}]), lake.silver, lake.reports, lisbon)
+    assert_same_rows(silver_layer(spark, lake.silver).read().select(AIR), [(10.0,), (12.0,)])
+
+
 def test_loads_go_on_from_their_stored_progress(spark, lake):
     early = [line(5, "2024/01/10", "1", datetime(2024, 2, 1)), line(6, "2024/01/11", "2", datetime(2024, 2, 1))]
     late = [line(4, "2024/01/10", "3"), line(7, "2024/01/11", "4"), line(8, "2024/05/01", "5")]
@@ -91,6 +135,63 @@ def test_corrections_rewrite_only_their_months_and_the_rest_is_set_aside(spark,
     assert_same_rows(layer.read().select("partition_month", AIR, RAIN), [(1, None, 4.0), (3, 20.0, None)])
 
 
+@pytest.mark.parametrize("calls", [[[0, 1]], [[0], [1]], [[1], [0]]], ids=["together", "in order", "reversed"])
+def test_any_order_of_correction_batches_gives_one_layer(spark, lake, layer, calls):
+    february, june = {"issued_at": datetime(2025, 2, 1)}, {"issued_at": datetime(2025, 6, 1)}
+    batches = [
+        [
+            correction(1, STORED[0], "set", AIR, 5.0, **february),
+            correction(2, STORED[1], "set", AIR, None, **february),
+            correction(3, STORED[2], "withdraw", **february),
+        ],
+        [correction(4 + no, row, "set", AIR, 9.0, **june) for no, row in enumerate(STORED)],
+    ]
+    for call in calls:
+        correct(spark, lake, *(one for batch in call for one in batches[batch]))
+    assert_same_rows(layer.read_as(SILVER), rows_of(silver_frame(spark, [row | {AIR: 9.0} for row in STORED[:2]])))
+
+
+def test_corrections_outlast_rebuilds_and_merges_and_leave_unmeasured_sums_null(spark, lake):
+    lines = [line(month, f"2024/0{month}/10", "20") for month in (1, 2)]
+    bronze = bronze_frame(spark, lines).drop(*set(METRICS) - {AIR})
+    bronze_layer(spark, lake.bronze).replace(bronze)
+    build_silver(spark, lake.bronze, lake.silver)
+    changes = [(STORED[0], "set", HUMIDITY, 50.0), (STORED[0], "set", RADIATION, None), (STORED[1], "withdraw")]
+    correct(spark, lake, *(correction(no, *change) for no, change in enumerate(changes)))
+    assert build_silver(spark, lake.bronze, lake.silver).rows == 1
+    assert_same_rows(merge_delivery(bronze, lake.silver, lake.reports).select("merge_result"), [("same",)])
+    build_gold(spark, lake.silver, lake.gold)
+    figures = ("mes", "umidade_media_diaria_percentual", "radiacao_total_diaria_kj_m2", "precipitacao_total_diaria_mm")
+    assert_same_rows(gold_layer(spark, lake.gold).read().select(*figures), [(1, 50, None, None)])
+
+
+def test_a_retraction_that_stops_between_the_layers_is_completed_by_a_rerun(spark, lake, layer, monkeypatch):
+    withdrawn = [reading(time, 1, "bad.csv", **{AIR: 40.0}) for time in ("2024-01-31 10:00", "2024-05-01 10:00")]
+    layer.append(silver_frame(spark, [*withdrawn, reading("2024-01-31 23:00", **{AIR: 10.0})]))
+    build_gold(spark, lake.silver, lake.gold)
+    march = {file for path in (lake.silver, lake.gold) for file in data_files(path) if "=3/" in file}
+    is_withdrawn, swap_files = F.col("source_file") == "bad.csv", Layer.swap_files
+
+    def stop_at_silver(target, *arguments):
+        if target.path == lake.silver:
+            raise KeyboardInterrupt
+        swap_files(target, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Layer, "swap_files", stop_at_silver)
+        retract_files(spark, lake, is_withdrawn)
+    lost = [(date(2024, 1, 31), "VILA_NOVA", 1), (date(2024, 5, 1), "VILA_NOVA", 1)]
+    assert_same_rows(retract_files(spark, lake, is_withdrawn), lost)
+    days = gold_layer(spark, lake.gold).read().selectExpr("mes", "day(data_local)", "temp_media_diaria_c")
+    assert_same_rows(days, [(1, 10, 20), (1, 31, 10), (2, 10, 20), (3, 10, 20)])
+    assert layer.read().count() == 4
+
+    after = data_files(lake.silver) | data_files(lake.gold)
+    assert len(march) == 2 and march < after
+    assert retract_files(spark, lake, is_withdrawn).isEmpty()
+    assert data_files(lake.silver) | data_files(lake.gold) == after
+
+
 @pytest.fixture
 def fragmented(spark, layer):
     for station_id in (2, 3, 4):

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tempolake.operators.cleaning import clean, clean_for_matching
 from tempolake.operators.columns import MissingColumns
 from tempolake.plans.silver import SilverReport, build_silver, reprocess_year
-from tempolake.schema import AIR, HUMIDITY, PRESSURE, RAIN, SILVER_PARTITION
+from tempolake.schema import AIR, FOLD, HUMIDITY, PRESSURE, RAIN, SILVER_PARTITION
 from tempolake.settings import DEFAULTS
 from tempolake.sources.layers import bronze_layer, silver_layer
 from tests.comparing import assert_same_rows, codecs_of, data_files
@@ -56,8 +56,18 @@ def test_bronze_from_another_tool_may_have_file_headers_typed_cells_and_no_line_
     pq.write_to_dataset(pa.table(columns), lake.bronze, partition_cols=["partition_year"])
     build_silver(spark, lake.bronze, lake.silver)
     stored = silver_layer(spark, lake.silver).read()
-    assert stored.columns == ["source_file", "timestamp_local", AIR, *SILVER_PARTITION]
-    assert_same_rows(stored, [("a.csv", datetime(2024, 1, 1, 1), 25.5, 2024, 1)])
+    assert stored.columns == ["source_file", "timestamp_local", AIR, *SILVER_PARTITION, FOLD]
+    assert_same_rows(stored, [("a.csv", datetime(2024, 1, 1, 1), 25.5, 2024, 1, False)])
+
+
+def test_without_line_numbers_the_earlier_parquet_file_wins(spark, tmp_path, lake):
+    folder = tmp_path / "their bronze"
+    folder.mkdir()
+    for name, hours, air in (("a", ["1", "2", "3"], "10"), ("b", ["3"], "20")):
+        rows = [{"Data": "2024/01/01", "Hora UTC": hour, HEADER_OF[AIR]: air, "source_file": "x"} for hour in hours]
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    assert build_silver(spark, str(folder), lake.silver) == SilverReport(rows=3, duplicates=1)
+    assert_same_rows(silver_layer(spark, lake.silver).read().select(AIR), [(10.0,)] * 3)
 
 
 @pytest.mark.parametrize("column", ["data_utc", "hora_utc", "source_file"])
@@ -86,7 +96,7 @@ def test_an_hour_that_the_clock_shows_twice(spark):
     lisbon, twice = replace(DEFAULTS, zone="Europe/Lisbon"), datetime(2024, 10, 27, 1, 30)
     bronze = bronze_frame(spark, lines)
     assert_same_rows(clean(bronze, lisbon).select("timestamp_local", AIR), [(twice, 10.0), (twice, 11.0)])
-    assert_same_rows(clean_for_matching(bronze, lisbon).select("timestamp_local", AIR), [(twice, 10.0)])
+    assert_same_rows(clean_for_matching(bronze, lisbon).select("timestamp_local", AIR), [(twice, 10.0), (twice, 11.0)])
 
 
 def test_reprocessing_replaces_only_months_that_get_rows(spark, lake):

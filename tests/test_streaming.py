@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tempolake.schema import AIR, BRONZE, GOLD, RAIN, SILVER
+from tempolake.schema import AIR, BRONZE, GOLD, METRICS, RAIN, SILVER
 from tempolake.sources.layers import bronze_layer, gold_layer, silver_layer
 from tempolake.sources.tables import read_bronze, read_silver, read_table
 from tempolake.streaming import sql
@@ -15,11 +15,11 @@ from tempolake.streaming.board import board_stream, read_board
 from tempolake.streaming.correction_trail import correction_trail_stream, read_correction_trail
 from tempolake.streaming.heat_episodes import heat_episode_stream, read_heat_episodes
 from tempolake.streaming.late_rows import late_row_stream, late_rows_layer, read_load_counts
-from tempolake.streaming.layers import bronze_streams, gold_stream, silver_stream
+from tempolake.streaming.layers import bronze_stream, gold_stream, silver_stream
 from tempolake.streaming.rain_alerts import rain_alert_stream, read_rain_alerts
 from tempolake.streaming.replay import Feed
-from tests.comparing import assert_matches_sql, assert_same_rows, connect
-from tests.made_up import land, reading, silver_frame, year_archive
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, spoil
+from tests.made_up import correction, frame, land, reading, silver_frame, station_file, year_archive, zipped
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +64,24 @@ def run_with_a_repeated_batch(feed, job, job_dir):
 def test_each_archive_is_added_once(spark, lake, job_dir):
     land(lake, "2024_1.zip", year_archive(2024))
     land(lake, "2024_2.zip", b"no archive, made up for the test")
-    catch_up(bronze_streams(spark, lake, job_dir))
-    forget_last_commit(f"{job_dir}/rows")
+    catch_up([bronze_stream(spark, lake, job_dir)])
+    forget_last_commit(job_dir)
+    land(lake, "2024_4.zip", zipped(("R_NE_PB_.csv", station_file())))
     land(lake, "2024_3.zip", year_archive(2024))
-    catch_up(bronze_streams(spark, lake, job_dir))
+    catch_up([bronze_stream(spark, lake, job_dir)])
     assert_same_rows(bronze_layer(spark, lake.bronze).read_as(BRONZE).groupBy("archive_id").count(), [(1, 6), (3, 6)])
-    assert_same_rows(spark.read.parquet(f"{lake.reports}/bad_archives").select("archive_id", "state"), [(2, "corrupt")])
+    problems = spark.read.parquet(f"{lake.reports}/ingest").where("outcome <> 'ok'").select("archive_id", "outcome")
+    assert_same_rows(problems.distinct(), [(2, "corrupt"), (4, "empty")])
+    assert set(bronze_layer(spark, lake.bronze).read().columns) & set(METRICS) == {RAIN, AIR}
+
+
+def test_an_archive_beyond_two_gigabytes_is_streamed(spark, lake, job_dir):
+    land(lake, "2024.zip", b"")
+    with Path(lake.landing, "2024.zip").open("r+b") as sparse:
+        sparse.seek(1 << 31)
+        sparse.write(year_archive(2024))
+    catch_up([bronze_stream(spark, lake, job_dir)])
+    assert bronze_layer(spark, lake.bronze).read().count() == 6
 
 
 def test_silver_stream(spark, made_up_dir, expected, feed, lake, job_dir):
@@ -125,3 +137,41 @@ def test_a_late_negative_value_takes_an_alert_back(spark, feed, job_dir):
     feed.run(rain_alert_stream(feed.add(silver_frame(spark, rows), (F.col(RAIN) < 0).cast("int")), job_dir))
     start = datetime(2024, 3, 1)
     assert_same_rows(read_rain_alerts(spark, job_dir), [(1, start, start + timedelta(days=1), 30.0, 30.0, 1)])
+
+
+def hot_and_wet(spark, feed):
+    """One reading in January and one in June, delivered in that order."""
+    rows = [reading(f"2024-0{month}-15 12:00", **{AIR: 35.0, RAIN: 40.0}) for month in (1, 6)]
+    return rows, feed.add(silver_frame(spark, rows), F.month("timestamp_local"))
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        pytest.param(rain_alert_stream, "alerts", 4, id="rain"),
+        pytest.param(heat_episode_stream, "episodes", 1, id="heat"),
+        pytest.param(lambda silver, job: gold_stream(silver, f"{job}/gold", f"{job}/progress"), "gold", 1, id="gold"),
+    ],
+)
+def test_a_batch_reads_no_history_of_other_months_and_keeps_no_state(spark, feed, job_dir, stream, table, rows):
+    job = stream(hot_and_wet(spark, feed)[1], job_dir)
+    feed.deliver()
+    catch_up([job])
+    spoil(job_dir, "/mes=1/")
+    feed.run(job)
+    assert spark.read.parquet(f"{job_dir}/{table}/ano=2024/mes=6").count() == rows
+    assert not Path(job_dir, "progress/state").exists()
+
+
+def test_a_correction_that_comes_too_late_reads_no_history(spark, feed, job_dir):
+    (january, june), silver = hot_and_wet(spark, feed)
+    issued = [correction(1, january, "set", AIR), correction(3, june, "set", AIR)]
+    issued.append(correction(2, january, "set", AIR, issued_at=june["timestamp_local"]))
+    corrections = feed.add(frame(spark, "reading_corrections", issued), F.month("issued_at"))
+    job = correction_trail_stream(silver, corrections, job_dir)
+    feed.deliver()
+    catch_up([job])
+    spoil(job_dir, "/mes=1/")
+    feed.run(job)
+    trail = read_correction_trail(spark, job_dir).select("correction_id", "matched", "old_value")
+    assert_same_rows(trail, [(1, True, 35.0), (2, False, None), (3, True, 35.0)])
