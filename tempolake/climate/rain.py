@@ -18,8 +18,8 @@ from tempolake.operators.series import (
     day_rain,
     earliest_peak,
     finite_series,
-    in_buckets,
     latest_file_rows,
+    latest_in_buckets,
     number_runs,
 )
 from tempolake.schema import RAIN
@@ -105,7 +105,8 @@ def heaviest_rainfall(silver: DataFrame, durations: Sequence[int] = (1, 3, 6, 24
 
     totals = F.create_map(*(part for hours in durations for part in (F.lit(hours), sum_until(0) - sum_until(hours))))
     candidates = (
-        in_buckets(finite_series(silver, RAIN), look_back=max(durations) * HOUR)
+        latest_in_buckets(silver, RAIN, look_back=max(durations) * HOUR)
+        .where(is_finite(RAIN))
         .withColumn("ano", F.year("timestamp_local"))
         .withColumn("matters", matters)
         .where("matters")

@@ -24,10 +24,24 @@ BUCKET = 32 * DAY
 FULL_DAY = 18
 
 
+def _latest_files(rows: DataFrame, together: Column | str) -> DataFrame:
+    key = ["station_id", together, "timestamp_local"]
+    return keep_first(rows.repartition(*key[:2]), key, [F.desc("source_file")]).drop("source_file")
+
+
 def latest_file_rows(silver: DataFrame, *columns: str) -> DataFrame:
-    """One row per station and time. Where files overlap, the one with the greatest name counts."""
-    key = ["station_id", "timestamp_local"]
-    return keep_first(silver.select(*key, "source_file", *columns), key, [F.desc("source_file")]).drop("source_file")
+    """One row per station and time. Where files overlap, the one with the greatest name counts.
+
+    The shuffle keeps a station's day together, so a daily aggregate needs no other.
+    """
+    rows = silver.select("station_id", "timestamp_local", "source_file", *columns)
+    return _latest_files(rows, F.col("timestamp_local").cast("date"))
+
+
+def latest_in_buckets(silver: DataFrame, *columns: str, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+    """`latest_file_rows` `in_buckets`, shuffled so that windows `along_bucket` need no other shuffle."""
+    rows = silver.select("station_id", "timestamp_local", "source_file", *columns)
+    return _latest_files(in_buckets(rows, look_back, look_ahead), "bucket")
 
 
 def finite_series(silver: DataFrame, metric: str) -> DataFrame:

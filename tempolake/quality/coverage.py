@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 
 from tempolake.functions.clock import HOUR, from_micros, hour_bit, local_date, micros, slot
 from tempolake.functions.numbers import is_finite, not_nan
-from tempolake.operators.series import along_bucket, finite_series, in_buckets
+from tempolake.operators.series import along_bucket, latest_in_buckets
 from tempolake.schema import AIR, METRICS, RAIN
-from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_silver
 
 
 def merge_overlapping_files(silver: DataFrame) -> DataFrame:
     """One row per station and time; each metric comes from the greatest file name that has a value.
 
-    Few times occur twice. They are found on the keys alone, and only their rows are merged.
+    Few times occur twice, so the rows are shuffled as they are: partial aggregates would only be wider.
     """
     key = ["station_id", "timestamp_local"]
-    doubled = materialize(silver.groupBy(*key).count().where("count > 1").select(*key), "doubled-times")
-    rows = silver.select(*key, "source_file", *(not_nan(metric).alias(metric) for metric in METRICS))
-    conflicts = " + ".join(f"if(min({metric}) < max({metric}), 1, 0)" for metric in METRICS)
-    merged = (
-        rows.join(doubled, key, "semi")
+    versions = F.sort_array(F.collect_list(F.struct("source_file", *(not_nan(name).alias(name) for name in METRICS))))
+    is_single, filled = "size(versions) = 1", {name: f"array_compact(versions.{name})" for name in METRICS}
+    conflicts = " + ".join(f"if(array_min(versions.{name}) < array_max(versions.{name}), 1, 0)" for name in METRICS)
+    return (
+        silver.repartition(*key)
         .groupBy(*key)
-        .agg(
-            *(F.expr(f"max_by({name}, nvl2({name}, source_file, NULL)) AS {name}") for name in METRICS),
-            F.count("*").alias("files"),
-            F.expr(conflicts).alias("conflicts"),
+        .agg(versions.alias("versions"))
+        .selectExpr(
+            *key,
+            *(f"if({is_single}, versions[0].{name}, try_element_at({filled[name]}, -1)) AS {name}" for name in METRICS),
+            "bigint(size(versions)) AS files",
+            f"if({is_single}, 0, {conflicts}) AS conflicts",
         )
     )
-    single = rows.join(doubled, key, "anti").selectExpr(*key, *METRICS, "1L AS files", "0 AS conflicts")
-    return single.unionByName(merged)
 
 
 def monthly_completeness(silver: DataFrame) -> DataFrame:
@@ -83,10 +82,10 @@ def find_outages(silver: DataFrame, longer_than_hours: int = 3) -> DataFrame:
 
 def fill_temperature_gaps(silver: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     """Air temperature on whole hours, interpolated between observations that are close enough."""
-    observed = finite_series(silver.where(micros() % HOUR == 0), AIR)
+    observed = latest_in_buckets(silver.where(micros() % HOUR == 0), AIR, look_back=longest_gap_hours * HOUR)
     gap = ((F.col("at") - F.lag("at").over(along_bucket())) / HOUR).cast("int")
     return (
-        in_buckets(observed, look_back=longest_gap_hours * HOUR)
+        observed.where(is_finite(AIR))
         .withColumns({"gap": gap, "before": F.lag(AIR).over(along_bucket())})
         .where("own")
         .withColumn("back", F.expr(f"explode(sequence(0, if(gap <= {longest_gap_hours:d}, gap - 1, 0)))"))

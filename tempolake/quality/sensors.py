@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import HOUR, from_micros, local_date
 from tempolake.functions.exact import as_decimal
 from tempolake.functions.numbers import is_finite
 from tempolake.operators.inspections import inspected_days
-from tempolake.operators.series import along_bucket, finite_series, in_buckets, latest_file_rows, number_runs
+from tempolake.operators.series import along_bucket, latest_in_buckets, number_runs
 from tempolake.schema import AIR, HUMIDITY, METRICS, PRESSURE, WIND_SPEED
 from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_silver, read_table
@@ -47,8 +44,7 @@ def _runs_within_buckets(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
         )
 
     return (
-        in_buckets(rows)
-        .withColumns({name: column.over(window) for name, column in around.items()})
+        rows.withColumns({name: column.over(window) for name, column in around.items()})
         .withColumn("runs", F.array(*map(run_of, metrics)))
         .selectExpr("station_id", "row_no", "at AS last_at", "after IS NULL AS closes", "inline_outer(runs)")
         .where(F.col("ends_here") & is_finite("stuck_value"))
@@ -68,7 +64,7 @@ def find_stuck_runs(silver: DataFrame, metrics: Sequence[str] = WATCHED_METRICS,
     Each of the others has an `inner_at` that makes it a group of its own.
     """
     pieces = (
-        _runs_within_buckets(latest_file_rows(silver, *metrics), metrics)
+        _runs_within_buckets(latest_in_buckets(silver, *metrics), metrics)
         .where(f"opens OR closes OR readings >= {least_rows:d}")
         .withColumn("inner_at", F.expr("if(opens OR closes, NULL, first_at)"))
     )
@@ -87,27 +83,23 @@ def find_stuck_runs(silver: DataFrame, metrics: Sequence[str] = WATCHED_METRICS,
     )
 
 
-def _possible_spikes(series: DataFrame, hours: int, degrees: float) -> DataFrame:
-    """The readings about `degrees` or more from the median around them, with its `lower` and `upper` middle value.
-
-    A Spark window would sort its whole frame anew for each row, which is quadratic where readings
-    are dense. Pandas slides the median along instead, on one station's bucket of time at once.
-    """
-
-    def sift(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("at")
-        at, values = bucket["at"].to_numpy(), bucket["temperature"].to_numpy()
-        elapsed = pd.to_timedelta(at - at[0], unit="us")
-        around = pd.Series(values, elapsed).rolling(pd.Timedelta(hours=2 * hours), center=True, closed="both")
-        lower, upper = (around.quantile(0.5, side).to_numpy() for side in ("lower", "higher"))
-        figures = {"lower": lower, "upper": upper, "nearby_values": around.count().to_numpy("int64")}
-        is_far = abs(values - (lower + upper) / 2) > degrees - 1e-6
-        return pa.table({name: bucket[name] for name in bucket.column_names} | figures).filter(is_far)
-
-    buckets = in_buckets(series, hours * HOUR, hours * HOUR).drop("timestamp_local")
-    figures = StructType.fromDDL("lower double, upper double, nearby_values long")
-    sifted = buckets.groupBy("station_id", "bucket").applyInArrow(sift, StructType([*buckets.schema, *figures]))
-    return sifted.where("own")
+def _possible_spikes(silver: DataFrame, hours: int, degrees: float) -> DataFrame:
+    """The readings about `degrees` or more from the median around them, with its `lower` and `upper` middle value."""
+    reach = hours * HOUR
+    series = latest_in_buckets(silver, AIR, look_back=reach, look_ahead=reach).where(is_finite(AIR))
+    return (
+        series.withColumn("nearby", F.sort_array(F.collect_list(AIR).over(along_bucket().rangeBetween(-reach, reach))))
+        .where("own")
+        .selectExpr(
+            "station_id",
+            "at",
+            f"{AIR} AS temperature",
+            "get(nearby, shiftright(size(nearby) - 1, 1)) AS lower",
+            "get(nearby, shiftright(size(nearby), 1)) AS upper",
+            "bigint(size(nearby)) AS nearby_values",
+        )
+        .where(F.expr("abs(temperature - (lower + upper) / 2)") > degrees - 1e-6)
+    )
 
 
 def find_spikes(silver: DataFrame, hours: int = 3, degrees: int = 5, least_values: int = 5) -> DataFrame:
@@ -117,7 +109,7 @@ def find_spikes(silver: DataFrame, hours: int = 3, degrees: int = 5, least_value
     """
     value, lower, upper = (as_decimal(F.col(name)) for name in ("temperature", "lower", "upper"))
     return (
-        _possible_spikes(finite_series(silver, AIR).withColumnRenamed(AIR, "temperature"), hours, degrees)
+        _possible_spikes(silver, hours, degrees)
         .where((F.col("nearby_values") >= least_values) & (F.abs(value - (lower + upper) / 2) > degrees))
         .select(
             "station_id",

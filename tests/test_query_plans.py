@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from tempolake.operators.cleaning import clean, clean_for_matching
+from tempolake import quality
+from tempolake.operators.cleaning import clean, clean_for_matching, with_fold
 from tempolake.operators.rollup import to_gold
-from tempolake.operators.series import latest_file_rows
-from tempolake.schema import AIR, METRICS, SILVER_KEY
+from tempolake.operators.series import day_rain, hourly_arrays
+from tempolake.plans.silver import build_silver
+from tempolake.schema import AIR, INSTANT_KEY, METRICS
 from tempolake.settings import GOLD_RULES
-from tempolake.sources.tables import read_bronze, read_silver
+from tempolake.sources.layers import Layer
+from tempolake.sources.tables import read_bronze, read_silver, table_path
 from tests.comparing import plan_of
 
 # The JVM never compiles a method with more bytes of bytecode; it interprets it.
@@ -32,15 +35,34 @@ def silver(spark, made_up_dir):
     return read_silver(spark, made_up_dir)
 
 
-def test_copies_are_dropped_before_the_only_shuffle(bronze, silver):
-    for plan in map(plan_of, (clean(bronze), latest_file_rows(silver, AIR))):
+def test_copies_are_dropped_before_the_only_shuffle(bronze):
+    for plan in map(plan_of, (clean(bronze), clean_for_matching(bronze))):
         assert plan.count("Exchange") == 1
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
         assert "Python" not in plan
 
 
+def test_bronze_reaches_the_silver_write_through_one_shuffle(spark, made_up_dir, lake, monkeypatch):
+    save, plans = Layer._save, []
+
+    def note_plan(layer, rows, *arguments):
+        plans.append(plan_of(rows))
+        save(layer, rows, *arguments)
+
+    monkeypatch.setattr(Layer, "_save", note_plan)
+    build_silver(spark, table_path(made_up_dir, "bronze_readings"), lake.silver)
+    assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(1, 1)]
+
+
+def test_station_series_take_one_scan_one_shuffle_and_no_python(spark, made_up_dir, silver):
+    reports = (quality.temperature_spikes, quality.temperature_gap_fill, quality.cross_file_dedup)
+    for rows in (day_rain(silver), hourly_arrays(silver, AIR), *(report(spark, made_up_dir) for report in reports)):
+        assert re.findall("Exchange|FileScan|Python|InArrow|InPandas", plan_of(rows)) == ["Exchange", "FileScan"]
+
+
 def test_matching_cleaned_rows_with_stored_ones_shuffles_each_side_once(bronze, silver):
-    assert plan_of(clean_for_matching(bronze).join(silver, list(SILVER_KEY), "full")).count("Exchange") == 2
+    matched = clean_for_matching(bronze).join(with_fold(silver), list(INSTANT_KEY), "full")
+    assert plan_of(matched).count("Exchange") == 2
 
 
 def test_gold_aggregates_before_its_only_shuffle_and_reads_only_its_metrics(silver):
