@@ -8,6 +8,7 @@ from tempolake.climate.rain import (
     rain_return_levels,
     wettest_days_by_state,
 )
+from tempolake.climate.seasons import rainy_season_onset
 from tempolake.climate.summaries import annual_extreme_indices, daily_in_station_zone, region_state_rollup
 from tempolake.climate.temperature import (
     daily_heat_stress,
@@ -41,6 +42,7 @@ __all__ = [
     "rain_events",
     "rain_intensity_maxima",
     "rain_return_levels",
+    "rainy_season_onset",
     "record_breaking_days",
     "region_state_rollup",
     "rolling_daily_trends",

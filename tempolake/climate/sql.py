@@ -255,10 +255,35 @@ DAILY_HEAT_STRESS = f"""
 
 WIND_POWER_POTENTIAL = f"""
     WITH winds AS (
-        SELECT station_id, {WIND_SPEED} AS speed, 100 * {PRESSURE} / 287.05 / ({AIR} + 273.15) AS density
-        FROM silver_readings WHERE isfinite({WIND_SPEED}) AND {WIND_SPEED} BETWEEN 0 AND 60)
-    SELECT station_id, count(*) AS readings, avg(speed) AS mean_speed,
+        SELECT station_id, if({WIND_SPEED} <= 60, {WIND_SPEED}, NULL) AS speed,
+            100 * {PRESSURE} / 287.05 / ({AIR} + 273.15) AS density
+        FROM silver_readings WHERE isfinite({WIND_SPEED}) AND {WIND_SPEED} >= 0)
+    SELECT station_id, count(speed) AS readings, count(*) - count(speed) AS too_strong, avg(speed) AS mean_speed,
         avg(if(density BETWEEN 0.5 AND 1.6, density, 1.225) * pow(speed, 3) / 2) AS power_w_m2,
         if(min(speed) < max(speed), pow(stddev_pop(speed) / mean_speed, -1.086), NULL) AS weibull_shape,
         mean_speed / pow(0.568 + 0.433 / weibull_shape, 1 / weibull_shape) AS weibull_scale
     FROM winds GROUP BY station_id"""
+
+RAINY_SEASON_ONSET = f"""
+    WITH days AS (FROM {DAY_RAIN.replace("silver_readings", "whole_year_readings")} WHERE readings >= 18),
+    driest AS (
+        SELECT station_id, month(data_local) AS first_month FROM days GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY sum(rain) / count(*), first_month) = 1),
+    placed AS (
+        SELECT *, make_date(year(data_local) - (month(data_local) < first_month)::INT, first_month, 1) AS year_start,
+            rain * count(*) OVER station - sum(rain) OVER station AS excess
+        FROM days JOIN driest USING (station_id) WINDOW station AS (PARTITION BY station_id)),
+    runs AS (
+        SELECT station_id, year_start, opening.data_local AS first_day, later.data_local AS last_day,
+            sum(later.excess) OVER run AS gain, sum(later.rain) OVER run AS season_rain
+        FROM placed opening JOIN placed later USING (station_id, year_start)
+        WHERE later.data_local >= opening.data_local
+        WINDOW run AS (PARTITION BY station_id, opening.data_local ORDER BY later.data_local)),
+    seasons AS (
+        FROM runs WHERE gain > 0 QUALIFY row_number() OVER (
+            PARTITION BY station_id, year_start ORDER BY gain DESC, last_day - first_day, first_day) = 1),
+    years AS (SELECT station_id, year_start, count(*)::INT AS known_days, sum(rain) AS rain FROM placed GROUP BY ALL)
+    SELECT years.station_id, years.year_start, known_days, rain::DOUBLE AS year_rain_mm, first_day, last_day,
+        season_rain::DOUBLE AS season_rain_mm
+    FROM years LEFT JOIN seasons
+        ON years.station_id = seasons.station_id AND years.year_start = seasons.year_start AND known_days >= 300"""

@@ -78,21 +78,23 @@ def resultant_winds(silver: DataFrame) -> DataFrame:
     )
 
 
-def wind_resource(silver: DataFrame) -> DataFrame:
+def wind_resource(silver: DataFrame, strongest_ms: float = STRONGEST_WIND_MS) -> DataFrame:
     """Per station, its mean wind speed, the Weibull law that fits the speeds, and the mean power per square metre.
 
     The fit is by moments (Justus, 1978; Lysen, 1983). Power grows with the cube of the speed, so it
     is averaged reading by reading, at the density of that hour's air or else of standard air.
+    Speeds above `strongest_ms` are taken for faults: they enter no figure but their count, `too_strong`.
     """
-    speed, pressure, air = F.col(WIND_SPEED), F.col(PRESSURE), F.col(AIR)
+    speed, pressure, air = F.when(F.col(WIND_SPEED) <= strongest_ms, F.col(WIND_SPEED)), F.col(PRESSURE), F.col(AIR)
     own_density = F.try_divide(100 * pressure, GAS_CONSTANT_OF_AIR * (air + 273.15))
     density = F.when(own_density.between(0.5, 1.6), own_density).otherwise(STANDARD_AIR_DENSITY)
     shape = F.col("weibull_shape")
     return (
-        silver.where(speed.between(0, STRONGEST_WIND_MS))
+        silver.where(is_finite(WIND_SPEED) & (F.col(WIND_SPEED) >= 0))
         .groupBy("station_id")
         .agg(
-            F.count("*").alias("readings"),
+            F.count(speed).alias("readings"),
+            F.count_if(speed.isNull()).alias("too_strong"),
             F.avg(speed).alias("mean_speed"),
             F.avg(density * speed * speed * speed / 2).alias("power_w_m2"),
             F.pow(F.try_divide(F.avg(speed), F.stddev_pop(speed)), 1.086).alias("weibull_shape"),
@@ -101,9 +103,9 @@ def wind_resource(silver: DataFrame) -> DataFrame:
     )
 
 
-def wind_power_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_power_potential(spark: SparkSession, data_dir: str, strongest_ms: float = STRONGEST_WIND_MS) -> DataFrame:
     """Rate each station's site for wind power, at the height of its anemometer."""
-    return wind_resource(read_silver(spark, data_dir))
+    return wind_resource(read_silver(spark, data_dir), strongest_ms)
 
 
 def daily_peak_gust(spark: SparkSession, data_dir: str) -> DataFrame:
