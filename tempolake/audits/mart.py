@@ -18,11 +18,17 @@ CAVEATS = {
     "partial_day": f"hours < {FULL_DAY}",
     "rain_not_measured": "gauges = 0",
     "rain_of_several_gauges": "gauges > 1",
+    "rain_counted_twice": "doubled_rain_values > 0",
+    "radiation_not_measured": "radiation_values = 0",
 }
 
 
 def day_coverage(silver: DataFrame) -> DataFrame:
-    """Per gold day, its stations, rain gauges, rows, clock hours and sentinels, and one of `CAVEATS` or null."""
+    """Per gold day, counts of what stands behind it, and one of `CAVEATS` or null.
+
+    `doubled_rain_values` repeat a time of their station, as overlapping files do; gold adds them in.
+    """
+    rain_times = F.size(F.collect_set(F.when(not_nan(RAIN).isNotNull(), F.col("timestamp_local"))))
     sentinels = F.count_if(F.col(RADIATION) == SENTINEL) + F.count_if(F.col(WIND_SPEED) == SENTINEL)
     return (
         silver.where("municipio IS NOT NULL")
@@ -30,6 +36,8 @@ def day_coverage(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("readings"),
             F.count(not_nan(RAIN)).alias("rain_values"),
+            rain_times.alias("rain_times"),
+            F.count(not_nan(RADIATION)).alias("radiation_values"),
             F.bit_or(hour_bit()).alias("hour_bits"),
             sentinels.alias("sentinels"),
         )
@@ -40,6 +48,8 @@ def day_coverage(silver: DataFrame) -> DataFrame:
             F.sum("readings").alias("readings"),
             F.bit_count(F.bit_or("hour_bits")).alias("hours"),
             F.sum("sentinels").alias("sentinels"),
+            F.expr("sum(rain_values - rain_times) AS doubled_rain_values"),
+            F.sum("radiation_values").alias("radiation_values"),
         )
         .withColumn("caveat", F.coalesce(*(F.when(F.expr(applies), name) for name, applies in CAVEATS.items())))
     )

@@ -88,8 +88,13 @@ GOLD_DAY_COVERAGE = f"""
         SELECT {DAY} AS data_local, {LABEL} AS municipio, count(DISTINCT station_id) AS stations,
             count(DISTINCT station_id) FILTER (NOT isnan({RAIN})) AS gauges, count(*) AS readings,
             CAST(count(DISTINCT hour(timestamp_local)) AS INTEGER) AS "hours",
-            count(*) FILTER ({RADIATION} = -9999) + count(*) FILTER ({WIND_SPEED} = -9999) AS sentinels
+            count(*) FILTER ({RADIATION} = -9999) + count(*) FILTER ({WIND_SPEED} = -9999) AS sentinels,
+            count(*) FILTER (NOT isnan({RAIN}))
+                - count(DISTINCT (station_id, timestamp_local)) FILTER (NOT isnan({RAIN})) AS doubled_rain_values,
+            count(*) FILTER (NOT isnan({RADIATION})) AS radiation_values
         FROM silver_readings WHERE municipio IS NOT NULL GROUP BY 1, 2)
     SELECT *, CASE WHEN sentinels > 0 THEN 'sentinel_in_figures' WHEN "hours" < 18 THEN 'partial_day'
-        WHEN gauges = 0 THEN 'rain_not_measured' WHEN gauges > 1 THEN 'rain_of_several_gauges' END AS caveat
+        WHEN gauges = 0 THEN 'rain_not_measured' WHEN gauges > 1 THEN 'rain_of_several_gauges'
+        WHEN doubled_rain_values > 0 THEN 'rain_counted_twice'
+        WHEN radiation_values = 0 THEN 'radiation_not_measured' END AS caveat
     FROM days"""
