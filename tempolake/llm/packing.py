@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tempolake.llm.rows import shards
-from tempolake.llm.tokens import ID_TYPE, Encoder
+from tempolake.llm.tokens import ID_TYPE, Encoder, WordEncoder
 from tempolake.sources.scratch import materialize
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -134,8 +134,8 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     def documents() -> Iterator[_Piece]:
         encoder, end = None, end_id.to_bytes(_ID_BYTES, "little")
-        for docs in (batch[shard] for batch in batches for shard in shards(batch["text"], 4 << 20)):
-            encoder = encoder or Encoder(tokenizer.value, by_word)
+        for docs in (batch[shard] for batch in batches for shard in shards(batch["text"])):
+            encoder = encoder or (WordEncoder if by_word else Encoder)(tokenizer.value)
             for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"]), strict=True):
                 yield _Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, memoryview(ids + end))
 
@@ -164,7 +164,7 @@ def pack_documents(
     Returns `doc_id, start, length, doc_tokens, sequence_id, offset, ids` per piece, the ids as little-endian
     32-bit numbers. A document is cut if it is longer than a sequence, or to top up a window that has to be closed
     with more than `max_padding` of room. All sequences but one are therefore that full. `tokenizer_file` is read
-    where the application starts; see `Encoder` for `by_word`.
+    where the application starts; see `WordEncoder` for `by_word`.
 
     A null or empty text is just the end id, and a text of any length is packed whole. Every row is packed, even
     a repeated one or one without an id. Of equally tight windows the one that has waited longest is taken.

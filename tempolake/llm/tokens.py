@@ -4,60 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tempolake.llm.words import WHITE_SPACE, Texts, encode
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 750_000
-_LONGEST_CACHED_WORD = 64
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
 
 
 class Encoder:
-    """A tokenizer of the `tokenizers` library, given as the text of its JSON file.
+    """A tokenizer of the `tokenizers` library, given as the text of its JSON file."""
 
-    Set `by_word` if the tokenizer splits at white space and drops it. Each distinct word is then
-    encoded only once, which gives the same ids several times faster.
-    """
-
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, without special tokens around them. A null is an empty text."""
-        if not self._by_word:
-            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            return (np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings)
-        words = Texts.of(texts).split(WHITE_SPACE)
+        return (self._ids(text or "").tobytes() for text in texts.to_pylist())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+class WordEncoder(Encoder):
+    """The same ids several times faster, by encoding each distinct word only once.
+
+    That is right for a BPE tokenizer that marks word ends, drops white space, and parts letters from punctuation.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("This tokenizer doesn't mark word ends, so it can't encode word by word")
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        flat = Texts.of(texts)
+        marks = np.flatnonzero(flat.is_any_of(ascii_letters.encode())[:-1] & flat.is_any_of(b".,;:!?")[1:]) + 1
+        words = flat.split(WHITE_SPACE, marks)
         codes, vocabulary = encode(words.values)
-        spelled = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = Texts.of(pa.array(self._ids_of(spelled), pa.large_binary()).take(codes))
+        ids = Texts.of(self._ids_of(vocabulary).take(codes))
         return (ids.data[start:end] for start, end in pairwise(ids.bounds[words.bounds].tolist()))
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        found = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._encode_words([words[at] for at in places]), strict=True):
-                found[at] = ids
-                if len(words[at]) <= _LONGEST_CACHED_WORD:
-                    self._cache[words[at]] = ids
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        used = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, used["word"].combine_chunks())))
+        new = new.take(pc.sort_indices(pc.utf8_is_alpha(new)))
+        calls = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        learned = pa.table({"word": new, "ids": pa.chunked_array(calls, pa.large_binary()).combine_chunks()})
+        self._known = pa.concat_tables([self._known if self._known.nbytes < _CACHE_BYTES else used, learned])
+        needed = pa.concat_tables([used, learned]).combine_chunks()
+        return needed["ids"].take(pc.index_in(vocabulary, needed["word"].combine_chunks())).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of letters has exactly one end mark. Tracing ids back to any other word is slower."""
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        bounds = ()
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = self._ids(" ".join(spelled))
+            bounds = np.r_[0, np.flatnonzero(self._ends_word[ids]) + 1]
+        if len(bounds) != len(words) + 1:
+            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ids, bounds = np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, range(len(words) + 1))
+        buffers = [None, pa.py_buffer(ID_TYPE.itemsize * bounds), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)

@@ -63,12 +63,12 @@ class Texts:
     def is_any_of(self, characters: bytes) -> np.ndarray:
         return np.frombuffer(self.data.translate(bytes(code in characters for code in range(256))), np.bool_)
 
-    def split(self, separators: bytes) -> Words:
-        """The longest runs within a text that hold none of these ASCII characters."""
+    def split(self, separators: bytes, cuts: np.ndarray | None = None) -> Words:
+        """The longest runs within a text that hold none of these ASCII characters and span none of `cuts`."""
         inside = np.concatenate([[False], ~self.is_any_of(separators), [False]])
         before, after = inside[:-1], inside[1:]
         edges = before != after
-        edges[self.bounds] = True
+        edges[self.bounds if cuts is None else np.r_[self.bounds, cuts]] = True
         starts, ends = np.flatnonzero(edges & after), np.flatnonzero(edges & before)
         buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(self.data.translate(None, separators))]
         values = pa.Array.from_buffers(pa.large_string(), len(starts), buffers)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tempolake.llm import queries
 from tempolake.llm.packing import Packing, assemble_sequences, pack_documents
-from tempolake.llm.tokens import Encoder
+from tempolake.llm.tokens import Encoder, WordEncoder
 from tests.llm.corpus import prose, records, sample_records, table
 
 
@@ -40,13 +40,14 @@ def of_lengths(spark, lengths):
     return table(spark, texts, parts=1).sortWithinPartitions("doc_id")
 
 
-@pytest.mark.parametrize("by_word", [False, True])
-def test_ids_are_the_tokenizers_own(tokenizer_file, ids_of, by_word):
+@pytest.mark.parametrize("kind", [Encoder, WordEncoder])
+def test_ids_are_the_tokenizers_own(tokenizer_file, ids_of, kind):
     rng = random.Random(1)
     bits = [*"aZß'sΣİ1.,! \t\n\v\f\r\x00\x1c\x85\xa0\u0301\u030c\u2003😀J", "<|endoftext|>", "'ll"]
     texts = [None, "", *("".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(3000))]
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
-    assert list(encoder.encode(pa.array(texts))) == [ids_of(text)[:-4] for text in texts]
+    encoder = kind(Path(tokenizer_file).read_text(encoding="utf-8"))
+    for shard in (texts[:2], texts[:2000], [*texts[1000:], prose(5000, 1)]):
+        assert list(encoder.encode(pa.array(shard))) == [ids_of(text)[:-4] for text in shard]
 
 
 def test_every_id_of_odd_documents_lies_in_one_piece_after_several_merges(spark, tokenizer_file, ids_of):
