@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tempolake.functions.numbers import is_finite, median_of
 from tempolake.network.neighbours import PAIR, beside_neighbours, neighbour_pairs
-from tempolake.operators.dedup import keep_first
+from tempolake.operators.joins import sized
 from tempolake.operators.series import day_means
 from tempolake.operators.tally import Tally
 from tempolake.schema import AIR
-from tempolake.sources.scratch import materialize, materialize_and_count
+from tempolake.sources.scratch import LoopState, materialize
 from tempolake.sources.tables import read_silver, read_stations, small_frame
 
-log = logging.getLogger(__name__)
-
 # The index solves one equation per month in one place. This is 250 years, a matrix of 72 MB.
 MAX_MONTHS = 3000
 
@@ -83,76 +81,112 @@ def temperature_index(silver: DataFrame, least_values: int = 24) -> DataFrame:
     )
 
 
-def _clearest_shifts(
-    series: DataFrame, pairs: DataFrame, least_days: int, least_shift: float, least_score: float
-) -> DataFrame:
-    """Per station, the day from which it most clearly runs warmer or colder than its neighbours, if any.
+@dataclass(frozen=True)
+class ShiftRule:
+    """What counts as a shift: `least_shift` degrees between stretches of `least_days`, with a score of `least_score`.
+
+    Candidates are sought between the `window_days` before and after each day. The score is a squared t statistic;
+    its bar is far above the critical value because one day's weather resembles the next.
+    """
+
+    least_days: int = 20
+    window_days: int = 30
+    least_shift: float = 0.5
+    least_score: float = 40.0
+
+
+def _along_station() -> WindowSpec:
+    return Window.partitionBy("station_id").orderBy("data_local")
+
 
-    The median over the neighbours isn't moved by a shift in one of them. Each day is scored as a
-    split of that difference series by the standard normal homogeneity test (Alexandersson, 1986).
+def _up_to(rows_back: int = 0) -> WindowSpec:
+    return _along_station().rowsBetween(Window.unboundedPreceding, -rows_back)
+
+
+def _later() -> WindowSpec:
+    return Window.partitionBy("station_id").orderBy(F.desc("data_local")).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _gaps(series: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How much warmer each station day is than its neighbours, as the moments of the gaps `before` it and of `all`.
+
+    The median over the neighbours isn't moved by a shift in one of them.
     """
     gap = F.col("homogenized_mean") - F.col("theirs")
-    station = Window.partitionBy("station_id")
-    earlier = station.orderBy("data_local").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        beside_neighbours(series, pairs, ["data_local"], "homogenized_mean")
+
+    def moments(window: WindowSpec) -> Column:
+        sums = {"days": F.lit(1.0), "total": F.col("gap"), "squares": F.col("gap") * F.col("gap")}
+        return F.struct(*(F.coalesce(F.sum(term).over(window), F.lit(0.0)).alias(name) for name, term in sums.items()))
+
+    return (
+        beside_neighbours(series, pairs, ["data_local"], "homogenized_mean", keep=["shift_starts"])
         .repartition("station_id")
         .withColumn("gap", gap - F.avg(gap).over(Window.partitionBy(*PAIR)))
-        .groupBy("station_id", "data_local")
+        .groupBy("station_id", "data_local", "shift_starts")
         .agg(median_of(F.sort_array(F.collect_list("gap"))).alias("gap"), F.count("*").alias("neighbours"))
         .where("neighbours >= 3")
-        .withColumns(
-            {
-                "before": F.count("*").over(earlier),
-                "after": F.count("*").over(station) - F.count("*").over(earlier),
-                "sum_before": F.sum("gap").over(earlier),
-                "sum_all": F.sum("gap").over(station),
-                "variance": F.var_pop("gap").over(station),
-            }
-        )
-        .withColumn("shift", F.expr("try_divide(sum_all - sum_before, after) - try_divide(sum_before, before)"))
-        .withColumn("score", F.expr("try_divide(shift * shift * before * after, (before + after) * variance)"))
-        .where(F.least("before", "after") >= least_days)
+        .withColumns({"before": moments(_up_to(1)), "all": moments(Window.partitionBy("station_id"))})
     )
-    return (
-        keep_first(splits, ["station_id"], [F.desc("score"), "data_local"])
-        .where((F.col("score") >= least_score) & (F.abs("shift") >= least_shift))
-        .selectExpr("station_id", "data_local AS shift_day", "shift")
+
+
+def _compared(days: DataFrame, start: Column, end: Column, rule: ShiftRule) -> DataFrame:
+    """Add the `shift` between the stretch from `start` to each day and that from there to `end`, and its `score`.
+
+    Both are the moments `before` another day, or null for an end of the record. A score below the bar is null.
+    """
+    days = days.withColumns({"start": start, "end": F.coalesce(end, "all")})
+    (left, left_sum, left_squares), (right, right_sum, right_squares) = (
+        [F.col(later)[name] - F.coalesce(F.col(earlier)[name], F.lit(0.0)) for name in ("days", "total", "squares")]
+        for earlier, later in (("start", "before"), ("before", "end"))
+    )
+    left_mean, right_mean = F.try_divide(left_sum, left), F.try_divide(right_sum, right)
+    scatter = F.greatest(left_squares - left_sum * left_mean + right_squares - right_sum * right_mean, F.lit(1e-6))
+    shift = right_mean - left_mean
+    days = days.withColumns({"shift": shift, "score": shift * shift * left * right / scatter})
+    is_clear = (F.abs("shift") >= rule.least_shift) & (F.col("score") >= rule.least_score)
+    return days.withColumn("score", F.when(is_clear & (F.least(left, right) >= rule.least_days), F.col("score")))
+
+
+def _shifts(series: DataFrame, pairs: DataFrame, rule: ShiftRule) -> DataFrame:
+    """Every known or new day on which a shift starts, with the `shift` that is left of it.
+
+    Moving windows find all abrupt changes at once, however many a station has (Eichinger and Kirch, 2018).
+    Each is then confirmed and sized on the whole stretches up to the changes on either side.
+    """
+    order = _along_station()
+
+    def compared(days: DataFrame, steps: int) -> DataFrame:
+        return _compared(days, F.lag("before", steps).over(order), F.lead("before", steps).over(order), rule)
+
+    claim = F.struct("shift_starts", "score", "data_local")
+    unrivalled = claim == F.max(claim).over(order.rowsBetween(1 - rule.least_days, rule.least_days - 1))
+    candidates = compared(_gaps(series, pairs), rule.window_days).withColumn("unrivalled", unrivalled)
+    confirmed = compared(candidates.where("shift_starts OR unrivalled AND score IS NOT NULL"), 1)
+    return compared(confirmed.where("shift_starts OR score IS NOT NULL"), 1).selectExpr(
+        "station_id", "data_local", "shift", "NOT shift_starts AS is_new"
     )
 
 
-def homogenize(
-    silver: DataFrame,
-    stations: DataFrame,
-    least_days: int = 20,
-    least_shift: float = 0.5,
-    least_score: float = 40.0,
-    max_passes: int = 20,
-) -> DataFrame:
+def homogenize(silver: DataFrame, stations: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
     """Every station's day means, with earlier days moved to the level of its latest stretch.
 
-    Each pass removes at most one shift per station and compares anew, until none is left.
-    `least_score` is far above the test's critical value because one day's weather resembles the next.
+    Each pass removes all shifts that it can see and compares the mended series anew, until it finds no
+    new one. That must happen, since a station's shifts lie `least_days` apart.
     """
-    series = day_means(silver).selectExpr("*", "day_mean AS homogenized_mean", "false AS shift_starts")
-    series = materialize(series, "homogenized")
+    series_state, shifts_state = LoopState("homogenized"), LoopState("shifts")
+    means = day_means(silver).selectExpr("*", "day_mean AS homogenized_mean", "false AS shift_starts")
+    series, _ = series_state.advance(means)
     pairs = neighbour_pairs(series, stations)
-    for _ in range(max_passes):
-        shifts = _clearest_shifts(series, pairs, least_days, least_shift, least_score)
-        shifts, found = materialize_and_count(shifts, "shifts")
-        if not found:
-            break
-        adjusted = series.join(shifts, "station_id", "left").selectExpr(
-            "station_id",
-            "data_local",
-            "day_mean",
-            "homogenized_mean + if(data_local < shift_day, shift, 0) AS homogenized_mean",
-            "shift_starts OR data_local <=> shift_day AS shift_starts",
-        )
-        series = materialize(adjusted, "homogenized")
-    else:
-        log.warning("Some stations may still have shifts after %d passes", max_passes)
-    return series.withColumn("adjustment", F.expr("homogenized_mean - day_mean"))
+    while True:
+        tally = Tally(new=F.count_if("is_new"))
+        shifts, count = shifts_state.advance(tally.on(_shifts(series, pairs, rule)))
+        if count:
+            to_come = F.coalesce(F.sum("shift").over(_later()), F.lit(0.0))
+            mended = {"homogenized_mean": F.col("homogenized_mean") + to_come, "shift_starts": F.isnotnull("shift")}
+            shifted = series.join(sized(shifts, count), ["station_id", "data_local"], "left")
+            series, _ = series_state.advance(shifted.withColumns(mended).select(*series.columns))
+        if not tally.get("new", 0):
+            return series.withColumn("adjustment", F.expr("homogenized_mean - day_mean"))
 
 
 def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:

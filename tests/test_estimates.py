@@ -12,7 +12,7 @@ from tempolake.network.homogeneity import homogenize
 from tempolake.operators.sql import LABEL, long_form
 from tempolake.schema import AIR
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import frame, reading, silver_frame, station
+from tests.made_up import frame, reading, silver_frame, station, write_tables
 
 
 def test_quantile_estimates_are_within_their_rank_error(spark, data_dir, duck):
@@ -76,3 +76,27 @@ def test_planted_shifts_are_removed_and_shared_weather_is_not(spark):
         day_no = (day.data_local - date(2024, 1, 1)).days
         to_come = sum(size for (moved, since), size in shifts.items() if moved == day.station_id and day_no < since)
         assert day.homogenized_mean - day.day_mean == pytest.approx(to_come, abs=0.2)
+
+
+def test_plateaus_and_staircases_end_near_the_truth_and_clean_stations_stay_untouched(spark, tmp_path):
+    rng, start = random.Random(7), datetime(2021, 1, 1)
+    planted = {
+        0: {400: 2.0, 520: -2.0},
+        10: dict.fromkeys((275, 550, 825), 1.0),
+        20: dict.fromkeys(range(39, 1060, 39), 0.9),
+    }
+    ids, rows = [first + no for first in planted for no in range(6)], []
+    for day in range(1100):
+        weather = 15 + 3 * math.sin(day / 58) + rng.gauss(0, 1.5)
+        for station_id in ids:
+            bias = sum(size for since, size in planted.get(station_id, {}).items() if day >= since)
+            air = {AIR: weather + bias + rng.gauss(0, 0.1)}
+            rows += [reading(start + timedelta(days=day, hours=hour), station_id, **air) for hour in range(18)]
+    stations = [station(no, -7 - no // 10 * 5 + no % 10 / 20, -35.0) for no in ids]
+    days = network.homogenized_temperature(spark, write_tables(tmp_path, silver_readings=rows, stations=stations))
+
+    for day in days.collect():
+        day_no, shifts = (day.data_local - start.date()).days, planted.get(day.station_id, {})
+        assert day.shift_starts == (day_no in shifts)
+        to_come = sum(size for since, size in shifts.items() if day_no < since)
+        assert day.adjustment == pytest.approx(to_come, abs=0.2 if shifts else 0)
