@@ -1,14 +1,14 @@
 """For each station day, the days of other dates whose 24 hourly temperatures are most like its own.
 
-Profiles are sorted into cells by k-means, and a cell that is too full is split again, so no cell
-outgrows a task however large the network is. A day is compared with everything in its own cell and
-in the runner-up of each split. Days that find too few analogs that way are compared with all days.
+Profiles are sorted into the cells of sampled pivots, and a cell that is too full is split again, so no cell
+outgrows a task however large the network is. In a dense network a day's own cell holds little but its own
+date. So at each split a day follows the nearest sampled profile of another date, and visits the cells of
+its two nearest pivots as a guest. Its work grows with the depth of the splits and no faster.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 import sys
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.operators.dedup import top_rows
+from tempolake.operators.joins import sized, stored_side
 from tempolake.operators.series import hourly_arrays
 from tempolake.schema import AIR
-from tempolake.sources.scratch import materialize, materialize_and_count
+from tempolake.sources.scratch import LoopState, materialize, materialize_and_count
 from tempolake.sources.tables import read_silver
 
 # Executors get the array helpers below with the task, so the library needn't be installed on them.
@@ -33,8 +34,7 @@ _ROWS_PER_TASK = 20_000
 _SEEKERS_AT_ONCE = 256
 _MOST_CHILDREN = 256
 _SAMPLES_PER_CHILD = 16
-_KMEANS_PASSES = 6
-# What a row is in a cell for: to be found, to search, to search a runner-up, or to train a split.
+# What a row is in a cell for: to be found, to search, to search without forking, or to guide a split.
 _CANDIDATE, _SEEKER, _GUEST, _SAMPLE = range(4)
 _DAY = ["station_id", "data_local"]
 _VISIT = [*_DAY, "profile", "role", "cell"]
@@ -55,34 +55,36 @@ def _ranking(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return ((targets - origin) ** 2).sum(axis=1) - 2 * (points - origin) @ (targets - origin).T
 
 
-def _centres(sample: np.ndarray) -> np.ndarray:
-    """K-means centres of a sample, without those that only caught a stray profile or two.
-
-    The two largest always stay, so that a split does split.
-    """
-    centres = np.unique(sample, axis=0)
-    wanted = max(len(sample) // _SAMPLES_PER_CHILD, 2)
-    centres = centres[np.random.default_rng(0).permutation(len(centres))[:wanted]]
-    for _ in range(_KMEANS_PASSES):
-        nearest = _ranking(sample, centres).argmin(axis=1)
-        used, members = np.unique(nearest, return_counts=True)
-        centres = np.array([sample[nearest == centre].mean(axis=0) for centre in used])
-    second_largest = np.sort(members)[-2:].min()
-    return centres[members >= min(3, second_largest)]
+def _nearest_of_other_dates(seekers: pa.Table, candidates: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows: each seeker with its `count` nearest candidates of other dates, as far as there are any."""
+    points, targets = _matrix(seekers), _matrix(candidates)
+    days, target_days = (part["data_local"].to_numpy() for part in (seekers, candidates))
+    pairs = [np.empty((2, 0), np.int64)]
+    for first in range(0, len(points) if len(targets) else 0, _SEEKERS_AT_ONCE):
+        block = np.arange(first, min(first + _SEEKERS_AT_ONCE, len(points)))
+        ranking = np.where(days[block, None] == target_days, np.inf, _ranking(points[block], targets))
+        for _ in range(count):
+            best = (block - first, ranking.argmin(axis=1))
+            pairs.append(np.stack([block, best[1]])[:, ranking[best] < np.inf])
+            ranking[best] = np.inf
+    return tuple(np.concatenate(pairs, axis=1))
 
 
 def _assign_children(rows: pa.Table) -> pa.Table:
-    """Route one shard of a full cell to the nearest centre each, and seekers to the runner-up too, as guests.
-
-    Every shard holds the same sample, so all of them arrive at the same centres.
-    """
+    """Route one shard of a full cell to its children. Every shard holds the same sample, and so the same pivots."""
     is_sample = rows["role"].to_numpy() == _SAMPLE
-    centres = _centres(_matrix(rows.filter(is_sample).sort_by([(name, "ascending") for name in _DAY])))
+    sample = rows.filter(is_sample).sort_by([(name, "ascending") for name in reversed(_DAY)])
+    pivots = np.unique(_matrix(sample)[::_SAMPLES_PER_CHILD], axis=0)
     visits = rows.filter(~is_sample).select(_VISIT)
-    choices = _ranking(_matrix(visits), centres).argsort(axis=1).astype(np.int32)
-    forks = (visits["role"].to_numpy() == _SEEKER) & (len(centres) > 1)
-    guests = visits.filter(forks).set_column(3, "role", pa.array(np.full(forks.sum(), _GUEST, np.int32)))
-    routes = ((visits, choices[:, 0]), (guests, choices[forks, 1 % len(centres)]))
+    roles = visits["role"].to_numpy()
+    nearest = _ranking(_matrix(visits), pivots).argsort(axis=1, kind="stable")[:, :2].astype(np.int32)
+
+    own, searching = nearest[:, 0].copy(), np.flatnonzero(roles != _CANDIDATE)
+    guided, guides = _nearest_of_other_dates(visits.take(searching), sample, 1)
+    own[searching[guided]] = _ranking(_matrix(sample), pivots).argmin(axis=1)[guides]
+    forking, choice = np.nonzero((roles == _SEEKER)[:, None] & (nearest != own[:, None]))
+    guests = visits.take(forking).set_column(3, "role", pa.array(np.full(len(forking), _GUEST, np.int32)))
+    routes = ((visits, own), (guests, nearest[forking, choice]))
     return pa.concat_tables(
         pa.table([*part.columns, pa.array(child)], names=[*_VISIT, "child"]) for part, child in routes
     )
@@ -93,16 +95,7 @@ def _nearest_in_cell(rows: pa.Table, count: int) -> pa.Table:
     is_candidate = rows["role"].to_numpy() == _CANDIDATE
     seekers, candidates = rows.filter(~is_candidate), rows.filter(is_candidate)
     points, targets = _matrix(seekers), _matrix(candidates)
-    days, target_days = (part["data_local"].to_numpy() for part in (seekers, candidates))
-    pairs = [np.empty((2, 0), np.int64)]
-    for first in range(0, len(points) if len(targets) else 0, _SEEKERS_AT_ONCE):
-        block = np.arange(first, min(first + _SEEKERS_AT_ONCE, len(points)))
-        ranking = np.where(days[block, None] == target_days, np.inf, _ranking(points[block], targets))
-        for _ in range(count):
-            best = (block - first, ranking.argmin(axis=1))
-            pairs.append(np.stack([block, best[1]])[:, ranking[best] < np.inf])
-            ranking[best] = np.inf
-    seeker, found = np.concatenate(pairs, axis=1)
+    seeker, found = _nearest_of_other_dates(seekers, candidates, count)
     return pa.table(
         {
             **{name: seekers[name].take(seeker) for name in _DAY},
@@ -129,15 +122,18 @@ def _shards(shared_role: int) -> Column:
 
 def _sort_into_cells(visits: DataFrame, capacity: int) -> DataFrame:
     """Split cells until none has more than `capacity` candidates. Each split learns from a sample."""
+    state = LoopState("analog-cells")
     for depth in itertools.count():
-        visits = materialize(visits, "analog-cells")
+        visits, _ = state.advance(visits)
         full, full_cells = materialize_and_count(_cell_sizes(visits).where(f"candidates > {capacity:d}"), "full-cells")
         if not full_cells:
             break
+        full = sized(full, full_cells)
         splitting = visits.join(full, "cell")
-        wanted = F.least(F.ceil(3 * F.col("candidates") / capacity), F.lit(_MOST_CHILDREN)) * _SAMPLES_PER_CHILD
-        lot = F.pmod(F.xxhash64(*_DAY, F.lit(depth)), "candidates")
-        sample = splitting.where((F.col("role") == _CANDIDATE) & (lot < wanted)).withColumn("role", F.lit(_SAMPLE))
+        # Deeper samples are denser and drawn by the same lots, so a day's guide is still there at the next split.
+        pivots = F.least(F.ceil(3 * F.col("candidates") / capacity), F.lit(_MOST_CHILDREN)) + depth
+        is_drawn = F.abs(F.xxhash64(*_DAY, F.lit("lot")) / 2.0**63) * F.col("candidates") < pivots * _SAMPLES_PER_CHILD
+        sample = splitting.where((F.col("role") == _CANDIDATE) & is_drawn).withColumn("role", F.lit(_SAMPLE))
         children = (
             splitting.unionByName(sample)
             .withColumn("shard", _shards(_SAMPLE))
@@ -150,9 +146,9 @@ def _sort_into_cells(visits: DataFrame, capacity: int) -> DataFrame:
 
 
 def _search(visits: DataFrame, count: int) -> DataFrame:
-    """Each day's `count` nearest candidates over all the cells that it visits."""
-    found = (
-        visits.join(_cell_sizes(visits), "cell")
+    """Each day's `count` nearest candidates in each cell that it visits."""
+    return (
+        visits.join(stored_side(_cell_sizes(visits), "cell-sizes"), "cell")
         .withColumn("shard", _shards(_CANDIDATE))
         .groupBy("cell", "shard")
         .applyInArrow(
@@ -160,12 +156,19 @@ def _search(visits: DataFrame, count: int) -> DataFrame:
             "station_id long, data_local date, analog_station_id long, analog_date date, distance double",
         )
     )
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     ranked = top_rows(found, _DAY, ["distance", "analog_date", "analog_station_id"], count)
     return ranked.select(*_DAY, "place", "analog_station_id", "analog_date", "distance")
 
 
-def _visiting(profiles: DataFrame, role: int, cell: Column) -> DataFrame:
-    return profiles.withColumns({"role": F.lit(role), "cell": cell}).select(*_VISIT)
+def _in_one_cell(candidates: DataFrame, seekers: DataFrame) -> DataFrame:
+    hosts, guests = (
+        rows.withColumns({"role": F.lit(role), "cell": F.lit(0).cast("long")}).select(*_VISIT)
+        for rows, role in ((candidates, _CANDIDATE), (seekers, _SEEKER))
+    )
+    return hosts.union(guests)
 
 
 def _candidates(profiles: DataFrame, count: int) -> DataFrame:
@@ -174,11 +177,9 @@ def _candidates(profiles: DataFrame, count: int) -> DataFrame:
     return top_rows(top_rows(digested, ["digest", "data_local"], ["station_id"], count), ["digest"], _DAY, 2 * count)
 
 
-def _search_everywhere(seekers: DataFrame, candidates: DataFrame, count: int, blocks: int) -> DataFrame:
-    """The exact search for the few days whose cells held too little: they visit all candidates, block by block."""
-    guests = _visiting(seekers, _GUEST, F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    hosts = _visiting(candidates, _CANDIDATE, F.pmod(F.xxhash64(*_DAY), F.lit(blocks)))
-    return _search(materialize(guests.union(hosts), "analog-cells"), count)
+def _reserve(profiles: DataFrame, count: int) -> DataFrame:
+    """Just enough profiles to leave `count` whatever date is ruled out, for days whose cells held fewer."""
+    return top_rows(profiles, ["data_local"], ["station_id"], count).orderBy("data_local", "place").limit(2 * count)
 
 
 def find_analogs(profiles: DataFrame, count: int = 3, capacity: int = CELL_CAPACITY) -> DataFrame:
@@ -186,16 +187,15 @@ def find_analogs(profiles: DataFrame, count: int = 3, capacity: int = CELL_CAPAC
     if capacity < 2 * count:
         raise ValueError("A cell must be able to hold all equal candidates")
     profiles, total = materialize_and_count(profiles, "profiles")
-    candidates, root = _candidates(profiles, count), F.lit(0).cast("long")
-    visits = _visiting(candidates, _CANDIDATE, root).union(_visiting(profiles, _SEEKER, root))
+    visits = _sort_into_cells(_in_one_cell(_candidates(profiles, count), profiles), capacity)
     is_last = F.col("place") == count
-    found, served = materialize_and_count(_search(_sort_into_cells(visits, capacity), count), "analogs", is_last)
-    if total <= capacity or served == total:
+    found, served = materialize_and_count(_ranked(_search(visits, count), count), "analogs", is_last)
+    if served == total:
         return found
 
-    unserved = profiles.join(found.where(is_last), _DAY, "anti")
-    rest = _search_everywhere(unserved, candidates, count, blocks=math.ceil(total / capacity))
-    return found.join(found.where(is_last), _DAY, "semi").union(rest)
+    unserved = materialize(profiles.join(found.where(is_last).hint("merge"), _DAY, "anti"), "unserved-days")
+    spare = _search(materialize(_in_one_cell(_reserve(profiles, count), unserved), "analog-cells"), count)
+    return _ranked(found.drop("place").union(spare).distinct(), count)
 
 
 def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:

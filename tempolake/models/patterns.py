@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.numbers import finite, is_measured
@@ -16,15 +18,74 @@ from tempolake.schema import AIR, DEW, GUST, HUMIDITY, PRESSURE, WIND_SPEED
 from tempolake.sources.scratch import materialize
 from tempolake.sources.tables import read_silver, small_frame
 
+log = logging.getLogger(__name__)
+
 MAIN_METRICS = (AIR, DEW, HUMIDITY, PRESSURE, WIND_SPEED, GUST)
 
-_CLUSTERING_SEEDS = range(1, 11)
+# A grouping is settled once so few stations are nearer to another zone's mean than to their own.
+MISPLACED_SHARE = 0.01
+# A grouping is tight if it leaves no more than this share of the squared distances to the overall mean.
+TIGHT_SHARE = 0.6
+
+
+class _Grouping(NamedTuple):
+    scatter: float
+    centres: list[list[float]]
+    lowest_ids: list[int]
+    farthest: list[float]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The `square` of the distance from a row's `point` to the nearest centre, and that centre's `number`."""
+    squares = (" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)) for centre in centres)
+    options = ", ".join(f"struct({square} AS square, {number} AS number)" for number, square in enumerate(squares))
+    return F.expr(f"array_min(array({options}))")
+
+
+def _settle(points: DataFrame, centres: list[list[float]], zones: int) -> _Grouping:
+    """Lloyd's steps until the grouping is settled. A zone without stations starts again at the farthest one."""
+    while True:
+        means = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0]))))
+        placed = points.select("*", _nearest(centres).alias("own"))
+        found = (
+            placed.groupBy("own.number")
+            .agg(
+                means.alias("mean"),
+                F.min("station_id").alias("lowest_id"),
+                F.sum("own.square").alias("scatter"),
+                F.max(F.struct("own.square", "point")).alias("farthest"),
+            )
+            .collect()
+        )
+        found.sort()
+        (distance, farthest), moved = max(zone.farthest for zone in found), [zone.mean for zone in found]
+        if len(found) < zones and distance > 0:
+            centres = [*(centres[zone.number] for zone in found), farthest]
+            continue
+        is_misplaced = _nearest(moved)["number"] != F.col("own.number")
+        if len(found) == len(centres) and placed.agg(F.avg(is_misplaced.cast("int"))).first()[0] <= MISPLACED_SHARE:
+            return _Grouping(sum(zone.scatter for zone in found), centres, [zone.lowest_id for zone in found], farthest)
+        centres = moved
+
+
+def _tight_grouping(points: DataFrame, zones: int, overall_scatter: float) -> _Grouping:
+    """Settle k-means, and while that isn't tight, move whichever centre it helps most to the farthest station."""
+    fitted = KMeans(k=zones, seed=1, maxIter=100).fit(points.select(array_to_vector(F.col("point")).alias("features")))
+    best = _settle(points, [centre.tolist() for centre in fitted.clusterCenters()], zones)
+    while best.scatter > TIGHT_SHARE * overall_scatter:
+        others = itertools.combinations(best.centres, len(best.centres) - 1)
+        rival = min(_settle(points, [*kept, best.farthest], zones) for kept in others)
+        if rival.scatter >= best.scatter * (1 - 1e-6):
+            log.warning("No move makes the zones tight; %.2f of the scatter is left", best.scatter / overall_scatter)
+            break
+        best = rival
+    return best
 
 
 def group_into_zones(silver: DataFrame, zones: int = 4) -> DataFrame:
     """Each station's climate and its zone by k-means on the standardised features.
 
-    Zones are numbered by their lowest station id. A fit that leaves a zone empty is tried again.
+    Zones are numbered by their lowest station id. All are used if that many stations differ.
     """
     figures = {
         "mean_temperature": F.avg(finite(AIR)),
@@ -34,7 +95,7 @@ def group_into_zones(silver: DataFrame, zones: int = 4) -> DataFrame:
     climates = silver.groupBy("station_id").agg(*(figure.alias(name) for name, figure in figures.items()))
     climates = materialize(climates.dropna(), "station-climates")
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in figures)
-    different, *scales = climates.agg(F.count_distinct(*figures), *moments).first()
+    stations, different, *scales = climates.agg(F.count("*"), F.count_distinct(*figures), *moments).first()
     if different < 2:
         return climates.withColumn("climate_zone", F.lit(1))
 
@@ -42,15 +103,10 @@ def group_into_zones(silver: DataFrame, zones: int = 4) -> DataFrame:
         (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0)
         for name, (mean, spread) in zip(figures, scales, strict=True)
     ]
-    points = climates.withColumn("features", array_to_vector(F.array(*standardised)))
-    for seed in _CLUSTERING_SEEDS:
-        clustered = KMeans(k=zones, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
-        lowest_ids = clustered.groupBy("prediction").agg(F.min("station_id")).collect()
-        if len(lowest_ids) == min(zones, different):
-            break
-    in_order = [cluster for cluster, _ in sorted(lowest_ids, key=lambda row: row[1])]
-    zone = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
-    return clustered.select(*climates.columns, zone.alias("climate_zone"))
+    points = climates.withColumn("point", F.array(*standardised))
+    grouping = _tight_grouping(points, zones, stations * sum(spread > 1e-9 for _, spread in scales))
+    zone_of = F.lit([sorted(grouping.lowest_ids).index(lowest) + 1 for lowest in grouping.lowest_ids])
+    return points.select(*climates.columns, F.get(zone_of, _nearest(grouping.centres)["number"]).alias("climate_zone"))
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> np.ndarray | None:

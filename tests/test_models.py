@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempolake import models
+from tempolake.models import analogs, patterns
 from tempolake.models.analogs import day_profiles, find_analogs
 from tempolake.models.anomalies import score_readings
 from tempolake.models.forecasts import forecast_highs, forecast_rain
@@ -198,3 +199,20 @@ def test_analogs_stay_near_the_best_when_cells_are_split_and_a_third_of_the_days
     rows += [(100 + no, days[0], [45.0 + no / 100] * 24) for no in range(150)]
     profiles = small_frame(spark, rows, "station_id long, data_local date, profile array<double>")
     assert share_of_near_analogs(profiles, find_analogs(profiles, capacity=120)) >= 0.9
+
+
+def test_in_a_dense_network_days_find_other_dates_with_bounded_work(spark, monkeypatch):
+    rng, days = np.random.default_rng(9), pd.date_range("2024-01-01", periods=20).date
+    weather = {day: rng.normal(25, 3) + rng.normal(0, 1, 24) for day in days}
+    rows = [(no, day, list(weather[day] + rng.normal(0, 0.3, 24))) for no in range(250) for day in days]
+    profiles = small_frame(spark, rows, "station_id long, data_local date, profile array<double>")
+    search, visits = analogs._search, []
+    monkeypatch.setattr(analogs, "_search", lambda rows, count: visits.append(rows.count()) or search(rows, count))
+    assert share_of_near_analogs(profiles, find_analogs(profiles, capacity=100)) >= 0.9
+    assert sum(visits) < 8 * len(rows)
+
+
+def test_a_zone_without_stations_starts_again_at_the_farthest_one(spark):
+    places = [[0.0, 0.0]] * 50 + [[0.1, 0.0], [5.0, 0.0], [0.0, 9.0]]
+    points = small_frame(spark, enumerate(places), "station_id long, point array<double>")
+    assert sorted(patterns._settle(points, [[0.0, 0.0], [0.0, 0.0], [99.0, 99.0]], 4).lowest_ids) == [0, 50, 51, 52]
