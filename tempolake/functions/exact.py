@@ -14,12 +14,12 @@ EXACT = "DECIMAL(36, 18)"
 
 def _refusal(size: Column, what: str) -> Column:
     """Stop the job rather than pass a finite figure on as null."""
-    return F.when(size < float("inf"), F.raise_error(F.format_string(f"{what} %s is too large to be exact", size)))
+    return F.when(size < float("inf"), F.raise_error(F.format_string(f"{what} is too large to be exact: %s", size)))
 
 
 def as_decimal(value: Column) -> Column:
     """The decimal that a double prints as; null for NaN and infinity. A magnitude from 1e18 fails the job."""
-    return F.coalesce(value.try_cast(EXACT), _refusal(F.abs(value), "The value"))
+    return F.coalesce(value.try_cast(EXACT), _refusal(F.abs(value), "A value"))
 
 
 def magnitude(name: str) -> Column:
@@ -44,4 +44,4 @@ def exact_sum_or_null(name: str) -> Column:
 
 def exact_sum(name: str) -> Column:
     """Aggregate: `exact_sum_or_null`, except that finite values too large to add up fail the job."""
-    return F.coalesce(exact_sum_or_null(name), _refusal(magnitude(name), f"The total of {name},"))
+    return F.coalesce(exact_sum_or_null(name), _refusal(magnitude(name), f"A total of {name}"))

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import from_micros, in_zone, micros, months_between, parse_utc, with_adjacent
-from tempolake.functions.exact import exact_sum
+from tempolake.functions.exact import as_decimal, exact_sum, exact_sum_or_null
 from tempolake.functions.geo import great_circle_m, spot_at
 from tempolake.functions.numbers import limits_of, parse_number, value_band
 from tempolake.functions.text import count_fields, split_fields, town_label
@@ -99,11 +100,18 @@ def test_exact_sum_adds_the_decimals_that_values_print_as(spark):
     assert rows.agg(exact_sum("value")).first()[0] == sum(Decimal(repr(value)) for value in values)
 
 
-@pytest.mark.parametrize("values", [[None], [1.0, math.inf], [math.inf, -math.inf], [1e300]])
+@pytest.mark.parametrize("values", [[None], [1.0, math.inf], [math.inf, -math.inf]])
 def test_exact_sum_is_null_without_a_finite_total(spark, values):
     assert evaluate(spark, exact_sum("value"), "value double", zip(values)) == [None]
 
 
+def test_a_finite_figure_that_no_decimal_holds_fails_unless_null_is_asked_for(spark):
+    assert evaluate(spark, exact_sum_or_null("value"), "value double", [(1e300,)]) == [None]
+    for figure in (exact_sum("value"), as_decimal(F.col("value"))):
+        with pytest.raises(PySparkException, match="too large"):
+            evaluate(spark, figure, "value double", [(1e18,)])
+
+
 def test_bands_never_fall_as_values_rise(spark):
     values = [-1e300, -9999.0, -1.0, -1e-9, 0.0, 1e-9, 0.5, 25.0, 1e300]
     bands = evaluate(spark, value_band("value", 16), "value double", zip(values))
