@@ -28,4 +28,4 @@ def split_groups(rows: DataFrame, key: str, member: str, weight: Column, part_we
     """Add `part`, which deals the members of each `key` by hash into parts of about `part_weight` at most."""
     heavy = rows.groupBy(key).agg(F.ceil(F.sum(weight) / part_weight).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64(member), F.coalesce("parts", F.lit(1)))
-    return rows.join(heavy.hint("merge"), key, "left").select(*rows.columns, part.alias("part"))
+    return rows.join(stored_side(heavy, "heavy-groups"), key, "left").select(*rows.columns, part.alias("part"))
