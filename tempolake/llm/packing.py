@@ -49,7 +49,7 @@ class _Piece(NamedTuple):
     doc_id: int | None
     doc_tokens: int
     start: int
-    ids: memoryview
+    ids: bytes | memoryview
 
     @property
     def length(self) -> int:
@@ -62,11 +62,12 @@ class _Window:
     pieces: list[_Piece] = field(default_factory=list)
 
     def fill(self, piece: _Piece) -> _Piece:
-        """Take a copy of as much of a piece as there is room for, and return the rest."""
-        taken = min(self.room, piece.length)
+        """Take a copy of as much of a piece as there is room for, and return a view of the rest."""
+        taken, ids = min(self.room, piece.length), memoryview(piece.ids)
         self.room -= taken
-        self.pieces.append(piece._replace(ids=memoryview(piece.ids[: taken * _ID_BYTES].tobytes())))
-        return piece._replace(start=piece.start + taken, ids=piece.ids[taken * _ID_BYTES :])
+        # Windows hold bytes because Arrow never releases a view that it has converted.
+        self.pieces.append(piece._replace(ids=ids[: taken * _ID_BYTES].tobytes()))
+        return piece._replace(start=piece.start + taken, ids=ids[taken * _ID_BYTES :])
 
 
 class _Packer:
@@ -137,7 +138,7 @@ def _pack_partition(
         for docs in (batch[shard] for batch in batches for shard in shards(batch["text"])):
             encoder = encoder or (WordEncoder if by_word else Encoder)(tokenizer.value)
             for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"]), strict=True):
-                yield _Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, memoryview(ids + end))
+                yield _Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, ids + end)
 
     return _packed_rows(documents(), TaskContext.get().partitionId(), packing, final=False)
 
@@ -148,8 +149,7 @@ def _merge_leftovers(leftovers: DataFrame, first: int, last: int, packing: Packi
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "descending") for name in ("length", *_Piece._fields)])
-        rows = zip(*(table[name].to_pylist() for name in _Piece._fields), strict=True)
-        pieces = (_Piece(*numbers, memoryview(ids)) for *numbers, ids in rows)
+        pieces = map(_Piece, *(table[name].to_pylist() for name in _Piece._fields))
         return pa.Table.from_batches(_packed_rows(pieces, table["packer"][0].as_py(), packing, final), _ROWS)
 
     merger = F.expr(f"{last + 1} + (packer - {first}) DIV {packing.merge_fan_in}")
