@@ -1,8 +1,11 @@
 """Toxicity by multiple-instance learning: a document is a bag of sentences and toxic if any of them is.
 
-A sentence's chance is logistic in the weights of its words, and chances combine by noisy-or. Only documents
-have labels, yet the fitted weights point at the sentences that offend. Words are lower-cased runs of ASCII
-letters, digits and characters beyond ASCII; a sentence ends at a line feed, or at `.`, `!` or `?` before a blank.
+A sentence's chance is logistic in the weights of its terms, and chances combine by noisy-or. Only documents
+have labels, yet the fitted weights point at the sentences that offend.
+
+A term is a word or the stem of a longer word, such as `idio*`, which carries over to forms that training never saw.
+Words are lower-cased runs of ASCII letters, digits and characters beyond ASCII. A sentence ends at a line feed,
+or at `.`, `!` or `?` before a blank.
 """
 
 from __future__ import annotations
@@ -25,21 +28,24 @@ from tempolake.sources.scratch import WorkingTables
 
 # The logit of a sentence before the weights of its terms are added.
 _BIAS = -7.0
+_STEM_LETTERS = (4, 6)
 
 
 @dataclass(frozen=True)
 class Training:
     """Bounds on what is gathered for fitting, and the settings of the fit.
 
-    A word becomes a term if the log-likelihood ratio of its link to toxic labels reaches `min_evidence`. The sample
-    has `max_documents` at most, and of those as many whole ones as hold `max_occurrences` of terms together.
+    A term gets a weight if the log-likelihood ratio of its link to toxic labels reaches `min_evidence`, and if
+    `min_share` of its holders are toxic beyond chance. The sample has `max_documents` at most, and the fit sees
+    as many whole ones of them as hold `max_occurrences` of terms together.
     """
 
     max_documents: int = 100_000
     max_occurrences: int = 4_000_000
     max_terms: int = 20_000
     min_evidence: float = 6.0
-    l1: float = 0.05
+    min_share: float = 0.02
+    l2: float = 0.0003
     steps: int = 300
     learning_rate: float = 0.1
 
@@ -54,11 +60,17 @@ class ToxicityModel:
     ceiling: float
 
 
-def _lowered(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """`encode` of the words in lower case."""
+def _terms_of(words: Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number of each word's spelling, the numbers of each spelling's terms, and the distinct terms."""
     codes, spellings = encode(words.values)
-    merged, vocabulary = encode(pc.utf8_lower(spellings))
-    return merged[codes], vocabulary
+    whole = pc.utf8_lower(spellings)
+    lengths = pc.utf8_length(whole)
+    stems = (
+        pc.if_else(pc.greater(lengths, letters), pc.utf8_replace_slice(whole, letters, 1 << 31, "*"), whole)
+        for letters in _STEM_LETTERS
+    )
+    numbers, vocabulary = encode(pa.concat_arrays([whole, *stems]))
+    return codes, numbers.reshape(len(_STEM_LETTERS) + 1, -1).T, vocabulary
 
 
 class _Instances:
@@ -69,12 +81,13 @@ class _Instances:
 
     def __init__(self, texts: Texts, terms: pa.Array) -> None:
         words = texts.split(NOT_ALPHANUMERIC)
-        codes, vocabulary = _lowered(words)
-        term = pc.index_in(vocabulary, terms.cast(vocabulary.type)).fill_null(-1).to_numpy()[codes]
+        codes, numbers, vocabulary = _terms_of(words)
+        known = pc.index_in(vocabulary, terms.cast(vocabulary.type)).fill_null(-1).to_numpy()[numbers]
+        telling = np.flatnonzero((known >= 0).any(axis=1)[codes])
         closes = texts.is_any_of(b"\n") | texts.is_any_of(b".!?") & np.roll(texts.is_any_of(WHITE_SPACE), -1)
         cuts = np.sort(np.r_[np.flatnonzero(closes) + 1, texts.bounds])
-        opened = np.searchsorted(cuts, words.starts[term >= 0], "right") - 1
-        opened, self.term = np.divmod(np.unique(opened * len(terms) + term[term >= 0]), max(len(terms), 1))
+        opened, term = np.searchsorted(cuts, words.starts[telling], "right") - 1, known[codes[telling]]
+        opened, self.term = np.divmod(np.unique((opened[:, None] * len(terms) + term)[term >= 0]), max(len(terms), 1))
         opened, self.sentence = np.unique(opened, return_inverse=True)
         self.starts, self.ends = cuts[opened], cuts[opened + 1]
         self.owners = np.searchsorted(texts.bounds, self.starts, "right") - 1
@@ -85,35 +98,36 @@ def _noisy_or(logits: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     return -np.expm1(-np.bincount(owners, np.logaddexp(0, logits), count).astype(float))
 
 
-def _word_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard, how many documents hold each word and how many of those are toxic. All hold the empty word."""
-    for docs in (batch[shard] for batch in batches for shard in shards(batch["text"], 4 << 20)):
+def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard, how many documents hold each term and how many of those are toxic. All hold the empty term."""
+    for docs in (batch[shard] for batch in batches for shard in shards(batch["text"])):
         words, labels = Texts.of(docs["text"]).split(NOT_ALPHANUMERIC), docs["label"].to_numpy()
-        codes, vocabulary = _lowered(words)
-        codes, owners = np.divmod(pc.unique(codes * len(docs) + words.owners()).to_numpy(), len(docs))
-        holders, toxic = np.bincount(codes), np.bincount(codes, labels[owners]).astype(float)
-        yield pa.record_batch({"word": vocabulary.cast(pa.string()), "holders": holders, "toxic": toxic})
-        yield pa.record_batch({"word": [""], "holders": [len(docs)], "toxic": [labels.sum()]})
+        codes, numbers, vocabulary = _terms_of(words)
+        held = np.sort(numbers[codes] * len(docs) + words.owners()[:, None], axis=None)
+        terms, owners = np.divmod(held[np.diff(held, prepend=-1) > 0], len(docs))
+        holders, toxic = np.bincount(terms), np.bincount(terms, labels[owners]).astype(float)
+        yield pa.record_batch({"term": vocabulary.cast(pa.string()), "holders": holders, "toxic": toxic})
+        yield pa.record_batch({"term": [""], "holders": [len(docs)], "toxic": [labels.sum()]})
 
 
 def _select_terms(sample: DataFrame, training: Training, work: WorkingTables) -> pa.Table:
-    """The words that go with toxic labels, each with the `share` of its holders that chance doesn't explain."""
-    tallies = sample.select("text", "label").mapInArrow(_word_tallies, "word string, holders long, toxic double")
-    totals = tallies.groupBy("word").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+    """The terms that go with toxic labels, each with the `share` of its holders that chance doesn't explain."""
+    tallies = sample.select("text", "label").mapInArrow(_term_tallies, "term string, holders long, toxic double")
+    totals = tallies.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     totals = work.store(totals.where("toxic > 0"))
-    everything = totals.where("word = ''").first()
+    everything = totals.where("term = ''").first()
     usual = (everything.toxic + 1) / (everything.holders + 2) if everything else 0.5
 
     def surprise(observed: Column, chance: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (F.col("holders") * chance))).otherwise(0)
 
     scored = totals.select(
-        "word",
+        "term",
         (surprise(totals.toxic, usual) + surprise(totals.holders - totals.toxic, 1 - usual)).alias("evidence"),
         ((totals.toxic / (totals.holders + 1) - usual) / (1 - usual)).alias("share"),
     )
-    telling = scored.where((F.col("share") > 0) & (F.col("evidence") >= training.min_evidence))
-    return telling.orderBy(F.desc("evidence"), "word").limit(training.max_terms).toArrow()
+    telling = scored.where((F.col("share") > training.min_share) & (F.col("evidence") >= training.min_evidence))
+    return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms).toArrow()
 
 
 def _bag(shard: pa.Array, terms: pa.Array) -> pa.Array:
@@ -150,25 +164,26 @@ def _fit(bags: pa.Table, terms: pa.Array, shares: np.ndarray, training: Training
         gradient = np.r_[
             by_chance @ (1 - toxic) * floor * (1 - floor),
             by_chance @ toxic * ceiling * (1 - ceiling),
-            np.bincount(term, by_logit[sentence], len(terms)) + training.l1,
+            np.bincount(term, by_logit[sentence], len(terms)) + training.l2 * values[2:],
         ]
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         values -= training.learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         values = np.r_[np.clip(values[:2], (-10, 1), (-1, 10)), np.maximum(values[2:], 0)]
-    used = values[2:] > 0
+    # Terms that are left with next to no weight would only add up in very long texts.
+    used = values[2:] >= 1
     return ToxicityModel(terms.filter(used), values[2:][used], *sigmoid(values[:2]))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the `text` of a `labelled_sample`, in which `label` 1 is toxic. Nothing else is an input.
 
-    Spark counts the sample's words, and only the occurrences of the telling ones are gathered.
+    Spark counts the sample's terms, and only the occurrences of the telling ones are gathered.
     Without labels, or with only one kind, the model has no terms and finds nothing toxic.
     """
     with WorkingTables(docs.sparkSession, "toxicity-sample") as work:
         sample = labelled_sample(docs, labels, training.max_documents, work)
         selected = _select_terms(sample, training, work)
-        terms = selected["word"].combine_chunks()
+        terms = selected["term"].combine_chunks()
         return _fit(_gather_bags(sample, terms, training, work), terms, selected["share"].to_numpy(), training)
 
 
