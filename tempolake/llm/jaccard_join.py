@@ -24,7 +24,7 @@ from tempolake.llm.grams import band_hashes, jaccard_matrix
 from tempolake.llm.rows import boxed, per_text, text_key, unboxed
 from tempolake.operators.graph import connected_components
 from tempolake.operators.joins import sized, split_groups, stored_side
-from tempolake.sources.scratch import WorkingTables, materialize
+from tempolake.sources.scratch import WorkingTables, materialize, materialize_and_count
 
 _SKETCH_SHARD_BYTES = 1 << 20
 
@@ -98,18 +98,37 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
-    return sketches.where("worded").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    """Each text's `copies`, its `first_id`, and whether the row with that id `is_repeated`."""
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "count"))
+    return (
+        sketches.where("worded")
+        .groupBy("key", "doc_id")
+        .count()
+        .groupBy("key")
+        .agg(F.sum("count").alias("copies"), first.doc_id.alias("first_id"), (first["count"] > 1).alias("is_repeated"))
+    )
+
+
+def _first_rows(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """One row for each `key, first_id`. Joining on the id too spreads the copies of a text over all tasks."""
+    named = firsts.selectExpr("key AS first_key", "first_id")
+    return rows.join(named, F.expr("key = first_key AND doc_id <=> first_id"), "semi").dropDuplicates(["key"])
 
 
 def _blocks(sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> tuple[DataFrame, int]:
-    """The texts that share a bucket with a different one, as `key, buckets, block`, and their number."""
+    """The texts that share a bucket with another, as `key, first_id, copies, buckets, block`, and their number."""
     rank = F.xxhash64("key", F.lit("rank"))
-    banded = sketches.select("key", "size", F.explode("buckets").alias("bucket"))
+    banded = sketches.select("key", "doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min(rank).alias("least"), F.max(rank).alias("most"))
     candidates, count = work.store_and_count(
         banded.join(sized(*work.store_and_count(shared.where("least < most").drop("most"))), "bucket")
         .groupBy("key", "size")
-        .agg(F.min("least").alias("mate"), F.collect_set("bucket").alias("buckets"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.expr("count(*) DIV size(collect_set(bucket)) AS copies"),
+            F.collect_set("bucket").alias("buckets"),
+            F.min("least").alias("mate"),
+        )
     )
 
     # A text's home is the least mate of its least mate. Homes only keep tiles few; any choice finds all candidates.
@@ -117,18 +136,17 @@ def _blocks(sketches: DataFrame, similarity: Similarity, work: WorkingTables) ->
     homed = candidates.join(sized(homes, count), F.col("mate") == F.col("rank"))
     weight = F.greatest("size", F.lit(math.ceil(similarity.block_bytes / similarity.block_texts)))
     parted = split_groups(homed, "home", "key", weight, similarity.block_bytes)
-    return work.store(parted.select("key", "buckets", F.xxhash64("home", "part").alias("block"))), count
+    block = F.xxhash64("home", "part").alias("block")
+    return work.store(parted.select("key", "first_id", "copies", "buckets", block)), count
 
 
 def _tiles(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> GroupedData:
     blocks, count = _blocks(sketches, similarity, work)
-    members = blocks.select("key", "block", F.explode("buckets").alias("bucket"))
-    blocks_met = members.select("bucket", F.col("block").alias("other")).distinct()
-    visits = members.join(blocks_met.hint("merge"), "bucket").select("key", "block", "other").distinct()
-    texts = docs.select(text_key(), "text").join(sized(blocks.select("key"), count), "key", "semi")
+    members = blocks.select("key", "first_id", "copies", "block", F.explode("buckets").alias("bucket"))
+    blocks_met = sized(*work.store_and_count(members.select("bucket", F.col("block").alias("other")).distinct()))
+    visits = members.join(blocks_met, "bucket").drop("bucket").distinct()
     return (
-        texts.dropDuplicates(["key"])
-        .join(_distinct_texts(sketches).hint("merge"), "key")
+        _first_rows(docs.select(text_key(), "doc_id", "text"), sized(blocks, count))
         .join(visits.hint("merge"), "key")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("low", "high")
@@ -136,7 +154,7 @@ def _tiles(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: W
 
 
 def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> DataFrame:
-    """For the texts that are repeated or linked: `key, n_links`, and `class_id, class_key` of their first document."""
+    """The `_distinct_texts` that have `n_links`, each with its `class_id` and whether it `is_first` in its class."""
     summaries = work.store(
         _tiles(docs, sketches, similarity, work).applyInArrow(
             lambda tile: _tile_summary(tile, similarity), "key binary, hub binary, links long"
@@ -149,12 +167,11 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work:
         .join(components.hint("merge"), "key", "left")
         .withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
         .where("n_links > 0")
-        .selectExpr("key", "first_id", "n_links", "coalesce(component, key) AS component")
+        .selectExpr("key", "first_id", "is_repeated", "n_links", "coalesce(component, key) AS component")
     )
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("first")
-    named = grouped.join(grouped.groupBy("component").agg(first).hint("merge"), "component")
-    classes = named.selectExpr("key", "n_links", "first.first_id AS class_id", "first.key AS class_key")
-    return stored_side(classes, "classes")
+    named = grouped.join(sized(*work.store_and_count(grouped.groupBy("component").agg(first))), "component")
+    return named.selectExpr("*", "first.first_id AS class_id", "key = first.key AS is_first").drop("component", "first")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -167,7 +184,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     sketches = materialize(_sketches(docs, similarity), "sketches")
     with WorkingTables(docs.sparkSession, "jaccard") as work:
-        classes = _classes(docs, sketches, similarity, work)
+        classes = stored_side(_classes(docs, sketches, similarity, work), "classes")
     return sketches.join(classes, "key", "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
@@ -188,7 +205,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns: one of those with the least id."""
     with WorkingTables(docs.sparkSession, "jaccard") as work:
-        classes = _classes(docs, work.store(_sketches(docs, similarity)), similarity, work)
-    rows = boxed(docs, "doc_id", text_key()).join(classes, "key", "left")
-    firsts = rows.where("key = class_key AND doc_id <=> class_id").dropDuplicates(["key"])
-    return unboxed(rows.where("n_links IS NULL")).union(unboxed(firsts))
+        sketches = work.store(_sketches(docs, similarity))
+        classes, count = materialize_and_count(_classes(docs, sketches, similarity, work), "classes")
+    rows = boxed(docs, "doc_id", text_key())
+    stays = "n_links IS NULL OR is_first AND doc_id <=> first_id AND NOT is_repeated"
+    single = rows.join(sized(classes, count), "key", "left").where(stays)
+    repeated = _first_rows(rows, stored_side(classes.where("is_first AND is_repeated"), "repeated-rows"))
+    return unboxed(single).union(unboxed(repeated))
