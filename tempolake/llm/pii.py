@@ -132,6 +132,11 @@ def _surrogates(entities: DataFrame, key: bytes, given_names: GivenNames, work:
     return table
 
 
+def _in_rows(text: Column | str) -> Column:
+    """How many narrow rows a text weighs in a broadcast."""
+    return F.ceil(F.length(text) / 64)
+
+
 def _digest_of(entities: DataFrame) -> str:
     return str(tuple(entities.agg(*(F.bit_xor(F.xxhash64(F.lit(seed), "entity")) for seed in range(4))).first()))
 
@@ -155,7 +160,7 @@ def replace_personal_data(
     """
     with WorkingTables(docs.sparkSession, "pii") as work:
         mentions = work.store(_mentions(docs, given_names))
-        entities, count = work.store_and_count(mentions.select("kind", "entity").distinct())
+        entities, count = work.store_and_count(mentions.select("kind", "entity").distinct(), _in_rows("entity"))
         key = hashlib.sha256((secret or _digest_of(entities)).encode()).digest()
         dressed = _by_kind(lambda kind: kind.dress, lambda dress: dress(F.col("mention"), F.col("surrogate")))
         entries = F.collect_list(F.struct("place", F.struct("kind", dressed.alias("surrogate")).alias("replacement")))
@@ -164,7 +169,8 @@ def replace_personal_data(
             .groupBy("key")
             .agg(F.max("names").alias("names"), F.sort_array(entries)["replacement"].alias("replacements"))
         )
-        by_text = stored_side(by_text, "surrogates", F.size("replacements"))
+        bulk = F.size("replacements") + _in_rows(F.array_join("replacements.surrogate", "")) - 1
+        by_text = stored_side(by_text, "surrogates", bulk)
 
     between = F.split("row.text", _mention_pattern(F.col("names")))
     pieces = F.zip_with(between, "replacements.surrogate", lambda before, surrogate: F.concat_ws("", before, surrogate))
