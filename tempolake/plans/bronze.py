@@ -76,7 +76,9 @@ def _one_task_per_file(blocks: DataFrame, report: BronzeReport) -> DataFrame:
     return deal_to_tasks(blocks.where("text <> ''"), ["archive_year"], files, block_hash())
 
 
-def ingest(archives: DataFrame, reports_dir: str, name_filter: str, write: Callable[[DataFrame], object]) -> BronzeReport:
+def ingest(
+    archives: DataFrame, reports_dir: str, name_filter: str, write: Callable[[DataFrame], object]
+) -> BronzeReport:
     """Inflate archives once, account for every entry, and have their rows written, if they give any.
 
     The account also shows which metrics any file has. Only those become columns, which lets gold tell

@@ -101,15 +101,15 @@ def entry_outcomes(blocks: DataFrame) -> DataFrame:
         .groupBy(*ENTRY_KEY, "archive_year", "entry_name")
         .agg(
             F.expr("max(nullif(state, 'readable')) AS problem"),
-            F.expr("struct(sum(block_rows) AS data_rows, first(preamble) AS preamble, first(header) AS header) AS read"),
+            F.expr("struct(sum(block_rows) AS rows, first(preamble) AS preamble, first(header) AS header) AS read"),
         )
         .withColumn("read", F.when(F.isnull("problem"), F.col("read")))
         .selectExpr(
             *ENTRY_KEY,
             "archive_year",
             "entry_name",
-            "coalesce(problem, if(read.data_rows > 0, 'ok', 'empty')) AS outcome",
-            "coalesce(read.data_rows, 0) AS data_rows",
+            "coalesce(problem, if(read.rows > 0, 'ok', 'empty')) AS outcome",
+            "coalesce(read.rows, 0) AS data_rows",
             "read.preamble",
             "read.header",
         )
