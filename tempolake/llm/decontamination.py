@@ -37,7 +37,7 @@ class Contamination:
 
     window_words: int = 13
     least_percent: int = 5
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     benchmark_block_bytes: int = 8 << 20
 
 

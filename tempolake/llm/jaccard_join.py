@@ -26,8 +26,6 @@ from tempolake.operators.graph import connected_components
 from tempolake.operators.joins import sized, split_groups, stored_side
 from tempolake.sources.scratch import WorkingTables, materialize, materialize_and_count
 
-_SKETCH_SHARD_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,7 +90,7 @@ def _tile_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bands, rows = similarity.banding()
     sketch = partial(band_hashes, gram_words=similarity.gram_words, bands=bands, rows=rows)
-    buckets = per_text(sketch, "array<long>", _SKETCH_SHARD_BYTES).alias("buckets")
+    buckets = per_text(sketch, "array<long>").alias("buckets")
     sketches = docs.select(F.col("doc_id").cast("long"), text_key(), F.octet_length("text").alias("size"), buckets)
     return sketches.withColumn("worded", F.size("buckets") > 0)
 

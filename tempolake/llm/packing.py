@@ -27,6 +27,7 @@ from tempolake.sources.scratch import materialize
 
 _ID_BYTES = ID_TYPE.itemsize
 _PIECES_PER_BATCH = 1000
+_SHARD_BYTES = 2 << 20
 _NUMBERS = ("packer", "sequence_id", "offset", "length", "doc_id", "doc_tokens", "start")
 _ROWS = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
@@ -135,7 +136,7 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     def documents() -> Iterator[_Piece]:
         encoder, end = None, end_id.to_bytes(_ID_BYTES, "little")
-        for docs in (batch[shard] for batch in batches for shard in shards(batch["text"])):
+        for docs in (batch[shard] for batch in batches for shard in shards(batch["text"], _SHARD_BYTES)):
             encoder = encoder or (WordEncoder if by_word else Encoder)(tokenizer.value)
             for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"]), strict=True):
                 yield _Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, ids + end)

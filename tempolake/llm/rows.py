@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The arrays made from a shard take up to fifty times the bytes of its text.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 
 def boxed(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -42,7 +42,11 @@ def shards(texts: pa.Array, shard_bytes: int = SHARD_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most `shard_bytes` plus its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // shard_bytes, return_index=True)
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    for first, end in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(first, end)
+    # Workers outlive their tasks, and both Arrow's allocator and NumPy's would hold on to what the shards took.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, shard_bytes: int = SHARD_BYTES) -> Column:

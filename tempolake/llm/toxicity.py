@@ -29,6 +29,7 @@ from tempolake.sources.scratch import WorkingTables
 # The logit of a sentence before the weights of its terms are added.
 _BIAS = -7.0
 _STEM_LETTERS = (4, 6)
+_TALLY_SHARD_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def _noisy_or(logits: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard, how many documents hold each term and how many of those are toxic. All hold the empty term."""
-    for docs in (batch[shard] for batch in batches for shard in shards(batch["text"])):
+    for docs in (batch[shard] for batch in batches for shard in shards(batch["text"], _TALLY_SHARD_BYTES)):
         words, labels = Texts.of(docs["text"]).split(NOT_ALPHANUMERIC), docs["label"].to_numpy()
         codes, numbers, vocabulary = _terms_of(words)
         held = np.sort(numbers[codes] * len(docs) + words.owners()[:, None], axis=None)
