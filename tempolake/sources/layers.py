@@ -261,6 +261,8 @@ class Layer:
         """Before a write, record the columns of a layer that another tool began, or refuse what can't be mixed."""
         if (self.folder / "_spark_metadata").exists():
             raise ValueError(f"Spark's file sink keeps a log in {self.path}, which would hide what is added")
+        if self.partition_by and any(name.endswith(".parquet") for name in self.folder.names()):
+            raise ValueError(f"{self.path} has files outside partition folders, which readers would then skip")
         known = self._schema() or (None if self.is_empty() else self.read().schema)
         for field in known or ():
             if field.name in schema.names and TimestampNTZType() == schema[field.name].dataType != field.dataType:

@@ -51,6 +51,14 @@ def test_columns_are_never_lost_when_later_rows_lack_them(spark, tmp_path):
     assert_same_rows(layer.read().select("name", "value", "other"), [("a", 1, None), ("c", None, 3)])
 
 
+def test_a_table_without_partition_folders_is_read_but_not_written_to(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path / "flat"), ("part",))
+    frame(spark, ROWS).write.parquet(layer.path)
+    with pytest.raises(ValueError, match="outside partition folders"):
+        layer.rewrite([(2,)], layer.read().schema, lambda rows: rows)
+    assert_same_rows(layer.read([(1,)]), ROWS[:2])
+
+
 def test_upsert_rewrites_only_the_files_with_displaced_keys(spark, layer):
     first = data_files(layer.path)
     layer.append(frame(spark, [("e", 5, 1)]))
