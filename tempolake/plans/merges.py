@@ -141,7 +141,7 @@ def silver_upsert_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     report = merge_delivery(read_bronze(spark, data_dir), lake.silver, lake.reports)
     return (
         with_fold(silver_layer(spark, lake.silver).read_as(_COMPARED))
-        .join(report.select(*INSTANT_KEY, "merge_result").hint("merge"), list(INSTANT_KEY), "left")
+        .join(sized(report.select(*INSTANT_KEY, "merge_result"), report.count()), list(INSTANT_KEY), "left")
         .drop(FOLD)
         .fillna({"merge_result": "untouched"})
     )

@@ -113,8 +113,7 @@ class Layer:
 
     def read_with_files(self, schema: StructType, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows with all their columns, with nulls for those that only `schema` has, and with their `FILE`."""
-        rows = self._no_rows(StructType().add(FILE, "string")) if self.is_empty() else self._scan(partitions)
-        return conform(rows, _widened(rows.schema, schema))
+        return self._load(schema, []) if self.is_empty() else self._scan(partitions, schema)
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """The rows of some of the layer's files."""
@@ -213,14 +212,15 @@ class Layer:
         document = Journal(self.folder / "_schema").latest()
         return StructType.fromJson(document) if document else None
 
-    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+    def _scan(self, partitions: Collection[Partition] | None, further: StructType = StructType()) -> DataFrame:
         if (schema := self._schema()) is None:
             with one_listing_task_per_core(self.spark):
-                rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-            if partitions is None or not any("=" in name for name in self.folder.names()):
+                schema = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+            if not any("=" in name for name in self.folder.names()):
+                rows = self.spark.read.schema(_widened(schema, further)).parquet(self.path)
                 rows = rows.withColumn(FILE, F.col("_metadata.file_path"))
                 return rows if partitions is None else rows.where(self.within(partitions))
-            schema = rows.schema
+        schema = _widened(schema, further)
         if partitions is not None:
             return self._load(schema, [self._partition_folder(one).path for one in self.existing(partitions)])
         if len(self.partition_by) <= 2:

@@ -8,10 +8,11 @@ from tempolake import quality
 from tempolake.operators.cleaning import clean, clean_for_matching, with_fold
 from tempolake.operators.rollup import to_gold
 from tempolake.operators.series import day_rain, hourly_arrays
+from tempolake.plans import merges
 from tempolake.plans.silver import build_silver
 from tempolake.schema import AIR, INSTANT_KEY, METRICS
 from tempolake.settings import GOLD_RULES
-from tempolake.sources.layers import Layer
+from tempolake.sources.layers import Layer, silver_layer
 from tempolake.sources.tables import read_bronze, read_silver, table_path
 from tests.comparing import plan_of
 
@@ -65,6 +66,14 @@ def test_matching_cleaned_rows_with_stored_ones_shuffles_each_side_once(bronze,
     assert plan_of(matched).count("Exchange") == 2
 
 
+def test_a_merge_shuffles_each_side_once(spark, bronze, silver, lake, monkeypatch):
+    save, plans = merges.save, []
+    monkeypatch.setattr(merges, "save", lambda rows, folder: plans.append(plan_of(rows)) or save(rows, folder))
+    silver_layer(spark, lake.silver).replace(silver)
+    merges.merge_delivery(bronze, lake.silver, lake.reports)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
+
+
 def test_gold_aggregates_before_its_only_shuffle_and_reads_only_its_metrics(silver):
     gold = to_gold(silver)
     assert plan_of(gold).count("Exchange") == 1
