@@ -44,13 +44,14 @@ class Overlap:
 
     A line is rare if at most `max_holders` documents have it. More frequent lines are no sign of copying, unless
     they add up to a passage of `passage_chars`: that pairs all its holders, however many. An aligned block goes
-    if it has `block_chars`. One task aligns a document with about `lines_per_task` lines of its partners.
+    if it has `block_chars`. A document with many partners is copied to one task for every `fan_out` times
+    its own lines that they have.
     """
 
     max_holders: int = 100
     passage_chars: int = 100
     block_chars: int = 40
-    lines_per_task: int = 2000
+    fan_out: int = 32
 
 
 def _hashes(values: list[bytes], seed: int) -> np.ndarray:
@@ -159,7 +160,7 @@ def _blocks_by_document(docs: DataFrame, overlap: Overlap, work: WorkingTables)
         .dropDuplicates(["doc"])
     )
     pairs = work.store(_overlapping_pairs(outlines, overlap, work))
-    pairs = split_groups(pairs, "host", "guest", F.col("guest.n_lines"), overlap.lines_per_task)
+    pairs = split_groups(pairs, "host", "guest", F.expr("guest.n_lines / host.n_lines"), overlap.fan_out)
     seats = pairs.selectExpr("host", "part", "stack(2, host, false, guest, true) AS (doc, is_guest)").distinct()
     blocks = (
         seats.join(outlines.select("doc", "lines").hint("merge"), "doc")

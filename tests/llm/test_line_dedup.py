@@ -62,7 +62,7 @@ def test_a_passage_of_frequent_lines_goes_however_many_hold_it(spark):
     short_lines = [line(number, 30) for number in range(5)]
     scattered = [f"{one}\n{line(f'beside {one}')}" for one in short_lines]
     holders = ["\n".join([line(f"own {number}"), *short_lines]) for number in range(150)]
-    found = texts_after(spark, scattered + holders, max_holders=10, lines_per_task=50)
+    found = texts_after(spark, scattered + holders, max_holders=10, fan_out=8)
     assert found == [*scattered, holders[0], *(text(f"own {number}") for number in range(1, 150))]
 
 
