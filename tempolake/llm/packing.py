@@ -39,7 +39,7 @@ class Packing:
     sequence_tokens: int = 4096
     open_windows: int = 64
     max_padding: int = 16
-    merge_fan_in: int = 32
+    merge_fan_in: int = 8
 
     def __post_init__(self) -> None:
         if min(self.sequence_tokens, self.open_windows, self.merge_fan_in - 1) < 1:
