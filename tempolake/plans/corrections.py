@@ -41,34 +41,36 @@ class CorrectionReport:
     report_dir: str
 
 
-def _rows_meant(layer: Layer, corrections: DataFrame, work: WorkingTables) -> DataFrame:
-    """The rows that usable corrections name, without their metrics and with their `FILE`.
+def _rows_meant(layer: Layer, corrections: DataFrame) -> DataFrame:
+    """The rows that corrections name, without their metrics, with their `FILE`, and `sized`.
 
     A row that earlier corrections have taken out is known from the ledger, and has no file.
     """
-    tally = Tally(months=F.collect_set(month_of("timestamp_local")))
-    named = corrections.where(why_ignored().isNull()).select(*_KEY).dropna().distinct()
-    keys = sized(*work.store_and_count(tally.on(named)))
-    months = with_adjacent(tally.get("months", []))
+    named = corrections.select(*_KEY).dropna()
+    count, local_months = named.agg(F.count("*"), F.collect_set(month_of("timestamp_local"))).first()
+    keys, months = sized(named, count), with_adjacent(local_months)
     rows = with_fold(layer.read_with_files(SILVER, months).drop(*METRICS)).join(keys, _KEY, "semi")
-    if (entries := ledger_entries(layer, months)) is None:
-        return rows
-    remembered = entries.drop(*_CHANGE).join(keys, _KEY, "semi")
-    return keep_first(rows.unionByName(remembered, allowMissingColumns=True), INSTANT_KEY, [F.desc(FILE)])
-
-
-def _report_on(corrections: DataFrame, found: DataFrame, reports_dir: str) -> CorrectionReport:
-    judged = (
-        corrections.distinct()
-        .join(found.withColumn("found", F.lit(True)), _KEY, "left")
-        .withColumn("reason", F.coalesce(why_ignored(), F.when(F.isnull("found"), "unmatched")))
-        .drop("found")
-    )
-    tally, report_dir = Tally(set_aside=F.count("reason")), new_report_dir(reports_dir, "corrections")
-    judged = save(tally.on(judged), report_dir)
-    if set_aside := tally.get("set_aside", 0):
-        log.warning("Set aside %d corrections. Their reasons are in %s", set_aside, report_dir)
-    return CorrectionReport(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"), report_dir)
+    if (entries := ledger_entries(layer, months)) is not None:
+        remembered = entries.drop(*_CHANGE).join(keys, _KEY, "semi")
+        rows = keep_first(rows.unionByName(remembered, allowMissingColumns=True), INSTANT_KEY, [F.desc(FILE)])
+    return sized(rows, count)
+
+
+def _apply(layer: Layer, applied: DataFrame, tally: Tally, settings: Settings) -> None:
+    """Enter corrections in the ledger, and then give their rows all that the ledger holds for them."""
+    count, months, files = tally.get("applied", 0), tally.get("months", []), tally.get("files", [])
+    new = standing = applied.drop("reason", FILE)
+    rows = layer.read_files(files)
+    if (earlier := ledger_entries(layer, months)) is not None:
+        earlier = earlier.join(sized(applied, count), _KEY, "semi")
+        new = new.join(earlier.hint("merge"), [*_KEY, "correction_id"], "anti")
+        standing = standing.unionByName(earlier, allowMissingColumns=True)
+        taken_out = applied.where(F.isnull(FILE)).drop("reason", FILE, *_CHANGE).distinct()
+        rows = rows.unionByName(taken_out, allowMissingColumns=True)
+    correction_ledger(layer).append(new)
+    with WorkingTables(layer.spark, "patches") as work:
+        writer = layer.as_dealt() if count <= BROADCAST_ROWS else layer
+        writer.swap_files(files, StoredPatches(standing, settings.range_rules, work).applied_to(rows))
 
 
 def correct_silver(
@@ -82,24 +84,25 @@ def correct_silver(
     layer = silver_layer(corrections.sparkSession, silver_dir)
     layer.recover()
     corrections = corrections.select(*_KEY, *_CHANGE)
-    with WorkingTables(layer.spark, "corrections") as work:
-        places = Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)), files=F.collect_set(FILE))
-        meant, count = work.store_and_count(places.on(_rows_meant(layer, corrections, work)))
-        report = _report_on(corrections, sized(meant.select(*_KEY).distinct(), count), reports_dir)
-        if not count:
-            return report
-
-        months, files = places.get("months", []), places.get("files", [])
-        entries = report.applied.drop("reason").join(sized(meant.drop(FILE), count), _KEY)
-        if (earlier := ledger_entries(layer, months)) is not None:
-            entries = entries.join(earlier.hint("merge"), [*_KEY, "correction_id"], "anti")
-        correction_ledger(layer).append(entries)
-
-        standing = ledger_entries(layer, months).join(sized(meant, count), _KEY, "semi")
-        rows = layer.read_files(files).unionByName(meant.where(F.isnull(FILE)).drop(FILE), allowMissingColumns=True)
-        writer = layer.as_dealt() if count <= BROADCAST_ROWS else layer
-        writer.swap_files(files, StoredPatches(standing, settings.range_rules, work).applied_to(rows))
-    return report
+    judged = (
+        corrections.distinct()
+        .join(_rows_meant(layer, corrections), _KEY, "left")
+        .withColumn("reason", F.coalesce(why_ignored(), F.when(F.isnull("partition_year"), "unmatched")))
+    )
+    applies = F.isnull("reason")
+    tally = Tally(
+        applied=F.count_if(applies),
+        set_aside=F.count("reason"),
+        months=F.collect_set(F.when(applies, F.struct(*SILVER_PARTITION))),
+        files=F.collect_set(F.when(applies, F.col(FILE))),
+    )
+    report_dir = new_report_dir(reports_dir, "corrections")
+    judged = save(tally.on(judged), report_dir)
+    if set_aside := tally.get("set_aside", 0):
+        log.warning("Set aside %d corrections. Their reasons are in %s", set_aside, report_dir)
+    if tally.get("applied", 0):
+        _apply(layer, judged.where(applies), tally, settings)
+    return CorrectionReport(judged.where(applies), judged.where(~applies), report_dir)
 
 
 def gold_changes(silver: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
