@@ -25,7 +25,8 @@ def stored_side(side: DataFrame, purpose: str, entries: Column | None = None) ->
 
 
 def split_groups(rows: DataFrame, key: str, member: str, weight: Column, part_weight: int) -> DataFrame:
-    """Add `part`, which deals the members of each `key` by hash into parts of about `part_weight` at most."""
+    """Deal the members of each `key` by hash into `parts` of about `part_weight` at most, and add their `part`."""
     heavy = rows.groupBy(key).agg(F.ceil(F.sum(weight) / part_weight).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64(member), F.coalesce("parts", F.lit(1)))
-    return rows.join(stored_side(heavy, "heavy-groups"), key, "left").select(*rows.columns, part.alias("part"))
+    parts = F.coalesce("parts", F.lit(1))
+    joined = rows.join(stored_side(heavy, "heavy-groups"), key, "left")
+    return joined.select(*rows.columns, parts.alias("parts"), F.pmod(F.xxhash64(member), parts).alias("part"))
