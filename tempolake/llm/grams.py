@@ -21,6 +21,7 @@ class _Grams:
 
     def __init__(self, texts: pa.Array, gram_words: int) -> None:
         words = Texts.of(pc.utf8_lower(texts)).split(NOT_ALPHANUMERIC)
+        self.length = gram_words
         self.counts = np.maximum(words.counts() - gram_words + 1, words.counts() > 0)
         self._starts = ranges(words.bounds[:-1], self.counts)
         self._ends = np.repeat(words.bounds[1:], self.counts)
@@ -38,18 +39,29 @@ def _mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def band_hashes(texts: pa.Array, gram_words: int, bands: int, rows: int) -> pa.Array:
-    """For each text, a hash of each band of its MinHash signature; none for a text without words."""
-    grams = _Grams(texts, gram_words)
+def _gram_hashes(grams: _Grams) -> np.ndarray:
+    """64 bits for each n-gram that are the same in every task."""
     spelled = grams.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*spelled, b""]), np.uint64)
     hashes = np.zeros(grams.counts.sum(), np.uint64)
-    for position in range(gram_words):
+    for position in range(grams.length):
         hashes = _mix(hashes, word_hashes[grams.word(position)])
+    return hashes
+
+
+def _as_sets(numbers: np.ndarray, grams: _Grams) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of an n-gram's number and a text that holds it, sorted by number."""
+    count = len(grams.counts)
+    held = np.sort(numbers * count + np.arange(count).repeat(grams.counts))
+    return np.divmod(held[np.diff(held, prepend=-1) > 0], count)
+
 
+def band_hashes(texts: pa.Array, gram_words: int, bands: int, rows: int) -> pa.Array:
+    """For each text, a hash of each band of its MinHash signature; none for a text without words."""
+    grams = _Grams(texts, gram_words)
     # Multiplying by an odd number permutes the 32-bit numbers.
     multipliers = [np.uint32(xxhash.xxh32_intdigest(b"", seed) | 1) for seed in range(bands * rows)]
-    values, worded = hashes.astype(np.uint32), np.flatnonzero(grams.counts)
+    values, worded = _gram_hashes(grams).astype(np.uint32), np.flatnonzero(grams.counts)
     firsts, permuted = offsets_of(grams.counts)[worded], np.empty_like(values)
     buckets = np.tile(np.arange(bands, dtype=np.uint64) << np.uint64(32), (len(worded), 1))
     for number, multiplier in enumerate(multipliers):
@@ -64,8 +76,7 @@ def jaccard_matrix(texts: pa.Array, gram_words: int, left: np.ndarray, right: np
     numbers = grams.word(0)
     for position in range(1, gram_words):
         numbers, _ = encode(numbers * (len(grams.vocabulary) + 1) + grams.word(position))
-    held = np.sort(numbers * count + np.arange(count).repeat(grams.counts))
-    numbers, holders = np.divmod(held[np.diff(held, prepend=-1) > 0], count)
+    numbers, holders = _as_sets(numbers, grams)
     sizes = np.bincount(holders, minlength=count)
 
     # Only n-grams that several texts hold get a column in the matrix of which text holds which.
@@ -78,3 +89,14 @@ def jaccard_matrix(texts: pa.Array, gram_words: int, left: np.ndarray, right: np
         holds[holders[entries], columns[entries] - first] = 1
         shared += holds[left] @ holds[right].T
     return shared / (sizes[left, None] + sizes[right] - shared)
+
+
+def consensus(texts: pa.Array, gram_words: int) -> tuple[int, np.ndarray]:
+    """A fingerprint of the set of n-grams that most of the texts hold, and each text's similarity to that set."""
+    grams, count = _Grams(texts, gram_words), len(texts)
+    numbers, hashes = encode(_gram_hashes(grams))
+    numbers, holders = _as_sets(numbers, grams)
+    is_common = 2 * np.bincount(numbers) > count
+    sizes, shared = (np.bincount(held, minlength=count) for held in (holders, holders[is_common[numbers]]))
+    fingerprint = hashes.to_numpy()[is_common].view(np.int64).sum()
+    return int(fingerprint), shared / (sizes + is_common.sum() - shared)

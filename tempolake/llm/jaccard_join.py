@@ -5,6 +5,9 @@
 3. A tile is a pair of blocks. A text goes to the tiles in which it has a bucket mate, so each candidate pair
    meets in exactly one tile, however many bands it shares and however large its group of copies is.
 4. A tile verifies its pairs on the full n-gram sets with a matrix product. Candidates never become rows.
+
+A group that fills several blocks is first searched for its core: the texts within half the threshold's distance
+of its consensus. The Jaccard distance is a metric, so they are all linked, and are counted without being compared.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from tempolake.llm.grams import band_hashes, jaccard_matrix
+from tempolake.llm.grams import band_hashes, consensus, jaccard_matrix
 from tempolake.llm.rows import boxed, per_text, text_key, unboxed
 from tempolake.operators.graph import connected_components
 from tempolake.operators.joins import sized, split_groups, stored_side
@@ -87,6 +90,13 @@ def _tile_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"doc_id": earlier, "other_id": later, "jaccard": jaccard})
 
 
+def _core_of_block(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """Blocks of one group of near copies arrive at the same consensus, and so at one `core`."""
+    fingerprint, closeness = consensus(block["text"].combine_chunks(), similarity.gram_words)
+    members = block["key"].filter(closeness > (1 + similarity.threshold) / 2)
+    return pa.table({"key": members, "core": np.full(len(members), fingerprint, np.int64)})
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     bands, rows = similarity.banding()
     sketch = partial(band_hashes, gram_words=similarity.gram_words, bands=bands, rows=rows)
@@ -113,8 +123,8 @@ def _first_rows(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     return rows.join(named, F.expr("key = first_key AND doc_id <=> first_id"), "semi").dropDuplicates(["key"])
 
 
-def _blocks(sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> tuple[DataFrame, int]:
-    """The texts that share a bucket with another, as `key, first_id, copies, buckets, block`, and their number."""
+def _candidates(docs: DataFrame, sketches: DataFrame, work: WorkingTables) -> DataFrame:
+    """The texts that share a bucket with another, as `key, text, size, first_id, copies, buckets, home`."""
     rank = F.xxhash64("key", F.lit("rank"))
     banded = sketches.select("key", "doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min(rank).alias("least"), F.max(rank).alias("most"))
@@ -132,32 +142,59 @@ def _blocks(sketches: DataFrame, similarity: Similarity, work: WorkingTables) ->
     # A text's home is the least mate of its least mate. Homes only keep tiles few; any choice finds all candidates.
     homes = candidates.groupBy(rank.alias("rank")).agg(F.min("mate").alias("home"))
     homed = candidates.join(sized(homes, count), F.col("mate") == F.col("rank"))
+    texts = _first_rows(docs.select(text_key(), "doc_id", "text"), sized(candidates, count))
+    return work.store(texts.join(homed.hint("merge"), "key").drop("doc_id", "mate", "rank"))
+
+
+def _in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     weight = F.greatest("size", F.lit(math.ceil(similarity.block_bytes / similarity.block_texts)))
-    parted = split_groups(homed, "home", "key", weight, similarity.block_bytes)
-    block = F.xxhash64("home", "part").alias("block")
-    return work.store(parted.select("key", "first_id", "copies", "buckets", block)), count
+    return split_groups(candidates, "home", "key", weight, similarity.block_bytes)
+
 
+def _with_cores(candidates: DataFrame, similarity: Similarity, work: WorkingTables) -> DataFrame:
+    """Make each core a `home` of its own, and mark its texts as `in_core`."""
+    crowded = _in_blocks(candidates, similarity).where("parts > 1").select("home", "part", "key", "text")
+    cores = crowded.groupBy("home", "part").applyInArrow(
+        lambda block: _core_of_block(block, similarity), "key binary, core long"
+    )
+    marked = candidates.join(sized(*work.store_and_count(cores)), "key", "left")
+    return marked.withColumns({"home": F.coalesce("core", "home"), "in_core": F.isnotnull("core")}).drop("core")
 
-def _tiles(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> GroupedData:
-    blocks, count = _blocks(sketches, similarity, work)
-    members = blocks.select("key", "first_id", "copies", "block", F.explode("buckets").alias("bucket"))
-    blocks_met = sized(*work.store_and_count(members.select("bucket", F.col("block").alias("other")).distinct()))
-    visits = members.join(blocks_met, "bucket").drop("bucket").distinct()
+
+def _tiles(candidates: DataFrame, similarity: Similarity, work: WorkingTables) -> GroupedData:
+    """A text visits the blocks of each home in which it has a bucket mate, but for those of its own core."""
+    placed = work.store(_in_blocks(candidates.drop("text"), similarity))
+    members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    homes_met = members.selectExpr("bucket", "home AS other_home", "parts AS other_parts").distinct()
+    block, other = F.xxhash64("home", "part"), F.xxhash64("other_home", "other_part")
     return (
-        _first_rows(docs.select(text_key(), "doc_id", "text"), sized(blocks, count))
-        .join(visits.hint("merge"), "key")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        members.join(sized(*work.store_and_count(homes_met)), "bucket")
+        .where("NOT (in_core AND home = other_home)")
+        .drop("bucket")
+        .distinct()
+        .join(candidates.select("key", "text").hint("merge"), "key")
+        .withColumn("other_part", F.expr("explode(sequence(0, other_parts - 1))"))
+        .withColumns({"block": block, "low": F.least(block, other), "high": F.greatest(block, other)})
+        .select("key", "text", "first_id", "copies", "block", "low", "high")
         .groupBy("low", "high")
     )
 
 
+def _link_summaries(candidates: DataFrame, similarity: Similarity, work: WorkingTables) -> DataFrame:
+    """`_tile_summary` of all tiles, and the same for the links within each core."""
+    candidates = _with_cores(candidates, similarity, work)
+    verified = _tiles(candidates, similarity, work).applyInArrow(
+        lambda tile: _tile_summary(tile, similarity), "key binary, hub binary, links long"
+    )
+    in_cores = candidates.where("in_core")
+    cores = in_cores.groupBy("home").agg(F.min("key").alias("hub"), F.sum("copies").alias("documents"))
+    implied = in_cores.join(sized(*work.store_and_count(cores)), "home").selectExpr("key", "hub", "documents - copies")
+    return work.store(verified.union(implied))
+
+
 def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: WorkingTables) -> DataFrame:
     """The `_distinct_texts` that have `n_links`, each with its `class_id` and whether it `is_first` in its class."""
-    summaries = work.store(
-        _tiles(docs, sketches, similarity, work).applyInArrow(
-            lambda tile: _tile_summary(tile, similarity), "key binary, hub binary, links long"
-        )
-    )
+    summaries = _link_summaries(_candidates(docs, sketches, work), similarity, work)
     components = connected_components(summaries.selectExpr("key AS a", "hub AS b")).toDF("key", "component")
     grouped = work.store(
         _distinct_texts(sketches)
@@ -194,7 +231,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A large group of near copies has very many; `near_duplicate_classes` only counts them.
     """
     with WorkingTables(docs.sparkSession, "jaccard") as work:
-        pairs = _tiles(docs, work.store(_sketches(docs, similarity)), similarity, work).applyInArrow(
+        candidates = _candidates(docs, work.store(_sketches(docs, similarity)), work)
+        pairs = _tiles(candidates.withColumn("in_core", F.lit(False)), similarity, work).applyInArrow(
             lambda tile: _tile_pairs(tile, similarity), "doc_id long, other_id long, jaccard double"
         )
         return materialize(pairs, "pairs")

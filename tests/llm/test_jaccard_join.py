@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tempolake.llm import queries
+from tempolake.llm import jaccard_join, queries
 from tempolake.llm.grams import band_hashes
 from tempolake.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.comparing import assert_same_rows
@@ -68,6 +68,22 @@ def test_classes_follow_chains_and_links_count_copies(spark, crowd):
     assert_same_rows(near_duplicate_classes(table(spark, docs), Similarity(block_texts=25)), exact_classes(docs))
 
 
+def test_a_dense_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, size = words(150, "template"), 6000
+    docs = [(no, " ".join([*base[: no % 150], f"new{no}", *base[no % 150 + 1 :]])) for no in range(size)]
+    tiles, rows_in_tiles = jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        grouped = tiles(*arguments)
+        rows_in_tiles.extend(tile["count"] for tile in grouped.count().collect())
+        return grouped
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    classes = near_duplicate_classes(table(spark, docs), Similarity(block_texts=100))
+    assert_same_rows(classes, [(no, 0, size - 1) for no in range(size)])
+    assert sum(rows_in_tiles) < 2 * size
+
+
 def test_odd_rows_and_the_threshold(spark):
     long, edge, under = prose(200_000, 1), words(19, "edge"), words(18, "under")
     docs = [(1, None), (2, ""), (3, ""), (4, "?!"), (5, "Two words"), (6, "TWO, words."), (7, "two words more")]
