@@ -28,6 +28,9 @@ from tempolake.sources.scratch import WorkingTables
 
 # The logit of a sentence before the weights of its terms are added.
 _BIAS = -7.0
+# A term that falls below this weight is dropped. It would slow the fit, and add up in very long texts.
+_LEAST_WEIGHT = 1.0
+_STEPS_PER_PRUNING = 25
 _STEM_LETTERS = (4, 6)
 _TALLY_SHARD_BYTES = 2 << 20
 
@@ -156,6 +159,10 @@ def _fit(bags: pa.Table, terms: pa.Array, shares: np.ndarray, training: Training
     values = np.r_[-3.0, 3.0, np.maximum(np.log(shares / (1 - shares)) - _BIAS, 0)]
     momentum, energy = np.zeros((2, len(values)))
     for step in range(1, training.steps + 1):
+        if step % _STEPS_PER_PRUNING == 0:
+            weighty = values[2:][term] >= _LEAST_WEIGHT
+            left, sentence = np.unique(sentence[weighty], return_inverse=True)
+            term, owners = term[weighty], owners[left]
         floor, ceiling = sigmoid(values[:2])
         logits = _BIAS + np.bincount(sentence, values[2:][term])
         toxic = _noisy_or(logits, owners, len(labels))
@@ -170,8 +177,7 @@ def _fit(bags: pa.Table, terms: pa.Array, shares: np.ndarray, training: Training
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         values -= training.learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         values = np.r_[np.clip(values[:2], (-10, 1), (-1, 10)), np.maximum(values[2:], 0)]
-    # Terms that are left with next to no weight would only add up in very long texts.
-    used = values[2:] >= 1
+    used = np.bincount(term, minlength=len(terms)) > 0
     return ToxicityModel(terms.filter(used), values[2:][used], *sigmoid(values[:2]))
 
 
