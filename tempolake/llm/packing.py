@@ -169,7 +169,8 @@ def pack_documents(
 
     A null or empty text is just the end id, and a text of any length is packed whole. Every row is packed, even
     a repeated one or one without an id. Of equally tight windows the one that has waited longest is taken.
-    No rows give no pieces, and other columns are ignored.
+    Which documents share a sequence depends on how the input is partitioned. No rows give no pieces, and other
+    columns are ignored.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     pack = partial(_pack_partition, tokenizer=tokenizer, by_word=by_word, end_id=end_id, packing=packing)
