@@ -40,11 +40,6 @@ def link_files(catalog: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def with_station_ids(silver: DataFrame, links: DataFrame) -> DataFrame:
-    """Silver rows with the `station_id` that `link_files` found for their file, or null."""
-    return silver.drop("station_id").join(links.select("source_file", "station_id"), "source_file", "left")
-
-
 def file_station_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every station file to the registry, and show where its preamble and its name disagree."""
     return link_files(catalog_preambles(read_archives(spark, data_dir)), read_stations(spark, data_dir))

@@ -35,6 +35,11 @@ def known_columns(bronze: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in typed}) if typed else rows
 
 
+def with_station_ids(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Bronze or silver rows with the `station_id` that `links` gives their `source_file`, or null."""
+    return rows.drop("station_id").join(links.select("source_file", "station_id"), "source_file", "left")
+
+
 def parse_cells(bronze: DataFrame, rules: Sequence[RangeRule] = RANGE_RULES) -> DataFrame:
     """Every bronze row, with its metrics as range-checked doubles and its time in `utc_micros`."""
     numbers = {metric: parse_number(metric, *limits_of(metric, rules)) for metric in present(bronze, METRICS)}

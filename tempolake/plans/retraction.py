@@ -12,17 +12,23 @@ from tempolake.operators.rollup import to_gold
 from tempolake.operators.tally import Tally
 from tempolake.plans.gold import build_gold
 from tempolake.plans.lake import Lake
+from tempolake.plans.ledger import correction_ledger
 from tempolake.plans.silver import lake_with_silver
 from tempolake.schema import GOLD, GOLD_KEY, SILVER
 from tempolake.settings import DEFAULTS, Settings
-from tempolake.sources.layers import FILE, gold_layer, silver_layer
+from tempolake.sources.layers import FILE, Layer, gold_layer, silver_layer
+
+
+def _take_out(layer: Layer, files: list[str], is_withdrawn: Column) -> None:
+    if files:
+        layer.as_dealt().swap_files(files, layer.read_files(files).where(~is_withdrawn))
 
 
 def retract_files(spark: SparkSession, lake: Lake, is_withdrawn: Column, settings: Settings = DEFAULTS) -> DataFrame:
     """Remove the silver rows whose `source_file` is withdrawn, and return each gold day's `retracted_readings`.
 
-    Only files that lose rows are rewritten, in either layer. Gold is mended first, so after a stop
-    silver still says what is left to do. Bronze is not touched, and a rebuild from it brings the files back.
+    Their corrections go too. Only files that lose rows are rewritten, in either layer. Gold is mended first, so after
+    a stop silver still says what is left to do. Bronze is not touched, and a rebuild from it brings the files back.
     """
     silver, gold = silver_layer(spark, lake.silver), gold_layer(spark, lake.gold)
     silver.recover()
@@ -40,7 +46,11 @@ def retract_files(spark: SparkSession, lake: Lake, is_withdrawn: Column, setting
         of_days = remaining.select("*", local_date(), town_label().alias("label"))
         of_days = of_days.join(days.toDF("data_local", "label"), ["data_local", "label"], "semi")
         gold.upsert(to_gold(of_days, settings.gold_rules), days, gold.files_holding(days, months))
-        silver.as_dealt().swap_files(files, silver.read_files(files).where(~is_withdrawn))
+        _take_out(silver, files, is_withdrawn)
+    ledger = correction_ledger(silver)
+    ledger.recover()
+    noted = ledger.read_with_files(SILVER).where(is_withdrawn).select(FILE).distinct().collect()
+    _take_out(ledger, [row[FILE] for row in noted], is_withdrawn)
     return losses.dropna()
 
 

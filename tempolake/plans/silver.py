@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import Month
-from tempolake.operators.cleaning import as_silver, dealt_by_month, first_lines, judge_rows, known_columns
+from tempolake.operators.cleaning import (
+    as_silver,
+    dealt_by_month,
+    first_lines,
+    judge_rows,
+    known_columns,
+    with_station_ids,
+)
 from tempolake.operators.joins import BROADCAST_ROWS, sized
 from tempolake.operators.layout import TASK_BYTES, scanned_bytes, task_count
 from tempolake.operators.tally import Tally
@@ -82,7 +89,7 @@ def build_silver(
         return SilverReport()
     bronze = read_bronze_layer(spark, bronze_dir)
     if links is not None:
-        bronze = bronze.drop("station_id").join(links.select("source_file", "station_id"), "source_file", "left")
+        bronze = with_station_ids(bronze, links)
     years = sum(name.startswith("partition_year=") for name in source.folder.names())
     report, _ = _clean_into(silver_layer(spark, silver_dir), bronze, max(years, 1), settings)
     log.info("Silver: %s", report)

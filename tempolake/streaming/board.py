@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tempolake.functions.numbers import is_measured, metric_position
+from tempolake.functions.numbers import is_measured
 from tempolake.operators.dedup import keep_first
-from tempolake.schema import AIR, HUMIDITY, METRICS, PRESSURE, SILVER_KEY
+from tempolake.schema import AIR, HUMIDITY, PRESSURE, SILVER_KEY
 from tempolake.sources.layers import Layer
 from tempolake.sources.scratch import scratch_folder
 from tempolake.sources.tables import read_silver
@@ -22,7 +22,7 @@ _BOARD = "station_id long, metric string, latest_time timestamp_ntz, latest_valu
 
 
 def _board(spark: SparkSession, job_dir: str) -> Layer:
-    return Layer(spark, f"{job_dir}/board", ("metric_no",))
+    return Layer(spark, f"{job_dir}/board", ()).as_dealt()
 
 
 def latest_conditions(silver: DataFrame) -> DataFrame:
@@ -51,13 +51,12 @@ def board_stream(silver: DataFrame, job_dir: str) -> DataStreamWriter:
 
     def upsert_entries(changed: DataFrame, _: int) -> None:
         board.rewrite(
-            [(METRICS.index(name),) for name in SHOWN_METRICS],
+            None,
             changed.schema,
             lambda stored: keep_first(stored.unionByName(changed), ["station_id", "metric"], [F.desc("usable_values")]),
         )
 
-    entries = latest_conditions(silver).withColumn("metric_no", metric_position())
-    return for_each_batch(entries, upsert_entries, f"{job_dir}/progress", "update")
+    return for_each_batch(latest_conditions(silver), upsert_entries, f"{job_dir}/progress", "update")
 
 
 def read_board(spark: SparkSession, job_dir: str) -> DataFrame:

@@ -192,6 +192,13 @@ def test_a_retraction_that_stops_between_the_layers_is_completed_by_a_rerun(spar
     assert data_files(lake.silver) | data_files(lake.gold) == after
 
 
+def test_no_correction_brings_a_retracted_row_back(spark, lake, layer):
+    correct(spark, lake, correction(1, STORED[0], "set", RAIN, 1.0))
+    retract_files(spark, lake, F.col("source_file") == "station1.csv")
+    assert correct(spark, lake, correction(2, STORED[0], "set", RAIN, 2.0)).applied.isEmpty()
+    assert layer.read().isEmpty()
+
+
 @pytest.fixture
 def fragmented(spark, layer):
     for station_id in (2, 3, 4):

@@ -9,10 +9,11 @@ from tempolake import audits, plans, quality
 from tempolake.audits.sketches import station_hours_from
 from tempolake.climate.drought import water_balance
 from tempolake.climate.wind import resultant_winds
-from tempolake.network.files import link_files, with_station_ids
+from tempolake.network.files import link_files
 from tempolake.network.neighbours import estimate_missing_days
 from tempolake.network.registry import merge_preambles
 from tempolake.operators.series import day_means
+from tempolake.operators.cleaning import with_station_ids
 from tempolake.quality.coverage import find_outages
 from tempolake.quality.sensors import find_spikes
 from tempolake.schema import AIR, RAIN, WIND_DIRECTION, WIND_SPEED
