@@ -161,9 +161,11 @@ def _blocks_by_document(docs: DataFrame, overlap: Overlap, work: WorkingTables)
     )
     pairs = work.store(_overlapping_pairs(outlines, overlap, work))
     pairs = split_groups(pairs, "host", "guest", F.expr("guest.n_lines / host.n_lines"), overlap.fan_out)
-    seats = pairs.selectExpr("host", "part", "stack(2, host, false, guest, true) AS (doc, is_guest)").distinct()
     blocks = (
-        seats.join(outlines.select("doc", "lines").hint("merge"), "doc")
+        pairs.repartition("host", "part")
+        .selectExpr("host", "part", "stack(2, host, false, guest, true) AS (doc, is_guest)")
+        .distinct()
+        .join(outlines.select("doc", "lines").hint("merge"), "doc")
         .repartition("host", "part")
         .sortWithinPartitions("host", "part", "is_guest")
         .mapInArrow(partial(_align_guests, block_chars=overlap.block_chars), from_arrow_schema(_BLOCKS))
