@@ -147,7 +147,8 @@ def _candidates(docs: DataFrame, sketches: DataFrame, work: WorkingTables) -> Da
 
 
 def _in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    weight = F.greatest("size", F.lit(math.ceil(similarity.block_bytes / similarity.block_texts)))
+    lightest = math.ceil(similarity.block_bytes / similarity.block_texts)
+    weight = F.least(F.greatest("size", F.lit(lightest)), F.lit(similarity.block_bytes))
     return split_groups(candidates, "home", "key", weight, similarity.block_bytes)
 
 

@@ -56,4 +56,4 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, shard_by
         return pa.concat_arrays([compute(texts[shard]) for shard in shards(texts, shard_bytes)])
 
     # The mark keeps Spark from copying the call into a later filter, which would run it twice.
-    return F.arrow_udf(by_shard, result_type).asNondeterministic()("text")
+    return F.arrow_udf(by_shard, result_type).asNondeterministic()(F.col("text").cast("string"))
