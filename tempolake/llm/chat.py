@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tempolake.llm.rows import let
+from tempolake.operators.joins import stored_side
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
@@ -117,10 +118,8 @@ def _with_all_fields(part: Column, given: StructType) -> Column:
     return F.struct(*(field.try_cast(PART_FIELDS[name]).alias(name) for name, field in fields.items()))
 
 
-def _visited_parts(turns: DataFrame, visitor: PartVisitor, turns_per_segment: int) -> DataFrame:
+def _visited_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """A row per part, with what the visitor makes of it and whether it `opens` or `closes` its turn."""
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    turns = turns.select("conv_id", segment, "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
     part = _with_all_fields(F.col("part"), turns.schema["parts"].dataType.elementType)
     return (
         turns.withColumn("turn_no", F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "parts")))
@@ -168,7 +167,7 @@ def format_chats(turns: DataFrame, visitor: PartVisitor = Flattener(), turns_per
     """Format the rows `conv_id, turn, role, parts`, where a part is a struct with any of `PART_FIELDS`.
 
     The result has a row for each `conv_id` and `segment`, a range of `turns_per_segment` turn numbers, so
-    no conversation is too long for a task. The segments' texts add up to that of their conversation.
+    no conversation is too long for a task. The texts of its `n_segments` add up to that of a conversation.
 
     - `formatted` is the text, in which the parts of a turn are separated by line feeds.
     - `loss_spans` marks each text part of the assistant: `start, length` in code points from 0, and in bytes.
@@ -179,15 +178,20 @@ def format_chats(turns: DataFrame, visitor: PartVisitor = Flattener(), turns_per
     `conv_id` form one conversation and those without `turn` a last segment, which is null. Rows with equal turn
     numbers, repeated ones too, are all kept, ordered by role and content. Other columns are ignored.
     """
-    parts = _laid_out(_visited_parts(turns, visitor, turns_per_segment))
-    trained = "type = 'text' AND role = 'assistant'"
-    return parts.groupBy(*_SEGMENT).agg(
+    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
+    turns = turns.select("conv_id", segment, "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    parts, trained = _laid_out(_visited_parts(turns, visitor)), "type = 'text' AND role = 'assistant'"
+    segments = parts.groupBy(*_SEGMENT).agg(
         F.count_if("opens").alias("n_turns"),
         F.array_join(_in_order(F.concat("lead", "content", "tail").alias("text"))["text"], "").alias("formatted"),
         _in_order("start", "length", "byte_start", "byte_length", where=trained).alias("loss_spans"),
         _in_order("number", "type", "uri", "start", "tokens", where="type <> 'text'").alias("attachments"),
         (F.sum("tokens") + 4 * F.count_if("opens")).alias("expanded_tokens"),
     )
+    counts = turns.select(*_SEGMENT).distinct().groupBy(F.col("conv_id").alias("long_id")).count()
+    long = stored_side(counts.where("count > 1"), "long-conversations")
+    counted = segments.join(long, F.expr("conv_id <=> long_id"), "left")
+    return counted.select(*segments.columns, F.coalesce("count", F.lit(1)).alias("n_segments"))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -212,13 +216,22 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(formatted.cast("binary"), cut)
 
 
+def _digests(lines: Column, loss: Column) -> Column:
+    return F.struct(
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+    )
+
+
 def audit_chats(segments: DataFrame) -> DataFrame:
     """Digests per conversation, read back from the formatted text and its mask, to compare with the source.
 
-    A digest is over one string, so this gathers each conversation's text, unlike `format_chats`.
+    A digest is over one string, so the text of a conversation of several segments has to be gathered for it.
     """
     read_back = segments.select(
         *_SEGMENT,
+        F.expr("n_segments = 1 AS is_whole"),
         parse_turns(F.col("formatted")).alias("turns"),
         F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
         F.length("formatted").alias("chars"),
@@ -227,15 +240,10 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     entry = F.struct(F.isnull("segment"), "segment", lines.alias("lines"), "loss")
     whole = read_back.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(entry)).alias("segments"),
+        F.first(F.when(F.col("is_whole"), _digests(lines, F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_whole"), entry))).alias("segments"),
         F.sum("chars").alias("formatted_chars"),
     )
-    loss = F.array_join("segments.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    gathered = _digests(F.array_join("segments.lines", ""), F.array_join("segments.loss", ""))
+    whole = whole.withColumn("digests", F.coalesce("digests", gathered))
+    return whole.select("conv_id", "n_turns", "digests.*", "formatted_chars")

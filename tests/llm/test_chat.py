@@ -79,7 +79,7 @@ def test_odd_turns_are_read_back(spark):
 def test_a_very_long_conversation_is_formatted_in_segments(spark):
     turns = [(1, number, ("user", "assistant")[number % 2], f"é{number}") for number in range(5000)]
     segments = formatted(spark, turns, turns_per_segment=2000)
-    assert_same_rows(segments.select("segment", "n_turns"), [(0, 2000), (1, 2000), (2, 1000)])
+    assert_same_rows(segments.select("segment", "n_turns", "n_segments"), [(0, 2000, 3), (1, 2000, 3), (2, 1000, 3)])
     assert_same_rows(audit_chats(segments).drop("formatted_chars"), [digests(1, [turn[2:] for turn in turns])])
 
 
