@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tempolake import audits, network, plans, streaming
-from tempolake.operators.sql import METRIC_COLUMNS
+from tempolake.operators.sql import DAY, METRIC_COLUMNS, finite
 from tempolake.plans.sql import gold_sql, judged_sql, surviving_sql
-from tempolake.schema import BRONZE, HEADER_COLUMNS, RADIATION, SILVER
+from tempolake.schema import AIR, AIR_HIGH, AIR_LOW, BRONZE, HEADER_COLUMNS, RADIATION, RAIN, SILVER
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.plain_ingest import bronze_of, fields_of, read_entries
 
@@ -49,6 +49,26 @@ def test_backfill_takes_every_year_and_state(spark, data_dir, entries, duck):
     assert_matches_sql(plans.full_history_backfill(spark, data_dir), duck, f"SELECT {columns} FROM ({SURVIVORS})")
 
 
+def test_station_days_follow_the_code_of_each_file(spark, data_dir, entries, station_files, duck):
+    duck.register("ingested", pa.Table.from_pylist(bronze_of(entries, None, ""), to_arrow_schema(BRONZE)))
+    codes = {}
+    for entry in sorted(station_files, key=lambda e: (not e.station_fields()["station_code"], e.archive_id, e.number)):
+        in_name = [*PurePosixPath(entry.name).name.split("_"), "", "", ""][3]
+        codes.setdefault(entry.name, (entry.station_fields()["station_code"] or in_name).upper())
+    columns = [pa.array(list(side), pa.string()) for side in (codes, codes.values())]
+    duck.register("codes", pa.table(columns, ["file", "code"]))
+    expected = f"""
+        WITH coded AS (
+            FROM ({SURVIVORS}) JOIN codes ON source_file = file WHERE code <> ''
+            QUALIFY source_file = max(source_file) OVER (PARTITION BY code, timestamp_local)),
+        listed AS (FROM stations QUALIFY station_id = min(station_id) OVER (PARTITION BY station_code))
+        SELECT code AS station_code, {DAY} AS data_local, listed.station_id, uf, count(*) AS readings,
+            max({finite(AIR_HIGH)}) AS high, min({finite(AIR_LOW)}) AS low,
+            avg({finite(AIR)}) AS mean_temperature, sum({finite(RAIN)}) AS rain_mm
+        FROM coded LEFT JOIN listed ON code = listed.station_code GROUP BY ALL"""
+    assert_matches_sql(network.archives_to_station_days(spark, data_dir), duck, expected)
+
+
 def test_rerun_replaces_only_years_that_give_rows(spark, data_dir, entries):
     first = bronze_of([entry for entry in entries if entry.fetched_at < datetime(2025, 7, 1)], range(2020, 2025))
     second = bronze_of([entry for entry in entries if entry.fetched_at >= datetime(2025, 7, 1)])
