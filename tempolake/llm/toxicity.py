@@ -214,9 +214,10 @@ def _scores(shard: pa.Array, model: ToxicityModel, min_sentence_score: float) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.25) -> DataFrame:
     """For each row of `doc_id, text`: `doc_id`, the `score` between 0 and 1, and the offending `sentences`.
 
-    These are listed as `start` (in code points from 0), `text` and `score`. Null and empty texts get the model's
-    floor, as does any text without a term, however long. Every row gets its own result, even a repeated one or one
-    without an id. No rows give no rows, and other columns are ignored.
+    These reach `min_sentence_score`, and are listed in their order, equal ones too, as `start` (in code points
+    from 0), `text` and `score`. Null and empty texts get the model's floor, as does any text without a term, however
+    long. Every row gets its own result, even a repeated one or one without an id. No rows give no rows, and other
+    columns are ignored.
     """
     scored = per_text(
         partial(_scores, model=model, min_sentence_score=min_sentence_score),
