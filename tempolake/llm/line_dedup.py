@@ -2,15 +2,16 @@
 
 Documents are reduced to outlines of line hashes, and only those are shuffled. A shared rare line pairs each of
 its holders with the first one, so pairs grow with the lines and never with the square of a group. Each pair is
-aligned by patience diff, and the aligned blocks are cut from its later document.
+aligned by patience diff, and the aligned blocks are cut from its later document. A diff keeps the order of lines,
+so the anchors that it had to pass over are then grown into blocks too: those were moved or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, pairwise
+from functools import cached_property, partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tempolake.llm.patience import align, places_of
+from tempolake.llm.patience import Pair, align, places_of, run_around, runs
 from tempolake.llm.rows import boxed, let, per_text, unboxed
 from tempolake.llm.words import lists_by_owner, offsets_of, structs
 from tempolake.operators.joins import sized, split_groups, stored_side
@@ -35,6 +36,7 @@ _BLOCKS = pa.schema(
         "source_id": pa.int64(),
     }
 )
+_BLOCKS_PER_BATCH = 10_000
 _NO_ID = (1 << 63) - 1
 
 
@@ -115,6 +117,10 @@ class _Outline:
     numbers: list[int]
     chars: list[int]
 
+    @cached_property
+    def places(self) -> dict[int, list[int]]:
+        return places_of(self.hashes, 0, len(self.hashes))
+
 
 def _read_outlines(batch: pa.RecordBatch) -> Iterator[_Outline]:
     bounds = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
@@ -123,29 +129,54 @@ def _read_outlines(batch: pa.RecordBatch) -> Iterator[_Outline]:
         yield _Outline((doc["id"], doc["text_hash"]), *(field[start:end].tolist() for field in fields))
 
 
-def _common_blocks(host: _Outline, host_places: dict, guest: _Outline, block_chars: int) -> Iterator[dict]:
-    """Lines that only the host has can't be aligned. Leaving them out makes the cost follow the guest's size."""
-    places = sorted(place for line in set(guest.hashes) for place in host_places.get(line, ()))
-    aligned = [(at, places[other]) for at, other in align(guest.hashes, [host.hashes[place] for place in places])]
-    later, earlier, side = (guest, host, 0) if guest.identity > host.identity else (host, guest, 1)
-    for _, run in groupby(enumerate(aligned), lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
-        block = [pair[side] for _, pair in run]
-        if sum(later.chars[at] for at in block) >= block_chars:
-            values = (*later.identity, later.numbers[block[0]], later.numbers[block[-1]], earlier.identity[0])
-            yield dict(zip(_BLOCKS.names, values, strict=True))
+def _aligned_lines(later: _Outline, earlier: _Outline, shared: list[int]) -> list[Pair]:
+    """Only `shared` lines can be aligned. Leaving out the others keeps a long host cheap for each of its guests."""
+    here, there = (sorted(place for line in shared for place in doc.places[line]) for doc in (later, earlier))
+    aligned = align([later.hashes[at] for at in here], [earlier.hashes[at] for at in there])
+    return [(here[at], there[other_at]) for at, other_at in aligned]
+
+
+def _copied_lines(later: _Outline, earlier: _Outline, shared: list[int], block_chars: int) -> set[int]:
+    """The places of the aligned blocks, and then of the moved ones, which the least repeated lines anchor first."""
+    copied: set[int] = set()
+
+    def take(block: range) -> None:
+        if sum(later.chars[block.start : block.stop]) >= block_chars:
+            copied.update(block)
+
+    for block in runs(_aligned_lines(later, earlier, shared)):
+        take(block)
+    for line in sorted(shared, key=lambda line: len(earlier.places[line])):
+        for at in later.places[line]:
+            if at not in copied:
+                take(run_around((at, earlier.places[line][0]), later.hashes, earlier.hashes, copied))
+    return copied
+
+
+def _common_blocks(host: _Outline, guest: _Outline, block_chars: int) -> Iterator[dict]:
+    """What the later of two documents loses. Blocks that touch are given as one."""
+    later, earlier = (guest, host) if guest.identity > host.identity else (host, guest)
+    copied = _copied_lines(later, earlier, [line for line in guest.places if line in host.places], block_chars)
+    for block in runs((at, at) for at in sorted(copied)):
+        values = (*later.identity, later.numbers[block[0]], later.numbers[block[-1]], earlier.identity[0])
+        yield dict(zip(_BLOCKS.names, values, strict=True))
 
 
 def _align_guests(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.RecordBatch]:
     """Rows come as a host followed by its guests, so only two outlines are in use at a time."""
-    host, host_places = None, {}
-    for batch in batches:
-        blocks = []
-        for is_guest, outline in zip(batch["is_guest"].to_pylist(), _read_outlines(batch), strict=True):
-            if is_guest:
-                blocks += _common_blocks(host, host_places, outline, block_chars)
-            else:
-                host, host_places = outline, places_of(outline.hashes, 0, len(outline.hashes))
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
+
+    def found() -> Iterator[dict]:
+        host = None
+        for batch in batches:
+            for is_guest, outline in zip(batch["is_guest"].to_pylist(), _read_outlines(batch), strict=True):
+                if is_guest:
+                    yield from _common_blocks(host, outline, block_chars)
+                else:
+                    host = outline
+
+    blocks = found()
+    while rows := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
 
 def _blocks_by_document(docs: DataFrame, overlap: Overlap, work: WorkingTables) -> DataFrame:
@@ -199,7 +230,7 @@ def remove_repeated_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Dat
 
     Adds `n_removed_lines` and `removed_blocks`, a list of `first_line, last_line, source_id` with lines counted
     from 0, in place of any columns so named. Lines are compared without surrounding white space, and blank lines go
-    only inside a block. As in any diff, a block that has changed places with a longer one of its partner stays.
+    only inside a block. A block goes wherever it stands in the later document, and as often as it stands there.
 
     Null and empty texts stay as they are, and texts of any length are aligned whole. A text that loses every
     line is empty. Rows with equal id and text are one document and get equal results. Different texts under

@@ -1,4 +1,5 @@
 from itertools import pairwise
+from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -66,6 +67,25 @@ def test_a_passage_of_frequent_lines_goes_however_many_hold_it(spark):
     assert found == [*scattered, holders[0], *(text(f"own {number}") for number in range(1, 150))]
 
 
+def test_blocks_go_even_if_they_are_moved_or_repeated(spark):
+    verse = "\n".join(line(f"verse {number}", 15) for number in range(3))
+    swapped = f"{text('a', 'b', 'c', 'd', 'own')}\n{verse}\n{text('mine')}\n{verse}\nThe end."
+    docs = [f"The end.\n{verse}\n{text('a', 'b', 'c', 'd')}", swapped]
+    assert texts_after(spark, docs) == [docs[0], f"{text('own', 'mine')}\nThe end."]
+
+
+def test_a_long_text_in_reverse_order_goes_whole(spark):
+    forward = text(*range(30_000))
+    assert texts_after(spark, [forward, text("own", *reversed(range(30_000)))]) == [forward, text("own")]
+
+
+def test_shuffled_lines_stay_exactly_in_their_first_document(spark):
+    random = Random(5)
+    docs = [random.choices(range(400), k=random.randint(1, 40)) for _ in range(60)]
+    firsts = [[name for name in doc if not any(name in other for other in docs[:at])] for at, doc in enumerate(docs)]
+    assert texts_after(spark, [text(*doc) for doc in docs]) == [text(*doc) for doc in firsts]
+
+
 def test_odd_rows(spark):
     long = text(*range(60_000))
     docs = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, text("a")), (5, text("a")), (None, text("a", "b"))]
