@@ -21,7 +21,7 @@ from tempolake.plans.corrections import correct_silver
 from tempolake.plans.gold import refresh_gold_month
 from tempolake.plans.lake import Lake, new_report_dir
 from tempolake.plans.merges import load_new_rows, merge_delivery
-from tempolake.plans.retraction import retract_files
+from tempolake.plans.retraction import reinstate_files, retract_files
 from tempolake.plans.silver import read_bronze_layer, reprocess_year
 from tempolake.schema import TABLES
 from tempolake.session import build_session
@@ -106,6 +106,11 @@ def retract(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{losses.count()} gold days lost readings")
 
 
+def reinstate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Let retracted source files into silver again, from the next run on."""
+    reinstate_files(spark, options.lake, F.col("source_file").endswith(options.name_ending))
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files of silver."""
     compact_silver(spark, options.lake.silver).groupBy().sum("files_before", "files_after").show()
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(correct, lake).add_argument("corrections", help="Parquet file or folder of corrections")
     add(refresh, lake, clock).add_argument("month", type=_month, help="UTC month, such as 2025-01")
     add(retract, lake).add_argument("name_ending", help="how the names of the withdrawn files end")
+    add(reinstate, lake).add_argument("name_ending", help="how the names of the files to admit again end")
     add(compact, lake)
     asker = add(query)
     asker.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")

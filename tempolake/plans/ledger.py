@@ -1,12 +1,14 @@
-"""The corrections that a silver layer has received, kept inside it so that no later write undoes them."""
+"""The corrections and retractions that a silver layer has received, kept inside it so that no write undoes them."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tempolake.functions.clock import Month
+from tempolake.operators.joins import sized
 from tempolake.operators.patches import StoredPatches
 from tempolake.schema import SILVER_PARTITION
 from tempolake.settings import Settings
@@ -36,3 +38,19 @@ def standing_patches(
     """What rows that are written into these months anew must have applied to them, if anything."""
     entries = ledger_entries(silver, months)
     return None if entries is None else StoredPatches(entries, settings.range_rules, work)
+
+
+def retraction_ledger(silver: Layer) -> Layer:
+    """The names of the source files that were taken out of the layer."""
+    names = StructType().add("source_file", "string")
+    return Layer(silver.spark, (silver.folder / "_retractions/files").path, (), fixed_schema=names).as_dealt()
+
+
+def without_retracted(bronze: DataFrame, silver: Layer) -> DataFrame:
+    """The bronze rows whose files may still enter the layer."""
+    ledger = retraction_ledger(silver)
+    ledger.recover()
+    if ledger.is_empty():
+        return bronze
+    names = ledger.read()
+    return bronze.join(sized(names, names.count()), "source_file", "anti")

@@ -1,6 +1,6 @@
 """Bringing new bronze rows into an existing silver layer without replacing whole months.
 
-Rows are matched on file and instant, and the corrections that the layer has received apply to them too.
+Rows are matched on file and instant, and the layer's corrections and retractions apply to them too.
 Each job first stores what it is going to change, so a rerun after a stop simply finds less to do.
 """
 
@@ -20,7 +20,7 @@ from tempolake.operators.columns import conform
 from tempolake.operators.joins import sized
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake, new_report_dir
-from tempolake.plans.ledger import standing_patches
+from tempolake.plans.ledger import standing_patches, without_retracted
 from tempolake.plans.silver import lake_with_silver
 from tempolake.schema import FOLD, INSTANT_KEY, SILVER, SILVER_KEY, SILVER_LOADED, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
@@ -75,7 +75,7 @@ def merge_delivery(bronze: DataFrame, silver_dir: str, reports_dir: str, setting
     result = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "same").otherwise("updated")
     tally = _tally_of_changes()
     with WorkingTables(layer.spark, "merge") as work:
-        delivered, stored = _rows_and_rivals(layer, bronze, settings, work)
+        delivered, stored = _rows_and_rivals(layer, without_retracted(bronze, layer), settings, work)
         stored = conform(stored, StructType([*_COMPARED]).add(FILE, "string"))
         compared = (
             conform(delivered, _COMPARED)
@@ -94,6 +94,7 @@ def add_load(layer: Layer, bronze: DataFrame, load_no: int, settings: Settings =
     is never displaced. Adding a load twice changes nothing.
     """
     layer.recover()
+    bronze = without_retracted(bronze, layer)
     if layer.is_empty():
         layer.append(clean_for_matching(bronze, settings).withColumn("load_no", F.lit(load_no)))
         return

@@ -12,7 +12,7 @@ from tempolake.operators.rollup import to_gold
 from tempolake.operators.tally import Tally
 from tempolake.plans.gold import build_gold
 from tempolake.plans.lake import Lake
-from tempolake.plans.ledger import correction_ledger
+from tempolake.plans.ledger import correction_ledger, retraction_ledger, without_retracted
 from tempolake.plans.silver import lake_with_silver
 from tempolake.schema import GOLD, GOLD_KEY, SILVER
 from tempolake.settings import DEFAULTS, Settings
@@ -28,7 +28,8 @@ def retract_files(spark: SparkSession, lake: Lake, is_withdrawn: Column, setting
     """Remove the silver rows whose `source_file` is withdrawn, and return each gold day's `retracted_readings`.
 
     Their corrections go too. Only files that lose rows are rewritten, in either layer. Gold is mended first, so after
-    a stop silver still says what is left to do. Bronze is not touched, and a rebuild from it brings the files back.
+    a stop silver still says what is left to do. Bronze is not touched, but silver notes the names of the files that
+    it lost, and rebuilds, merges, loads and streams leave those out until `reinstate_files`.
     """
     silver, gold = silver_layer(spark, lake.silver), gold_layer(spark, lake.gold)
     silver.recover()
@@ -41,6 +42,8 @@ def retract_files(spark: SparkSession, lake: Lake, is_withdrawn: Column, setting
         "retracted-days",
     )
     if files := tally.get("files", []):
+        names = silver.read_files(files).where(is_withdrawn).select("source_file").distinct()
+        retraction_ledger(silver).append(without_retracted(names, silver))
         months, days = tally.get("months", []), losses.select(*GOLD_KEY)
         remaining = silver.read(with_adjacent(months)).where(~is_withdrawn)
         of_days = remaining.select("*", local_date(), town_label().alias("label"))
@@ -54,6 +57,13 @@ def retract_files(spark: SparkSession, lake: Lake, is_withdrawn: Column, setting
     return losses.dropna()
 
 
+def reinstate_files(spark: SparkSession, lake: Lake, is_reinstated: Column) -> None:
+    """Lift the retraction of each `source_file` that meets the condition. Its rows return with the next rebuild."""
+    ledger = retraction_ledger(silver_layer(spark, lake.silver))
+    if not ledger.is_empty():
+        ledger.rewrite(None, ledger.fixed_schema, lambda names: names.where(~is_reinstated.eqNullSafe(True)))
+
+
 def retract_source_files(spark: SparkSession, data_dir: str, name_ending: str = "_PARCIAL.CSV") -> DataFrame:
     """Retract the partial exports from silver and gold, and return gold with the readings that each day lost."""
     lake = lake_with_silver(spark, data_dir)

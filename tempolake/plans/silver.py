@@ -23,7 +23,7 @@ from tempolake.operators.joins import BROADCAST_ROWS, sized
 from tempolake.operators.layout import TASK_BYTES, scanned_bytes, task_count
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake
-from tempolake.plans.ledger import standing_patches
+from tempolake.plans.ledger import standing_patches, without_retracted
 from tempolake.schema import SILVER, SILVER_PARTITION
 from tempolake.settings import DEFAULTS, Settings
 from tempolake.sources.layers import Layer, bronze_layer, silver_layer
@@ -37,7 +37,7 @@ _SCHEME = "^[^/]*/+"
 
 @dataclass(frozen=True)
 class SilverReport:
-    """Rows written and dropped. Rows that a correction has taken out count as duplicates."""
+    """Rows written and dropped, retracted files aside. Rows that a correction has taken out count as duplicates."""
 
     rows: int = 0
     bad_time: int = 0
@@ -64,7 +64,8 @@ def _clean_into(layer: Layer, bronze: DataFrame, years: int, settings: Settings)
     """
     size = scanned_bytes(bronze)
     files_per_month = math.ceil(max(size, 1) / (12 * years * TASK_BYTES))
-    judged = dealt_by_month(judge_rows(bronze, settings), task_count(layer.spark, size), files_per_month)
+    judged = judge_rows(without_retracted(bronze, layer), settings)
+    judged = dealt_by_month(judged, task_count(layer.spark, size), files_per_month)
     classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
     arrived, left = Tally(classes=classes), Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)))
     silver = as_silver(first_lines(arrived.on(judged)), settings.zone)
@@ -80,9 +81,9 @@ def _clean_into(layer: Layer, bronze: DataFrame, years: int, settings: Settings)
 def build_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, settings: Settings = DEFAULTS, links: DataFrame | None = None
 ) -> SilverReport:
-    """Clean the whole bronze layer, replacing each silver month that gets rows. Earlier corrections stay in force.
+    """Clean the whole bronze layer, replacing each silver month that gets rows.
 
-    `links` gives each `source_file` its `station_id`.
+    Earlier corrections and retractions stay in force. `links` gives each `source_file` its `station_id`.
     """
     source = bronze_layer(spark, bronze_dir)
     if source.folder.exists() and source.is_empty():

@@ -13,8 +13,8 @@ from tempolake.plans.compaction import CompactionMismatch, compact_silver
 from tempolake.plans.corrections import correct_silver
 from tempolake.plans.gold import build_gold
 from tempolake.plans.merges import load_new_rows, merge_delivery
-from tempolake.plans.retraction import retract_files
-from tempolake.plans.silver import build_silver
+from tempolake.plans.retraction import reinstate_files, retract_files
+from tempolake.plans.silver import SilverReport, build_silver, reprocess_year
 from tempolake.schema import AIR, HUMIDITY, METRICS, RADIATION, RAIN, SILVER
 from tempolake.settings import DEFAULTS
 from tempolake.sources.files import Journal
@@ -199,6 +199,47 @@ def test_no_correction_brings_a_retracted_row_back(spark, lake, layer):
     assert layer.read().isEmpty()
 
 
+def rebuild(spark, lake, bronze):
+    return build_silver(spark, lake.bronze, lake.silver)
+
+
+def reprocess(spark, lake, bronze):
+    reprocess_year(bronze, lake.silver, 2024)
+
+
+def merge(spark, lake, bronze):
+    merge_delivery(bronze, lake.silver, lake.reports)
+
+
+def load(spark, lake, bronze):
+    load_new_rows(bronze, lake.silver)
+
+
+@pytest.fixture
+def two_files(spark, lake):
+    lines = bronze_frame(spark, [line(1, "2024/01/10", "20"), line(2, "2024/02/10", "21")])
+    bronze = lines.withColumn("source_file", F.explode(F.lit(["good.csv", "bad.csv"])))
+    bronze_layer(spark, lake.bronze).replace(bronze)
+    build_silver(spark, lake.bronze, lake.silver)
+    return bronze
+
+
+@pytest.mark.parametrize("job", [rebuild, reprocess, merge, load])
+def test_no_job_brings_a_retracted_file_back(spark, lake, two_files, job):
+    retract_files(spark, lake, F.col("source_file") == "bad.csv")
+    job(spark, lake, two_files)
+    assert_same_rows(silver_layer(spark, lake.silver).read().groupBy("source_file").count(), [("good.csv", 2)])
+
+
+def test_only_reinstated_files_return_to_an_emptied_layer(spark, lake, two_files):
+    retract_files(spark, lake, F.lit(True))
+    load(spark, lake, two_files)
+    assert silver_layer(spark, lake.silver).read_as(SILVER).isEmpty()
+    reinstate_files(spark, lake, F.col("source_file") == "good.csv")
+    assert rebuild(spark, lake, two_files) == SilverReport(rows=2)
+    assert_same_rows(silver_layer(spark, lake.silver).read().groupBy("source_file").count(), [("good.csv", 2)])
+
+
 @pytest.fixture
 def fragmented(spark, layer):
     for station_id in (2, 3, 4):
