@@ -37,12 +37,13 @@ _SCHEME = "^[^/]*/+"
 
 @dataclass(frozen=True)
 class SilverReport:
-    """Rows written and dropped, retracted files aside. Rows that a correction has taken out count as duplicates."""
+    """Rows written and dropped, retracted files aside. `withdrawn` counts those that corrections have taken out."""
 
     rows: int = 0
     bad_time: int = 0
     no_measurement: int = 0
     duplicates: int = 0
+    withdrawn: int = 0
 
 
 def read_bronze_layer(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -68,13 +69,16 @@ def _clean_into(layer: Layer, bronze: DataFrame, years: int, settings: Settings)
     judged = dealt_by_month(judged, task_count(layer.spark, size), files_per_month)
     classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
     arrived, left = Tally(classes=classes), Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)))
-    silver = as_silver(first_lines(arrived.on(judged)), settings.zone)
+    cleaned = Tally(rows=F.count("*"))
+    silver = cleaned.on(as_silver(first_lines(arrived.on(judged)), settings.zone))
     with WorkingTables(layer.spark, "patches") as work:
         patches = standing_patches(layer, settings, work)
         writer = layer if patches and patches.count > BROADCAST_ROWS else layer.as_dealt()
         rows = writer.replace(left.on(patches.applied_to(silver) if patches else silver))
     bad_time, no_measurement, rows_in = arrived.get("classes", (0, 0, 0))
-    report = SilverReport(rows, bad_time, no_measurement, rows_in - bad_time - no_measurement - rows)
+    distinct = cleaned.get("rows", 0)
+    duplicates = rows_in - bad_time - no_measurement - distinct
+    report = SilverReport(rows, bad_time, no_measurement, duplicates, withdrawn=distinct - rows)
     return report, sorted(map(tuple, left.get("months", [])))
 
 

@@ -199,6 +199,16 @@ def test_no_correction_brings_a_retracted_row_back(spark, lake, layer):
     assert layer.read().isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, joins.BROADCAST_ROWS])
+def test_a_rebuild_counts_withdrawn_rows_apart_from_duplicates(spark, lake, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_keys)
+    lines = [line(1, "2024/01/10", "20"), line(2, "2024/02/10", "21"), line(3, "2024/02/10", "22")]
+    bronze_layer(spark, lake.bronze).replace(bronze_frame(spark, lines))
+    build_silver(spark, lake.bronze, lake.silver)
+    correct(spark, lake, correction(1, STORED[0], "withdraw"))
+    assert build_silver(spark, lake.bronze, lake.silver) == SilverReport(rows=1, duplicates=1, withdrawn=1)
+
+
 def rebuild(spark, lake, bronze):
     return build_silver(spark, lake.bronze, lake.silver)
 
