@@ -123,6 +123,27 @@ def test_a_repeated_download_brings_its_new_lines_and_its_revisions(spark, lake,
     assert_same_rows(silver_layer(spark, lake.silver).read().groupBy(RAIN).count(), [(2.0, 12)])
 
 
+def test_a_retraction_lasts_through_runs_until_its_files_are_reinstated(spark, lake, tmp_path):
+    land(lake, "2024_1.zip", year_archive(2024, "1;20"))
+    run = ["run", str(tmp_path), "--last-year", "2024"]
+    assert main(run) == 0
+    name = silver_layer(spark, lake.silver).read().first().source_file
+    assert main(["retract", str(tmp_path), name]) == main(run) == 0
+    assert not data_files(lake.silver) and not data_files(lake.gold)
+    assert main(["reinstate", str(tmp_path), name]) == main(run) == 0
+    assert_same_rows(daily_rain(spark, lake), [(date(2023, 12, 31), 3), (date(2024, 1, 1), 3)])
+
+
+def test_a_stream_leaves_out_a_retracted_file_that_is_downloaded_again(spark, lake, tmp_path):
+    land(lake, "2024_1.zip", year_archive(2024, "1;20"))
+    stream = ["stream", str(tmp_path), "--last-year", "2024"]
+    assert main(stream) == 0
+    assert main(["retract", str(tmp_path), silver_layer(spark, lake.silver).read().first().source_file]) == 0
+    land(lake, "2024_2.zip", year_archive(2024, "2;20"))
+    assert main(stream) == 0
+    assert not data_files(lake.silver)
+
+
 def test_archives_become_a_report_per_station_through_a_linked_silver_layer(spark, lake):
     uncoded = [line.replace("K1", "") for line in made_up.PREAMBLE]
     files = [
