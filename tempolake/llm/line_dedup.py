@@ -1,14 +1,15 @@
 """Deleting from each document the blocks of lines that an earlier document has too.
 
-Documents are reduced to outlines of line hashes, and only those are shuffled. A shared rare line pairs each of
-its holders with the first one, so pairs grow with the lines and never with the square of a group. Each pair is
-aligned by patience diff, and the aligned blocks are cut from its later document. A diff keeps the order of lines,
-so the anchors that it had to pass over are then grown into blocks too: those were moved or repeated.
+Documents are reduced to outlines of line hashes, and only those are shuffled. A shared passage that is long enough
+to go pairs each of its holders with the first one, so pairs grow with the lines and never with the square of a group.
+Each pair is aligned by patience diff, and the aligned blocks are cut from its later document. A diff keeps the order
+of lines, so the shared passages that it had to pass over are then cut too: those were moved or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import islice, pairwise
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tempolake.llm.patience import Pair, align, places_of, run_around, runs
+from tempolake.llm.patience import Pair, align, places_of, runs
 from tempolake.llm.rows import boxed, let, per_text, unboxed
 from tempolake.llm.words import lists_by_owner, offsets_of, structs
 from tempolake.operators.joins import sized, split_groups, stored_side
@@ -44,27 +45,32 @@ _NO_ID = (1 << 63) - 1
 class Overlap:
     """What makes documents overlap, and which of their common blocks go.
 
-    A line is rare if at most `max_holders` documents have it. More frequent lines are no sign of copying, unless
-    they add up to a passage of `passage_chars`: that pairs all its holders, however many. An aligned block goes
-    if it has `block_chars`. A document with many partners is copied to one task for every `fan_out` times
-    its own lines that they have.
+    A common block goes if it has `block_chars`, and pairs all its holders, however many. A document with many
+    partners is copied to one task for every `fan_out` times its own lines that they have.
     """
 
-    max_holders: int = 100
-    passage_chars: int = 100
     block_chars: int = 40
     fan_out: int = 32
 
 
-def _hashes(values: list[bytes], seed: int) -> np.ndarray:
+def _hashes(values: Iterable[bytes], seed: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(value, seed) for value in values], np.uint64).view(np.int64)
 
 
-def _outlines(texts: pa.Array, passage_chars: int) -> pa.Array:
-    """Each text's lines that aren't blank, and its anchors: each line, and the shortest passage that it opens.
+def _passages(chars: np.ndarray, block_chars: int) -> np.ndarray:
+    """The start and end of each passage: the shortest block that a line closes, or opens together with the next.
 
-    An anchor is a hash whose lowest bit says whether it stands for a passage.
+    The passages inside a block of `block_chars` or more cover all its lines and all the gaps between them.
     """
+    offsets, places = offsets_of(chars), np.arange(len(chars))
+    starts = np.minimum(np.searchsorted(offsets, offsets[1:] - block_chars, "right") - 1, places)
+    ends = np.maximum(np.searchsorted(offsets, offsets[:-1] + block_chars), places + 2)
+    bounds = np.column_stack([starts, places + 1, places, ends]).reshape(-1, 2)
+    return bounds[(bounds[:, 0] >= 0) & (bounds[:, 1] <= len(chars))]
+
+
+def _outlines(texts: pa.Array, block_chars: int) -> pa.Array:
+    """Each text's lines that aren't blank, and its anchors: the hashes of its passages."""
     found = [
         (owner, number, content)
         for owner, text in enumerate(texts.to_pylist())
@@ -76,17 +82,14 @@ def _outlines(texts: pa.Array, passage_chars: int) -> pa.Array:
     owners, numbers, chars = described.reshape(-1, 3).T
     lines = structs(hash=_hashes(contents, seed=0), number=numbers, chars=chars)
 
-    offsets = offsets_of(chars)
-    ends = np.searchsorted(offsets, offsets[:-1] + passage_chars)
-    opening = np.flatnonzero((chars < passage_chars) & (ends <= np.searchsorted(owners, owners, "right")))
-    passages = [b"\n".join(contents[start : ends[start]]) for start in opening]
-    is_passage = np.r_[chars >= passage_chars, np.ones(len(opening), bool)]
+    starts, ends = _passages(chars, block_chars).T
+    in_one_text = owners[starts] == owners[ends - 1]
+    starts, ends = starts[in_one_text], ends[in_one_text]
     # Anchors are hashed apart from lines, so that a false match needs two collisions.
-    anchors, anchor_owners = _hashes(contents + passages, seed=1) << 1 | is_passage, np.r_[owners, owners[opening]]
-    by_owner = np.argsort(anchor_owners, kind="stable")
+    anchors = _hashes((b"\n".join(contents[start:end]) for start, end in zip(starts, ends, strict=True)), seed=1)
     return structs(
         lines=lists_by_owner(lines, owners, len(texts)),
-        anchors=lists_by_owner(pa.array(anchors[by_owner]), anchor_owners[by_owner], len(texts)),
+        anchors=lists_by_owner(pa.array(anchors), owners[starts], len(texts)),
     )
 
 
@@ -95,13 +98,13 @@ def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash")]
 
 
-def _overlapping_pairs(outlines: DataFrame, overlap: Overlap, work: WorkingTables) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, work: WorkingTables) -> DataFrame:
     """Pairs of documents as `host`, the one with more lines, and `guest`."""
     held = outlines.select("doc", F.explode("anchors").alias("anchor"))
     shared = (
         held.groupBy("anchor")
         .agg(F.min("doc").alias("first"), F.count("*").alias("holders"))
-        .where(f"holders > 1 AND (holders <= {overlap.max_holders:d} OR getbit(anchor, 0) = 1)")
+        .where("holders > 1")
         .select("anchor", "first")
     )
     pairs = held.join(sized(*work.store_and_count(shared)), "anchor").where("doc > first")
@@ -116,17 +119,26 @@ class _Outline:
     hashes: list[int]
     numbers: list[int]
     chars: list[int]
+    block_chars: int
 
     @cached_property
     def places(self) -> dict[int, list[int]]:
         return places_of(self.hashes, 0, len(self.hashes))
 
+    @cached_property
+    def passages(self) -> dict[tuple[int, ...], list[int]]:
+        """Where each passage starts, by the hashes of its lines."""
+        starts = defaultdict(list)
+        for start, end in zip(*_passages(np.array(self.chars), self.block_chars).T.tolist(), strict=True):
+            starts[tuple(self.hashes[start:end])].append(start)
+        return starts
+
 
-def _read_outlines(batch: pa.RecordBatch) -> Iterator[_Outline]:
+def _read_outlines(batch: pa.RecordBatch, block_chars: int) -> Iterator[_Outline]:
     bounds = offsets_of(batch["lines"].value_lengths().to_numpy()).tolist()
     fields = [field.to_numpy() for field in batch["lines"].flatten().flatten()]
     for doc, (start, end) in zip(batch["doc"].to_pylist(), pairwise(bounds), strict=True):
-        yield _Outline((doc["id"], doc["text_hash"]), *(field[start:end].tolist() for field in fields))
+        yield _Outline((doc["id"], doc["text_hash"]), *(field[start:end].tolist() for field in fields), block_chars)
 
 
 def _aligned_lines(later: _Outline, earlier: _Outline, shared: list[int]) -> list[Pair]:
@@ -137,19 +149,15 @@ def _aligned_lines(later: _Outline, earlier: _Outline, shared: list[int]) -> lis
 
 
 def _copied_lines(later: _Outline, earlier: _Outline, shared: list[int], block_chars: int) -> set[int]:
-    """The places of the aligned blocks, and then of the moved ones, which the least repeated lines anchor first."""
+    """The places of the aligned blocks, and of the common passages that were moved or repeated."""
     copied: set[int] = set()
-
-    def take(block: range) -> None:
+    for block in runs(_aligned_lines(later, earlier, shared)):
         if sum(later.chars[block.start : block.stop]) >= block_chars:
             copied.update(block)
-
-    for block in runs(_aligned_lines(later, earlier, shared)):
-        take(block)
-    for line in sorted(shared, key=lambda line: len(earlier.places[line])):
-        for at in later.places[line]:
-            if at not in copied:
-                take(run_around((at, earlier.places[line][0]), later.hashes, earlier.hashes, copied))
+    if len(copied) < sum(len(later.places[line]) for line in shared):
+        for passage in later.passages.keys() & earlier.passages.keys():
+            for start in later.passages[passage]:
+                copied.update(range(start, start + len(passage)))
     return copied
 
 
@@ -168,7 +176,8 @@ def _align_guests(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterat
     def found() -> Iterator[dict]:
         host = None
         for batch in batches:
-            for is_guest, outline in zip(batch["is_guest"].to_pylist(), _read_outlines(batch), strict=True):
+            outlines = _read_outlines(batch, block_chars)
+            for is_guest, outline in zip(batch["is_guest"].to_pylist(), outlines, strict=True):
                 if is_guest:
                     yield from _common_blocks(host, outline, block_chars)
                 else:
@@ -180,7 +189,7 @@ def _align_guests(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterat
 
 
 def _blocks_by_document(docs: DataFrame, overlap: Overlap, work: WorkingTables) -> DataFrame:
-    outline = per_text(partial(_outlines, passage_chars=overlap.passage_chars), _OUTLINE)
+    outline = per_text(partial(_outlines, block_chars=overlap.block_chars), _OUTLINE)
     outlines = work.store(
         docs.select(*_identity(), outline.alias("outline"))
         .selectExpr(
@@ -190,7 +199,7 @@ def _blocks_by_document(docs: DataFrame, overlap: Overlap, work: WorkingTables)
         )
         .dropDuplicates(["doc"])
     )
-    pairs = work.store(_overlapping_pairs(outlines, overlap, work))
+    pairs = work.store(_overlapping_pairs(outlines, work))
     pairs = split_groups(pairs, "host", "guest", F.expr("guest.n_lines / host.n_lines"), overlap.fan_out)
     blocks = (
         pairs.repartition("host", "part")

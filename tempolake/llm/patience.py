@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Container, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 Pair = tuple[int, int]
@@ -70,17 +70,3 @@ def runs(aligned: Iterable[Pair]) -> Iterator[range]:
     for _, run in groupby(enumerate(aligned), lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
         places = [at for _, (at, _) in run]
         yield range(places[0], places[-1] + 1)
-
-
-def run_around(anchor: Pair, one: Sequence[Hashable], other: Sequence[Hashable], taken: Container[int]) -> range:
-    """The places in `one` of an anchor and of its equal neighbours, up to those that are `taken`."""
-    start, end, shift = anchor[0], anchor[0] + 1, anchor[1] - anchor[0]
-
-    def belongs(at: int) -> bool:
-        return 0 <= at < len(one) and 0 <= at + shift < len(other) and at not in taken and one[at] == other[at + shift]
-
-    while belongs(start - 1):
-        start -= 1
-    while belongs(end):
-        end += 1
-    return range(start, end)

@@ -1,4 +1,4 @@
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 from hypothesis import given
@@ -52,18 +52,46 @@ def test_blocks_go_from_the_later_document_only(spark):
     )
 
 
-def test_a_rare_line_pairs_its_holders_but_a_frequent_one_does_not(spark):
-    frequent = [text("header", f"own {number}") for number in range(11)]
-    rare = [text("quote", f"other {number}") for number in range(10)]
-    found = texts_after(spark, frequent + rare, max_holders=10)
-    assert found == [*frequent, rare[0], *(text(f"other {number}") for number in range(1, 10))]
+def test_a_frequent_line_pairs_its_holders_like_a_rare_one(spark):
+    frequent = [text("header", f"own {number}") for number in range(5_000)]
+    rare = [text("quote", f"other {number}") for number in range(50)]
+    found = texts_after(spark, frequent + rare)
+    assert found[5_000:] == [rare[0], *(text(f"other {number}") for number in range(1, 50))]
+    assert found[:5_000] == [frequent[0], *(text(f"own {number}") for number in range(1, 5_000))]
+
+
+def test_frequent_blocks_go_from_forty_characters_on(spark):
+    parts = [line("a", 20), line("b", 20), line("c", 19)]
+    long_enough = [line("d", 40), f"{parts[0]}\n{parts[1]}"]
+    too_short = [line("e", 39), f"{parts[0]}\n{parts[2]}"]
+    found = texts_after(spark, parts + (long_enough + too_short) * 150)
+    assert found == parts + long_enough + too_short + ["", "", *too_short] * 149
+
+
+def test_a_frequent_block_goes_whole_though_its_lines_first_stood_apart(spark):
+    apart = [line("a"), line("b"), "End."]
+    block = f"{line('a')}\n\n{line('b')}\nEnd."
+    assert texts_after(spark, apart + [block] * 150) == [*apart, "\nEnd.", *[""] * 149]
+
+
+def test_exactly_the_lines_of_blocks_that_an_earlier_document_has_go(spark):
+    random = Random(7)
+    lines = [line(number, chars) for number, chars in enumerate([8, 9, 10, 12, 15, 19, 20, 21, 30, 39, 40, 99, 100])]
+    docs = [random.choices(lines, k=random.randint(1, 20)) for _ in range(400)]
+    expected, seen = [], set()
+    for doc in docs:
+        blocks = {range(start, end): tuple(doc[start:end]) for start, end in combinations(range(len(doc) + 1), 2)}
+        gone = {at for places, block in blocks.items() if block in seen for at in places}
+        expected.append("\n".join(one for at, one in enumerate(doc) if at not in gone))
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= 40)
+    assert texts_after(spark, ["\n".join(doc) for doc in docs]) == expected
 
 
 def test_a_passage_of_frequent_lines_goes_however_many_hold_it(spark):
     short_lines = [line(number, 30) for number in range(5)]
     scattered = [f"{one}\n{line(f'beside {one}')}" for one in short_lines]
     holders = ["\n".join([line(f"own {number}"), *short_lines]) for number in range(150)]
-    found = texts_after(spark, scattered + holders, max_holders=10, fan_out=8)
+    found = texts_after(spark, scattered + holders, fan_out=8)
     assert found == [*scattered, holders[0], *(text(f"own {number}") for number in range(1, 150))]
 
 
@@ -110,5 +138,5 @@ def test_the_query_removes_long_repeated_lines_and_loses_none_for_good(spark, sa
     for row in sorted(sample_records(samples, "documents"), key=lambda row: row["doc_id"]):
         before, kept = ({one.strip() for one in its.split("\n")} - {""} for its in (row["text"], after[row["doc_id"]]))
         assert before - seen <= kept <= before
-        assert not any(len(one) >= 100 for one in kept & seen)
+        assert not any(len(one) >= 40 for one in kept & seen)
         seen |= before
