@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempolake.functions.clock import DAY, from_micros, in_zone, is_shown_again, local_date, parse_utc
+from tempolake.functions.clock import DAY, from_micros, in_zone, is_shown_again, local_date, month_number, parse_utc
 from tempolake.functions.numbers import holds_any_number, limits_of, parse_number
 from tempolake.operators.columns import present, rename_and_project, require_columns
 from tempolake.operators.dedup import keep_first
+from tempolake.operators.layout import Lots
 from tempolake.schema import ENTRY_KEY, FOLD, HEADER_COLUMNS, INSTANT_KEY, METRICS, SILVER_PARTITION, TIME_CELLS
 from tempolake.settings import DEFAULTS, RANGE_RULES, RangeRule, Settings
 
@@ -83,16 +84,18 @@ def first_lines(judged: DataFrame) -> DataFrame:
     return keep_first(judged.where("defect IS NULL"), [*present(judged, ["lot"]), *READING_KEY], line_order(judged))
 
 
-def dealt_by_month(judged: DataFrame, tasks: int, files_per_month: int) -> DataFrame:
-    """Shuffle rows by a `lot` that serves both `first_lines` and the write: their month and a hash of file and day.
+def judged_by_month(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`judge_rows`, shuffled by a `lot` that serves both `first_lines` and the write.
 
-    Defective rows are spread evenly instead.
+    A pass over the time cells counts each month's rows, and a large month is split by a hash of file and day.
+    Defective rows are spread line by line instead.
     """
-    month = F.unix_date(F.trunc(from_micros(F.col("utc_micros")), "month"))
-    share = F.pmod(F.xxhash64("source_file", F.expr(f"utc_micros DIV {DAY}")), files_per_month)
-    anywhere = F.xxhash64("source_file", *line_order(judged))
-    lot = F.when(F.isnull("defect"), month.cast("long") * files_per_month + share).otherwise(anywhere)
-    return judged.withColumn("lot", lot).repartition(tasks, "lot")
+    lots = Lots(known_columns(bronze), month_number(from_micros(parse_utc())))
+    judged = judge_rows(bronze, settings)
+    file_and_day = F.xxhash64("source_file", F.expr(f"utc_micros DIV {DAY}"))
+    spread = F.when(F.isnull("defect"), file_and_day).otherwise(F.xxhash64("source_file", *line_order(judged)))
+    lot = lots.number(month_number(from_micros(F.col("utc_micros"))), spread)
+    return judged.withColumn("lot", lot).repartitionById(lots.count, "lot")
 
 
 def as_silver(rows: DataFrame, zone: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,10 @@ from tempolake.sources.tables import small_frame
 
 # About this many stored bytes make a task.
 TASK_BYTES = 128 << 20
+# About this many rows make a task that sorts them. A reading takes some 300 bytes there, but under 20 in Parquet.
+TASK_ROWS = 400_000
+
+_NULL_GROUP = -1
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -43,3 +47,28 @@ def deal_to_tasks(
     )
     task = F.col("first_task") + F.pmod(spread, "task_count").cast("int")
     return rows.join(plan, list(key)).repartitionById(sum(tasks.values()), task).select(*rows.columns)
+
+
+class Lots:
+    """A division of rows into `count` lots of about `TASK_ROWS` at most, by a `group` with few integer values.
+
+    The rows of each group are counted. A large group gets as many lots as it needs; small ones stay whole,
+    and share a lot as far as that leaves no core idle.
+    """
+
+    def __init__(self, rows: DataFrame, group: Column) -> None:
+        sizes = dict(rows.groupBy(F.coalesce(group, F.lit(_NULL_GROUP))).count().collect()) or {_NULL_GROUP: 1}
+        room = min(TASK_ROWS, sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism)
+        self.count, filled, spans = 0, math.inf, []
+        for value, size in sorted(sizes.items()):
+            lots = math.ceil(size / TASK_ROWS)
+            if filled + size > room:
+                self.count, filled = self.count + lots, 0
+            filled += size
+            spans.append(f"{value:d}, array({self.count - lots}, {lots})")
+        self._spans = F.expr(f"map({', '.join(spans)})")
+
+    def number(self, group: Column, spread: Column) -> Column:
+        """A row's lot, from 0. The hash `spread` picks one of its group's, or of all if that wasn't counted."""
+        span = F.coalesce(F.try_element_at(self._spans, F.coalesce(group, F.lit(_NULL_GROUP))), F.lit([0, self.count]))
+        return span[0] + F.pmod(spread, span[1]).cast("int")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import re
 from dataclasses import dataclass
 
@@ -11,16 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempolake.functions.clock import Month
-from tempolake.operators.cleaning import (
-    as_silver,
-    dealt_by_month,
-    first_lines,
-    judge_rows,
-    known_columns,
-    with_station_ids,
-)
+from tempolake.operators.cleaning import as_silver, first_lines, judged_by_month, known_columns, with_station_ids
 from tempolake.operators.joins import BROADCAST_ROWS, sized
-from tempolake.operators.layout import TASK_BYTES, scanned_bytes, task_count
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake
 from tempolake.plans.ledger import standing_patches, without_retracted
@@ -58,15 +49,12 @@ def read_bronze_layer(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return bronze.withColumns(place).drop("entry_no").join(numbered, "parquet_file").drop("parquet_file")
 
 
-def _clean_into(layer: Layer, bronze: DataFrame, years: int, settings: Settings) -> tuple[SilverReport, list[Month]]:
-    """Replace the silver months that bronze rows of about so many years give, with one shuffle from scan to write.
+def _clean_into(layer: Layer, bronze: DataFrame, settings: Settings) -> tuple[SilverReport, list[Month]]:
+    """Replace the silver months that bronze rows give, with one shuffle from scan to write.
 
     Rows are counted after the shuffle, where a repeated task doesn't count twice.
     """
-    size = scanned_bytes(bronze)
-    files_per_month = math.ceil(max(size, 1) / (12 * years * TASK_BYTES))
-    judged = judge_rows(without_retracted(bronze, layer), settings)
-    judged = dealt_by_month(judged, task_count(layer.spark, size), files_per_month)
+    judged = judged_by_month(without_retracted(bronze, layer), settings)
     classes = F.expr("struct(count_if(defect = 'bad_time'), count_if(defect = 'no_measurement'), count(*))")
     arrived, left = Tally(classes=classes), Tally(months=F.collect_set(F.struct(*SILVER_PARTITION)))
     cleaned = Tally(rows=F.count("*"))
@@ -95,8 +83,7 @@ def build_silver(
     bronze = read_bronze_layer(spark, bronze_dir)
     if links is not None:
         bronze = with_station_ids(bronze, links)
-    years = sum(name.startswith("partition_year=") for name in source.folder.names())
-    report, _ = _clean_into(silver_layer(spark, silver_dir), bronze, max(years, 1), settings)
+    report, _ = _clean_into(silver_layer(spark, silver_dir), bronze, settings)
     log.info("Silver: %s", report)
     return report
 
@@ -104,7 +91,7 @@ def build_silver(
 def reprocess_year(bronze: DataFrame, silver_dir: str, year: int, settings: Settings = DEFAULTS) -> list[Month]:
     """Clean one UTC year anew, whichever bronze partitions hold it; return the silver months replaced."""
     of_year = known_columns(bronze).where(F.col("data_utc").startswith(f"{year:04d}/"))
-    _, months = _clean_into(silver_layer(bronze.sparkSession, silver_dir), of_year, 1, settings)
+    _, months = _clean_into(silver_layer(bronze.sparkSession, silver_dir), of_year, settings)
     return months
 
 

@@ -60,6 +60,10 @@ def data_files(folder) -> set[str]:
     return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
 
 
+def rows_per_file(folder) -> list[int]:
+    return [pq.read_metadata(Path(folder, file)).num_rows for file in data_files(folder)]
+
+
 def codecs_of(folder) -> set[str]:
     return {pq.read_metadata(Path(folder, file)).row_group(0).column(0).compression for file in data_files(folder)}
 

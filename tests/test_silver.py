@@ -10,13 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from tempolake.operators import layout
 from tempolake.operators.cleaning import clean, clean_for_matching
 from tempolake.operators.columns import MissingColumns
 from tempolake.plans.silver import SilverReport, build_silver, reprocess_year
 from tempolake.schema import AIR, FOLD, HUMIDITY, PRESSURE, RAIN, SILVER_PARTITION
 from tempolake.settings import DEFAULTS
 from tempolake.sources.layers import bronze_layer, silver_layer
-from tests.comparing import assert_same_rows, codecs_of, data_files
+from tests.comparing import assert_same_rows, codecs_of, data_files, rows_per_file
 from tests.made_up import HEADER_OF, bronze_frame, raw_line, reading, silver_frame
 
 LINES = [
@@ -108,3 +109,17 @@ def test_reprocessing_replaces_only_months_that_get_rows(spark, lake):
     assert reprocess_year(bronze_frame(spark, LINES), lake.silver, 2024) == [(2024, 1), (2024, 2)]
     assert {Path(file).parent.name for file in before & data_files(lake.silver)} == {"partition_month=3"}
     assert_same_rows(layer.read().select("partition_month", "station_id"), [(1, 1), (1, 1), (2, 1), (3, 2)])
+
+
+def crowded_january():
+    """600 lines in January, each twice, and one in February."""
+    days = [(f"station{station}.csv", day) for station in range(20) for day in range(1, 31)]
+    lines = [raw_line(day, f"2024/01/{day}", "1200", source_file=file, **{AIR: "20"}) for file, day in days]
+    return [*lines, *lines, LINES[5]]
+
+
+def test_a_month_with_many_rows_is_cleaned_and_written_by_several_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 200, raising=False)
+    bronze_layer(spark, lake.bronze).replace(bronze_frame(spark, crowded_january()))
+    assert build_silver(spark, lake.bronze, lake.silver) == SilverReport(rows=601, duplicates=600)
+    assert max(rows_per_file(lake.silver)) < 150
