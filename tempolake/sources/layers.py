@@ -2,6 +2,7 @@
 
 A change to stored rows touches only the files that hold them. Its new files are written once, in a staging
 folder, and then renamed into place under a journal, so the next write finishes a change that was stopped.
+A folder that the layer doesn't have yet takes one rename, however many partitions lie in it.
 The files that it displaces are not deleted: they move to `_retired`, which may be emptied between jobs.
 """
 
@@ -49,6 +50,15 @@ def _literal(value: int | str) -> str:
     return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
 
 
+def _move_contents(source: Location, target: Location, levels: int) -> None:
+    """Move files that lie `levels` folders deep, descending only into the folders that `target` has already."""
+    for name in source.names():
+        if levels and (target / name).exists():
+            _move_contents(source / name, target / name, levels - 1)
+        else:
+            (source / name).move_to(target / name)
+
+
 @dataclass(frozen=True)
 class Layer:
     """A partitioned table that jobs add to, or replace or rewrite partition by partition.
@@ -146,13 +156,13 @@ class Layer:
         stage = OwnFolder.inside(self.folder / "_staged", "change")
         try:
             self._save(self._dealt(rows), (stage / "rows").path, "errorifexists")
-            staged = replace(self, path=(stage / "rows").path)._load(rows.schema, [(stage / "rows").path])
             if check:
+                staged = replace(self, path=(stage / "rows").path)._load(rows.schema, [(stage / "rows").path])
                 check(staged.drop(FILE))
         except Exception:
             stage.remove()
             raise
-        added, retired = ([self._relative(file) for file in group] for group in (staged.inputFiles(), files))
+        added, retired = (stage / "rows").names(), [self._relative(file) for file in files]
         stage.write_json(_READY, {"schema": rows.schema.jsonValue(), "add": added, "retire": retired, "batch": batch})
         self._publish(stage)
         stage.remove()
@@ -291,14 +301,14 @@ class Layer:
         """Make the renames that a stage notes. This can be repeated until the note itself is renamed."""
         note = (stage / _READY).read_json()
         retired = self.folder / "_retired" / stage.path.rpartition("/")[2]
-        moves = [(stage / "rows" / file, self.folder / file) for file in note["add"]]
-        moves += [(self.folder / file, retired / str(number)) for number, file in enumerate(note["retire"])]
+        moves = [(self.folder / file, retired / str(number)) for number, file in enumerate(note["retire"])]
         if note["batch"]:
             moves.append((stage / _READY, self.folder / f"_batches/{note['batch']}.json"))
         else:
             moves.append((stage / _READY, (retired if note["retire"] else stage) / "change.json"))
         if note["add"]:
             self.record_schema(StructType.fromJson(note["schema"]))
+            _move_contents(stage / "rows", self.folder, len(self.partition_by))
         for folder in {target.path.rpartition("/")[0] for _, target in moves}:
             Location(self.spark, folder).make_folder()
         for source, target in moves:

@@ -125,6 +125,35 @@ def test_a_stop_between_any_two_renames_loses_and_doubles_no_rows(layer, monkeyp
         assert_same_rows(layer.read(), [("a", 10, 1), ("b", 20, 1), ROWS[2]])
 
 
+def test_a_new_folder_is_published_by_one_rename_whatever_it_holds(spark, tmp_path, monkeypatch):
+    layer = Layer(spark, str(tmp_path), ("part", "name"), fixed_schema=frame(spark, []).schema)
+    layer.replace(frame(spark, ROWS))
+    rows = [("a", 4, 1), ("d", 5, 1), *((f"town{number}", number, 3) for number in range(20))]
+    move_to, targets = Location.move_to, []
+    monkeypatch.setattr(Location, "move_to", lambda source, to: targets.append(to.path) or move_to(source, to))
+    layer.swap_files([], frame(spark, rows))
+    assert [target for target in targets if "part=3" in target] == [f"{layer.path}/part=3"]
+    assert_same_rows(layer.read(), ROWS + rows)
+
+
+@pytest.mark.parametrize("stop_at", ["part=1/name=d", "part=3", "change.json"])
+def test_a_stop_between_the_renames_of_folders_loses_and_doubles_no_rows(spark, tmp_path, monkeypatch, stop_at):
+    layer = Layer(spark, str(tmp_path), ("part", "name"), fixed_schema=frame(spark, []).schema)
+    layer.replace(frame(spark, ROWS))
+    move_to, rows = Location.move_to, [("a", 4, 1), ("d", 5, 1), ("e", 6, 3)]
+
+    def stop_halfway(source, target):
+        if target.path.endswith(stop_at):
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", stop_halfway)
+        layer.swap_files([], frame(spark, rows))
+    layer.recover()
+    assert_same_rows(layer.read(), ROWS + rows)
+
+
 def test_scratch_folders_lie_in_the_shared_storage_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").startswith(shared)
