@@ -6,7 +6,7 @@ measurement, and keep the first line of each file and time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,17 +124,24 @@ def clean(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return as_silver(first_lines(judge_rows(bronze, settings)), settings.zone)
 
 
-def clean_for_matching(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_for_matching(
+    bronze: DataFrame, settings: Settings = DEFAULTS, deal: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """`clean` for rows that will meet stored ones. They keep their `line_order` and are unique in `INSTANT_KEY`.
 
-    One shuffle then serves both the deduplication and the join.
+    One shuffle then serves both the deduplication and the join: by that key, or by the `lot` that `deal` adds.
     """
     judged = judge_rows(bronze, settings)
     order = line_order(judged)
-    return keep_first(as_silver(judged.where("defect IS NULL"), settings.zone, order), INSTANT_KEY, order)
+    rows = deal(as_silver(judged.where("defect IS NULL"), settings.zone, order))
+    return keep_first(rows, [*present(rows, ["lot"]), *INSTANT_KEY], order)
+
+
+def silver_times(bronze: DataFrame, zone: str) -> DataFrame:
+    """The file, local time and silver partition of every bronze row. No metric is parsed."""
+    return as_silver(known_columns(bronze).select("source_file", parse_utc().alias("utc_micros")), zone)
 
 
 def covered_days(bronze: DataFrame, zone: str) -> DataFrame:
-    """The files, local days and silver partitions that bronze rows can fall into. No metric is parsed."""
-    times = known_columns(bronze).select("source_file", parse_utc().alias("utc_micros"))
-    return as_silver(times, zone).select("source_file", local_date(), *SILVER_PARTITION).distinct()
+    """The files, local days and silver partitions that bronze rows can fall into."""
+    return silver_times(bronze, zone).select("source_file", local_date(), *SILVER_PARTITION).distinct()

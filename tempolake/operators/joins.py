@@ -11,12 +11,17 @@ from tempolake.sources.scratch import materialize_and_count
 BROADCAST_ROWS = 500_000
 
 
+def can_broadcast(rows: int) -> bool:
+    """True if so many narrow rows are few enough to be broadcast."""
+    return rows <= BROADCAST_ROWS
+
+
 def sized(side: DataFrame, rows: int) -> DataFrame:
     """One side of a join, broadcast if its counted `rows` are few and else sorted and merged.
 
     Spark would go by the size in Parquet, which for a table of keys is a hundredth of that in memory.
     """
-    return side.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+    return side.hint("broadcast" if can_broadcast(rows) else "merge")
 
 
 def stored_side(side: DataFrame, purpose: str, entries: Column | None = None) -> DataFrame:

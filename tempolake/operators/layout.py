@@ -31,6 +31,11 @@ def task_count(spark: SparkSession, size: int, task_bytes: int = TASK_BYTES) ->
     return max(math.ceil(size / task_bytes), spark.sparkContext.defaultParallelism)
 
 
+def file_and_day() -> Column:
+    """A hash that spreads silver rows evenly, but keeps each day of a file together."""
+    return F.expr("xxhash64(source_file, date(timestamp_local))")
+
+
 def deal_to_tasks(
     rows: DataFrame, key: Sequence[str], tasks: Mapping[tuple[int, ...], int], spread: Column
 ) -> DataFrame:

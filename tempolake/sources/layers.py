@@ -22,7 +22,14 @@ from tempolake.operators.columns import conform
 from tempolake.operators.layout import scanned_bytes, task_count
 from tempolake.operators.tally import Tally
 from tempolake.schema import BRONZE_PARTITION, GOLD, GOLD_PARTITION, SILVER_KEY, SILVER_PARTITION
-from tempolake.sources.files import NO_CHECKSUM_FILES, Journal, Location, OwnFolder, one_listing_task_per_core
+from tempolake.sources.files import (
+    NO_CHECKSUM_FILES,
+    Journal,
+    Location,
+    OwnFolder,
+    one_listing_task_per_core,
+    small_scan_tasks,
+)
 
 # Values of a layer's leading partition columns, such as (2025, 1).
 Partition = tuple[int | str, ...]
@@ -185,17 +192,26 @@ class Layer:
         displaced: DataFrame,
         files: Collection[str],
         keyed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
     ) -> None:
         """Add rows, and take those with the keys `displaced` out of the `files` that hold them.
 
         No other file is read or written, and the rows that stay aren't shuffled if `displaced` is broadcast.
-        `keyed` fills in a part of the key that stored rows may lack.
+        `keyed` fills in a part of the key that stored rows may lack. For keys too many to broadcast, `split` parts
+        the stored rows that may be displaced from those that can't, and only the former are shuffled.
         """
         if not files:
             self.append(rows)
             return
-        kept = keyed(self.read_files(files)).join(displaced, displaced.columns, "anti")
-        self.as_dealt().swap_files(files, kept.unionByName(self._dealt(rows), allowMissingColumns=True))
+        stored = keyed(self.read_files(files))
+        if split:
+            at_risk, safe = split(stored)
+            spared = at_risk.join(displaced, displaced.columns, "anti")
+            kept = spared.hint("rebalance", *self.partition_by).unionByName(safe)
+        else:
+            kept = stored.join(displaced, displaced.columns, "anti")
+        with small_scan_tasks(self.spark):
+            self.as_dealt().swap_files(files, kept.unionByName(self._dealt(rows), allowMissingColumns=True))
 
     def files_holding(self, keys: DataFrame, partitions: Collection[Partition]) -> list[str]:
         """The files of some partitions in which a row has one of these keys."""

@@ -21,7 +21,7 @@ from tempolake.sources.files import Journal
 from tempolake.sources.layers import Layer, bronze_layer, gold_layer, silver_layer
 from tempolake.streaming.layers import silver_stream
 from tempolake.streaming.replay import Feed
-from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.comparing import assert_same_rows, data_files, rows_of, shuffled_rows
 from tests.made_up import bronze_frame, correction, frame, raw_line, reading, silver_frame
 
 STORED = [reading(f"2024-0{month}-10 09:00", **{AIR: 20.0}) for month in (1, 2, 3)]
@@ -56,6 +56,16 @@ def test_a_merge_rewrites_only_months_with_updates_and_can_be_repeated(spark, la
     assert data_files(lake.silver) == merged
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_no_rows_of_other_files_and_days(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    hours = [datetime(2024, 1, day, hour) for day in range(1, 32) for hour in (9, 10)]
+    layer = silver_layer(spark, lake.silver)
+    layer.replace(silver_frame(spark, [reading(time, no, **{AIR: 20.0}) for no in range(20) for time in hours]))
+    bronze = bronze_frame(spark, [line(day, f"2024/01/{day}", "21") for day in (1, 15, 31)])
+    assert shuffled_rows(spark, lambda: merge_delivery(bronze, lake.silver, lake.reports)) < len(hours)
+    assert_same_rows(layer.read().groupBy(AIR).count(), [(20.0, 20 * len(hours) - 3), (21.0, 3)])
+
+
 def correct(spark, lake, *corrections):
     return correct_silver(frame(spark, "reading_corrections", corrections), lake.silver, lake.reports)
 
