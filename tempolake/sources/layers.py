@@ -29,6 +29,7 @@ from tempolake.sources.files import (
     OwnFolder,
     one_listing_task_per_core,
     small_scan_tasks,
+    small_shuffle_tasks,
 )
 
 # Values of a layer's leading partition columns, such as (2025, 1).
@@ -303,7 +304,8 @@ class Layer:
         order = [*self.partition_by, *self.sort_by]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write
         writer = writer.options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
-        writer.parquet(path, mode=mode, partitionBy=list(self.partition_by), compression="snappy")
+        with small_shuffle_tasks(rows.sparkSession):
+            writer.parquet(path, mode=mode, partitionBy=list(self.partition_by), compression="snappy")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         self._adopt(rows.schema)

@@ -55,8 +55,8 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows the stages that `job` starts write to shuffles."""
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run `job`, and return Spark's figures for the stages that it starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -66,7 +66,17 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the stages that `job` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def execution_memory(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The most bytes that the tasks of one of `job`'s stages take for sorts, joins and aggregates."""
+    return max(stage.peakExecutionMemory() for stage in _stages_of(spark, job))
 
 
 def data_files(folder) -> set[str]:

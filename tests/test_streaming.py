@@ -18,7 +18,7 @@ from tempolake.streaming.late_rows import late_row_stream, late_rows_layer, read
 from tempolake.streaming.layers import bronze_stream, gold_stream, silver_stream
 from tempolake.streaming.rain_alerts import rain_alert_stream, read_rain_alerts
 from tempolake.streaming.replay import Feed
-from tests.comparing import assert_matches_sql, assert_same_rows, connect, spoil
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, execution_memory, spoil
 from tests.made_up import correction, frame, land, reading, silver_frame, station_file, year_archive, zipped
 
 
@@ -84,6 +84,11 @@ def test_an_archive_beyond_two_gigabytes_is_streamed(spark, lake, job_dir):
     assert bronze_layer(spark, lake.bronze).read().count() == 6
 
 
+def test_rows_are_queued_without_being_held_in_memory(spark, made_up_dir, feed):
+    rows = read_silver(spark, made_up_dir)
+    assert execution_memory(spark, lambda: feed.add(rows, scattered_by("timestamp_local"))) == 0
+
+
 def test_silver_stream(spark, made_up_dir, expected, feed, lake, job_dir):
     bronze = feed.add(read_bronze(spark, made_up_dir), F.monotonically_increasing_id() % 3)
     run_with_a_repeated_batch(feed, silver_stream(bronze, lake.silver, f"{job_dir}/progress"), job_dir)
