@@ -77,3 +77,10 @@ class Lots:
         """A row's lot, from 0. The hash `spread` picks one of its group's, or of all if that wasn't counted."""
         span = F.coalesce(F.try_element_at(self._spans, F.coalesce(group, F.lit(_NULL_GROUP))), F.lit([0, self.count]))
         return span[0] + F.pmod(spread, span[1]).cast("int")
+
+
+def silver_lots(silver: DataFrame) -> tuple[int, Column]:
+    """How many `Lots` the partitions of silver rows make, and each row's."""
+    month = F.col("partition_year").cast("long") * 12 + F.col("partition_month")
+    lots = Lots(silver, month)
+    return lots.count, lots.number(month, file_and_day())

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempolake.operators.layout import deal_to_tasks
+from tempolake.operators.layout import deal_to_tasks, file_and_day
 from tempolake.schema import METRICS, SILVER, SILVER_PARTITION
 from tempolake.sources.layers import Layer, Partition, silver_layer
 from tempolake.sources.tables import small_frame
@@ -73,10 +73,9 @@ def compact(layer: Layer, spread: Column, target_bytes: int = TARGET_FILE_BYTES)
 def compact_silver(spark: SparkSession, silver_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the silver layer, and describe each partition afterwards beside its files before."""
     layer = silver_layer(spark, silver_dir)
-    file_and_day = F.expr("xxhash64(source_file, date(timestamp_local))")
     before = small_frame(
         spark,
-        [(*month, files) for month, files in compact(layer, file_and_day, target_bytes).items()],
+        [(*month, files) for month, files in compact(layer, file_and_day(), target_bytes).items()],
         "partition_year int, partition_month int, files_before long",
     )
     after = file_census(layer).selectExpr(*SILVER_PARTITION, "files AS files_after")
