@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tempolake.functions.clock import Month
 from tempolake.operators.cleaning import as_silver, first_lines, judged_by_month, known_columns, with_station_ids
 from tempolake.operators.joins import BROADCAST_ROWS, sized
+from tempolake.operators.layout import silver_lots
 from tempolake.operators.tally import Tally
 from tempolake.plans.lake import Lake
 from tempolake.plans.ledger import standing_patches, without_retracted
@@ -97,8 +98,8 @@ def reprocess_year(bronze: DataFrame, silver_dir: str, year: int, settings: Sett
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake whose silver layer holds `silver_readings`, for jobs that change that layer."""
-    lake = Lake.temporary(spark)
-    silver_layer(spark, lake.silver).replace(read_silver(spark, data_dir))
+    lake, silver = Lake.temporary(spark), read_silver(spark, data_dir)
+    silver_layer(spark, lake.silver).as_dealt().replace(silver.repartitionById(*silver_lots(silver)))
     return lake
 
 

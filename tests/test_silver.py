@@ -13,12 +13,12 @@ from pyspark.errors import AnalysisException
 from tempolake.operators import layout
 from tempolake.operators.cleaning import clean, clean_for_matching
 from tempolake.operators.columns import MissingColumns
-from tempolake.plans.silver import SilverReport, build_silver, reprocess_year
+from tempolake.plans.silver import SilverReport, build_silver, lake_with_silver, reprocess_year
 from tempolake.schema import AIR, FOLD, HUMIDITY, PRESSURE, RAIN, SILVER_PARTITION
 from tempolake.settings import DEFAULTS
 from tempolake.sources.layers import bronze_layer, silver_layer
 from tests.comparing import assert_same_rows, codecs_of, data_files, rows_per_file
-from tests.made_up import HEADER_OF, bronze_frame, raw_line, reading, silver_frame
+from tests.made_up import HEADER_OF, bronze_frame, raw_line, reading, silver_frame, write_tables
 
 LINES = [
     raw_line(10, "2024/01/01", "0000 UTC", **{RAIN: "0,1", HUMIDITY: "80", AIR: "25,5"}),
@@ -123,3 +123,14 @@ def test_a_month_with_many_rows_is_cleaned_and_written_by_several_tasks(spark, l
     bronze_layer(spark, lake.bronze).replace(bronze_frame(spark, crowded_january()))
     assert build_silver(spark, lake.bronze, lake.silver) == SilverReport(rows=601, duplicates=600)
     assert max(rows_per_file(lake.silver)) < 150
+
+
+def test_crowded_months_are_stored_and_reprocessed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 100, raising=False)
+    days = [datetime(2024, month, day) for month in (1, 3) for day in range(1, 31)]
+    stored = [reading(day, station) for station in range(20) for day in days]
+    lake = lake_with_silver(spark, write_tables(tmp_path, silver_readings=stored))
+    assert reprocess_year(bronze_frame(spark, crowded_january()), lake.silver, 2024) == [(2024, 1), (2024, 2)]
+    rows = spark.read.parquet(lake.silver)
+    assert_same_rows(rows.groupBy("partition_month", AIR).count(), [(1, 20.0, 600), (2, None, 1), (3, None, 600)])
+    assert rows.groupBy("_metadata.file_path").count().where("count >= 150").isEmpty()
